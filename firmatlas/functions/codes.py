@@ -1,4 +1,4 @@
-"""Company ids, city codes and activity codes."""
+"""Company ids and the codes for statuses, cities and activities."""
 
 from functools import reduce
 from operator import add
@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import Text, empty_to_null
+from firmatlas.sources.schemas import ACTIVE, CLOSED, HEAD_OFFICE
 
 # The weights of the two check digits of a full id.
 FIRST_DIGIT_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
@@ -48,6 +49,18 @@ def check_digits(full: Text) -> Column:
     return F.concat(first.cast("string"), second.cast("string"))
 
 
+def is_active() -> Column:
+    return F.col("situacao_cadastral") == ACTIVE
+
+
+def is_closed() -> Column:
+    return F.col("situacao_cadastral") == CLOSED
+
+
+def is_head_office() -> Column:
+    return F.col("identificador_matriz_filial") == HEAD_OFFICE
+
+
 def city_code(city: Text = "municipio") -> Column:
     """A city code as the city list writes it: trimmed, and at least four characters long."""
     return zero_pad(F.trim(city), 4)

@@ -1,9 +1,13 @@
-"""E-mail addresses and phone numbers of establishments."""
+"""E-mail addresses and phone numbers of establishments.
+
+Filters ask whether a contact field is *filled in*. A list's figures count the rows that *show* a
+contact when printed. The two differ for a lone tab, and for a number without its area code.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import empty_to_null, strip
+from firmatlas.functions.text import empty_to_null, has_non_space, has_text, strip
 
 
 def phone() -> Column:
@@ -11,6 +15,22 @@ def phone() -> Column:
     return F.concat("ddd_1", F.lit(" "), "telefone_1")
 
 
+def email_filled_in() -> Column:
+    return has_non_space("correio_eletronico")
+
+
+def phone_filled_in() -> Column:
+    return has_non_space("telefone_1")
+
+
+def shows_email() -> Column:
+    return has_text("correio_eletronico")
+
+
+def shows_phone() -> Column:
+    return has_text(phone())
+
+
 def clean_phone() -> Column:
     """Area code and number without padding, or null unless both are filled in."""
     return F.concat(empty_to_null(strip("ddd_1")), F.lit(" "), empty_to_null(strip("telefone_1")))

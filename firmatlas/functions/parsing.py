@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.text import Text
 
-# The first word as yyyyMMdd, yyyy-M-d or yyyy/M/d. Any other text matches with no group set.
-_DAY = r"(?s)^ *(?!0000)(\d{4})(?:(\d\d)(\d\d)|([-/])(\d\d?)\4(\d\d?))(?: .*)?\z|.+"
+_USUAL_DAY = r"^(?!0000)\d{8}\z"
+_ANY_DAY = r"(?s)^ *(?!0000)(\d{4})(?:(\d\d)(\d\d)|([-/])(\d\d?)\4(\d\d?))(?: .*)?\z"
 
 _NUMBER = r"^ *[+-]?(?:\d+{mark}?\d*|{mark}\d+)(?:[eE][+-]?\d+)? *\z"
 
 
 def parse_date(text: Text) -> Column:
-    """The day that the text's first word names, if that day exists."""
-    return F.regexp_replace(text, _DAY, "$1-$2$5-$3$6").try_cast("date")
+    """The day that the text's first word names as yyyyMMdd, yyyy-M-d or yyyy/M/d, if it exists."""
+    pieces = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
+    return (
+        F.when(F.rlike(text, F.lit(_USUAL_DAY)), F.concat_ws("-", *pieces))
+        .when(F.rlike(text, F.lit(_ANY_DAY)), F.regexp_replace(text, _ANY_DAY, "$1-$2$5-$3$6"))
+        .try_cast("date")
+    )
 
 
 def parse_amount(text: Text, decimal_comma: bool = True) -> Column:

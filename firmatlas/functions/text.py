@@ -5,7 +5,7 @@ add the no-break space and its kin. *White space* also covers tabs and line brea
 """
 
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -56,12 +56,13 @@ def contains_term(text: Text, term: str, wildcards: bool = False) -> Column:
 def fold(text: Text) -> Column:
     """The text in lower case, with the accents taken off its Latin letters."""
     accented, plain = _accented_letters()
-    return F.translate(F.regexp_replace(F.lower(text), r"\p{M}+", ""), accented, plain)
+    unaccented = F.translate(F.regexp_replace(F.lower(text), r"\p{M}+", ""), accented, plain)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(unaccented)
 
 
-def words(text: Text) -> Column:
-    """The runs of the letters a to z in the folded text."""
-    return F.regexp_extract_all(fold(text), F.lit("[a-z]+"), 0)
+def words(text: Text, shortest: int = 1) -> Column:
+    """The runs of at least ``shortest`` letters a to z in the folded text."""
+    return F.regexp_extract_all(fold(text), F.lit(f"[a-z]{{{shortest},}}"), 0)
 
 
 def label(code: Text, description: Text) -> Column:
@@ -80,6 +81,16 @@ def decode(code: Text, names: Mapping[str, object]) -> Column:
     return F.try_element_at(F.create_map(*entries), code)
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that stand for a row's values, so that wide rows can be compared in a shuffle.
+
+    The hash skips nulls, so each value is preceded by its length, which is -1 for a null.
+    """
+    lengths = F.array(*(F.coalesce(F.octet_length(name), F.lit(-1)) for name in columns))
+    halves = (F.xxhash64(F.lit(half), lengths, F.array(*columns)).alias(half) for half in "ab")
+    return F.struct(*halves)
+
+
 def descending(text: Text) -> Column:
     """A key that sorts in the opposite order of the text, for a ``max`` over mixed directions.
 
@@ -92,6 +103,6 @@ def descending(text: Text) -> Column:
 @cache
 def _accented_letters() -> tuple[str, str]:
     """The characters whose decomposition starts with a letter a to z, and those letters."""
-    bases = {chr(point): unicodedata.normalize("NFD", chr(point))[0] for point in range(128, 0x2000)}
+    bases = {sign: unicodedata.normalize("NFD", sign)[0] for sign in map(chr, range(128, 0x2000))}
     letters = {accented: base for accented, base in bases.items() if "a" <= base <= "z"}
     return "".join(letters), "".join(letters.values())

@@ -1,7 +1,7 @@
 """The filters of a company search or a prospect list, and the rows that pass them."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import city_code
+from firmatlas.functions.contacts import email_filled_in, phone_filled_in
 from firmatlas.functions.parsing import parse_amount
-from firmatlas.functions.text import LABEL_SEPARATOR, contains_term, has_non_space
+from firmatlas.functions.text import LABEL_SEPARATOR, contains_term
 from firmatlas.operators.joins import join_skewed
 from firmatlas.sources.schemas import ACTIVE
 
@@ -78,6 +79,14 @@ class Filters:
             limit=form.get("limite"),
         )
 
+    def require_activity(self) -> None:
+        """Refuse a prospect request that names no activity, as it would target everybody."""
+        if not self.activities:
+            raise ValueError("A prospect list needs at least one activity code")
+
+    def without_activities(self) -> "Filters":
+        return replace(self, activities=())
+
     def on_establishments(self) -> Column:
         """The part of the filters that an establishment's own row decides."""
         conditions = [
@@ -89,9 +98,9 @@ class Filters:
         if self.trade_name:
             conditions.append(contains_term("nome_fantasia", self.trade_name, self.wildcards))
         if self.with_email:
-            conditions.append(has_non_space("correio_eletronico"))
+            conditions.append(email_filled_in())
         if self.with_phone:
-            conditions.append(has_non_space("telefone_1"))
+            conditions.append(phone_filled_in())
         return reduce(and_, conditions)
 
     def on_companies(self) -> Column:
@@ -114,12 +123,29 @@ def matching_pairs(companies: DataFrame, establishments: DataFrame, filters: Fil
         establishments.where(filters.on_establishments()),
         companies.where(filters.on_companies()),
         "cnpj_basico",
+        keys_like=establishments,
     )
 
 
+def matching_establishments(
+    companies: DataFrame, establishments: DataFrame, filters: Filters
+) -> DataFrame:
+    """The establishments that pass the filters, each row once.
+
+    Companies are only read if a filter asks about them; then any one of its rows may pass.
+    """
+    if filters.limit:
+        raise ValueError("This job works on a whole audience and takes no limit")
+    passing = establishments.where(filters.on_establishments())
+    if not (filters.sizes or filters.legal_name or filters.min_capital > 0):
+        return passing
+    fitting = companies.where(filters.on_companies()).select("cnpj_basico")
+    return join_skewed(passing, fitting, "cnpj_basico", "left_semi", keys_like=establishments)
+
+
 def codes_of(choices: Iterable[str | None]) -> list[str]:
     """The distinct codes of labels or bare codes, ascending."""
-    return sorted({choice.partition(LABEL_SEPARATOR)[0] for choice in choices if choice is not None})
+    return sorted({text.partition(LABEL_SEPARATOR)[0] for text in choices if text is not None})
 
 
 def _among(value: Column, choices: Sequence[str]) -> Column:

@@ -1,8 +1,8 @@
-"""Joins that broadcast only what is measured to be small, and otherwise spread the hot keys.
+"""Joins that stay balanced when one company, city or activity holds a third of the rows.
 
-One company, city or activity can hold a third of the registry. Spark's adaptive skew handling
-does not apply once a side is an aggregate on the join key, as most of ours are, so hot keys are
-salted explicitly.
+Spark's adaptive skew handling only splits a join whose two sides come straight from a shuffle.
+Most of ours have a side that is aggregated on the join key, so hot keys are salted explicitly.
+Nothing here forces a broadcast: Spark chooses one only for a side within its size threshold.
 """
 
 import math
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.session import shuffle_partitions
 
+# The sample only decides how widely a key is spread. Every row takes part in the join.
 SAMPLE_FRACTION = 0.01
 # Rarer keys in the sample are noise.
 LEAST_SAMPLED_ROWS = 10
@@ -24,35 +25,27 @@ PIECE_OF_PARTITION = 1 / 8
 _LANE = "_lane"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The sampled share of the most frequent keys, by their ``xxhash64``."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").count().where(F.col("count") >= LEAST_SAMPLED_ROWS)
-    leaders = dict(counts.orderBy(F.desc("count"), "key").limit(MOST_HOT_KEYS + 1).collect())
-    total = leaders.pop(None, 0)
-    return {key: count / total for key, count in leaders.items()}
-
-
 def join_skewed(
-    facts: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join on equally named columns, where a few keys may dominate ``facts``.
 
-    ``how`` is inner, left, left_semi or left_anti. A small ``other`` is broadcast. Otherwise the
-    rows of each hot key are dealt into lanes, and its rows in ``other`` are copied to every lane.
-    A row's lane follows from its input partition, so identical rows are spread too, and a task
-    that runs again sends every row to the same place. Filter both sides before calling this.
+    Unless a side is small, the rows of each hot key are dealt into lanes, and its rows in ``other``
+    are copied to every lane. A row's lane follows from its input partition, so identical rows are
+    spread too, and a task that runs again sends every row to the same place.
+
+    Args:
+        facts, other: the two sides. Filter them before the call.
+        how: inner, left, left_semi or left_anti.
+        keys_like: rows to look for hot keys in, if ``facts`` is a stream or costly to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(other):
-        return facts.join(F.broadcast(other), keys, how)
-    lanes = None if is_small(facts) else _lanes_per_key(facts, keys)
+    probed = facts if keys_like is None else keys_like
+    lanes = None if reads_little(other) or reads_little(probed) else _lanes_per_key(probed, keys)
     if lanes is None:
         return facts.join(other, keys, how)
     dealt = facts.withColumn(_LANE, F.spark_partition_id() % lanes)
@@ -77,11 +70,29 @@ def with_known_code(facts: DataFrame, column: str, code_list: DataFrame) -> Data
     return join_skewed(facts, code_list.select(F.col("codigo").alias(column)), column, "left_semi")
 
 
-def _lanes_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the files behind the rows fit within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    return sum(int(str(size)) for size in sizes) <= limit
+
+
+def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The sampled share of the most frequent keys, by their ``xxhash64``."""
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    frequent = counts.where(F.col("count") >= LEAST_SAMPLED_ROWS)
+    leaders = dict(frequent.orderBy(F.desc("count"), "key").limit(MOST_HOT_KEYS + 1).collect())
+    total = leaders.pop(None, 0)
+    return {key: count / total for key, count in leaders.items()}
+
+
+def _lanes_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The number of lanes for a row's key, or None if no key needs more than one."""
-    pieces = shuffle_partitions(facts.sparkSession) / PIECE_OF_PARTITION
+    pieces = shuffle_partitions(rows.sparkSession) / PIECE_OF_PARTITION
     entries = []
-    for key, share in hot_key_shares(facts, keys).items():
+    for key, share in hot_key_shares(rows, keys).items():
         if share * pieces > 1:
             entries += [F.lit(key).cast("bigint"), F.lit(math.ceil(share * pieces))]
     if not entries:

@@ -6,20 +6,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmatlas.session import shuffle_partitions
+from firmatlas.session import shuffle_partitions, temporary_settings
+from firmatlas.workspace import materialize
 
 # How many lanes hand their best rows to one lane of the next stage.
 FAN_IN = 64
 
+# Up to this many rows per group, Spark cuts a ranking in every task before the shuffle.
+_EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def ascending(columns: Sequence[str]) -> list[Column]:
     """Sort keys for text as stored: by code point, nulls last."""
     return [F.asc_nulls_last(column) for column in columns]
 
 
+def nulls_last(*columns: str) -> list[Column]:
+    """Fields that make a struct compare by these columns with nulls last, for a ``min``."""
+    return [key for name in columns for key in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
+
+
 def numbered(rows: DataFrame, order: Sequence[Column], per: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, counted from 1. Only for rows that a limit or an aggregate has bounded."""
-    return rows.withColumn("position", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
+    window = Window.partitionBy(*per).orderBy(*order)
+    return rows.withColumn("position", F.row_number().over(window))
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
@@ -32,28 +42,31 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group with their ``position``.
 
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark cuts each group in every task
-    before the shuffle. Longer cuts are played as a tournament.
+    For short rankings every task passes on only its own best rows of each group. Long ones would
+    still add up in the group's last task, so they are played as a tournament.
     """
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        return tournament(rows, groups, order, F.lit(limit))
+    if limit > int(rows.sparkSession.conf.get(_EARLY_CUT_SETTING)):
+        return tournament(rows, groups, order, F.lit(limit), limit)
     return numbered(rows, order, groups).where(F.col("position") <= limit)
 
 
 def tournament(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: Column
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: Column, longest: int
 ) -> DataFrame:
-    """The first rows of each group with their ``position``, where each group has its own limit.
+    """Compute the first ``limit`` rows of each group, where no group's limit exceeds ``longest``.
 
     A group starts out in as many lanes as there are shuffle partitions. Every lane keeps its best
-    ``limit`` rows and lanes are merged until one is left, so after the first stage no task sees
-    more than ``FAN_IN`` times the limit of one group.
+    rows and lanes are merged until one is left, so after the first stage no task sees more than
+    ``FAN_IN`` times the limit of one group.
     """
-    lanes = shuffle_partitions(rows.sparkSession)
+    spark = rows.sparkSession
+    longest = max(longest, 1)
+    qualifies = (F.col("position") <= longest) & (F.col("position") <= limit)
+    lanes = shuffle_partitions(spark)
     rows = rows.withColumn("_lane", F.spark_partition_id())
     while lanes > 1:
         rows = rows.withColumn("_lane", F.col("_lane") % lanes)
-        rows = numbered(rows, order, [*groups, "_lane"]).where(F.col("position") <= limit)
-        rows = rows.drop("position")
+        rows = numbered(rows, order, [*groups, "_lane"]).where(qualifies).drop("position")
         lanes = math.ceil(lanes / FAN_IN)
-    return numbered(rows.drop("_lane"), order, groups).where(F.col("position") <= limit)
+    with temporary_settings(spark, {_EARLY_CUT_SETTING: longest}):
+        return materialize(numbered(rows.drop("_lane"), order, groups).where(qualifies))

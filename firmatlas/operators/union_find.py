@@ -1,0 +1,30 @@
+"""The last step of finding components: merging a counted, small remainder inside one task."""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks receive this module's code with their function, so executors need not install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def merge_linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` of the links with one node (``into``) that stands for its component."""
+    parents, node_type = {}, None
+
+    def root_of(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        node_type = batch.schema.types[0]
+        for a, b in zip(*batch.to_pydict().values()):
+            parents[root_of(a)] = root_of(b)
+    if parents:
+        nodes = list(parents)
+        columns = [pa.array(nodes, node_type), pa.array(map(root_of, nodes), node_type)]
+        yield pa.RecordBatch.from_arrays(columns, names=["node", "into"])

@@ -1,10 +1,15 @@
 """Parquet tables for the jobs and ``;``-separated CSV files for people."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas.session import run_together
+from firmatlas.sources.registry import table_path
+from firmatlas.workspace import exists
+
 # UTF-8 without a byte order mark. Only values with a ';', a quote or a line break are quoted.
 CSV_FORMAT = {
     "sep": ";",
@@ -23,6 +28,17 @@ RECORDS_PER_CSV_FILE = 100_000
 
 _EXPORTED_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
+log = logging.getLogger(__name__)
+
+
+def export_rows(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Compute rows once, write them as a table and as CSV, log their number and return them."""
+    stored = write_table(rows, table_path(folder, name))
+    path = f"{folder}/{name}.csv"
+    found, _ = run_together(rows.sparkSession, stored.count, lambda: write_csv(stored, path))
+    log.info("Found %d rows and wrote them to %s", found, path)
+    return stored
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a snappy Parquet table in place of any earlier one, and return it as written."""
@@ -30,6 +46,19 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Replace those partitions of a table that occur in the rows, and leave the others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, compression="snappy", partitionBy=partition_by)
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job keeps. It is empty as long as the job has had nothing to write."""
+    if exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files in place of any earlier one. Each file starts with a header."""
     writer = _replacing(rows).option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import decode
-from firmatlas.sources.archives import record_blocks, records
+from firmatlas.sources.archives import archive_records
 from firmatlas.sources.schemas import COLUMNS, MISSING_MARKERS
 
 # ';' separates, a doubled quote is one quote, and a backslash is an ordinary character.
@@ -37,29 +37,30 @@ def too_wide(width: Column) -> Column:
 
 
 def split_fields(columns: Sequence[str]) -> Column:
-    """A record's first fields as a struct. Empty and absent ones are null."""
-    return F.from_csv("record", ", ".join(f"{name} string" for name in columns), RECORD_FORMAT)
+    """A record's first fields as that many columns. Empty and absent ones are null."""
+    fields = F.from_csv("record", ", ".join(f"{name} string" for name in columns), RECORD_FORMAT)
+    # Behind a generator, a later filter is not rewritten into a second parse of the record.
+    return F.inline(F.array(fields))
 
 
 def table_rows(
-    blocks: DataFrame, kind: str, markers: Collection[str] = MISSING_MARKERS
+    records: DataFrame, kind: str, markers: Collection[str] = MISSING_MARKERS
 ) -> DataFrame:
     """The accepted records of one kind, as their ``folder`` and the columns of their table."""
     columns = COLUMNS[kind]
-    accepted = records(blocks.where(F.col("kind") == kind)).where(~too_wide(F.lit(len(columns))))
-    # Behind a generator, a later filter is not rewritten into a second parse of the record.
-    parsed = accepted.select("folder", F.inline(F.array(split_fields(columns))))
-    return parsed.replace(list(markers), None, list(columns))
+    accepted = records.where((F.col("kind") == kind) & ~too_wide(F.lit(len(columns))))
+    missing = [F.lit(marker) for marker in markers]
+    values = [F.when(~F.col(name).isin(missing), F.col(name)).alias(name) for name in columns]
+    return accepted.select("folder", split_fields(columns)).select("folder", *values)
 
 
-def rejected_records(blocks: DataFrame) -> DataFrame:
+def rejected_records(records: DataFrame) -> DataFrame:
     """The records with too many fields, with their origin, their field count and their text."""
-    wide = records(blocks).where(too_wide(expected_fields()))
-    return wide.select(
-        "file_id", "folder", "member", "kind", "record_no", field_count().alias("fields"), "record"
-    )
+    wide = records.where(too_wide(expected_fields()))
+    origin = ["file_id", "folder", "file_name", "member", "kind", "record_no"]
+    return wide.select(*origin, field_count().alias("fields"), "record")
 
 
 def loaded_rows(landed: DataFrame, kind: str) -> DataFrame:
     """The rows of one kind in the landed archives. Members of other kinds are not parsed."""
-    return table_rows(record_blocks(landed, [kind]), kind)
+    return table_rows(archive_records(landed, [kind]), kind)

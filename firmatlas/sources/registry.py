@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas.functions.text import strip
 from firmatlas.session import run_together
 from firmatlas.sources.schemas import CODE_LISTS, COLUMNS, KINDS, table_schema
 from firmatlas.workspace import exists
@@ -38,9 +39,12 @@ class Registry:
     def table(self, name: str) -> DataFrame:
         """A table by its name. Declaring the schema saves the job that would infer it."""
         try:
-            return self.spark.read.schema(table_schema(name)).parquet(self.path(name))
+            table = self.spark.read.schema(table_schema(name)).parquet(self.path(name))
         except PySparkException as error:
             raise UnreadableTable(f"Cannot read {name} at {self.path(name)}: {error}") from error
+        # A partitioned table brings further columns, or its own in another order.
+        is_plain = name not in COLUMNS or tuple(table.columns) == COLUMNS[name]
+        return table if is_plain else table.select(*COLUMNS[name])
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
@@ -68,6 +72,10 @@ class Registry:
     def activities(self) -> DataFrame:
         return self.table("cnaes")
 
+    @property
+    def saved_forms(self) -> DataFrame:
+        return self.table("saved_filters")
+
     @property
     def cities(self) -> DataFrame:
         """The city list as codigo, descricao and, if it has one, uf, whatever it calls them.
@@ -85,6 +93,11 @@ class Registry:
             raise UnreadableTable(f"municipios has no code or no name among {stored.columns}")
         return stored.select(*found.values())
 
+    @property
+    def city_names(self) -> DataFrame:
+        """The city list with the padding taken off its names."""
+        return self.cities.select("codigo", strip("descricao").alias("descricao"))
+
     def verify(self, *names: str) -> None:
         """Open the named registry tables now, and raise one error that lists all faulty ones."""
         outcomes = run_together(self.spark, *(lambda n=name: self._fault(n) for name in names))

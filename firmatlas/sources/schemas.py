@@ -6,6 +6,7 @@ would let the schema drift from one file to the next.
 
 from pyspark.sql.types import StringType, StructField, StructType
 
+LARGE_TABLES = ("empresas", "estabelecimentos", "socios", "simples")
 CODE_LISTS = ("paises", "municipios", "qualificacoes", "naturezas", "cnaes", "motivos")
 
 # The fields of each kind of file, in the order in which the registry publishes them.
@@ -111,6 +112,7 @@ SIZE_NAMES = {
     "03": "Empresa de Pequeno Porte",
     "05": "Demais",
 }
+STATED_SIZES = ("01", "03", "05")
 
 # The 27 states (uf), in alphabetical order.
 STATES = (
@@ -121,11 +123,14 @@ STATES = (
 HEAD_OFFICE = "1"
 COMPANY_PARTNER = "1"
 PERSON_PARTNER = "2"
+FOREIGN_PARTNER = "3"
+OPTED_IN = "S"
 
 # What identifies an establishment: its company and its branch number.
 ESTABLISHMENT_KEY = ("cnpj_basico", "cnpj_ordem")
+FULL_ID_PIECES = (*ESTABLISHMENT_KEY, "cnpj_dv")
 
-# The tables around the registry: downloaded files, the portal's pages and submitted forms.
+# The tables around the registry: downloads, the portal's pages, forms and the load's own records.
 WORKING_TABLES = {
     "landed_files": (
         "file_id bigint, folder string, file_name string, landed_at timestamp, content binary"
@@ -137,6 +142,11 @@ WORKING_TABLES = {
         "ufs array<string>, cnaes array<string>, cidades array<string>, apenas_ativos boolean, "
         "apenas_com_email boolean, apenas_com_telefone boolean, capital_minimo double, limite int"
     ),
+    "members": "file_id bigint, folder string, file_name string, member string, kind string",
+    "quarantine": (
+        "file_id bigint, folder string, file_name string, member string, kind string, "
+        "record_no bigint, fields int, record string"
+    ),
 }
 
 

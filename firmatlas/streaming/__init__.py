@@ -1 +1,5 @@
-"""Jobs that keep tables current while files arrive, and resume where they stopped."""
+"""Jobs that keep tables current while files arrive, and resume where they stopped.
+
+A run takes in every file that has arrived since the last run with the same ``target_dir``, and then
+ends, so it suits any scheduler. The checkpoint lies in ``target_dir``, beside the tables it guards.
+"""

@@ -9,8 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings name the same file or folder."""
+    located = [_locate(spark, str(spelling)) for spelling in (path, other)]
+    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder that is removed when the block ends, whether or not it succeeded."""
@@ -61,14 +66,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, flag: str | None = None) -> tuple[DataFrame, int]:
-    """Materialize rows and, in the same pass, count them all or those where ``flag`` is true."""
-    seen = Observation()
-    counter = F.count_if(flag) if flag else F.count("*")
-    stored = materialize(rows.observe(seen, counter.alias("rows")))
-    return stored, seen.get["rows"]
-
-
 def _new_scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/firmatlas-scratch-{uuid.uuid4().hex}"
 
