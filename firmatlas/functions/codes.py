@@ -19,11 +19,14 @@ def zero_pad(code: Text, width: int) -> Column:
     return F.lpad(code, F.greatest(F.length(code), F.lit(width)), F.lit("0"))
 
 
-def full_id(
-    company: Text = "cnpj_basico", branch: Text = "cnpj_ordem", digits: Text = "cnpj_dv"
-) -> Column:
+def padded_company_id() -> Column:
+    """The company's id as it opens a full id: exactly eight characters."""
+    return F.lpad("cnpj_basico", 8, "0")
+
+
+def full_id() -> Column:
     """The 14-character id of an establishment. Null if a piece is."""
-    return F.concat(F.lpad(company, 8, "0"), F.lpad(branch, 4, "0"), F.lpad(digits, 2, "0"))
+    return F.concat(padded_company_id(), F.lpad("cnpj_ordem", 4, "0"), F.lpad("cnpj_dv", 2, "0"))
 
 
 def punctuated_id(full: Text) -> Column:

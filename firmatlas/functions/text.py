@@ -81,14 +81,20 @@ def decode(code: Text, names: Mapping[str, object]) -> Column:
     return F.try_element_at(F.create_map(*entries), code)
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """128 bits that stand for a row's values, so that wide rows can be compared in a shuffle.
+def pick(choices: Sequence[object], index: Column | str) -> Column:
+    """The entry of a short fixed list at an index counted from 0, or null if there is none."""
+    position = F.col(index) if isinstance(index, str) else index
+    return F.get(F.lit(list(choices)), position.cast("int"))
 
-    The hash skips nulls, so each value is preceded by its length, which is -1 for a null.
+
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for a row's texts, so that wide rows can be grouped cheaply.
+
+    The hash skips nulls, so the values are preceded by their lengths, which are -1 for a null.
     """
     lengths = F.array(*(F.coalesce(F.octet_length(name), F.lit(-1)) for name in columns))
-    halves = (F.xxhash64(F.lit(half), lengths, F.array(*columns)).alias(half) for half in "ab")
-    return F.struct(*halves)
+    halves = "first_hash", "second_hash"
+    return [F.xxhash64(F.lit(half), lengths, F.array(*columns)).alias(half) for half in halves]
 
 
 def descending(text: Text) -> Column:

@@ -10,6 +10,10 @@ from firmatlas.functions.text import Text
 # Each part keeps its delimiter, so an empty part is one that the address does not have.
 _PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
 
+# The usual case: a bare file name, on a page whose path has no dot segments.
+_FILE_NAME = r"^[^./:?#][^/:?#]*\z"
+_DIRECTORY = r"^[A-Za-z]++://[^/?#]*+/(?:[^./?#][^/?#]*+/)*+(?![^?#]*/)"
+
 
 class _Address(NamedTuple):
     scheme: Column
@@ -25,7 +29,12 @@ class _Address(NamedTuple):
 
 def resolve_url(page_url: Text, href: Text) -> Column:
     """The absolute address of a link. Percent escapes stay as they are written."""
-    page, link = _Address.of(page_url), _Address.of(href)
+    directory = F.regexp_substr(page_url, F.lit(_DIRECTORY))
+    beside_page = F.when(F.rlike(href, F.lit(_FILE_NAME)), F.concat(directory, href))
+    return F.coalesce(beside_page, _resolve_parts(_Address.of(page_url), _Address.of(href)))
+
+
+def _resolve_parts(page: _Address, link: _Address) -> Column:
     names_host = (link.scheme != "") | (link.host != "")
     same_page = ~names_host & (link.path == "")
     directory = F.when((page.host != "") & (page.path == ""), "/").otherwise(

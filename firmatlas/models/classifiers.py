@@ -1,7 +1,7 @@
 """Learned guesses about companies: whether they will last, how large they are and what they do.
 
 Each job learns from the labelled companies that are not ``held_out``, and then predicts for every
-company. It returns the label beside the prediction, so its quality can be read off the held-out rows.
+company. The label stands beside the prediction, so the held-out rows show how good it is.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import division, is_active, is_head_office
-from firmatlas.functions.text import words
+from firmatlas.functions.text import pick, words
 from firmatlas.models.traits import company_traits, establishment_traits, held_out
 from firmatlas.operators.joins import join_skewed
 from firmatlas.plans import presets
@@ -64,7 +64,7 @@ def company_size_model(
         "cnpj_basico",
         "held_out",
         F.col("size").alias("porte"),
-        _class_at(STATED_SIZES, likeliest).alias("predicted"),
+        pick(STATED_SIZES, likeliest).alias("predicted"),
     )
 
 
@@ -87,7 +87,7 @@ def activity_from_name(spark: SparkSession, source_dir: str) -> DataFrame:
         scored = model.fit(labelled).transform(companies)
     else:
         scored = companies.withColumn("prediction", F.lit(0))
-    predicted = _class_at(divisions, F.col("prediction")).cast("string")
+    predicted = pick(divisions, "prediction").cast("string")
     return scored.select("cnpj_basico", "held_out", "division", predicted.alias("predicted"))
 
 
@@ -106,7 +106,9 @@ def _with_chances(companies: DataFrame, label: str, classes: Sequence) -> DataFr
     hasher = FeatureHasher(
         numFeatures=TRAIT_SLOTS, inputCols=traits, categoricalCols=traits, outputCol="features"
     )
-    regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, maxIter=MOST_ITERATIONS)
+    regression = LogisticRegression(
+        weightCol="count", regParam=REGULARISATION, maxIter=MOST_ITERATIONS, rawPredictionCol=""
+    )
     model = Pipeline(stages=[hasher, regression]).fit(weighted)
     return model.transform(companies).withColumn("chances", vector_to_array("probability"))
 
@@ -114,8 +116,9 @@ def _with_chances(companies: DataFrame, label: str, classes: Sequence) -> DataFr
 def _named_companies(registry: Registry) -> DataFrame:
     """Each company that has a head office, with its ``division`` and the ``words`` of its names."""
     code = "cnae_fiscal_principal"
-    known = registry.activities.select(F.col("codigo").alias(code), division("codigo").alias("division"))
-    offices = join_skewed(registry.establishments.where(is_head_office()), known.distinct(), code, "left")
+    known = registry.activities.select("codigo", division("codigo")).toDF(code, "division")
+    offices = registry.establishments.where(is_head_office())
+    offices = join_skewed(offices, known.distinct(), code, "left")
     labelled = offices.groupBy("cnpj_basico").agg(
         F.min("division").alias("division"), F.max(F.lower("nome_fantasia")).alias("trade_name")
     )
@@ -136,7 +139,3 @@ def _common_words(examples: DataFrame) -> list[str]:
 
 def _class_index(classes: Sequence, label: str) -> Column:
     return (F.array_position(F.lit(list(classes)), F.col(label)) - 1).cast("double")
-
-
-def _class_at(classes: Sequence, index: Column) -> Column:
-    return F.get(F.lit(list(classes)), index.cast("int"))

@@ -53,24 +53,25 @@ def rank_lookalikes(
     companies = materialize(_describe(registry, customers, as_of))
     weights = materialize(_trait_weights(companies))
 
-    scored = companies.where(~F.col("is_customer"))
-    for trait in TRAITS:
-        of_trait = weights.where(F.col("trait") == trait).withColumnsRenamed(
-            {"value": trait, "weight": f"{trait}_weight"}
-        )
-        if trait == "division":
-            scored = join_skewed(scored, of_trait, trait)
-            scored = scored.where(~F.array_contains("listed_in", F.col("filter_id")))
-        else:
-            scored = join_skewed(scored, of_trait.drop("trait", "baseline"), ["filter_id", trait], "left")
-
-    gains = {trait: F.coalesce(f"{trait}_weight", F.lit(0.0)) for trait in TRAITS}
-    named_gains = (F.struct(gain.alias("gain"), F.lit(name).alias("name")) for name, gain in gains.items())
+    def weights_of(trait: str, *others: str) -> DataFrame:
+        renamed = F.col("value").alias(trait), F.col("weight").alias(f"{trait}_weight")
+        return weights.where(F.col("trait") == trait).select("filter_id", *renamed, *others)
+
+    strangers = companies.where(~F.col("is_customer"))
+    scored = join_skewed(strangers, weights_of("division", "baseline"), "division")
+    scored = scored.where(~F.array_contains("listed_in", F.col("filter_id")))
+    for trait in TRAITS[1:]:
+        scored = join_skewed(scored, weights_of(trait), ["filter_id", trait], "left")
+
+    gains = [
+        F.struct(F.zeroifnull(f"{trait}_weight").alias("weight"), F.lit(trait).alias("trait"))
+        for trait in TRAITS
+    ]
     scores = scored.select(
         "filter_id",
         "cnpj_basico",
-        sum(gains.values(), F.col("baseline") * len(TRAITS)).alias("score"),
-        F.greatest(*named_gains)["name"].alias("reason"),
+        sum((gain["weight"] for gain in gains), F.col("baseline") * len(TRAITS)).alias("score"),
+        F.greatest(*gains)["trait"].alias("reason"),
     )
     ranked = top_per_group(scores, ["filter_id"], [F.desc("score"), F.asc("cnpj_basico")], top)
     return ranked.select("filter_id", "position", "cnpj_basico", "score", "reason")
@@ -78,20 +79,26 @@ def rank_lookalikes(
 
 def _describe(registry: Registry, customers: DataFrame, as_of: date) -> DataFrame:
     """Each active company with its traits as text, the lists it is on, and whether it was won."""
-    matches = audiences(prospect_forms(registry.saved_forms), registry.companies, registry.establishments)
+    forms = prospect_forms(registry.saved_forms)
+    matches = audiences(forms, registry.companies, registry.establishments)
     listings = matches.groupBy("cnpj_basico").agg(F.collect_set("filter_id").alias("listed_in"))
     won = customers.select("cnpj_basico").distinct().withColumn("won", F.lit(True))
 
     active = establishment_traits(registry.establishments.where(is_active()), as_of)
-    companies = active.join(company_traits(registry.companies), "cnpj_basico")
-    for facts in (partner_counts(registry.partners), regime_flags(registry.tax_regimes), listings, won):
-        companies = companies.join(facts, "cnpj_basico", "left")
-    return companies.withColumn("partners_band", band("partners")).select(
+    companies = (
+        active.join(company_traits(registry.companies), "cnpj_basico")
+        .join(partner_counts(registry.partners), "cnpj_basico", "left")
+        .join(regime_flags(registry.tax_regimes), "cnpj_basico", "left")
+        .join(listings, "cnpj_basico", "left")
+        .join(won, "cnpj_basico", "left")
+        .withColumn("partners_band", band("partners"))
+    )
+    return companies.select(
         "cnpj_basico",
-        *(F.coalesce(F.col(trait).cast("string"), F.lit("unknown")).alias(trait) for trait in TRAITS),
+        *(F.col(trait).cast("string") for trait in TRAITS),
         F.coalesce("listed_in", F.array()).alias("listed_in"),
         F.isnotnull("won").alias("is_customer"),
-    )
+    ).fillna("unknown", list(TRAITS))
 
 
 def _trait_weights(companies: DataFrame) -> DataFrame:

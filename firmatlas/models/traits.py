@@ -15,6 +15,8 @@ from firmatlas.functions.parsing import parse_amount, parse_date
 from firmatlas.functions.text import Text, empty_to_null
 from firmatlas.sources.schemas import STATED_SIZES
 
+DAYS_PER_QUARTER = 365.25 / 4
+
 
 def band(number: Text) -> Column:
     """A number's magnitude: 0 for zero or less, and one more with every doubling."""
@@ -22,30 +24,36 @@ def band(number: Text) -> Column:
 
 
 def held_out() -> Column:
-    """Marks the fifth of the companies that no model learns from, so that it can be judged on them."""
+    """Marks the fifth of the companies that no model learns from, to measure its quality on."""
     return F.right("cnpj_basico", F.lit(1)).isin("0", "1")
 
 
 def company_traits(companies: DataFrame) -> DataFrame:
-    """The stated ``size``, ``legal_form``, ``manager_role`` and ``capital_band`` of each company."""
+    """Each company's stated ``size``, ``legal_form``, ``manager_role`` and ``capital_band``."""
     stated_size = F.when(F.col("porte_empresa").isin(*STATED_SIZES), F.col("porte_empresa"))
-    return companies.groupBy("cnpj_basico").agg(
+    rows = companies.withColumn("capital", parse_amount("capital_social"))
+    return rows.groupBy("cnpj_basico").agg(
         F.min(stated_size).alias("size"),
         F.min("natureza_juridica").alias("legal_form"),
         F.min("qualificacao_responsavel").alias("manager_role"),
-        band(F.max(parse_amount("capital_social"))).alias("capital_band"),
+        band(F.max("capital")).alias("capital_band"),
     )
 
 
 def establishment_traits(establishments: DataFrame, as_of: date, *others: Column) -> DataFrame:
     """What these establishments say about each company, and any ``others`` aggregates of them."""
-    age_in_years = F.date_diff(F.lit(as_of), F.min(parse_date("data_inicio_atividade"))) / 365.25
-    return establishments.groupBy("cnpj_basico").agg(
+    rows = establishments.select(
+        "*",
+        F.date_diff(F.lit(as_of), parse_date("data_inicio_atividade")).alias("age_in_days"),
+        shows_email().alias("has_email"),
+        shows_phone().alias("has_phone"),
+    )
+    return rows.groupBy("cnpj_basico").agg(
         F.min(division()).alias("division"),
         F.min(empty_to_null("uf")).alias("state"),
-        band(age_in_years * 4).alias("age_band"),
+        band(F.max("age_in_days") / DAYS_PER_QUARTER).alias("age_band"),
         band(F.count("*")).alias("branches_band"),
-        F.bool_or(shows_email()).alias("has_email"),
-        F.bool_or(shows_phone()).alias("has_phone"),
+        F.bool_or("has_email").alias("has_email"),
+        F.bool_or("has_phone").alias("has_phone"),
         *others,
     )

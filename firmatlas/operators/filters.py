@@ -1,19 +1,18 @@
-"""The filters of a company search or a prospect list, and the rows that pass them."""
+"""What a company search or a prospect list asks for, as conditions on columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import city_code
 from firmatlas.functions.contacts import email_filled_in, phone_filled_in
 from firmatlas.functions.parsing import parse_amount
 from firmatlas.functions.text import LABEL_SEPARATOR, contains_term
-from firmatlas.operators.joins import join_skewed
 from firmatlas.sources.schemas import ACTIVE
 
 # What the search form's status and size boxes say when they should not filter.
@@ -55,11 +54,13 @@ class Filters:
         for field in ("activities", "states", "cities", "sizes", "statuses"):
             if isinstance(getattr(self, field), str):
                 raise TypeError(f"{field} takes a sequence of codes, not one text")
+        if not self.min_capital >= 0:
+            raise ValueError(f"min_capital must be 0 or more, not {self.min_capital}")
         if self.limit is not None and self.limit < 1:
             raise ValueError(f"limit must be at least 1, not {self.limit}")
 
     @classmethod
-    def from_form(cls, form: Mapping[str, Any]) -> "Filters":
+    def from_form(cls, form: Mapping[str, Any]) -> Self:
         """The filters of one submitted form, given with the fields of ``saved_filters``."""
 
         def chosen(field: str) -> tuple[str, ...]:
@@ -73,7 +74,7 @@ class Filters:
             cities=tuple(form.get("cidades") or ()),
             sizes=tuple(form.get("portes") or chosen("porte")),
             statuses=(ACTIVE,) if form.get("apenas_ativos") else chosen("situacao"),
-            min_capital=form.get("capital_minimo") or 0,
+            min_capital=max(0, form.get("capital_minimo") or 0),
             with_email=bool(form.get("apenas_com_email")),
             with_phone=bool(form.get("apenas_com_telefone")),
             limit=form.get("limite"),
@@ -84,69 +85,38 @@ class Filters:
         if not self.activities:
             raise ValueError("A prospect list needs at least one activity code")
 
-    def without_activities(self) -> "Filters":
-        return replace(self, activities=())
+    def establishment_conditions(self) -> dict[str, Column]:
+        """The set filters that an establishment's own row decides, by their names."""
+        return self._those_set(
+            activities=F.col("cnae_fiscal_principal").isin(codes_of(self.activities)),
+            states=F.col("uf").isin(codes_of(self.states)),
+            statuses=F.col("situacao_cadastral").isin(codes_of(self.statuses)),
+            cities=city_code().isin(codes_of(self.cities)),
+            trade_name=contains_term("nome_fantasia", self.trade_name, self.wildcards),
+            with_email=email_filled_in(),
+            with_phone=phone_filled_in(),
+        )
+
+    def company_conditions(self) -> dict[str, Column]:
+        """The set filters that the company's row decides, by their names."""
+        return self._those_set(
+            sizes=F.col("porte_empresa").isin(codes_of(self.sizes)),
+            legal_name=contains_term("razao_social", self.legal_name, self.wildcards),
+            min_capital=parse_amount("capital_social", self.decimal_comma) >= self.min_capital,
+        )
 
     def on_establishments(self) -> Column:
-        """The part of the filters that an establishment's own row decides."""
-        conditions = [
-            _among(F.col("cnae_fiscal_principal"), self.activities),
-            _among(F.col("uf"), self.states),
-            _among(F.col("situacao_cadastral"), self.statuses),
-            _among(city_code(), self.cities),
-        ]
-        if self.trade_name:
-            conditions.append(contains_term("nome_fantasia", self.trade_name, self.wildcards))
-        if self.with_email:
-            conditions.append(email_filled_in())
-        if self.with_phone:
-            conditions.append(phone_filled_in())
-        return reduce(and_, conditions)
+        """Whether an establishment passes all the filters on its own row."""
+        return reduce(and_, self.establishment_conditions().values(), F.lit(True))
 
     def on_companies(self) -> Column:
-        """The part of the filters that the company's row decides."""
-        conditions = [_among(F.col("porte_empresa"), self.sizes)]
-        if self.legal_name:
-            conditions.append(contains_term("razao_social", self.legal_name, self.wildcards))
-        if self.min_capital > 0:
-            capital = parse_amount("capital_social", self.decimal_comma)
-            conditions.append(capital >= float(self.min_capital))
-        return reduce(and_, conditions)
-
-
-def matching_pairs(companies: DataFrame, establishments: DataFrame, filters: Filters) -> DataFrame:
-    """Every establishment with every row of its company, where both pass the filters.
-
-    The load keeps repeated rows, so they multiply here. The limit is left to the caller.
-    """
-    return join_skewed(
-        establishments.where(filters.on_establishments()),
-        companies.where(filters.on_companies()),
-        "cnpj_basico",
-        keys_like=establishments,
-    )
-
-
-def matching_establishments(
-    companies: DataFrame, establishments: DataFrame, filters: Filters
-) -> DataFrame:
-    """The establishments that pass the filters, each row once.
+        """Whether a company passes all the filters on its own row."""
+        return reduce(and_, self.company_conditions().values(), F.lit(True))
 
-    Companies are only read if a filter asks about them; then any one of its rows may pass.
-    """
-    if filters.limit:
-        raise ValueError("This job works on a whole audience and takes no limit")
-    passing = establishments.where(filters.on_establishments())
-    if not (filters.sizes or filters.legal_name or filters.min_capital > 0):
-        return passing
-    fitting = companies.where(filters.on_companies()).select("cnpj_basico")
-    return join_skewed(passing, fitting, "cnpj_basico", "left_semi", keys_like=establishments)
+    def _those_set(self, **conditions: Column) -> dict[str, Column]:
+        return {name: condition for name, condition in conditions.items() if getattr(self, name)}
 
 
 def codes_of(choices: Iterable[str | None]) -> list[str]:
     """The distinct codes of labels or bare codes, ascending."""
     return sorted({text.partition(LABEL_SEPARATOR)[0] for text in choices if text is not None})
-
-
-def _among(value: Column, choices: Sequence[str]) -> Column:
-    return value.isin(codes_of(choices)) if choices else F.lit(True)

@@ -13,8 +13,26 @@ from firmatlas.functions.contacts import email_filled_in, phone_filled_in
 from firmatlas.functions.parsing import parse_amount
 from firmatlas.functions.text import empty_to_null, label_code
 from firmatlas.operators.filters import ANY_CHOICE
-from firmatlas.operators.joins import join_skewed
-
+from firmatlas.operators.joins import with_company
+from firmatlas.sources.schemas import ESTABLISHMENT_KEY
+
+# What matching an establishment against prospect forms reads of it.
+TESTED_COLUMNS = (
+    *ESTABLISHMENT_KEY,
+    "cnae_fiscal_principal",
+    "uf",
+    "municipio",
+    "situacao_cadastral",
+    "correio_eletronico",
+    "telefone_1",
+)
+
+# The filters that a search can be filed under, most selective first, and the columns they test.
+_HEADINGS = {
+    "activities": "cnae_fiscal_principal",
+    "states": "uf",
+    "statuses": "situacao_cadastral",
+}
 _ANY_ROW = "any"
 
 
@@ -73,7 +91,7 @@ def prospect_matches(
     }
     wanted = establishments.withColumns(traits).join(filed, fits_establishment, "left_semi")
     probed = establishments if keys_like is None else keys_like
-    pairs = join_skewed(wanted, _with_capital(companies), "cnpj_basico", keys_like=probed)
+    pairs = with_company(wanted, _with_capital(companies), keys_like=probed)
     return pairs.join(filed, fits_establishment & _fits_company())
 
 
@@ -83,18 +101,17 @@ def search_matches(forms: DataFrame, companies: DataFrame, establishments: DataF
     A search need not name an activity, so it is filed under the first set one of three filters,
     or else under a heading that every row looks at.
     """
-    headings = {"activities": "cnae_fiscal_principal", "states": "uf", "statuses": "situacao_cadastral"}
 
     def entry(heading: str, value: Column) -> Column:
         return F.struct(F.lit(heading).alias("heading"), value.alias("value"))
 
-    set_filters = [F.when(F.isnotnull(name), entry(name, F.col(name))) for name in headings]
+    set_filters = [F.when(F.isnotnull(name), entry(name, F.col(name))) for name in _HEADINGS]
     first_set = F.coalesce(*set_filters, entry(_ANY_ROW, F.array(F.lit(""))))
     filed = forms.withColumn("heading", first_set["heading"])
     filed = filed.withColumn("value", F.explode(first_set["value"])).drop("activities")
 
-    pairs = join_skewed(establishments, _with_capital(companies), "cnpj_basico")
-    lookups = [entry(name, F.col(column)) for name, column in headings.items()]
+    pairs = with_company(establishments, _with_capital(companies))
+    lookups = [entry(name, F.col(column)) for name, column in _HEADINGS.items()]
     looking = pairs.withColumns(
         {"legal_name": F.lower("razao_social"), "trade_name": F.lower("nome_fantasia")}
     ).withColumn("lookup", F.explode(F.array(*lookups, entry(_ANY_ROW, F.lit("")))))

@@ -23,7 +23,9 @@ MOST_SHORTCUTS_PER_LINK = 4
 MOST_PIECES = 16
 
 
-def connected_components(links: DataFrame, links_for_one_task: int = LINKS_FOR_ONE_TASK) -> DataFrame:
+def connected_components(
+    links: DataFrame, links_for_one_task: int = LINKS_FOR_ONE_TASK
+) -> DataFrame:
     """Each linked ``node`` with the smallest node (``component``) and ``size`` of its component.
 
     ``links`` has two columns of node names. In each step every node merges into whichever of itself
@@ -43,7 +45,9 @@ def connected_components(links: DataFrame, links_for_one_task: int = LINKS_FOR_O
     for merge in reversed(merges):
         onward = join_skewed(merge, roots.toDF("into", "root"), "into", "left")
         roots = materialize(onward.select("node", F.coalesce("root", "into").alias("into")))
-    summary = roots.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    summary = roots.groupBy("into").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return join_skewed(roots, summary, "into").select("node", "component", "size")
 
 
@@ -98,7 +102,9 @@ def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     return _undirected(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
 
 
-def _one_stride_further(found: DataFrame, shortcuts: DataFrame, stride: int, covered: int) -> DataFrame:
+def _one_stride_further(
+    found: DataFrame, shortcuts: DataFrame, stride: int, covered: int
+) -> DataFrame:
     """The pairs at the ``stride`` depths after ``covered``, given all pairs up to that depth."""
     frontier = found.where(F.col("depth") > covered - stride)
     steps = join_skewed(shortcuts, frontier, "node")
@@ -110,8 +116,9 @@ def _one_stride_further(found: DataFrame, shortcuts: DataFrame, stride: int, cov
 def _doubled(shortcuts: DataFrame, most: int) -> DataFrame | None:
     """Shortcuts of twice the length, or None if finding them would take over ``most`` rows."""
     ends = shortcuts.unpivot([], ["node", "below"], "end", "middle")
-    ways_through = F.count_if(F.col("end") == "below").cast("double") * F.count_if(F.col("end") == "node")
-    (ways,) = ends.groupBy("middle").agg(ways_through.alias("ways")).agg(F.sum("ways")).first()
+    arriving, leaving = (F.count_if(F.col("end") == end) for end in ("below", "node"))
+    through = ends.groupBy("middle").agg((arriving.cast("double") * leaving).alias("ways"))
+    (ways,) = through.agg(F.sum("ways")).first()
     if (ways or 0) > most:
         return None
     chained = join_skewed(shortcuts, shortcuts.toDF("above", "node"), "node")

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one company, city or activity holds a third of the rows.
 
-Spark's adaptive skew handling only splits a join whose two sides come straight from a shuffle.
-Most of ours have a side that is aggregated on the join key, so hot keys are salted explicitly.
-Nothing here forces a broadcast: Spark chooses one only for a side within its size threshold.
+Spark's adaptive skew handling only splits a join whose two sides come straight from a shuffle, and
+is off in stateful streams. Most joins here have an aggregated side, so hot keys are salted
+explicitly. Nothing forces a broadcast: Spark chooses one only for a side within its size threshold.
 """
 
 import math
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.session import shuffle_partitions
+from firmatlas.sizing import reads_little
 
 # The sample only decides how widely a key is spread. Every row takes part in the join.
 SAMPLE_FRACTION = 0.01
@@ -19,8 +20,8 @@ SAMPLE_FRACTION = 0.01
 LEAST_SAMPLED_ROWS = 10
 # Any further key holds under 1/256 of the rows, and is left to adaptive execution.
 MOST_HOT_KEYS = 256
-# A hot key is cut into pieces of this share of an average partition.
-PIECE_OF_PARTITION = 1 / 8
+# Lanes fall into partitions by chance, so each has to be much smaller than a partition.
+LANES_PER_PARTITION = 32
 
 _LANE = "_lane"
 
@@ -31,6 +32,7 @@ def join_skewed(
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on equally named columns, where a few keys may dominate ``facts``.
 
@@ -42,17 +44,28 @@ def join_skewed(
         facts, other: the two sides. Filter them before the call.
         how: inner, left, left_semi or left_anti.
         keys_like: rows to look for hot keys in, if ``facts`` is a stream or costly to compute.
+        spread_by: columns of ``facts`` that vary within a key, to split one input partition too.
     """
     keys = [on] if isinstance(on, str) else list(on)
     probed = facts if keys_like is None else keys_like
     lanes = None if reads_little(other) or reads_little(probed) else _lanes_per_key(probed, keys)
     if lanes is None:
         return facts.join(other, keys, how)
-    dealt = facts.withColumn(_LANE, F.spark_partition_id() % lanes)
+    dealt = facts.withColumn(_LANE, F.pmod(F.hash(F.spark_partition_id(), *spread_by), lanes))
     copied = other.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
 
 
+def with_company(
+    establishments: DataFrame,
+    companies: DataFrame,
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join establishments to facts about their company, splitting a large one by its branches."""
+    return join_skewed(establishments, companies, "cnpj_basico", how, keys_like, ["cnpj_ordem"])
+
+
 def with_description(
     facts: DataFrame, code: Column | str, code_list: DataFrame, name: str
 ) -> DataFrame:
@@ -70,31 +83,23 @@ def with_known_code(facts: DataFrame, column: str, code_list: DataFrame) -> Data
     return join_skewed(facts, code_list.select(F.col("codigo").alias(column)), column, "left_semi")
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all the files behind the rows fit within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return sum(int(str(size)) for size in sizes) <= limit
-
-
 def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The sampled share of the most frequent keys, by their ``xxhash64``."""
+    """The estimated share of the most frequent keys, by their ``xxhash64``."""
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     frequent = counts.where(F.col("count") >= LEAST_SAMPLED_ROWS)
-    leaders = dict(frequent.orderBy(F.desc("count"), "key").limit(MOST_HOT_KEYS + 1).collect())
+    leaders = dict(frequent.orderBy(F.desc("count"), "key").take(MOST_HOT_KEYS + 1))
     total = leaders.pop(None, 0)
     return {key: count / total for key, count in leaders.items()}
 
 
 def _lanes_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The number of lanes for a row's key, or None if no key needs more than one."""
-    pieces = shuffle_partitions(rows.sparkSession) / PIECE_OF_PARTITION
+    all_lanes = shuffle_partitions(rows.sparkSession) * LANES_PER_PARTITION
     entries = []
     for key, share in hot_key_shares(rows, keys).items():
-        if share * pieces > 1:
-            entries += [F.lit(key).cast("bigint"), F.lit(math.ceil(share * pieces))]
+        if share * all_lanes > 1:
+            entries += [F.lit(key).cast("bigint"), F.lit(math.ceil(share * all_lanes))]
     if not entries:
         return None
     return F.coalesce(F.try_element_at(F.create_map(*entries), F.xxhash64(*keys)), F.lit(1))

@@ -29,7 +29,7 @@ def aggregate_with_median(
     bounds = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
     summary = materialize(rows.groupBy("_group").agg(bounds.alias("_bounds"), *others))
 
-    bounded = join_skewed(rows.select("_group", value), summary.select("_group", "_bounds"), "_group")
+    bounded = join_skewed(rows, summary.select("_group", "_bounds"), "_group", spread_by=[value])
     clamped = F.greatest(F.col("_bounds")[0], F.least(F.col("_bounds")[1], value))
     counts = bounded.groupBy("_group", clamped.alias("_value")).agg(F.count(value).alias("_rows"))
 

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.session import shuffle_partitions, temporary_settings
+from firmatlas.sizing import reads_little
 from firmatlas.workspace import materialize
 
 # How many lanes hand their best rows to one lane of the next stage.
 FAN_IN = 64
+# A likely range holds about this many times the wanted rows, and is told from so many keys.
+HEADROOM = 32
+RANGE_MARKS = 32
 
 # Up to this many rows per group, Spark cuts a ranking in every task before the shuffle.
 _EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -37,6 +41,19 @@ def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFram
     return numbered(rows.orderBy(*order).limit(limit), order)
 
 
+def likely_range(rows: DataFrame, key: Column, wanted: int) -> Column | None:
+    """A condition ``key <= value`` that many more than the ``wanted`` first rows should meet.
+
+    It tells where to look first; the caller still has to look further if too little lies there.
+    None if the rows are too few for two looks to pay.
+    """
+    if reads_little(rows) or wanted < 1:
+        return None
+    fraction = min(RANGE_MARKS / (wanted * HEADROOM), 1.0)
+    marks = rows.select(key.alias("key")).sample(fraction, seed=0).orderBy("key").take(RANGE_MARKS)
+    return key <= marks[-1].key if len(marks) == RANGE_MARKS else None
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:
@@ -62,7 +79,7 @@ def tournament(
     spark = rows.sparkSession
     longest = max(longest, 1)
     qualifies = (F.col("position") <= longest) & (F.col("position") <= limit)
-    lanes = shuffle_partitions(spark)
+    lanes = 1 if reads_little(rows) else shuffle_partitions(spark)
     rows = rows.withColumn("_lane", F.spark_partition_id())
     while lanes > 1:
         rows = rows.withColumn("_lane", F.col("_lane") % lanes)

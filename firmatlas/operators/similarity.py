@@ -1,22 +1,25 @@
 """An exact join of texts that differ by a few edits, without comparing all pairs of a group.
 
-Cut a text into one piece more than the edits allowed: some piece is left untouched, and turns up
-in the other text at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So texts
-are filed under their pieces and only meet where a piece agrees. A piece that many share, such as
-the ending "comércio ltda", says little. There the same argument is applied to the rest of those
-texts, again and again, until every drawer is small. No candidate is ever dropped.
+Take one piece more out of a text than the edits allowed: some piece is left untouched, and turns up
+in the other text at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So the
+texts of a large group are filed in drawers by their pieces, and only meet where a piece agrees. A
+piece that many share, such as the ending "comércio ltda", says little. There the same argument is
+applied to the rest of those texts, until every drawer is small. No candidate is ever dropped.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.operators.frames import stacked
 from firmatlas.operators.joins import join_skewed
-from firmatlas.session import run_together
 from firmatlas.workspace import materialize
 
-# A drawer with more texts is divided rather than searched.
-DRAWER_SIZE = 48
+# Comparing a text with about this many others costs as much as filing it once more.
+DRAWER_SIZE = 192
+# A drawer of that size is recognised from so many sampled texts. A misjudgement only costs time.
+SIGHTINGS = 24
 
 
 def near_texts(texts: DataFrame, most_edits: int, drawer_size: int = DRAWER_SIZE) -> DataFrame:
@@ -25,77 +28,62 @@ def near_texts(texts: DataFrame, most_edits: int, drawer_size: int = DRAWER_SIZE
     ``texts`` has the distinct pairs of ``group`` and ``text``, and should be a written table since
     it is read several times. The result has group, text_a, text_b and distance.
     """
-    filed = seeking = texts.select("group", "text", F.xxhash64("group").alias("drawer"), F.col("text").alias("rest"))
-    found = []
-    while True:
-        pieces, lookups = _pieces(filed, most_edits), _lookups(seeking, most_edits)
-        crowded = materialize(_crowded(pieces, most_edits, drawer_size))
-        if crowded.isEmpty():
-            found.append(_compare(pieces, lookups, most_edits))
-            return stacked(found).distinct()
-        roomy = [join_skewed(side, crowded, "drawer", "left_anti") for side in (pieces, lookups)]
-        found.append(_compare(*roomy, most_edits))
-        filed, seeking = run_together(
-            texts.sparkSession,
-            lambda: materialize(join_skewed(pieces, crowded, "drawer", "left_semi")),
-            lambda: materialize(join_skewed(lookups, crowded, "drawer", "left_semi").distinct()),
-        )
-
-
-def _pieces(texts: DataFrame, most_edits: int) -> DataFrame:
-    """Each text in the drawers of its own pieces."""
-    return _cut(texts, most_edits, [(0, piece, 0) for piece in range(most_edits + 1)])
-
-
-def _lookups(texts: DataFrame, most_edits: int) -> DataFrame:
-    """Each text in the drawers where a near text that is no longer than itself may lie.
-
-    Some untouched piece has no more edits before it than pieces before it, and likewise after it.
-    That limits how far it can have moved.
-    """
-    cuts = [
-        (longer_by, piece, shift)
-        for longer_by in range(most_edits + 1)
-        for piece in range(most_edits + 1)
-        for shift in range(-piece, piece + 1)
-        if abs(longer_by - shift) <= most_edits - piece
-    ]
-    return _cut(texts, most_edits, cuts)
+    fraction = min(SIGHTINGS / drawer_size, 1.0)
+    divided = partial(_divided, most_edits=most_edits)
+
+    def crowded_among(sample: DataFrame) -> DataFrame:
+        counts = sample.where(_width(F.length("rest"), most_edits) > 0).groupBy("drawer").count()
+        return materialize(counts.where(F.col("count") > drawer_size * fraction).select("drawer"))
+
+    filed = texts.select(
+        "group", "text", F.xxhash64("group").alias("drawer"), F.col("text").alias("rest")
+    )
+    crowded = crowded_among(filed.sample(fraction, seed=0))
+    roomy = []
+    while not crowded.isEmpty():
+        roomy.append(join_skewed(filed, crowded, "drawer", "left_anti", spread_by=["text"]))
+        left = materialize(join_skewed(filed, crowded, "drawer", "left_semi", spread_by=["text"]))
+        filed, crowded = divided(left), crowded_among(divided(left.sample(fraction, seed=0)))
+    return _compared(stacked([*roomy, filed]), most_edits).distinct()
 
 
-def _cut(texts: DataFrame, most_edits: int, cuts: list[tuple[int, int, int]]) -> DataFrame:
-    """Take one piece out of ``rest`` per cut, and narrow the drawer by that piece."""
-    each = texts.withColumn("cut", F.explode(F.lit([list(cut) for cut in cuts])))
-    longer_by, piece, shift = (F.col("cut")[index] for index in range(3))
-    length = F.length("rest") - longer_by
+def _width(length: Column, most_edits: int) -> Column:
+    """How wide the pieces of a text can be. Few widths are used, so near lengths mostly agree."""
+    leeway = sum(range(most_edits))
+    widest = F.greatest(F.floor((length - leeway) / (most_edits + 1)).cast("int"), F.lit(0))
+    return F.when(widest > 4, widest - widest % 2).otherwise(widest)
 
-    def boundary(index: Column) -> Column:
-        return F.floor(length * index / (most_edits + 1)).cast("int") + shift
 
-    start, end = boundary(piece), boundary(piece + 1)
-    taken = F.substring("rest", start + 1, end - start)
-    return each.where((length >= 0) & (start >= 0) & (end <= F.length("rest"))).select(
+def _divided(texts: DataFrame, most_edits: int) -> DataFrame:
+    """File each text in a narrower drawer for every piece that is taken out of its ``rest``.
+
+    Two texts meet with the width that suits the longer one. Some untouched piece has no more edits
+    before it than pieces before it, and likewise after it. So the last piece is taken from the end,
+    and the nth of the others at n + 1 neighbouring places, which two texts can pair in any way.
+    """
+    lengths = (F.length("rest") + longer_by for longer_by in range(most_edits + 1))
+    widths = F.array_distinct(F.array(*(_width(length, most_edits) for length in lengths)))
+    width, start = F.col("width"), F.col("start")
+    places = [
+        (piece, width * piece + sum(range(piece)) + shift)
+        for piece in range(most_edits)
+        for shift in range(piece + 1)
+    ]
+    places.append((most_edits, F.greatest(F.length("rest") - width, F.lit(0))))
+    cuts = (F.struct(F.lit(piece).alias("piece"), at.alias("start")) for piece, at in places)
+    each_cut = texts.withColumn("width", F.explode(widths)).select("*", F.inline(F.array(*cuts)))
+    return each_cut.select(
         "group",
         "text",
-        F.xxhash64("drawer", length, piece, taken).alias("drawer"),
-        F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
+        F.xxhash64("drawer", "piece", F.substring("rest", start + 1, width)).alias("drawer"),
+        F.overlay("rest", F.lit(""), start + 1, width).alias("rest"),
     )
 
 
-def _crowded(pieces: DataFrame, most_edits: int, drawer_size: int) -> DataFrame:
-    """Texts with a very short rest are all near one another, so dividing them would not help."""
-    counts = pieces.where(F.length("rest") > most_edits).groupBy("drawer").count()
-    return counts.where(F.col("count") > drawer_size).select("drawer")
-
-
-def _compare(pieces: DataFrame, lookups: DataFrame, most_edits: int) -> DataFrame:
-    others = pieces.select("drawer", "group", F.col("text").alias("other"))
-    met = lookups.join(others, ["drawer", "group"])
-    each_pair_once = (F.length("other") < F.length("text")) | (F.col("other") < F.col("text"))
-    distance = F.levenshtein("text", "other", most_edits)
-    return met.where(each_pair_once & (distance > 0)).select(
-        "group",
-        F.least("text", "other").alias("text_a"),
-        F.greatest("text", "other").alias("text_b"),
-        distance.alias("distance"),
+def _compared(filed: DataFrame, most_edits: int) -> DataFrame:
+    one, other = (
+        filed.select("drawer", "group", F.col("text").alias(side)) for side in ("text_a", "text_b")
     )
+    met = one.join(other, ["drawer", "group"]).where(F.col("text_a") < F.col("text_b"))
+    measured = met.withColumn("distance", F.levenshtein("text_a", "text_b", most_edits))
+    return measured.where(F.col("distance") > 0).drop("drawer")

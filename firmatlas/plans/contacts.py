@@ -16,7 +16,8 @@ def contact_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     The ``*_filter`` columns count what a list's filters let pass, the ``*_metric`` columns what its
     figures report. The gap explains why a list filtered on phones can show fewer phones than rows.
     """
-    return Registry(spark, source_dir).establishments.groupBy("uf").agg(
+    per_state = Registry(spark, source_dir).establishments.groupBy("uf")
+    return per_state.agg(
         F.count("*").alias("total"),
         F.count_if(contacts.email_filled_in()).alias("email_filter"),
         F.count_if(contacts.phone_filled_in()).alias("phone_filter"),
@@ -59,7 +60,8 @@ def frequent_email_domains(
     The counts are exact. Tasks count their own rows first, so the frequent domains cost next to
     nothing to shuffle, and the overall count is summed from the same shuffle.
     """
-    domains = with_computed(Registry(spark, source_dir).establishments, domain=contacts.email_domain())
+    establishments = Registry(spark, source_dir).establishments
+    domains = with_computed(establishments, domain=contacts.email_domain())
     counts = domains.where(F.isnotnull("domain")).groupBy("domain").agg(F.count("*").alias("total"))
     return counts.where(F.col("total") >= counts.agg(F.sum("total")).scalar() * least_share)
 

@@ -1,19 +1,25 @@
-"""Which files the portal's listing pages offer, and which of them still have to be fetched."""
+"""Which files the portal's listing pages offer, which of them are missing, and fetching those."""
+
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.urls import resolve_url
+from firmatlas.sizing import spread
 from firmatlas.sources.archives import archive_directories, named_as_archive, read_landed
 from firmatlas.sources.exports import write_table
 from firmatlas.sources.listings import file_links
+from firmatlas.sources.portal import WEB_SCHEMES, fetch_files, fetch_listing
 from firmatlas.sources.registry import Registry, table_path
-from firmatlas.workspace import output_folder
+from firmatlas.workspace import exists, output_folder
+
+FILE_KEY = ["folder", "href"]
 
 
 def link_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the file links of every listing page in their order, each with its absolute address."""
-    pages = Registry(spark, source_dir).table("listing_pages")
+    pages = _stored_pages(spark, source_dir)
     links = pages.select("page_id", "url", F.posexplode(file_links()).alias("index", "href"))
     return links.select(
         "page_id",
@@ -29,9 +35,25 @@ def download_plan(spark: SparkSession, source_dir: str, target_dir: str | None =
     A download that was interrupted goes on from this manifest. A file counts as landed by its
     name alone; ``refetch_plan`` finds those that landed broken.
     """
-    pages = Registry(spark, source_dir).table("listing_pages")
-    path = table_path(output_folder(spark, "downloads", target_dir), "manifest")
-    return write_table(pending_files(pages, read_landed(spark, source_dir)), path)
+    offers = _latest_offers(_stored_pages(spark, source_dir))
+    pending = _addressed(_not_landed(offers, read_landed(spark, source_dir)))
+    folder = output_folder(spark, "downloads", target_dir)
+    return write_table(pending, table_path(folder, "manifest"))
+
+
+def download_release(
+    spark: SparkSession, source_dir: str, url: str, release: str, connections: int = 8
+) -> DataFrame:
+    """Fetch the files that the listing page at ``url`` offers into ``source_dir/release``.
+
+    Files that are already there are passed over, and a file only appears once it is whole, so an
+    interrupted download is simply started again. A file that fails does not hold up the others.
+    """
+    offers = _latest_offers(fetch_listing(spark, url, release))
+    if exists(spark, source_dir):
+        offers = _not_landed(offers, read_landed(spark, source_dir))
+    schemes = {*WEB_SCHEMES, urlsplit(url).scheme}
+    return fetch_files(_addressed(offers), source_dir, connections, schemes)
 
 
 def refetch_plan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,23 +61,49 @@ def refetch_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The address is null if no listing page of the archive's folder offers it.
     """
-    archives = archive_directories(read_landed(spark, source_dir).where(named_as_archive()))
-    broken = archives.where(F.isnull("entries")).withColumnRenamed("file_name", "href")
-    offers = _latest_offers(Registry(spark, source_dir).table("listing_pages"))
-    return broken.join(offers, ["folder", "href"], "left").select(
-        "folder", "href", resolve_url("page_url", "href").alias("url"), "packed_bytes"
+    broken = _checked_files(read_landed(spark, source_dir)).where("is_broken")
+    offers = _latest_offers(_stored_pages(spark, source_dir))
+    return _addressed(broken.join(offers, FILE_KEY, "left"), "packed_bytes")
+
+
+def release_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tell for each release whether all offered files have landed soundly, so it can be loaded."""
+    offers = _latest_offers(_stored_pages(spark, source_dir))
+    files = offers.join(_checked_files(read_landed(spark, source_dir)), FILE_KEY, "full")
+    releases = files.groupBy("folder").agg(
+        F.count("page_url").alias("offered"),
+        F.count("is_broken").alias("landed"),
+        F.count_if(F.isnull("is_broken")).alias("missing"),
+        F.count_if("is_broken").alias("unreadable"),
     )
+    is_whole = (F.col("missing") == 0) & (F.col("unreadable") == 0)
+    return releases.withColumn("ready", (F.col("offered") > 0) & is_whole)
 
 
-def pending_files(pages: DataFrame, landed: DataFrame) -> DataFrame:
-    """The folder, link and address of each offered file that is not among the landed ones."""
-    present = landed.select("folder", F.col("file_name").alias("href")).distinct()
-    pending = _latest_offers(pages).join(present, ["folder", "href"], "left_anti")
-    return pending.select("folder", "href", resolve_url("page_url", "href").alias("url"))
+def _stored_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spread(Registry(spark, source_dir).table("listing_pages"), "page_id")
 
 
 def _latest_offers(pages: DataFrame) -> DataFrame:
     """Each link of a folder once, with the address of the page that showed it last."""
     sighting = F.struct("fetched_at", "page_id", "url").alias("page")
     links = pages.select("folder", sighting, F.explode(file_links()).alias("href"))
-    return links.groupBy("folder", "href").agg(F.max("page")["url"].alias("page_url"))
+    return links.groupBy(FILE_KEY).agg(F.max("page")["url"].alias("page_url"))
+
+
+def _not_landed(offers: DataFrame, landed: DataFrame) -> DataFrame:
+    present = landed.select("folder", F.col("file_name").alias("href")).distinct()
+    return offers.join(present, FILE_KEY, "left_anti")
+
+
+def _addressed(offers: DataFrame, *others: str) -> DataFrame:
+    return offers.select(*FILE_KEY, resolve_url("page_url", "href").alias("url"), *others)
+
+
+def _checked_files(landed: DataFrame) -> DataFrame:
+    return archive_directories(landed).select(
+        "folder",
+        F.col("file_name").alias("href"),
+        "packed_bytes",
+        (named_as_archive() & F.isnull("entries")).alias("is_broken"),
+    )

@@ -1,10 +1,14 @@
 """Rows that may stand for the same company or the same person, though their texts differ."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import is_head_office, stated_city
-from firmatlas.functions.text import empty_to_null, strip, words
+from firmatlas.functions.text import empty_to_null, pick, strip, words
 from firmatlas.operators.frames import stacked
 from firmatlas.operators.graphs import connected_components
 from firmatlas.operators.joins import join_skewed
@@ -48,9 +52,9 @@ def similar_company_names(
 
     equal = spellings.where(F.col("count") > 1).select("group", "text", "text", F.lit(0))
     pairs = near_texts(spellings, most_edits).union(equal)
-    for side in "ab":
-        companies = bearers.toDF(f"id_{side}", f"text_{side}", "group")
-        pairs = join_skewed(companies, pairs, ["group", f"text_{side}"])
+    for company, text in (("id_a", "text_a"), ("id_b", "text_b")):
+        companies = bearers.toDF(company, text, "group")
+        pairs = join_skewed(companies, materialize(pairs), ["group", text], spread_by=[company])
     return pairs.where((F.col("distance") > 0) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("cnpj_a"),
         F.greatest("id_a", "id_b").alias("cnpj_b"),
@@ -59,7 +63,9 @@ def similar_company_names(
     )
 
 
-def partner_identity_resolution(spark: SparkSession, source_dir: str, most_edits: int = 2) -> DataFrame:
+def partner_identity_resolution(
+    spark: SparkSession, source_dir: str, most_edits: int = 2
+) -> DataFrame:
     """Give every distinct partner row of a natural person a ``person_id``, and the ``evidence``.
 
     Neither a name nor a masked number identifies anybody alone. Complete rows are one person if
@@ -73,7 +79,7 @@ def partner_identity_resolution(spark: SparkSession, source_dir: str, most_edits
         F.col("identificador_socio").isin(PERSON_PARTNER, FOREIGN_PARTNER)
     )
     located = join_skewed(people, _home_cities(registry.establishments), "cnpj_basico", "left")
-    rows = materialize(located.select(*PARTNER_ROW, "city").distinct().withColumns(_person_fields()))
+    rows = materialize(_with_person_fields(located.select(*PARTNER_ROW, "city").distinct()))
 
     is_complete = F.isnotnull("name") & F.isnotnull("number") & F.isnotnull("age")
     known = _resolve_complete(rows.where(is_complete), most_edits)
@@ -87,13 +93,16 @@ def _home_cities(establishments: DataFrame) -> DataFrame:
     return offices.groupBy("cnpj_basico").agg(F.min(stated_city()).alias("city")).dropna()
 
 
-def _person_fields() -> dict[str, Column]:
+def _with_person_fields(partners: DataFrame) -> DataFrame:
+    """Add ``name``, ``number`` and ``age`` as they are compared, each null if it says nothing."""
     name_words = F.filter(words("nome_socio"), lambda word: ~word.isin(*NAME_PARTICLES))
-    return {
-        "name": empty_to_null(F.array_join(name_words, " ")),
-        "number": F.nullif(empty_to_null(strip("cnpj_cpf_socio")), F.lit(NO_NUMBER)),
-        "age": F.when(F.col("faixa_etaria").rlike(r"^[1-9]\z"), F.col("faixa_etaria").cast("int")),
-    }
+    age = F.col("faixa_etaria").try_cast("int")
+    return partners.select(
+        "*",
+        empty_to_null(F.array_join(name_words, " ")).alias("name"),
+        F.nullif(empty_to_null(strip("cnpj_cpf_socio")), F.lit(NO_NUMBER)).alias("number"),
+        F.when(age.between(1, 9), age).alias("age"),
+    )
 
 
 def _identity(*fields: Column | str) -> Column:
@@ -101,16 +110,18 @@ def _identity(*fields: Column | str) -> Column:
 
 
 def _resolve_complete(rows: DataFrame, most_edits: int) -> DataFrame:
-    aliases = materialize(rows.select("number", "name", "age").distinct())
-
-    younger = F.lag("age").over(Window.partitionBy("number", "name").orderBy("age"))
-    aged = aliases.withColumn("younger", younger).where(F.col("younger") == F.col("age") - 1)
-    birthdays = aged.select(_identity("number", "name", "younger"), _identity("number", "name", "age"))
-
-    spellings = materialize(aliases.select("number", "name").toDF("group", "text").distinct())
-    variants = near_texts(spellings, most_edits)
-    for side in "ab":
-        variants = variants.join(aliases.toDF("group", f"text_{side}", f"age_{side}"), ["group", f"text_{side}"])
+    """Add the ``person``: what typos and birthdays connect among numbers, names and ages."""
+    by_spelling = rows.groupBy(F.col("number").alias("group"), F.col("name").alias("text"))
+    spellings = materialize(by_spelling.agg(F.collect_set("age").alias("ages")))
+    aliases = spellings.withColumn("age", F.explode("ages"))
+
+    younger = F.col("age") - 1
+    birthdays = aliases.where(F.array_contains("ages", younger)).select(
+        _identity("group", "text", younger), _identity("group", "text", "age")
+    )
+    variants = materialize(near_texts(spellings, most_edits))
+    for text, age in (("text_a", "age_a"), ("text_b", "age_b")):
+        variants = variants.join(aliases.drop("ages").toDF("group", text, age), ["group", text])
     typos = variants.where(F.abs(F.col("age_a") - F.col("age_b")) <= 1).select(
         _identity("group", "text_a", "age_a"), _identity("group", "text_b", "age_b")
     )
@@ -124,30 +135,31 @@ def _resolve_complete(rows: DataFrame, most_edits: int) -> DataFrame:
 
 
 def _resolve_gaps(rows: DataFrame, known: DataFrame) -> DataFrame:
-    def clue(rank: int, fields: tuple[str, ...]) -> Column:
-        return F.struct(F.lit(rank).alias("rank"), _identity(*fields).alias("values"))
-
-    def applies(fields: tuple[str, ...]) -> Column:
-        """A clue needs all its fields, and must not pass over a name or number that the row has."""
-        unused = [field for field in ("name", "number") if field not in fields]
-        return F.least(F.lit(True), *map(F.isnotnull, fields), *map(F.isnull, unused))
-
-    ranked = list(enumerate(CLUES.values()))
-    usable = F.array_compact(F.array(*(F.when(applies(f), clue(rank, f)) for rank, f in ranked)))
-    asked = rows.withColumn("clue", F.explode_outer(usable))
-    offered = known.select("person", F.explode(F.array(*(clue(*each) for each in ranked))).alias("clue"))
+    """Add the known ``person`` that a row's best telling clue points at, or else a new one."""
+    clues = [_identity(F.lit(rank), *fields) for rank, fields in enumerate(CLUES.values())]
+    usable = [F.when(_applies(fields), clue) for fields, clue in zip(CLUES.values(), clues)]
+    asked = materialize(rows.select("*", F.posexplode(F.array(*usable)).alias("rank", "clue")))
+
+    offered = known.select("person", F.explode(F.array(*clues)).alias("clue"))
     telling = (
-        offered.groupBy("clue")
+        join_skewed(offered, asked.select("clue").distinct(), "clue", "left_semi")
+        .groupBy("clue")
         .agg(F.min("person").alias("person"), F.max("person").alias("rival"))
         .where(F.col("person") == F.col("rival"))
     )
-    answer = F.when(F.isnotnull("person"), F.struct("clue.rank", "person"))
-    best = join_skewed(asked, telling, "clue", "left").groupBy(*rows.columns).agg(F.min(answer).alias("best"))
+    answer = F.when(F.isnotnull("person"), F.struct("rank", "person"))
+    answered = join_skewed(asked, telling, "clue", "left").groupBy(*rows.columns)
 
     is_identified = F.isnotnull("name") & F.isnotnull("number")
     alone = _identity("number", "name", F.when(~is_identified, _identity("age", "cnpj_basico")))
-    return best.select(
+    return answered.agg(F.min(answer).alias("best")).select(
         *rows.columns,
         F.coalesce("best.person", alone).alias("person"),
-        F.coalesce(F.get(F.lit(list(CLUES)), F.col("best.rank")), F.lit("unmatched")).alias("evidence"),
+        F.coalesce(pick(list(CLUES), "best.rank"), F.lit("unmatched")).alias("evidence"),
     )
+
+
+def _applies(fields: Sequence[str]) -> Column:
+    """A clue needs all its fields, and must not pass over a name or number that the row has."""
+    unused = [field for field in ("name", "number") if field not in fields]
+    return reduce(and_, [*map(F.isnotnull, fields), *map(F.isnull, unused)])

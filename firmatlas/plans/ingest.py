@@ -24,7 +24,7 @@ from firmatlas.sources.schemas import CODE_LISTS, KINDS, MISSING_MARKERS, UNKNOW
 from firmatlas.workspace import output_folder, scratch_folder
 
 # The log names this many skipped files; the table ``members`` has them all.
-MOST_LOGGED_FILES = 100
+MOST_LOGGED_FILES = 20
 
 log = logging.getLogger(__name__)
 

@@ -1,5 +1,6 @@
 """Ways to widen, narrow, enrich and rank the leads of a campaign."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from firmatlas.functions.codes import all_activities, is_active, is_head_office,
 from firmatlas.functions.contacts import clean_phone
 from firmatlas.functions.parsing import parse_amount, parse_date
 from firmatlas.functions.text import empty_to_null, strip
-from firmatlas.operators.filters import Filters, codes_of, matching_establishments
+from firmatlas.operators.filters import Filters, codes_of
 from firmatlas.operators.frames import with_computed
-from firmatlas.operators.joins import join_skewed, with_description
+from firmatlas.operators.joins import with_company, with_description
+from firmatlas.operators.matching import matching_establishments
 from firmatlas.operators.quantiles import draw_share
 from firmatlas.operators.ranking import nulls_last, top_per_group
 from firmatlas.plans import presets
@@ -30,7 +32,7 @@ def secondary_activity_prospects(
     registry = Registry(spark, source_dir)
     targets = codes_of(filters.activities)
     candidates = matching_establishments(
-        registry.companies, registry.establishments, filters.without_activities()
+        registry.companies, registry.establishments, replace(filters, activities=())
     )
     matched = with_computed(candidates, codes=F.array_intersect(all_activities(), F.lit(targets)))
     return matched.where(F.size("codes") > 0).select(
@@ -105,10 +107,14 @@ def prospects_by_tax_regime(
         F.bool_or(opted_in).alias("in_regime"),
         F.min(F.when(opted_in, parse_date("data_opcao_simples"))).alias("since"),
     )
-    marked = join_skewed(prospects, regimes, "cnpj_basico", "left", registry.establishments)
+    marked = with_company(prospects, regimes, "left", keys_like=registry.establishments)
     regime = F.when(F.col("in_regime"), "simples").when(~F.col("in_regime"), "former")
     return marked.where(~F.col("sole_trader").eqNullSafe(True)).select(
-        *FULL_ID_PIECES, "uf", "correio_eletronico", regime.otherwise("none").alias("regime"), "since"
+        *FULL_ID_PIECES,
+        "uf",
+        "correio_eletronico",
+        regime.otherwise("none").alias("regime"),
+        "since",
     )
 
 
@@ -126,7 +132,7 @@ def new_openings_leads(
     names = registry.companies.groupBy("cnpj_basico").agg(
         F.min("razao_social").alias("razao_social")
     )
-    return join_skewed(fresh, names, "cnpj_basico", "left", registry.establishments).select(
+    return with_company(fresh, names, "left", keys_like=registry.establishments).select(
         *FULL_ID_PIECES,
         "razao_social",
         "cnae_fiscal_principal",

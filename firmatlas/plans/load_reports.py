@@ -12,7 +12,7 @@ from firmatlas.sources.archives import (
     read_landed,
 )
 from firmatlas.sources.exports import write_table
-from firmatlas.sources.records import expected_fields, field_count, rejected_records, split_fields
+from firmatlas.sources.records import expected_fields, field_count, field_values, rejected_records
 from firmatlas.sources.registry import table_path
 from firmatlas.sources.schemas import COLUMNS, KINDS, MISSING_MARKERS
 from firmatlas.workspace import output_folder
@@ -70,12 +70,8 @@ def ingest_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     records = archive_records(read_landed(spark, source_dir)).where(F.col("kind").isin(*KINDS))
     counted = with_computed(records, fields=field_count(), width=expected_fields())
-    slots = [f"field_{index}" for index in range(max(map(len, COLUMNS.values())))]
-    cells = (
-        counted.where(F.col("fields") <= F.col("width"))
-        .select("kind", "fields", "width", split_fields(slots))
-        .select("kind", "fields", F.posexplode(F.slice(F.array(*slots), 1, F.col("width"))))
-    )
+    accepted = counted.where(F.col("fields") <= F.col("width"))
+    cells = accepted.select("kind", "fields", F.posexplode(field_values(F.col("width"))))
     cut_off, is_marker = F.col("pos") >= F.col("fields"), F.col("col").isin(*MISSING_MARKERS)
     report = cells.groupBy("kind", "pos").agg(
         F.count_if(cut_off).alias("padded"),

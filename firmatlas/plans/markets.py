@@ -59,10 +59,9 @@ def monthly_openings_closures(spark: SparkSession, source_dir: str) -> DataFrame
     """
     located = Registry(spark, source_dir).establishments.where(F.col("uf") != "")
     lives = _lifetimes(located).where(F.isnotnull("opening"))
+    closing = F.when(F.isnotnull("closing"), F.greatest("opening", "closing"))
     months = lives.select(
-        "uf",
-        F.trunc("opening", "month").alias("opened"),
-        F.when(F.isnotnull("closing"), F.trunc(F.greatest("opening", "closing"), "month")).alias("closed"),
+        "uf", F.trunc("opening", "month").alias("opened"), F.trunc(closing, "month").alias("closed")
     )
     events = months.unpivot("uf", ["opened", "closed"], "event", "month").dropna()
     flows = events.groupBy("uf", "month").agg(

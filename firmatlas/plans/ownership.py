@@ -62,6 +62,7 @@ def stakes(partners: DataFrame) -> DataFrame:
         (F.col("identificador_socio") == COMPANY_PARTNER) & (F.length("cnpj_cpf_socio") == 14)
     )
     links = held_by_company.select(
-        F.substring("cnpj_cpf_socio", 1, 8).alias("owner"), zero_pad("cnpj_basico", 8).alias("owned")
+        F.substring("cnpj_cpf_socio", 1, 8).alias("owner"),
+        zero_pad("cnpj_basico", 8).alias("owned"),
     )
     return links.where(F.col("owner") != F.col("owned"))

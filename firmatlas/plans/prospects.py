@@ -1,24 +1,25 @@
 """Prospect lists: the establishments of a target segment, ready for a sales team to call."""
 
-import logging
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.functions.codes import city_code, full_id, punctuated_id
+from firmatlas.functions.codes import city_code, full_id, padded_company_id, punctuated_id
 from firmatlas.functions.contacts import phone, shows_email, shows_phone
 from firmatlas.functions.text import has_text
-from firmatlas.operators.filters import Filters, matching_pairs
-from firmatlas.operators.joins import join_skewed, with_description
-from firmatlas.operators.ranking import ascending, first_rows, numbered
+from firmatlas.operators.filters import Filters
+from firmatlas.operators.joins import join_skewed, with_company, with_description
+from firmatlas.operators.matching import first_pairs, matching_pairs
+from firmatlas.operators.ranking import ascending, numbered
 from firmatlas.plans import presets
 from firmatlas.plans.ingest import load_tables
 from firmatlas.session import run_together
 from firmatlas.sources.archives import read_landed
-from firmatlas.sources.exports import write_csv, write_table
+from firmatlas.sources.exports import export_table, write_csv, write_table
 from firmatlas.sources.registry import Registry, table_path
+from firmatlas.sources.workbooks import write_workbooks
 from firmatlas.workspace import output_folder
 
 LIST_COLUMNS = (
@@ -48,36 +49,33 @@ LIST_ORDER = (
     "situacao_cadastral",
 )
 
-log = logging.getLogger(__name__)
-
 
 def prospect_list(
     spark: SparkSession,
     source_dir: str,
     filters: Filters = presets.SMALL_IN_SOUTHEAST,
     target_dir: str | None = None,
+    excel: bool = False,
 ) -> DataFrame:
     """Build a prospect list, export it with its figures and a preview, and return its rows.
 
-    The filters must name an activity. ``target_dir`` receives ``list`` as a table and as CSV, and
-    ``metrics``, ``breakdown`` and ``preview`` as CSV. All of these come from the written table, so
-    companies and establishments are joined once.
+    The filters must name an activity. ``target_dir`` receives ``list`` as a table, as CSV and, with
+    ``excel``, as workbooks, and ``metrics``, ``breakdown`` and ``preview`` as CSV. All of these
+    come from the written table, so companies and establishments are joined once.
     """
-    rows = list_rows(Registry(spark, source_dir), filters).select(*LIST_COLUMNS)
     folder = output_folder(spark, "prospects", target_dir)
-    rows = write_table(rows, table_path(folder, "list"))
-
+    rows = _stored_list(Registry(spark, source_dir), filters, folder)
     segments = _segments_of_list(rows)
-    exports = {
-        "list": rows,
+    reports = {
         "metrics": _metrics(segments),
         "breakdown": _breakdown(segments),
         "preview": rows.orderBy(*ascending(LIST_ORDER)).limit(presets.PREVIEW_ROWS),
     }
     run_together(
-        spark, *(partial(write_csv, part, f"{folder}/{name}.csv") for name, part in exports.items())
+        spark,
+        partial(export_table, rows, folder, "list", excel),
+        *(partial(write_csv, report, f"{folder}/{name}.csv") for name, report in reports.items()),
     )
-    log.info("Wrote a prospect list with its metrics, breakdown and preview to %s", folder)
     return rows
 
 
@@ -87,9 +85,24 @@ def prospect_list_contactable(
     filters: Filters = presets.REACHABLE_IN_KEY_CITIES,
     target_dir: str | None = None,
 ) -> DataFrame:
-    """Build and export a prospect list of establishments that have both an e-mail and a phone."""
+    """Export as CSV a prospect list of establishments that have both an e-mail and a phone."""
     reachable = replace(filters, with_email=True, with_phone=True)
-    return prospect_list(spark, source_dir, reachable, target_dir)
+    folder = output_folder(spark, "prospects", target_dir)
+    rows = _stored_list(Registry(spark, source_dir), reachable, folder)
+    export_table(rows, folder, "list")
+    return rows
+
+
+def prospect_list_workbooks(
+    spark: SparkSession,
+    source_dir: str,
+    filters: Filters = presets.CAMPAIGN,
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Export a prospect list as Excel workbooks, and give each file's name and number of rows."""
+    folder = output_folder(spark, "prospects", target_dir)
+    rows = _stored_list(Registry(spark, source_dir), filters, folder)
+    return write_workbooks(rows, f"{folder}/list.xlsx")
 
 
 def prospect_list_capped(
@@ -120,6 +133,34 @@ def prospect_list_breakdown(
     return _breakdown(_segments(Registry(spark, source_dir), filters))
 
 
+def filter_impact(
+    spark: SparkSession, source_dir: str, filters: Filters = presets.REACHABLE_IN_KEY_CITIES
+) -> DataFrame:
+    """Show what each filter of a request costs, to tell which one to relax if a list is too short.
+
+    ``passing`` counts the rows that pass a filter, and ``gained_without`` those that fail only it.
+    """
+    filters.require_activity()
+    registry = Registry(spark, source_dir)
+    on_branch, on_company = filters.establishment_conditions(), filters.company_conditions()
+    names = [*on_branch, *on_company]
+
+    def outcomes(conditions: dict[str, Column]) -> list[Column]:
+        return [condition.eqNullSafe(True).alias(name) for name, condition in conditions.items()]
+
+    branches = registry.establishments.select("*", *outcomes(on_branch))
+    companies = registry.companies.groupBy("cnpj_basico", *outcomes(on_company)).count()
+    patterns = with_company(branches, companies).groupBy(*names).agg(F.sum("count").alias("rows"))
+    failures = sum((~F.col(name)).cast("int") for name in names)
+    per_filter = patterns.unpivot(["rows", failures.alias("failures")], names, "filter", "passes")
+    passes, rows = F.col("passes"), F.col("rows")
+    impact = per_filter.groupBy("filter").agg(
+        F.sum(F.when(passes, rows)).alias("passing"),
+        F.sum(F.when(~passes & (F.col("failures") == 1), rows)).alias("gained_without"),
+    )
+    return impact.fillna(0)
+
+
 def archives_to_prospect_list(
     spark: SparkSession,
     source_dir: str,
@@ -142,17 +183,27 @@ def archives_to_prospect_list(
 def list_rows(registry: Registry, filters: Filters) -> DataFrame:
     """The rows of a list, or with a limit its first ones and their ``position``."""
     filters.require_activity()
-    pairs = matching_pairs(registry.companies, registry.establishments, filters)
-    rows = pairs.withColumns({"cnpj_completo": full_id(), "telefone": phone()}).withColumnsRenamed(
-        {"municipio": "municipio_codigo", "correio_eletronico": "email"}
-    )
+    shown = {
+        "cnpj_completo": full_id(),
+        "municipio_codigo": F.col("municipio"),
+        "email": F.col("correio_eletronico"),
+        "telefone": phone(),
+    }
+    tables = registry.companies, registry.establishments.withColumns(shown)
     if filters.limit:
-        rows = first_rows(rows, ascending(LIST_ORDER), filters.limit)
+        rows = first_pairs(*tables, filters, LIST_ORDER, padded_company_id())
+    else:
+        rows = matching_pairs(*tables, filters)
     rows = rows.withColumn("cnpj", punctuated_id("cnpj_completo"))
     city = city_code("municipio_codigo")
     return with_description(rows, city, registry.city_names, "municipio_nome")
 
 
+def _stored_list(registry: Registry, filters: Filters, folder: str) -> DataFrame:
+    rows = list_rows(registry, filters).select(*LIST_COLUMNS)
+    return write_table(rows, table_path(folder, "list"))
+
+
 def _segments(registry: Registry, filters: Filters) -> DataFrame:
     """Counts that add up to a list's, each for one state and size.
 

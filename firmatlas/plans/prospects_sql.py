@@ -9,6 +9,7 @@ from firmatlas.plans.common_sql import (
     PHONE,
     SHOWS_EMAIL,
     SHOWS_PHONE,
+    TARGETS,
     city_name,
     count_where,
     filled_in,
@@ -25,11 +26,28 @@ FROM {PAIRS} WHERE {IN_CAMPAIGN}
 
 PROSPECT_LIST = f"{CAMPAIGN_LIST} AND uf IN ('SP', 'RJ', 'MG') AND porte_empresa IN ('01', '03')"
 
-PROSPECT_LIST_CONTACTABLE = f"""
-{CAMPAIGN_LIST}
-    AND {CITY} IN ('0417', '1762', '5860', '3692', '6739', '3148', '8985', '0645')
-    AND {CAPITAL} >= 5000 AND {filled_in("correio_eletronico")} AND {filled_in("telefone_1")}
-"""
+_CONTACTABLE = {
+    "activities": f"cnae_fiscal_principal IN {TARGETS}",
+    "statuses": "situacao_cadastral = '02'",
+    "cities": f"{CITY} IN ('0417', '1762', '5860', '3692', '6739', '3148', '8985', '0645')",
+    "min_capital": f"{CAPITAL} >= 5000",
+    "with_email": filled_in("correio_eletronico"),
+    "with_phone": filled_in("telefone_1"),
+}
+
+PROSPECT_LIST_CONTACTABLE = " AND ".join([CAMPAIGN_LIST, *_CONTACTABLE.values()])
+
+
+def _impact(name: str) -> str:
+    others = " AND ".join(test for other, test in _CONTACTABLE.items() if other != name)
+    return f"""
+    SELECT '{name}' AS filter, {count_where(_CONTACTABLE[name])} AS passing,
+        {count_where(f"{others} AND ({_CONTACTABLE[name]}) IS NOT TRUE")} AS gained_without
+    FROM {PAIRS} HAVING count(*) > 0
+    """
+
+
+FILTER_IMPACT = " UNION ALL ".join(map(_impact, _CONTACTABLE))
 
 PROSPECT_LIST_CAPPED = f"""
 SELECT (row_number() OVER (

@@ -1,6 +1,5 @@
 """Audits of the stored tables, to run after a load and before lists go out."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import check_digits, full_id, stated_city
 from firmatlas.functions.parsing import parse_amount, parse_date
-from firmatlas.functions.text import fingerprint, has_text
+from firmatlas.functions.text import fingerprint, has_text, pick
 from firmatlas.operators.frames import stacked, with_computed
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import COLUMNS, ESTABLISHMENT_KEY, LARGE_TABLES
@@ -38,6 +37,7 @@ LINKS = (
     Link("socios", "qualificacao_socio", "qualificacoes"),
     Link("simples", "cnpj_basico", "empresas"),
 )
+TARGETS = sorted({link.target for link in LINKS})
 
 
 def parse_opening_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,52 +68,45 @@ def repeated_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     Rows are compared by their fingerprints, so that only keys and 16 bytes are shuffled.
     """
     registry = Registry(spark, source_dir)
-    rows = stacked(
-        registry.table(name).select(
-            F.lit(name).alias("table_name"), *key, fingerprint(COLUMNS[name]).alias("version")
+
+    def repeats_in(name: str) -> DataFrame:
+        key = TABLE_KEYS[name]
+        versions = registry.table(name).groupBy(*key, *fingerprint(COLUMNS[name])).count()
+        keys = versions.groupBy(*key).agg(
+            F.sum("count").alias("total"), F.count("*").alias("versions")
         )
-        for name, key in TABLE_KEYS.items()
-    )
-    keys = rows.groupBy("table_name", *ESTABLISHMENT_KEY).agg(
-        F.count("*").alias("total"), F.count_distinct("version").alias("versions")
-    )
-    return keys.where(F.col("total") > 1)
+        return keys.where(F.col("total") > 1).withColumn("table_name", F.lit(name))
+
+    repeats = stacked(map(repeats_in, TABLE_KEYS))
+    return repeats.select("table_name", *ESTABLISHMENT_KEY, "total", "versions")
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the ids and codes that are missing or point nowhere, which inner joins drop silently.
 
-    Each table is scanned once for all its links, and only distinct values meet their targets.
+    A target's keys are grouped together with all the values that point at it, so that each column
+    is read once and shuffled once, and nothing is joined.
     """
     registry = Registry(spark, source_dir)
-
-    def values_of(table: str) -> DataFrame:
-        entries = [
-            F.struct(F.lit(index).alias("link"), _linking_value(link.column).alias("value"))
-            for index, link in enumerate(LINKS)
-            if link.table == table
-        ]
-        return registry.table(table).select(F.inline(F.array(*entries)))
-
-    tables, columns, targets = zip(*LINKS)
-    counts = stacked(map(values_of, dict.fromkeys(tables))).groupBy("link", "value").count()
-    known = stacked(
-        registry.table(name).select(F.lit(name), COLUMNS[name][0]).toDF("target", "value")
-        for name in dict.fromkeys(targets)
+    entries = stacked(_link_entries(registry, table) for table in sorted({*LARGE_TABLES, *TARGETS}))
+    uses = [F.count_if(F.col("source") == n).alias(table) for n, table in enumerate(LARGE_TABLES)]
+    values = entries.groupBy("target", "value").agg(
+        *uses, F.bool_or(F.isnull("source")).alias("is_key")
     )
-    checked = counts.withColumn("target", _pick(targets, "link")).join(
-        known.distinct().withColumn("found", F.lit(True)), ["target", "value"], "left"
-    )
-    # Rows of no weight keep the links of an empty table in the report.
-    every_link = spark.range(len(LINKS), numPartitions=1).select(F.col("id").cast("int").alias("link"))
-    is_orphan = F.isnotnull("value") & F.isnull("found")
-    report = stacked([checked, every_link]).groupBy("link").agg(
-        F.sum("count").alias("total"),
-        F.sum(F.when(F.isnull("value"), F.col("count"))).alias("missing"),
-        F.sum(F.when(is_orphan, F.col("count"))).alias("orphans"),
-        F.count_if(is_orphan).alias("orphan_values"),
-    )
-    return _with_names(report, "link", tables, columns).fillna(0)
+    is_orphan = F.isnotnull("value") & ~F.col("is_key")
+
+    def report(link: Link) -> Column:
+        rows = F.when(F.col("target") == TARGETS.index(link.target), F.col(link.table))
+        return F.struct(
+            F.lit(link.table).alias("table_name"),
+            F.lit(link.column).alias("column_name"),
+            F.sum(rows).alias("total"),
+            F.sum(F.when(F.isnull("value"), rows)).alias("missing"),
+            F.sum(F.when(is_orphan, rows)).alias("orphans"),
+            F.count_if(is_orphan & (rows > 0)).alias("orphan_values"),
+        )
+
+    return values.agg(F.inline(F.array(*map(report, LINKS)))).fillna(0)
 
 
 def check_digit_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,15 +127,20 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     tables, columns = zip(*((name, column) for name in LARGE_TABLES for column in COLUMNS[name]))
 
     def cells_of(name: str) -> DataFrame:
-        cells = registry.table(name).select(F.posexplode(F.array(*COLUMNS[name])))
-        return cells.select((F.col("pos") + tables.index(name)).alias("slot"), F.col("col").alias("value"))
+        """In the shuffles, a column is known by its ``slot`` among the columns of all tables."""
+        values = F.posexplode(F.array(*COLUMNS[name])).alias("index", "value")
+        cells = registry.table(name).select(values)
+        return cells.select((F.col("index") + tables.index(name)).alias("slot"), "value")
 
     counts = stacked(map(cells_of, LARGE_TABLES)).groupBy("slot", "value").count()
     # Rows of no weight keep the columns of an empty table in the report.
-    every_slot = spark.range(len(columns), numPartitions=1).select(F.col("id").cast("int").alias("slot"))
+    every_slot = spark.range(len(columns), numPartitions=1).toDF("slot")
     present, rows = F.isnotnull("value"), F.col("count")
     commonest = F.min(F.when(present, F.struct((-rows).alias("rarity"), "value")))
-    report = stacked([counts, every_slot]).groupBy("slot").agg(
+    per_slot = stacked([counts, every_slot]).groupBy("slot")
+    report = per_slot.agg(
+        pick(tables, "slot").alias("table_name"),
+        pick(columns, "slot").alias("column_name"),
         F.sum(rows).alias("total"),
         F.sum(F.when(~present, rows)).alias("null_count"),
         F.sum(F.when(present & ~has_text("value"), rows)).alias("blank_count"),
@@ -151,22 +149,32 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         commonest["value"].alias("top_value"),
         (-commonest["rarity"]).alias("top_count"),
     )
-    counters = ["total", "null_count", "blank_count", "top_count"]
-    return _with_names(report, "slot", tables, columns).fillna(0, counters)
+    return report.drop("slot").fillna(0, ["total", "null_count", "blank_count", "top_count"])
 
 
-def _linking_value(column: str) -> Column:
-    """The value as its target would write it, or null if it is missing."""
-    return stated_city() if column == "municipio" else F.when(F.trim(column) != "", F.col(column))
+def _link_entries(registry: Registry, table: str) -> DataFrame:
+    """Each ``value`` by which a table points at a ``target``, and its own keys if it is one.
 
+    Tables are given by number, and the ``source`` of a key is null.
+    """
 
-def _pick(texts: Sequence[str], index: str) -> Column:
-    return F.get(F.lit(list(texts)), F.col(index))
+    def entry(target: str, source: int | None, value: Column) -> Column:
+        return F.struct(
+            F.lit(TARGETS.index(target)).alias("target"),
+            F.lit(source).cast("int").alias("source"),
+            value.alias("value"),
+        )
 
+    entries = [
+        entry(link.target, LARGE_TABLES.index(table), _linking_value(link.column))
+        for link in LINKS
+        if link.table == table
+    ]
+    if table in TARGETS:
+        entries.append(entry(table, None, F.col(COLUMNS[table][0])))
+    return registry.table(table).select(F.inline(F.array(*entries)))
 
-def _with_names(
-    report: DataFrame, index: str, tables: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Turn the number that stood for a column during the shuffles back into its names."""
-    names = _pick(tables, index).alias("table_name"), _pick(columns, index).alias("column_name")
-    return report.select(*names, "*").drop(index)
+
+def _linking_value(column: str) -> Column:
+    """The value as its target would write it, or null if it is missing."""
+    return stated_city() if column == "municipio" else F.when(F.trim(column) != "", F.col(column))

@@ -1,6 +1,14 @@
 """The audits of the stored tables in DuckDB SQL."""
 
-from firmatlas.plans.common_sql import CAPITAL, CITY, FULL_ID, OPENING, amount, count_where, has_text
+from firmatlas.plans.common_sql import (
+    CAPITAL,
+    CITY,
+    FULL_ID,
+    OPENING,
+    amount,
+    count_where,
+    has_text,
+)
 from firmatlas.sources.schemas import COLUMNS, LARGE_TABLES
 
 PARSE_OPENING_DATES = f"""

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import fingerprint
+from firmatlas.functions.text import fingerprint, pick
 from firmatlas.operators.frames import stacked
 from firmatlas.operators.joins import join_skewed
 from firmatlas.session import run_together
@@ -17,7 +17,7 @@ from firmatlas.sources.exports import write_table
 from firmatlas.sources.records import loaded_rows
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.sources.schemas import COLUMNS, ESTABLISHMENT_KEY, text_schema
-from firmatlas.workspace import materialize, output_folder, same_place
+from firmatlas.workspace import materialize, output_folder, qualified
 
 KIND = "estabelecimentos"
 STORED = "stored"
@@ -43,7 +43,7 @@ def release_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     sides = [F.bool_or(side).alias(side) for side in ("in_new", "in_old")]
     in_both = F.col("in_new") & F.col("in_old")
 
-    versions = rows.groupBy(*key, fingerprint(COMPARED_COLUMNS)).agg(*sides)
+    versions = rows.groupBy(*key, *fingerprint(COMPARED_COLUMNS)).agg(*sides)
     keys = versions.groupBy(*key).agg(*sides, F.bool_and(in_both).alias("is_same"))
     unequal = materialize(keys.where(~F.col("is_same")))
     came_or_went = unequal.where(~in_both).select(
@@ -60,21 +60,25 @@ def release_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return stacked([came_or_went, changed])
 
 
-def release_upsert(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def release_upsert(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Write a new establishments table in which each key has the rows of its newest source.
 
     ``source`` is ``stored`` or a release's folder. The stored table is only read, so the job can be
     repeated, and ``target_dir`` has to be another folder.
     """
     target = output_folder(spark, "upsert", target_dir)
-    if same_place(spark, source_dir, target):
+    if qualified(spark, source_dir) == qualified(spark, target):
         raise ValueError("target_dir must differ from source_dir, whose table is kept as it is")
     releases = materialize(loaded_rows(read_landed(spark, source_dir), KIND))
     merged = apply_releases(Registry(spark, source_dir).establishments, releases)
     return write_table(merged, table_path(target, KIND))
 
 
-def status_history(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def status_history(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Write each establishment's statuses as periods, from the stored table through the releases.
 
     A period is valid from the source that first shows the status until the source that shows
@@ -132,5 +136,5 @@ def newest_releases(landed: DataFrame, count: int) -> list[DataFrame]:
 
 
 def _column_names(indexes: Column) -> Column:
-    names = F.transform(F.sort_array(indexes), lambda index: F.get(F.lit(COMPARED_COLUMNS), index))
+    names = F.transform(F.sort_array(indexes), lambda index: pick(COMPARED_COLUMNS, index))
     return F.array_join(names, ",")

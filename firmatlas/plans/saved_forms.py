@@ -1,15 +1,23 @@
 """All saved search and prospect forms, answered together from one join of the registry."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.contacts import shows_email, shows_phone
 from firmatlas.operators.baskets import co_occurrences
-from firmatlas.operators.forms import prospect_forms, prospect_matches, search_forms, search_matches
-from firmatlas.operators.ranking import ascending, tournament
+from firmatlas.operators.forms import (
+    TESTED_COLUMNS,
+    prospect_forms,
+    prospect_matches,
+    search_forms,
+    search_matches,
+)
+from firmatlas.operators.joins import hot_key_shares
+from firmatlas.operators.ranking import ascending, likely_range, tournament
 from firmatlas.session import run_together
 from firmatlas.sources.exports import write_csv, write_csv_per_group
 from firmatlas.sources.registry import Registry
@@ -22,14 +30,17 @@ SAMPLED_ESTABLISHMENTS = 250_000
 log = logging.getLogger(__name__)
 
 
-def batch_searches(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def batch_searches(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Answer every saved search up to its own row limit, and write one CSV file per form."""
     registry = Registry(spark, source_dir)
     forms = search_forms(registry.saved_forms)
-    matches = search_matches(forms, registry.companies, registry.establishments)
     shown = [*FULL_ID_PIECES, "razao_social", "nome_fantasia", "uf"]
+    results = _first_matches(registry, forms, search_matches, shown)
     folder = output_folder(spark, "searches", target_dir)
-    return _export_first_matches(forms, matches, shown, f"{folder}/results")
+    write_csv_per_group(results, forms.select("filter_id"), f"{folder}/results")
+    return results
 
 
 def batch_prospect_lists(
@@ -43,13 +54,13 @@ def batch_prospect_lists(
     registry = Registry(spark, source_dir)
     forms = prospect_forms(registry.saved_forms)
     accepted = forms.where(F.isnotnull("activities"))
-    matches = prospect_matches(accepted, registry.companies, registry.establishments)
     shown = [*FULL_ID_PIECES, "razao_social", "correio_eletronico", "telefone_1"]
+    lists = _first_matches(registry, accepted, prospect_matches, shown)
     folder = output_folder(spark, "prospect-lists", target_dir)
-    lists, _ = run_together(
+    run_together(
         spark,
-        lambda: _export_first_matches(accepted, matches, shown, f"{folder}/lists"),
-        lambda: _report_refused(forms, f"{folder}/refused.csv"),
+        partial(write_csv_per_group, lists, accepted.select("filter_id"), f"{folder}/lists"),
+        partial(_report_refused, forms, f"{folder}/refused.csv"),
     )
     return lists
 
@@ -87,25 +98,24 @@ def approx_list_sizes(
 
     The sample is drawn from the whole table and has a fixed size, so the companies stream past it
     without a shuffle. Rows are sampled rather than companies, which keeps the error small when one
-    company has most of the branches. A table no larger than the sample is counted exactly.
+    company has most of the branches. A company whose own row is repeated very often would make a
+    single branch count for too much, so all of its branches are taken. A table no larger than the
+    sample is counted exactly.
     """
     registry = Registry(spark, source_dir)
     forms = prospect_forms(registry.saved_forms).where(F.isnotnull("activities"))
-    establishments = registry.establishments.select(
-        "cnpj_basico",
-        "cnae_fiscal_principal",
-        "uf",
-        "municipio",
-        "situacao_cadastral",
-        "correio_eletronico",
-        "telefone_1",
-    )
+    companies, establishments = registry.companies, registry.establishments.select(*TESTED_COLUMNS)
     fraction = sample_size / max(establishments.count(), sample_size)
+    sample = establishments.withColumn("chance", F.lit(1.0))
     if fraction < 1:
-        establishments = materialize(establishments.sample(fraction, seed).hint("rebalance"))
-    counts = prospect_matches(forms, registry.companies, establishments).groupBy("filter_id").count()
-    estimate = F.rint(F.coalesce("count", F.lit(0)) / fraction).cast("bigint")
-    return forms.join(counts, "filter_id", "left").select("filter_id", estimate.alias("estimate"))
+        repeated = F.xxhash64("cnpj_basico").isin(*hot_key_shares(companies, ["cnpj_basico"]))
+        sample = establishments.withColumn("chance", F.when(repeated, 1.0).otherwise(fraction))
+        sample = materialize(sample.where(F.rand(seed) < F.col("chance")).hint("rebalance"))
+        companies = companies.join(sample.select("cnpj_basico").distinct(), "cnpj_basico", "semi")
+    matches = audiences(forms, companies, sample).groupBy("filter_id")
+    sizes = matches.agg(F.sum(F.col("copies") / F.col("chance")).alias("rows"))
+    estimate = F.rint(F.zeroifnull("rows")).cast("bigint")
+    return forms.join(sizes, "filter_id", "left").select("filter_id", estimate.alias("estimate"))
 
 
 def list_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,15 +171,33 @@ def audiences(
     return prospect_matches(forms, counted, establishments, keys_like)
 
 
-def _export_first_matches(
-    forms: DataFrame, matches: DataFrame, shown: Sequence[str], path: str
+def _first_matches(
+    registry: Registry,
+    forms: DataFrame,
+    match: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    shown: Sequence[str],
 ) -> DataFrame:
-    (longest,) = forms.agg(F.max("limite")).first()
-    narrow = matches.select("filter_id", "limite", *shown)
-    first = tournament(narrow, ["filter_id"], ascending(shown), F.col("limite"), longest or 0)
-    first = first.select("filter_id", "position", *shown)
-    write_csv_per_group(first, forms.select("filter_id"), path)
-    return first
+    """Each form's first rows in the order of the ``shown`` columns, with their ``position``.
+
+    The lowest company ids are matched first. That fills the broad forms, so the rest of the
+    registry is only matched against the narrow ones, and few rows are ever ranked.
+    """
+    longest = forms.agg(F.max("limite")).first()[0] or 0
+
+    def matches_among(ids: Column, wanting: DataFrame) -> DataFrame:
+        matches = match(wanting, registry.companies.where(ids), registry.establishments.where(ids))
+        return matches.select("filter_id", "limite", *shown)
+
+    def first_of(matches: DataFrame) -> DataFrame:
+        return tournament(matches, ["filter_id"], ascending(shown), F.col("limite"), longest)
+
+    lowest = likely_range(registry.establishments, F.col("cnpj_basico"), longest)
+    first = first_of(matches_among(F.lit(True) if lowest is None else lowest, forms))
+    if lowest is not None:
+        filled = first.where(F.col("position") == F.col("limite"))
+        wanting = materialize(forms.join(filled, "filter_id", "left_anti"))
+        first = first_of(first.drop("position").union(matches_among(~lowest, wanting)))
+    return first.select("filter_id", "position", *shown)
 
 
 def _report_refused(forms: DataFrame, path: str) -> None:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import label, strip, words
-from firmatlas.operators.filters import Filters, matching_pairs
+from firmatlas.operators.filters import Filters
 from firmatlas.operators.frames import with_computed
-from firmatlas.operators.ranking import ascending, first_rows
+from firmatlas.operators.matching import first_pairs, matching_pairs
 from firmatlas.plans import presets
-from firmatlas.sources.exports import export_rows
-from firmatlas.sources.registry import Registry
+from firmatlas.sources.exports import export_table, write_table
+from firmatlas.sources.registry import Registry, table_path
 from firmatlas.workspace import output_folder
 
 RESULT_COLUMNS = (
@@ -44,13 +44,18 @@ def company_search(
     source_dir: str,
     filters: Filters = presets.TRADING_COMPANIES,
     target_dir: str | None = None,
+    excel: bool = False,
 ) -> DataFrame:
     """Find the establishments that pass the filters, with their company, and export them.
 
-    ``target_dir`` receives the result as a table and as CSV. The number of rows is logged.
+    ``target_dir`` receives ``result`` as a table, as CSV and, with ``excel``, as workbooks. The
+    number of rows found is logged.
     """
     rows = search_rows(Registry(spark, source_dir), filters).select(*RESULT_COLUMNS)
-    return export_rows(rows, output_folder(spark, "search", target_dir), "result")
+    folder = output_folder(spark, "search", target_dir)
+    stored = write_table(rows, table_path(folder, "result"))
+    export_table(stored, folder, "result", excel)
+    return stored
 
 
 def search_by_pattern(
@@ -107,5 +112,7 @@ def filter_options(
 
 def search_rows(registry: Registry, filters: Filters) -> DataFrame:
     """All matches with all their columns, or with a limit the first ones and their ``position``."""
-    pairs = matching_pairs(registry.companies, registry.establishments, filters)
-    return first_rows(pairs, ascending(RESULT_ORDER), filters.limit) if filters.limit else pairs
+    tables = registry.companies, registry.establishments
+    if filters.limit:
+        return first_pairs(*tables, filters, RESULT_ORDER, F.col("cnpj_basico"))
+    return matching_pairs(*tables, filters)

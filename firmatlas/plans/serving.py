@@ -7,7 +7,7 @@ from firmatlas.functions.codes import city_code, full_id, is_active, punctuated_
 from firmatlas.functions.contacts import phone
 from firmatlas.functions.parsing import parse_amount, parse_date
 from firmatlas.functions.text import decode, empty_to_null
-from firmatlas.operators.joins import join_skewed, with_description
+from firmatlas.operators.joins import with_company, with_description
 from firmatlas.sources.exports import write_table
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.sources.schemas import FULL_ID_PIECES, OPTED_IN, STATUS_NAMES
@@ -30,18 +30,18 @@ def curated_establishments(
 ) -> DataFrame:
     """Write one row per establishment with dates, amounts, names and its company's facts resolved.
 
-    Of a company's repeated rows, the one with the most capital is used. The files are clustered by
-    state and sorted by activity, so filters on those skip most row groups. Folders per state would
-    do the same, but could not tell an empty state from a null one.
+    Of a company's repeated rows, the one with the most capital is used. Each file is sorted by
+    state and activity, so filters on those skip most of its pages. Folders per state would cost
+    another shuffle, and could not tell an empty state from a null one.
     """
     registry = Registry(spark, source_dir)
-    version = F.struct(parse_amount("capital_social").alias("capital"), "razao_social", "porte_empresa")
+    capital = parse_amount("capital_social").alias("capital")
+    version = F.struct(capital, "razao_social", "porte_empresa")
     companies = registry.companies.groupBy("cnpj_basico").agg(F.max(version).alias("company"))
     typed = registry.establishments.withColumns(
         {"cnpj_completo": full_id(), "dt_inicio": parse_date("data_inicio_atividade")}
     )
-    # Rebalancing splits the largest state. The long descriptions are added after its shuffle.
-    rows = join_skewed(typed, companies, "cnpj_basico", "left").hint("rebalance", "uf")
+    rows = with_company(typed, companies, "left")
     rows = with_description(rows, "cnae_fiscal_principal", registry.activities, "cnae_descricao")
     rows = with_description(rows, city_code(), registry.city_names, "municipio_nome")
     curated = rows.select(

@@ -1,9 +1,9 @@
 """Landed files, the members of their archives, and the members' records.
 
-Archives differ in size by orders of magnitude. Small ones are spread over the tasks while still
-packed. A member of a large one can only be inflated from start to end, so its task does nothing
-else: it cuts the text into blocks of whole records, and the blocks are spread before they are
-parsed. An archive that holds a third of a release is thus parsed and written by all executors.
+Archives differ in size by orders of magnitude, and a member can only be inflated from start to end.
+So the task that holds an archive does nothing else: it cuts the text into blocks of whole records,
+and the blocks are spread before they are parsed. An archive that holds a third of a release is thus
+parsed and written by all executors.
 """
 
 from collections.abc import Collection
@@ -13,17 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmatlas.session import shuffle_partitions
+from firmatlas.sizing import spread
 from firmatlas.sources import unzip
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.schemas import KIND_BY_NAME_PIECE, KINDS, UNKNOWN_KIND
+from firmatlas.sources.schemas import KINDS, UNKNOWN_KIND
 
-# The records of a larger archive are worth a shuffle of their own.
-LARGEST_SMALL_ARCHIVE = 4 << 20
 # Larger files are streamed from storage by the task, instead of travelling inside a row.
 LARGEST_INLINE_FILE = 64 << 20
 
 ALL_MEMBERS = (*KINDS, UNKNOWN_KIND)
+ORIGIN = ("file_id", "folder", "file_name", "member", "kind")
 
 
 def read_landed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,13 +33,13 @@ def read_landed(spark: SparkSession, source_dir: str) -> DataFrame:
     return as_landed(spark.read.load(str(source_dir), "binaryFile", recursiveFileLookup=True))
 
 
-def as_landed(files: DataFrame, largest_inline: int = LARGEST_INLINE_FILE) -> DataFrame:
+def as_landed(files: DataFrame) -> DataFrame:
     """Rows of Spark's binaryFile source in the shape of landed_files.
 
     A file's release is the folder that it lies in. Spark does not list hidden and empty files.
     """
-    inline = files.where(F.col("length") <= largest_inline)
-    streamed = files.where(F.col("length") > largest_inline).drop("content")
+    inline = files.where(F.col("length") <= LARGEST_INLINE_FILE)
+    streamed = files.where(F.col("length") > LARGEST_INLINE_FILE).drop("content")
     steps = F.split("path", "/")
     return inline.unionByName(streamed, allowMissingColumns=True).select(
         F.xxhash64("path").alias("file_id"),
@@ -54,65 +53,42 @@ def as_landed(files: DataFrame, largest_inline: int = LARGEST_INLINE_FILE) -> Da
 
 
 def named_as_archive() -> Column:
+    """Whether the load looks into a landed file at all."""
     return F.col("file_name").endswith(".zip")
 
 
 def archive_directories(landed: DataFrame) -> DataFrame:
     """Each landed file with its size and its ``entries``, which are null unless it is loadable."""
-    files = _with_size(landed)
-    small = files.where(F.col("packed_bytes") <= LARGEST_SMALL_ARCHIVE).repartition("file_id")
-    large = _one_per_task(files.where(F.col("packed_bytes") > LARGEST_SMALL_ARCHIVE))
     schema = from_arrow_schema(unzip.DIRECTORY_SCHEMA)
-    return large.union(small).mapInArrow(unzip.list_members, schema)
+    return _dealt_to_tasks(landed).mapInArrow(unzip.list_members, schema)
 
 
 def archive_records(
-    landed: DataFrame,
-    kinds: Collection[str] = ALL_MEMBERS,
-    largest_small: int = LARGEST_SMALL_ARCHIVE,
-    block_bytes: int = unzip.BLOCK_BYTES,
+    landed: DataFrame, kinds: Collection[str] = ALL_MEMBERS, block_bytes: int = unzip.BLOCK_BYTES
 ) -> DataFrame:
     """The text of every ``record`` in the members of these kinds, with its origin and number.
 
     Whatever has no records leaves one row with ``record_no`` 0 and a null record: an empty member,
     an unknown member, and an unreadable archive, whose member and kind are null too.
     """
-    archives = _with_size(landed).where(named_as_archive())
     cut = partial(unzip.cut_into_blocks, kinds=frozenset(kinds), block_bytes=block_bytes)
-    schema = from_arrow_schema(unzip.BLOCK_SCHEMA)
-
-    small = archives.where((F.col("packed_bytes") <= largest_small) & _may_hold(kinds))
-    small_blocks = small.repartition("file_id").mapInArrow(cut, schema)
-    large = _one_per_task(archives.where(F.col("packed_bytes") > largest_small))
-    large_blocks = large.mapInArrow(cut, schema).repartition("file_id", "member", "records_before")
-
-    origin = ["file_id", "folder", "file_name", "member", "kind"]
-    records = small_blocks.union(large_blocks).select(
-        *origin, "records_before", F.posexplode_outer("records").alias("index", "record")
+    archives = _dealt_to_tasks(landed.where(named_as_archive()))
+    blocks = archives.mapInArrow(cut, from_arrow_schema(unzip.BLOCK_SCHEMA))
+    records = blocks.hint("rebalance", "file_id", "member", "records_before").select(
+        *ORIGIN, "records_before", F.posexplode_outer("records").alias("index", "record")
     )
     number = F.coalesce(F.col("records_before") + F.col("index") + 1, F.lit(0))
-    return records.select(*origin, number.alias("record_no"), "record")
+    return records.select(*ORIGIN, number.alias("record_no"), "record")
 
 
 def members(records: DataFrame) -> DataFrame:
     """One row per member, and one with a null member and kind per unreadable archive."""
-    return records.where(F.col("record_no") <= 1).drop("record_no", "record")
-
-
-def _with_size(landed: DataFrame) -> DataFrame:
-    if "packed_bytes" not in landed.columns:
-        landed = landed.withColumn("packed_bytes", F.length("content").cast("bigint"))
-    return landed.drop("landed_at")
-
-
-def _one_per_task(large_files: DataFrame) -> DataFrame:
-    """The count is explicit, or Spark would merge the tiny rows that stand for streamed files."""
-    return large_files.repartition(shuffle_partitions(large_files.sparkSession))
+    return records.where(F.col("record_no") <= 1).select(*ORIGIN)
 
 
-def _may_hold(kinds: Collection[str]) -> Column:
-    """Member names lie unpacked in an archive, so most archives are ruled out without opening."""
-    if UNKNOWN_KIND in kinds:
-        return F.lit(True)
-    pieces = "|".join(piece for piece, kind in KIND_BY_NAME_PIECE.items() if kind in kinds)
-    return F.isnull("content") | F.decode("content", "ISO-8859-1").rlike(f"(?i){pieces}")
+def _dealt_to_tasks(landed: DataFrame) -> DataFrame:
+    """Loose files already come packed into tasks by their size; the rows of a table may not."""
+    files = landed.drop("landed_at")
+    if "location" in files.columns:
+        return files
+    return spread(files, "file_id").withColumn("packed_bytes", F.length("content").cast("bigint"))

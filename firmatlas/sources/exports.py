@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.session import run_together
-from firmatlas.sources.registry import table_path
+from firmatlas.sources.workbooks import write_workbooks
 from firmatlas.workspace import exists
 
 # UTF-8 without a byte order mark. Only values with a ';', a quote or a line break are quoted.
@@ -31,13 +32,13 @@ _EXPORTED_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 log = logging.getLogger(__name__)
 
 
-def export_rows(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Compute rows once, write them as a table and as CSV, log their number and return them."""
-    stored = write_table(rows, table_path(folder, name))
-    path = f"{folder}/{name}.csv"
-    found, _ = run_together(rows.sparkSession, stored.count, lambda: write_csv(stored, path))
-    log.info("Found %d rows and wrote them to %s", found, path)
-    return stored
+def export_table(stored: DataFrame, folder: str, name: str, excel: bool = False) -> None:
+    """Copy a written table to ``name.csv`` and, on request, ``name.xlsx``, and log its size."""
+    steps = [stored.count, partial(write_csv, stored, f"{folder}/{name}.csv")]
+    if excel:
+        steps.append(partial(write_workbooks, stored, f"{folder}/{name}.xlsx"))
+    found, *_ = run_together(stored.sparkSession, *steps)
+    log.info("Found %d rows and exported them as %s to %s", found, name, folder)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import decode
-from firmatlas.sources.archives import archive_records
+from firmatlas.operators.frames import with_computed
+from firmatlas.sources.archives import ORIGIN, archive_records
 from firmatlas.sources.schemas import COLUMNS, MISSING_MARKERS
 
 # ';' separates, a doubled quote is one quote, and a backslash is an ordinary character.
@@ -37,10 +38,20 @@ def too_wide(width: Column) -> Column:
 
 
 def split_fields(columns: Sequence[str]) -> Column:
-    """A record's first fields as that many columns. Empty and absent ones are null."""
-    fields = F.from_csv("record", ", ".join(f"{name} string" for name in columns), RECORD_FORMAT)
-    # Behind a generator, a later filter is not rewritten into a second parse of the record.
-    return F.inline(F.array(fields))
+    """A record's first fields as a struct of that many columns. Empty and absent ones are null."""
+    return F.from_csv("record", ", ".join(f"{name} string" for name in columns), RECORD_FORMAT)
+
+
+def field_values(width: Column) -> Column:
+    """A record's fields as an array, where ``width`` is the number of columns of its table."""
+
+    def as_array(count: int) -> Column:
+        names = [f"field_{index}" for index in range(count)]
+        parsed_once = F.array(split_fields(names))
+        return F.transform(parsed_once, lambda fields: F.array(*map(fields.getField, names)))[0]
+
+    counts = sorted({len(columns) for columns in COLUMNS.values()})
+    return F.coalesce(*(F.when(width == count, as_array(count)) for count in counts))
 
 
 def table_rows(
@@ -50,15 +61,19 @@ def table_rows(
     columns = COLUMNS[kind]
     accepted = records.where((F.col("kind") == kind) & ~too_wide(F.lit(len(columns))))
     missing = [F.lit(marker) for marker in markers]
-    values = [F.when(~F.col(name).isin(missing), F.col(name)).alias(name) for name in columns]
-    return accepted.select("folder", split_fields(columns)).select("folder", *values)
+
+    def value(name: str) -> Column:
+        field = F.col("fields")[name]
+        return F.when(~field.isin(missing), field).alias(name)
+
+    parsed = with_computed(accepted, fields=split_fields(columns))
+    return parsed.select("folder", *map(value, columns))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records with too many fields, with their origin, their field count and their text."""
     wide = records.where(too_wide(expected_fields()))
-    origin = ["file_id", "folder", "file_name", "member", "kind", "record_no"]
-    return wide.select(*origin, field_count().alias("fields"), "record")
+    return wide.select(*ORIGIN, "record_no", field_count().alias("fields"), "record")
 
 
 def loaded_rows(landed: DataFrame, kind: str) -> DataFrame:

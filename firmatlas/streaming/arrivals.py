@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.text import descending
 from firmatlas.operators.frames import stacked
 from firmatlas.plans.ingest import load_archives
+from firmatlas.sizing import spread
 from firmatlas.sources.exports import read_table
 from firmatlas.sources.listings import file_links
 from firmatlas.sources.records import loaded_rows
@@ -41,7 +42,8 @@ def stream_ingest(
     def load(landed: DataFrame, batch_id: int) -> None:
         load_archives(landed, target, partition=f"batch={batch_id}")
 
-    catch_up(arriving_files(Registry(spark, source_dir), files_per_batch), load, target.folder, "ingest")
+    files = arriving_files(Registry(spark, source_dir), files_per_batch)
+    catch_up(files, load, target.folder, "ingest")
 
     def counted(table: str, figure: str) -> DataFrame:
         rows = read_table(spark, target.path(table), "folder string, kind string")
@@ -71,12 +73,12 @@ def stream_latest_status(
     table = MergedTable(path, STATUS_SCHEMA, _latest_statuses, ESTABLISHMENT_KEY, buckets)
 
     def apply(landed: DataFrame, batch_id: int) -> None:
-        rows = loaded_rows(landed, "estabelecimentos").select(
-            *ESTABLISHMENT_KEY, "folder", "situacao_cadastral", F.col("folder").alias("first_folder")
-        )
-        table.upsert(rows.dropna(), batch_id)
+        rows = loaded_rows(landed, "estabelecimentos")
+        statuses = rows.select(*ESTABLISHMENT_KEY, "folder", "situacao_cadastral").dropna()
+        table.upsert(statuses.withColumn("first_folder", F.col("folder")), batch_id)
 
-    catch_up(arriving_files(Registry(spark, source_dir), files_per_batch), apply, target, "latest_status")
+    files = arriving_files(Registry(spark, source_dir), files_per_batch)
+    catch_up(files, apply, target, "latest_status")
     return table.read(spark)
 
 
@@ -92,14 +94,19 @@ def stream_link_watch(
     """
     target = output_folder(spark, "link-watch", target_dir)
     table = MergedTable(table_path(target, "links"), LINK_SCHEMA, _spans, ["folder"], LINK_BUCKETS)
-    sightings = arriving_rows(Registry(spark, source_dir), "listing_pages", files_per_batch).select(
-        "folder",
-        F.explode(F.array_distinct(file_links())).alias("href"),
-        F.col("fetched_at").alias("first_seen"),
-        F.col("fetched_at").alias("last_seen"),
-        F.lit(1).alias("pages"),
-    )
-    catch_up(sightings, table.upsert, target, "links")
+
+    def record(pages: DataFrame, batch_id: int) -> None:
+        sightings = spread(pages, "page_id").select(
+            "folder",
+            F.explode(F.array_distinct(file_links())).alias("href"),
+            F.col("fetched_at").alias("first_seen"),
+            F.col("fetched_at").alias("last_seen"),
+            F.lit(1).alias("pages"),
+        )
+        table.upsert(sightings, batch_id)
+
+    fetched = arriving_rows(Registry(spark, source_dir), "listing_pages", files_per_batch)
+    catch_up(fetched, record, target, "links")
     return table.read(spark)
 
 

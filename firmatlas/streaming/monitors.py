@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import empty_to_null
-from firmatlas.operators.forms import prospect_forms, prospect_matches
+from firmatlas.operators.forms import prospect_forms
 from firmatlas.plans import dashboard
+from firmatlas.plans.saved_forms import audiences
 from firmatlas.sources.exports import read_table, write_table
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.sources.schemas import ESTABLISHMENT_KEY
@@ -25,7 +26,7 @@ def stream_dashboard(
     """Keep the counts of all and active establishments per state, activity and opening year.
 
     The running counts are Spark's streaming state, one per code. They are described only when the
-    small table ``dashboard`` is rewritten after a batch, so a renamed activity takes its past along.
+    small table ``dashboard`` is rewritten after a batch, so a renamed activity keeps its count.
     """
     registry = Registry(spark, source_dir)
     target = output_folder(spark, "live-dashboard", target_dir)
@@ -53,13 +54,13 @@ def stream_prospect_alerts(
 ) -> DataFrame:
     """Add a row to the table ``alerts`` when an establishment first fits a saved prospect form.
 
-    The state remembers the time of each alert for good, and a match is new if that time is the
-    current batch's. Unlike ``dropDuplicates``, this aggregate thins out copies before the shuffle.
+    The state remembers for good in which batches a match was first and last seen, and it is new if
+    they are the same. Unlike ``dropDuplicates``, an aggregate thins out copies before the shuffle.
     """
     registry = Registry(spark, source_dir)
     target = output_folder(spark, "alerts", target_dir)
     path = table_path(target, "alerts")
-    matches = prospect_matches(
+    matches = audiences(
         prospect_forms(registry.saved_forms),
         registry.companies,
         arriving_rows(registry, "estabelecimentos", files_per_batch),
@@ -67,8 +68,10 @@ def stream_prospect_alerts(
     )
     key = ["filter_id", *ESTABLISHMENT_KEY]
     stamped = matches.select(*key, F.current_timestamp().alias("seen_at"))
-    first_seen = stamped.groupBy(*key).agg(F.min("seen_at").alias("alerted_at"))
-    alerts = first_seen.where(F.col("alerted_at") == F.current_timestamp())
+    seen = stamped.groupBy(*key).agg(
+        F.min("seen_at").alias("alerted_at"), F.max("seen_at").alias("last_seen_at")
+    )
+    alerts = seen.where(F.col("alerted_at") == F.col("last_seen_at")).drop("last_seen_at")
 
     def append(new_alerts: DataFrame, batch_id: int) -> None:
         write_table(new_alerts, f"{path}/batch={batch_id}")

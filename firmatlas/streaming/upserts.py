@@ -28,39 +28,47 @@ class MergedTable:
     buckets: int
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows; none before the first batch."""
         return self._read(spark, self.path).drop(self._bucket)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch in. Repeating the call after a stop at any point does no harm.
 
-        The merged buckets are staged in full before the table is touched. A repeated batch finds
-        them there, so it neither merges twice nor reads a half-replaced table.
+        The merged buckets are staged in full beside the table before it is touched, and stay there
+        until the next batch. A repeated batch finds them, so it neither merges twice nor reads a
+        half-replaced table.
         """
         spark = rows.sparkSession
-        bucket = F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets))
-
-        def merged(versions: DataFrame) -> DataFrame:
-            return self.merge(versions).withColumn(self._bucket, bucket)
-
         if batch_id == 0:
-            write_table(merged(rows).hint("rebalance", self._bucket), self.path, [self._bucket])
+            first = self._merged(rows).hint("rebalance", self._bucket)
+            write_table(first, self.path, partition_by=[self._bucket])
             return
-        staging = f"{self.path}.staged"
-        if not all(exists(spark, f"{staging}/{sign}") for sign in ("_SUCCESS", f"batch={batch_id}")):
-            with scratch_folder(spark) as scratch:
-                changes = write_table(merged(rows), scratch)
-                touched = [number for (number,) in changes.select(self._bucket).distinct().collect()]
-                if not touched:
-                    return
-                earlier = self._read(spark, self.path).where(F.col(self._bucket).isin(touched))
-                buckets = merged(earlier.unionByName(changes)).hint("rebalance", self._bucket)
-                write_table(buckets.withColumn("batch", F.lit(batch_id)), staging, ["batch"])
-        replace_partitions(self._read(spark, f"{staging}/batch={batch_id}"), self.path, self._bucket)
+        staged = f"{self._staging}/batch={batch_id}"
+        if not (exists(spark, staged) and exists(spark, f"{self._staging}/_SUCCESS")):
+            self._stage(rows, batch_id)
+        replace_partitions(self._read(spark, staged), self.path, self._bucket)
 
     @property
     def _bucket(self) -> str:
         return f"bucket_of_{self.buckets}"
 
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}.staged"
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets))
+        return self.merge(versions).withColumn(self._bucket, bucket)
+
+    def _stage(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        with scratch_folder(spark) as scratch:
+            changes = write_table(self._merged(rows), scratch)
+            touched = [number for (number,) in changes.select(self._bucket).distinct().collect()]
+            earlier = self._read(spark, self.path).where(F.col(self._bucket).isin(touched))
+            buckets = self._merged(earlier.unionByName(changes)).hint("rebalance", self._bucket)
+            write_table(buckets.withColumn("batch", F.lit(batch_id)), self._staging, ["batch"])
+
     def _read(self, spark: SparkSession, path: str) -> DataFrame:
         table = read_table(spark, path, f"{self.schema}, {self._bucket} int")
         if table.columns[-1] != self._bucket:

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -39,10 +40,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def same_place(spark: SparkSession, path: str, other: str) -> bool:
-    """Whether two spellings name the same file or folder."""
-    located = [_locate(spark, str(spelling)) for spelling in (path, other)]
-    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a path, with the file system that Spark takes it to be on."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 @contextmanager
@@ -70,6 +71,7 @@ def _new_scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/firmatlas-scratch-{uuid.uuid4().hex}"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, which PySpark does not wrap."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -41,7 +41,7 @@ def odd_dir(spark, small_dir, tmp_path_factory) -> str:
         tables[name] = [spoilt(row, 0.03) for row in rows] + versions + rows[:1] * 40
     required = ("filter_id", "form", "submitted_at", "limite")
     tables["saved_filters"] = [
-        {field: value for field, value in form.items() if field in required or chance.random() > 0.2}
+        {field: form[field] for field in form if field in required or chance.random() > 0.2}
         for form in stored_rows(small_dir, "saved_filters")
     ]
     return write_registry(tmp_path_factory.mktemp("odd"), **tables)
