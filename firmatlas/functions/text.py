@@ -90,11 +90,12 @@ def pick(choices: Sequence[object], index: Column | str) -> Column:
 def fingerprint(columns: Sequence[str]) -> list[Column]:
     """Two 64-bit hashes that stand for a row's texts, so that wide rows can be grouped cheaply.
 
-    The hash skips nulls, so the values are preceded by their lengths, which are -1 for a null.
+    A hash would skip nulls, so each puts its own name in their place. No text equals both names.
     """
-    lengths = F.array(*(F.coalesce(F.octet_length(name), F.lit(-1)) for name in columns))
-    halves = "first_hash", "second_hash"
-    return [F.xxhash64(F.lit(half), lengths, F.array(*columns)).alias(half) for half in halves]
+    return [
+        F.xxhash64(F.lit(name), *(F.coalesce(c, F.lit(name)) for c in columns)).alias(name)
+        for name in ("hash_1", "hash_2")
+    ]
 
 
 def descending(text: Text) -> Column:

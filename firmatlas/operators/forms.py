@@ -41,7 +41,7 @@ def prospect_forms(saved: DataFrame) -> DataFrame:
     return saved.where(F.col("form") == "prospect").select(
         *_shared_fields(),
         _codes("portes").alias("sizes"),
-        _codes("cidades").alias("cities"),
+        _hashes(_codes("cidades")).alias("cities"),
         *(
             F.coalesce(box, F.lit(False)).alias(box)
             for box in ("apenas_ativos", "apenas_com_email", "apenas_com_telefone")
@@ -85,7 +85,7 @@ def prospect_matches(
         & _admits("cities", "city")
     )
     traits = {
-        "city": city_code(),
+        "city": F.xxhash64(city_code()),
         "email_filled_in": email_filled_in(),
         "phone_filled_in": phone_filled_in(),
     }
@@ -143,6 +143,11 @@ def _codes(labels: str) -> Column:
     return F.when(F.size(labels) > 0, F.array_distinct(F.transform(labels, label_code)))
 
 
+def _hashes(codes: Column) -> Column:
+    """A form can name hundreds of cities, and numbers are far quicker to search than texts."""
+    return F.transform(F.array_compact(codes), lambda code: F.xxhash64(code))
+
+
 def _admits(codes: str, value: str) -> Column:
     return F.isnull(codes) | F.array_contains(codes, F.col(value))
 

@@ -6,15 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmatlas.session import shuffle_partitions, temporary_settings
+from firmatlas.session import shuffle_partitions
 from firmatlas.sizing import reads_little
-from firmatlas.workspace import materialize
 
 # How many lanes hand their best rows to one lane of the next stage.
 FAN_IN = 64
-# A likely range holds about this many times the wanted rows, and is told from so many keys.
+# A likely range holds about this many times the wanted rows, and at most one part in LEAST_PARTS.
 HEADROOM = 32
-RANGE_MARKS = 32
+LEAST_PARTS = 4
 
 # Up to this many rows per group, Spark cuts a ranking in every task before the shuffle.
 _EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -42,16 +41,18 @@ def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFram
 
 
 def likely_range(rows: DataFrame, key: Column, wanted: int) -> Column | None:
-    """A condition ``key <= value`` that many more than the ``wanted`` first rows should meet.
+    """A condition ``key < value`` that many more than the ``wanted`` first rows should meet.
 
-    It tells where to look first; the caller still has to look further if too little lies there.
-    None if the rows are too few for two looks to pay.
+    It comes from a sample and tells where to look first; the caller has to look further if too
+    little lies there. None if the rows are too few for two looks to pay.
     """
     if reads_little(rows) or wanted < 1:
         return None
-    fraction = min(RANGE_MARKS / (wanted * HEADROOM), 1.0)
-    marks = rows.select(key.alias("key")).sample(fraction, seed=0).orderBy("key").take(RANGE_MARKS)
-    return key <= marks[-1].key if len(marks) == RANGE_MARKS else None
+    sample = rows.select(key.alias("key")).sample(1 / wanted, seed=0)
+    marks = [row.key for row in sample.orderBy("key").take(HEADROOM * LEAST_PARTS)]
+    if len(marks) < HEADROOM * LEAST_PARTS or marks[0] == marks[HEADROOM]:
+        return None
+    return key < marks[HEADROOM]
 
 
 def top_per_group(
@@ -63,27 +64,24 @@ def top_per_group(
     still add up in the group's last task, so they are played as a tournament.
     """
     if limit > int(rows.sparkSession.conf.get(_EARLY_CUT_SETTING)):
-        return tournament(rows, groups, order, F.lit(limit), limit)
+        return tournament(rows, groups, order, F.lit(limit))
     return numbered(rows, order, groups).where(F.col("position") <= limit)
 
 
 def tournament(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: Column, longest: int
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: Column
 ) -> DataFrame:
-    """Compute the first ``limit`` rows of each group, where no group's limit exceeds ``longest``.
+    """The first ``limit`` rows of each group with their ``position``; each group has its own limit.
 
     A group starts out in as many lanes as there are shuffle partitions. Every lane keeps its best
     rows and lanes are merged until one is left, so after the first stage no task sees more than
     ``FAN_IN`` times the limit of one group.
     """
-    spark = rows.sparkSession
-    longest = max(longest, 1)
-    qualifies = (F.col("position") <= longest) & (F.col("position") <= limit)
-    lanes = 1 if reads_little(rows) else shuffle_partitions(spark)
+    qualifies = F.col("position") <= limit
+    lanes = 1 if reads_little(rows) else shuffle_partitions(rows.sparkSession)
     rows = rows.withColumn("_lane", F.spark_partition_id())
     while lanes > 1:
         rows = rows.withColumn("_lane", F.col("_lane") % lanes)
         rows = numbered(rows, order, [*groups, "_lane"]).where(qualifies).drop("position")
         lanes = math.ceil(lanes / FAN_IN)
-    with temporary_settings(spark, {_EARLY_CUT_SETTING: longest}):
-        return materialize(numbered(rows.drop("_lane"), order, groups).where(qualifies))
+    return numbered(rows.drop("_lane"), order, groups).where(qualifies)

@@ -17,16 +17,16 @@ from firmatlas.operators.joins import join_skewed
 from firmatlas.workspace import materialize
 
 # Comparing a text with about this many others costs as much as filing it once more.
-DRAWER_SIZE = 192
+DRAWER_SIZE = 512
 # A drawer of that size is recognised from so many sampled texts. A misjudgement only costs time.
-SIGHTINGS = 24
+SIGHTINGS = 32
 
 
 def near_texts(texts: DataFrame, most_edits: int, drawer_size: int = DRAWER_SIZE) -> DataFrame:
     """Every two different texts of a group within that Levenshtein distance, each pair once.
 
-    ``texts`` has the distinct pairs of ``group`` and ``text``, and should be a written table since
-    it is read several times. The result has group, text_a, text_b and distance.
+    ``texts`` has the distinct pairs of ``group`` and ``text``. The result has group, text_a, text_b
+    and distance.
     """
     fraction = min(SIGHTINGS / drawer_size, 1.0)
     divided = partial(_divided, most_edits=most_edits)
@@ -35,9 +35,8 @@ def near_texts(texts: DataFrame, most_edits: int, drawer_size: int = DRAWER_SIZE
         counts = sample.where(_width(F.length("rest"), most_edits) > 0).groupBy("drawer").count()
         return materialize(counts.where(F.col("count") > drawer_size * fraction).select("drawer"))
 
-    filed = texts.select(
-        "group", "text", F.xxhash64("group").alias("drawer"), F.col("text").alias("rest")
-    )
+    marked = materialize(texts.select("group", "text", _bigram_bits("text").alias("bits")))
+    filed = marked.select("*", F.xxhash64("group").alias("drawer"), F.col("text").alias("rest"))
     crowded = crowded_among(filed.sample(fraction, seed=0))
     roomy = []
     while not crowded.isEmpty():
@@ -75,15 +74,31 @@ def _divided(texts: DataFrame, most_edits: int) -> DataFrame:
     return each_cut.select(
         "group",
         "text",
+        "bits",
         F.xxhash64("drawer", "piece", F.substring("rest", start + 1, width)).alias("drawer"),
         F.overlay("rest", F.lit(""), start + 1, width).alias("rest"),
     )
 
 
+def _bigram_bits(text: str) -> Column:
+    """One of 64 bits for every two adjacent characters. An edit changes at most four of them."""
+
+    def with_bigram(bits: Column, start: Column) -> Column:
+        bit = F.call_function("shiftleft", one, F.hash(F.substring(text, start, 2)))
+        return bits.bitwiseOR(bit)
+
+    zero, one = (F.lit(number).cast("bigint") for number in (0, 1))
+    return F.aggregate(F.sequence(F.lit(1), F.length(text) + 1), zero, with_bigram)
+
+
 def _compared(filed: DataFrame, most_edits: int) -> DataFrame:
-    one, other = (
-        filed.select("drawer", "group", F.col("text").alias(side)) for side in ("text_a", "text_b")
+    """The near pairs within each drawer. Their bits rule out most others before any is measured."""
+    entries = filed.select("drawer", "group", "text", "bits")
+    one, other = (entries.toDF("drawer", "group", f"text_{s}", f"bits_{s}") for s in "ab")
+    may_be_near = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= 4 * most_edits
+    distance = F.levenshtein("text_a", "text_b", most_edits)
+    return (
+        one.join(other, ["drawer", "group"])
+        .where(may_be_near & (F.col("text_a") < F.col("text_b")) & (distance > 0))
+        .select("group", "text_a", "text_b", distance.alias("distance"))
     )
-    met = one.join(other, ["drawer", "group"]).where(F.col("text_a") < F.col("text_b"))
-    measured = met.withColumn("distance", F.levenshtein("text_a", "text_b", most_edits))
-    return measured.where(F.col("distance") > 0).drop("drawer")

@@ -1,6 +1,6 @@
 """What the load meets in the landed files: damage, strangers, bad records and missing values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import decode
@@ -12,7 +12,7 @@ from firmatlas.sources.archives import (
     read_landed,
 )
 from firmatlas.sources.exports import write_table
-from firmatlas.sources.records import expected_fields, field_count, field_values, rejected_records
+from firmatlas.sources.records import expected_fields, raw_fields, rejected_records
 from firmatlas.sources.registry import table_path
 from firmatlas.sources.schemas import COLUMNS, KINDS, MISSING_MARKERS
 from firmatlas.workspace import output_folder
@@ -68,17 +68,22 @@ def ingest_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
     The first three all load as null. Telling them apart shows whether the publisher left a value
     out, or whether a real value such as the name ``NA`` is being lost.
     """
-    records = archive_records(read_landed(spark, source_dir)).where(F.col("kind").isin(*KINDS))
-    counted = with_computed(records, fields=field_count(), width=expected_fields())
-    accepted = counted.where(F.col("fields") <= F.col("width"))
-    cells = accepted.select("kind", "fields", F.posexplode(field_values(F.col("width"))))
-    cut_off, is_marker = F.col("pos") >= F.col("fields"), F.col("col").isin(*MISSING_MARKERS)
-    report = cells.groupBy("kind", "pos").agg(
-        F.count_if(cut_off).alias("padded"),
-        F.count_if(~cut_off & F.isnull("col")).alias("empty"),
-        F.count_if(is_marker).alias("marker"),
-        F.count_if(~is_marker).alias("filled"),
+    records = archive_records(read_landed(spark, source_dir), KINDS)
+    split = with_computed(records, fields=raw_fields())
+    lacking = expected_fields() - F.array_size("fields")
+    padded = F.concat("fields", F.array_repeat(F.lit(None), lacking))
+    cells = split.where(lacking >= 0).select("kind", F.posexplode(padded).alias("index", "field"))
+
+    def written_as(*values: str) -> Column:
+        return F.col("field").isin(*values, *(f'"{value}"' for value in values))
+
+    report = cells.groupBy("kind", "index").agg(
+        F.count_if(F.isnull("field")).alias("padded"),
+        F.count_if(written_as("")).alias("empty"),
+        F.count_if(written_as(*MISSING_MARKERS)).alias("marker"),
+        F.count("field").alias("present"),
     )
-    names = decode("kind", {kind: ",".join(columns) for kind, columns in COLUMNS.items()})
-    name = F.get(F.split(names, ","), F.col("pos"))
-    return report.select("kind", name.alias("column_name"), "padded", "empty", "marker", "filled")
+    names = decode("kind", {kind: list(columns) for kind, columns in COLUMNS.items()})
+    name = F.get(names, F.col("index")).alias("column_name")
+    filled = (F.col("present") - F.col("empty") - F.col("marker")).alias("filled")
+    return report.select("kind", name, "padded", "empty", "marker", filled)

@@ -182,16 +182,16 @@ def _first_matches(
     The lowest company ids are matched first. That fills the broad forms, so the rest of the
     registry is only matched against the narrow ones, and few rows are ever ranked.
     """
-    longest = forms.agg(F.max("limite")).first()[0] or 0
 
     def matches_among(ids: Column, wanting: DataFrame) -> DataFrame:
         matches = match(wanting, registry.companies.where(ids), registry.establishments.where(ids))
         return matches.select("filter_id", "limite", *shown)
 
     def first_of(matches: DataFrame) -> DataFrame:
-        return tournament(matches, ["filter_id"], ascending(shown), F.col("limite"), longest)
+        return materialize(tournament(matches, ["filter_id"], ascending(shown), F.col("limite")))
 
-    lowest = likely_range(registry.establishments, F.col("cnpj_basico"), longest)
+    (longest,) = forms.agg(F.max("limite")).first()
+    lowest = likely_range(registry.establishments, F.col("cnpj_basico"), longest or 0)
     first = first_of(matches_among(F.lit(True) if lowest is None else lowest, forms))
     if lowest is not None:
         filled = first.where(F.col("position") == F.col("limite"))

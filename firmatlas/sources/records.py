@@ -4,54 +4,30 @@ A record with too few fields is padded with nulls. One with too many is rejected
 telling which of its values have shifted. Nothing is trimmed and nothing is deduplicated.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import decode
-from firmatlas.operators.frames import with_computed
 from firmatlas.sources.archives import ORIGIN, archive_records
 from firmatlas.sources.schemas import COLUMNS, MISSING_MARKERS
+from firmatlas.sources.unzip import FIELD
 
 # ';' separates, a doubled quote is one quote, and a backslash is an ordinary character.
-RECORD_FORMAT = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+RECORD_FORMAT = {
+    "sep": ";",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    # By default NUL has this role and gets lost. Latin-1 text cannot hold this sign.
+    "charToEscapeQuoteEscaping": "\N{SYMBOL FOR ESCAPE}",
+}
 
-_QUOTED_PART = r'(?<![^;])"[^"]*+(?:""[^"]*+)*+"?'
 
-
-def expected_fields() -> Column:
-    """The number of columns in the table of a record's kind."""
-    return decode("kind", {kind: len(columns) for kind, columns in COLUMNS.items()})
-
-
-def field_count() -> Column:
-    """The number of fields in a record. A ';' inside quotes separates nothing."""
-    return F.regexp_count(F.regexp_replace("record", _QUOTED_PART, ""), F.lit(";")) + 1
-
-
-def too_wide(width: Column) -> Column:
-    """Whether a record has more than ``width`` fields. Most records have too few ';' for that."""
-    up_to_last_field = F.call_function("substring_index", F.col("record"), F.lit(";"), width)
-    suspect = F.octet_length(up_to_last_field) < F.octet_length("record")
-    return suspect & (field_count() > width)
-
-
-def split_fields(columns: Sequence[str]) -> Column:
-    """A record's first fields as a struct of that many columns. Empty and absent ones are null."""
-    return F.from_csv("record", ", ".join(f"{name} string" for name in columns), RECORD_FORMAT)
-
-
-def field_values(width: Column) -> Column:
-    """A record's fields as an array, where ``width`` is the number of columns of its table."""
-
-    def as_array(count: int) -> Column:
-        names = [f"field_{index}" for index in range(count)]
-        parsed_once = F.array(split_fields(names))
-        return F.transform(parsed_once, lambda fields: F.array(*map(fields.getField, names)))[0]
-
-    counts = sorted({len(columns) for columns in COLUMNS.values()})
-    return F.coalesce(*(F.when(width == count, as_array(count)) for count in counts))
+def loaded_rows(landed: DataFrame, kind: str) -> DataFrame:
+    """The rows of one kind in the landed archives. Members of other kinds are not parsed."""
+    return table_rows(archive_records(landed, [kind]), kind)
 
 
 def table_rows(
@@ -59,23 +35,32 @@ def table_rows(
 ) -> DataFrame:
     """The accepted records of one kind, as their ``folder`` and the columns of their table."""
     columns = COLUMNS[kind]
-    accepted = records.where((F.col("kind") == kind) & ~too_wide(F.lit(len(columns))))
+    accepted = records.where((F.col("kind") == kind) & ~_too_wide(F.lit(len(columns))))
+    fields = F.from_csv("record", ", ".join(f"{name} string" for name in columns), RECORD_FORMAT)
     missing = [F.lit(marker) for marker in markers]
-
-    def value(name: str) -> Column:
-        field = F.col("fields")[name]
-        return F.when(~field.isin(missing), field).alias(name)
-
-    parsed = with_computed(accepted, fields=split_fields(columns))
-    return parsed.select("folder", *map(value, columns))
+    values = [F.when(~F.col(name).isin(missing), F.col(name)).alias(name) for name in columns]
+    # Behind a generator, a later filter is not rewritten into a second parse of the record.
+    return accepted.select("folder", F.inline(F.array(fields))).select("folder", *values)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records with too many fields, with their origin, their field count and their text."""
-    wide = records.where(too_wide(expected_fields()))
-    return wide.select(*ORIGIN, "record_no", field_count().alias("fields"), "record")
+    wide = records.where(_too_wide(expected_fields()))
+    return wide.select(*ORIGIN, "record_no", F.size(raw_fields()).alias("fields"), "record")
 
 
-def loaded_rows(landed: DataFrame, kind: str) -> DataFrame:
-    """The rows of one kind in the landed archives. Members of other kinds are not parsed."""
-    return table_rows(archive_records(landed, [kind]), kind)
+def expected_fields() -> Column:
+    """The number of columns in the table of a record's kind."""
+    return decode("kind", {kind: len(columns) for kind, columns in COLUMNS.items()})
+
+
+def raw_fields() -> Column:
+    """A record's fields as they are written, with their quotes. A quoted ';' separates nothing."""
+    return F.regexp_extract_all(F.concat(F.lit(";"), "record"), F.lit(f";({FIELD})"), 1)
+
+
+def _too_wide(width: Column) -> Column:
+    """Whether a record has more than ``width`` fields. Most records have too few ';' for that."""
+    up_to_last_field = F.call_function("substring_index", F.col("record"), F.lit(";"), width)
+    suspect = F.octet_length(up_to_last_field) < F.octet_length("record")
+    return suspect & (F.array_size(raw_fields()) > width)

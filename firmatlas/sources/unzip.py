@@ -51,8 +51,8 @@ BLOCK_SCHEMA = pa.schema(
 
 # A quote opens a field only as its first character, and a line feed ends the record only outside
 # of one. The first group of the record is a shortcut over the usual, plainly quoted fields.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^;\n]*+'
-_RECORD = re.compile(rf'((?:"[^"]*+";)*+{_FIELD}(?:;{_FIELD})*+)(?:\n|\Z)')
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^;\n]*+'
+_RECORD = re.compile(rf'((?:"[^"]*+";)*+{FIELD}(?:;{FIELD})*+)(?:\n|\Z)')
 
 # What zipfile raises for a damaged, encrypted or unsupported archive.
 _ARCHIVE_FAULTS = (

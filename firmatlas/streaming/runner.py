@@ -53,13 +53,13 @@ def catch_up(
     After a stop, the unfinished batch comes again with the same number and the same rows.
     """
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    checkpoint = f"{target_dir}/_checkpoints/{job}"
     with temporary_settings(stream.sparkSession, LARGE_STATE if large_state else {}):
-        checkpoint = f"{target_dir}/_checkpoints/{job}"
         query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -1,18 +1,23 @@
 import os
+import random
 from pathlib import Path
 
 import pytest
 
 from firmatlas import build_session
-from firmatlas.operators import joins
-from firmatlas.session import temporary_settings
+from firmatlas.sources.schemas import KINDS
+from tests.support import stored_rows, treated_as_large, write_registry
+
+# Made up for the tests: values at the edges of every rule that reads a field.
+ODD_TEXTS = [None, "", " ", "\t", "\xa0", " x\0 ", 'a;"b"\r\nc\\', "#1", "0", "12345678901234567"]
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.log.level": "ERROR",
     }
     return build_session("local[*]", settings)
@@ -33,9 +38,34 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_registry(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, small_dir, tmp_path_factory) -> str:
+    """The small registry with spoilt values, conflicting versions and one much-copied row."""
+    chance = random.Random(7)
+
+    def spoilt(row: dict, share: float) -> dict:
+        _key, *others = row
+        return row | {name: chance.choice(ODD_TEXTS) for name in others if chance.random() < share}
+
+    tables = {}
+    for name in sorted(set(KINDS) - {"paises"}):
+        rows = stored_rows(small_dir, name)
+        versions = [spoilt(row, 0.3) for row in chance.sample(rows, len(rows) // 5)]
+        tables[name] = [spoilt(row, 0.03) for row in rows] + versions + rows[:1] * 40
+    required = ("filter_id", "form", "submitted_at", "limite")
+    tables["saved_filters"] = [
+        {field: form[field] for field in form if field in required or chance.random() > 0.2}
+        for form in stored_rows(small_dir, "saved_filters")
+    ]
+    return write_registry(tmp_path_factory.mktemp("odd"), **tables)
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the path of large ones: nothing is broadcast, hot keys are salted."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+def as_if_large(spark):
+    with treated_as_large(spark):
         yield

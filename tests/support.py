@@ -1,19 +1,24 @@
 """Building small registries, and comparing results as bags of rows."""
 
+import csv
 import io
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from firmatlas.operators import joins, ranking
+from firmatlas.session import temporary_settings
 from firmatlas.sources.schemas import KINDS, table_schema
 
 TABLES = (*KINDS, "landed_files", "listing_pages", "saved_filters")
@@ -22,6 +27,17 @@ SOME_TIME = datetime(2025, 11, 1, tzinfo=UTC)
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no broadcast, salted keys, low ids first."""
+    with (
+        patch.object(joins, "SAMPLE_FRACTION", 1.0),
+        patch.object(ranking, "HEADROOM", 4),
+        temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+    ):
+        yield
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in the shape of a table. Columns that a row does not name are null."""
     schema = table_schema(name)
@@ -37,10 +53,24 @@ def write_registry(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def add_part(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
+    """Let one more file arrive in a table that is a directory."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+
+
 def stored_rows(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of an exported folder, as another CSV reader sees them."""
+    texts = (file.read_bytes().decode("utf-8") for file in sorted(folder.glob("part-*.csv")))
+    readers = (csv.DictReader(io.StringIO(text, newline=""), delimiter=";") for text in texts)
+    return [row for reader in readers for row in reader]
+
+
 def zipped(members: Mapping[str, str]) -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -2,16 +2,12 @@
 
 import importlib
 import importlib.util
-import random
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from firmatlas.jobs import JOBS
-from firmatlas.sources.schemas import CODE_LISTS, LARGE_TABLES
-from tests.support import assert_matches_sql, stored_rows, write_registry
-
-# Made up for the test: values at the edges of every rule that reads a field.
-ODD_TEXTS = [None, "", " ", "\t", "\xa0", " x ", 'a;"b"\r\nc\\', "#1", "0", "12345678901234567"]
+from tests.support import assert_matches_sql, treated_as_large
 
 
 def sql_for(name: str) -> str | None:
@@ -24,44 +20,42 @@ def sql_for(name: str) -> str | None:
 STATED = [name for name in JOBS if sql_for(name)]
 
 
+def compare_all(spark, folder: str) -> dict[str, Future]:
+    """On small tables a job keeps one core busy, so several are compared side by side."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), sql_for(name), folder)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in STATED}
+
+
+@pytest.fixture(scope="module")
+def on_usual(spark, small_dir):
+    return compare_all(spark, small_dir)
+
+
 @pytest.fixture(scope="module")
-def odd_dir(spark, small_dir, tmp_path_factory) -> str:
-    """The small registry with spoilt values, conflicting versions and one much-copied row."""
-    chance = random.Random(7)
-
-    def spoilt(row: dict, share: float) -> dict:
-        key, *others = row
-        changes = {c: chance.choice(ODD_TEXTS) for c in others if chance.random() < share}
-        return {**row, **changes}
-
-    tables = {}
-    for name in sorted({*LARGE_TABLES, *CODE_LISTS} - {"paises"}):
-        rows = stored_rows(small_dir, name)
-        versions = [spoilt(row, 0.3) for row in chance.sample(rows, len(rows) // 5)]
-        tables[name] = [spoilt(row, 0.03) for row in rows] + versions + rows[:1] * 40
-    required = ("filter_id", "form", "submitted_at", "limite")
-    tables["saved_filters"] = [
-        {field: form[field] for field in form if field in required or chance.random() > 0.2}
-        for form in stored_rows(small_dir, "saved_filters")
-    ]
-    return write_registry(tmp_path_factory.mktemp("odd"), **tables)
+def on_odd(spark, odd_dir):
+    with treated_as_large(spark):
+        return compare_all(spark, odd_dir)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_registry(tmp_path_factory.mktemp("empty"))
+def on_empty(spark, empty_dir):
+    return compare_all(spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_usual_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), sql_for(name), small_dir)
+def test_usual_tables(on_usual, name):
+    on_usual[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_odd_tables_without_broadcasts(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), sql_for(name), odd_dir)
+def test_odd_tables_without_broadcasts(on_odd, name):
+    on_odd[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), sql_for(name), empty_dir)
+def test_empty_tables(on_empty, name):
+    on_empty[name].result()
