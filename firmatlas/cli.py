@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from firmatlas.jobs import JOBS
 from firmatlas.operators.filters import Filters
 from firmatlas.session import build_session
-from firmatlas.sources.exports import write_table
 from firmatlas.sources.registry import UnreadableTable
+from firmatlas.workspace import exists
 
 FILTER_TYPES = {field.name: field.type for field in dataclasses.fields(Filters)}
 
@@ -31,11 +31,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         if filters:
             options["filters"] = Filters(**filters)
-        result = JOBS[job](build_session(master), **options)
+        spark = build_session(master)
+        if saved and exists(spark, saved):
+            raise ValueError(f"--save needs a new path, and {saved} exists")
+        result = JOBS[job](spark, **options)
     except (ValueError, UnreadableTable) as refusal:
         parser.exit(1, f"firmatlas {job}: {refusal}\n")
     if saved:
-        result = write_table(result, saved)
+        result.write.parquet(saved)
+        result = spark.read.parquet(saved)
     result.show(shown, truncate=40)
 
 

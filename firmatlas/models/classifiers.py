@@ -106,8 +106,13 @@ def _with_chances(companies: DataFrame, label: str, classes: Sequence) -> DataFr
     hasher = FeatureHasher(
         numFeatures=TRAIT_SLOTS, inputCols=traits, categoricalCols=traits, outputCol="features"
     )
+    # The binomial family would predict the second class if all examples were of the first.
     regression = LogisticRegression(
-        weightCol="count", regParam=REGULARISATION, maxIter=MOST_ITERATIONS, rawPredictionCol=""
+        family="multinomial",
+        weightCol="count",
+        regParam=REGULARISATION,
+        maxIter=MOST_ITERATIONS,
+        rawPredictionCol="",
     )
     model = Pipeline(stages=[hasher, regression]).fit(weighted)
     return model.transform(companies).withColumn("chances", vector_to_array("probability"))

@@ -41,3 +41,11 @@ def test_a_refused_request_ends_with_its_reason(spark, tmp_path, capsys, options
     with pytest.raises(SystemExit, match="1"):
         main(["prospect_list", str(tmp_path), *options])
     assert complaint in capsys.readouterr().err
+
+
+def test_saving_never_replaces_what_is_there(spark, tiny_dir, tmp_path, capsys):
+    (tmp_path / "kept.txt").write_text("kept")
+    with pytest.raises(SystemExit, match="1"):
+        main(["registry_totals", tiny_dir, "--save", str(tmp_path)])
+    assert "needs a new path" in capsys.readouterr().err
+    assert [file.name for file in tmp_path.iterdir()] == ["kept.txt"]

@@ -73,4 +73,6 @@ def test_rankings_are_cut_before_their_shuffle(spark, tiny_dir, plan_of):
     ],
 )
 def test_plans_stay_in_the_jvm_and_force_no_broadcast(spark, tiny_dir, plan_of, as_if_large, job):
-    assert not re.search("Python|Arrow|Broadcast|Cartesian", plan_of(job(spark, tiny_dir)))
+    operators = " ".join(re.findall(r"(?m)^[ :]*[+:]- (\w+)", plan_of(job(spark, tiny_dir))))
+    assert "FileScan" in operators
+    assert not re.search("Python|Pandas|Arrow|Broadcast|Cartesian", operators)
