@@ -79,6 +79,11 @@ def division(activity: Text = "cnae_fiscal_principal") -> Column:
     return F.substring(activity, 1, 2)
 
 
+def activity_order() -> Column:
+    """The main activity as a sort key. Spark sorts by a lone number much faster than by text."""
+    return F.col("cnae_fiscal_principal").try_cast("int")
+
+
 def all_activities(
     main: Text = "cnae_fiscal_principal", secondary: Text = "cnae_fiscal_secundaria"
 ) -> Column:

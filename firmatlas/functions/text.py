@@ -87,6 +87,11 @@ def pick(choices: Sequence[object], index: Column | str) -> Column:
     return F.get(F.lit(list(choices)), position.cast("int"))
 
 
+def index_in(choices: Sequence[object], column: str) -> Column:
+    """Where a value stands in a short fixed list, counted from 0, or null. ``pick`` undoes it."""
+    return decode(column, {choice: index for index, choice in enumerate(choices)})
+
+
 def fingerprint(columns: Sequence[str]) -> list[Column]:
     """Two 64-bit hashes that stand for a row's texts, so that wide rows can be grouped cheaply.
 

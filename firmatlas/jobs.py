@@ -23,6 +23,7 @@ from firmatlas.plans import (
     releases,
     saved_forms,
     search,
+    search_index,
     serving,
 )
 from firmatlas.streaming import arrivals, monitors
@@ -38,6 +39,7 @@ MODULES = (
     extracts,
     dashboard,
     search,
+    search_index,
     prospects,
     saved_forms,
     leads,

@@ -4,18 +4,16 @@ Each job learns from the labelled companies that are not ``held_out``, and then
 company. The label stands beside the prediction, so the held-out rows show how good it is.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import division, is_active, is_head_office
-from firmatlas.functions.text import pick, words
+from firmatlas.functions.text import index_in, pick, words
+from firmatlas.models.regression import fit_margins
 from firmatlas.models.traits import company_traits, establishment_traits, held_out
 from firmatlas.operators.joins import join_skewed
 from firmatlas.plans import presets
@@ -23,13 +21,8 @@ from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import STATED_SIZES
 from firmatlas.workspace import materialize
 
-# Ample for the few hundred values that the traits take between them.
-TRAIT_SLOTS = 1 << 12
-REGULARISATION = 0.01
-MOST_ITERATIONS = 20
-
 # The model knows the commonest words of names, provided that several companies use them.
-VOCABULARY_SIZE = 1 << 16
+VOCABULARY_SIZE = 1 << 14
 LEAST_COMPANIES_PER_WORD = 5
 
 
@@ -45,8 +38,9 @@ def inactivity_risk_model(
     offices = registry.establishments.where(is_head_office() & F.isnotnull("situacao_cadastral"))
     labelled = establishment_traits(offices, as_of, (~F.bool_or(is_active())).alias("inactive"))
     companies = labelled.join(company_traits(registry.companies), "cnpj_basico", "left")
-    scored = _with_chances(companies, "inactive", [False, True])
-    return scored.select("cnpj_basico", "held_out", "inactive", F.col("chances")[1].alias("risk"))
+    scored = _with_margins(companies, "inactive", classes=2)
+    risk = 1 / (1 + F.exp(F.col("margins")[0] - F.col("margins")[1]))
+    return scored.select("cnpj_basico", "held_out", "inactive", risk.alias("risk"))
 
 
 def company_size_model(
@@ -59,11 +53,11 @@ def company_size_model(
     registry = Registry(spark, source_dir)
     branches = establishment_traits(registry.establishments, as_of)
     companies = company_traits(registry.companies).join(branches, "cnpj_basico", "left")
-    likeliest = F.array_position("chances", F.array_max("chances")) - 1
-    return _with_chances(companies, "size", STATED_SIZES).select(
+    likeliest = F.array_position("margins", F.array_max("margins")) - 1
+    return _with_margins(companies, "size", classes=len(STATED_SIZES)).select(
         "cnpj_basico",
         "held_out",
-        F.col("size").alias("porte"),
+        pick(STATED_SIZES, "size").alias("porte"),
         pick(STATED_SIZES, likeliest).alias("predicted"),
     )
 
@@ -78,44 +72,24 @@ def activity_from_name(spark: SparkSession, source_dir: str) -> DataFrame:
     # Commonest first. A division has two characters, so there are few.
     by_size = examples.groupBy("division").count().orderBy(F.desc("count"), "division")
     divisions = [row.division for row in by_size.collect()]
-    vocabulary = _common_words(examples)
+    counter = CountVectorizer(inputCol="words", outputCol="features").fit(_vocabulary(examples))
 
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        labelled = examples.withColumn("label", _class_index(divisions, "division"))
-        model = Pipeline(stages=[counter, NaiveBayes(probabilityCol="", rawPredictionCol="")])
-        scored = model.fit(labelled).transform(companies)
+    if counter.vocabulary:
+        labelled = counter.transform(examples).withColumn("label", index_in(divisions, "division"))
+        model = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(labelled)
+        scored = model.transform(counter.transform(companies))
     else:
         scored = companies.withColumn("prediction", F.lit(0))
     predicted = pick(divisions, "prediction").cast("string")
     return scored.select("cnpj_basico", "held_out", "division", predicted.alias("predicted"))
 
 
-def _with_chances(companies: DataFrame, label: str, classes: Sequence) -> DataFrame:
-    """Add ``held_out`` and the ``chances`` of the classes, learned from all other columns."""
+def _with_margins(companies: DataFrame, label: str, classes: int) -> DataFrame:
+    """Add ``held_out`` and the ``margins`` of the classes, learned from all other columns."""
     traits = companies.drop("cnpj_basico", label).columns
     companies = materialize(companies.withColumn("held_out", held_out()))
     examples = companies.where(~F.col("held_out") & F.isnotnull(label))
-    if examples.isEmpty():
-        return companies.withColumn("chances", F.lit([1 / len(classes)] * len(classes)))
-
-    # Declaring the number of classes keeps a place for one that no example has.
-    declared = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    weighted = examples.groupBy(*traits, label).count()
-    weighted = weighted.select("*", _class_index(classes, label).alias("label", metadata=declared))
-    hasher = FeatureHasher(
-        numFeatures=TRAIT_SLOTS, inputCols=traits, categoricalCols=traits, outputCol="features"
-    )
-    # The binomial family would predict the second class if all examples were of the first.
-    regression = LogisticRegression(
-        family="multinomial",
-        weightCol="count",
-        regParam=REGULARISATION,
-        maxIter=MOST_ITERATIONS,
-        rawPredictionCol="",
-    )
-    model = Pipeline(stages=[hasher, regression]).fit(weighted)
-    return model.transform(companies).withColumn("chances", vector_to_array("probability"))
+    return companies.withColumn("margins", fit_margins(examples, traits, label, classes))
 
 
 def _named_companies(registry: Registry) -> DataFrame:
@@ -136,11 +110,9 @@ def _named_companies(registry: Registry) -> DataFrame:
     )
 
 
-def _common_words(examples: DataFrame) -> list[str]:
+def _vocabulary(examples: DataFrame) -> DataFrame:
+    """The commonest words, each as ``words`` of its own. MLlib would count them far more slowly."""
     uses = examples.select(F.explode("words").alias("word")).groupBy("word").count()
     shared = uses.where(F.col("count") >= LEAST_COMPANIES_PER_WORD)
-    return [row.word for row in shared.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-
-
-def _class_index(classes: Sequence, label: str) -> Column:
-    return (F.array_position(F.lit(list(classes)), F.col(label)) - 1).cast("double")
+    commonest = shared.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
+    return commonest.select(F.array("word").alias("words"))

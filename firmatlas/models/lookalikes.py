@@ -2,16 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import is_active
+from firmatlas.functions.text import pick
 from firmatlas.models.traits import band, company_traits, establishment_traits
-from firmatlas.operators.forms import prospect_forms
+from firmatlas.operators.forms import audiences, prospect_forms
 from firmatlas.operators.joins import join_skewed
 from firmatlas.operators.ranking import top_per_group
 from firmatlas.plans import presets
-from firmatlas.plans.saved_forms import audiences
 from firmatlas.plans.serving import partner_counts, regime_flags
 from firmatlas.sources.registry import Registry
 from firmatlas.workspace import materialize
@@ -27,8 +27,9 @@ TRAITS = (
     "partners_band",
     "in_simples",
 )
+UNKNOWN = -1
 
-# A list's customers are mixed with this many average companies, so that a few cannot mislead.
+# Each value of a trait starts from this many average companies, so that a few cannot mislead.
 SMOOTHING = 10
 TOP = 200
 
@@ -45,40 +46,31 @@ def rank_lookalikes(
 ) -> DataFrame:
     """For each saved list, rank the active companies outside it by likeness to its customers.
 
-    ``customers`` names the companies that were won, as ``cnpj_basico``. A list is extended within
-    the divisions in which it has won any. ``score`` is the naive Bayes log-ratio of how much more
-    common a company's traits are among those customers than among all active companies, and
-    ``reason`` is the trait that adds most to it.
+    ``customers`` names the companies that were won, as ``cnpj_basico``. Within a list, each value
+    of a trait weighs the logarithm of its win rate over the list's, so what the list's own filters
+    fix weighs nothing. ``score`` sums a company's weights, and ``reason`` names the greatest. A
+    lookalike works in a division in which the list has won, and has a score of 0 or more.
     """
     companies = materialize(_describe(registry, customers, as_of))
-    weights = materialize(_trait_weights(companies))
-
-    def weights_of(trait: str, *others: str) -> DataFrame:
-        renamed = F.col("value").alias(trait), F.col("weight").alias(f"{trait}_weight")
-        return weights.where(F.col("trait") == trait).select("filter_id", *renamed, *others)
-
+    models = materialize(_list_models(companies))
     strangers = companies.where(~F.col("is_customer"))
-    scored = join_skewed(strangers, weights_of("division", "baseline"), "division")
-    scored = scored.where(~F.array_contains("listed_in", F.col("filter_id")))
-    for trait in TRAITS[1:]:
-        scored = join_skewed(scored, weights_of(trait), ["filter_id", trait], "left")
-
-    gains = [
-        F.struct(F.zeroifnull(f"{trait}_weight").alias("weight"), F.lit(trait).alias("trait"))
-        for trait in TRAITS
-    ]
-    scores = scored.select(
+    candidates = join_skewed(strangers, models, "division", salt_by="cnpj_basico")
+
+    weights = [F.coalesce(F.col(f"{trait}_weights")[F.col(trait)], F.lit(0.0)) for trait in TRAITS]
+    scores = candidates.where(~F.array_contains("listed_in", F.col("filter_id"))).select(
         "filter_id",
         "cnpj_basico",
-        sum((gain["weight"] for gain in gains), F.col("baseline") * len(TRAITS)).alias("score"),
-        F.greatest(*gains)["trait"].alias("reason"),
+        sum(weights).alias("score"),
+        (F.array_position(F.array(*weights), F.greatest(*weights)) - 1).alias("best_trait"),
     )
-    ranked = top_per_group(scores, ["filter_id"], [F.desc("score"), F.asc("cnpj_basico")], top)
-    return ranked.select("filter_id", "position", "cnpj_basico", "score", "reason")
+    order = [F.desc("score"), F.asc("cnpj_basico")]
+    ranked = top_per_group(scores.where(F.col("score") >= 0), ["filter_id"], order, top)
+    reason = pick(TRAITS, "best_trait").alias("reason")
+    return ranked.select("filter_id", "position", "cnpj_basico", "score", reason)
 
 
 def _describe(registry: Registry, customers: DataFrame, as_of: date) -> DataFrame:
-    """Each active company with its traits as text, the lists it is on, and whether it was won."""
+    """Each active company with its traits, the lists it is on, and whether it was won."""
     forms = prospect_forms(registry.saved_forms)
     matches = audiences(forms, registry.companies, registry.establishments)
     listings = matches.groupBy("cnpj_basico").agg(F.collect_set("filter_id").alias("listed_in"))
@@ -95,25 +87,32 @@ def _describe(registry: Registry, customers: DataFrame, as_of: date) -> DataFram
     )
     return companies.select(
         "cnpj_basico",
-        *(F.col(trait).cast("string") for trait in TRAITS),
+        *(F.col(trait).cast("int") for trait in TRAITS),
         F.coalesce("listed_in", F.array()).alias("listed_in"),
         F.isnotnull("won").alias("is_customer"),
-    ).fillna("unknown", list(TRAITS))
+    ).fillna(UNKNOWN, list(TRAITS))
 
 
-def _trait_weights(companies: DataFrame) -> DataFrame:
-    """Per list, the log-ratio of a value that no customer has, and what each other value adds."""
-    values = companies.unpivot(["is_customer", "listed_in"], list(TRAITS), "trait", "value")
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("trait"))
-    market = values.groupBy("trait", "value").count().select("trait", "value", share.alias("share"))
+def _list_models(companies: DataFrame) -> DataFrame:
+    """One row per list and ``division`` that it has won in, with a map of weights for each trait.
 
-    won = values.where("is_customer").withColumn("filter_id", F.explode("listed_in"))
-    customers = F.sum("count").over(Window.partitionBy("filter_id", "trait"))
-    counts = won.groupBy("filter_id", "trait", "value").count()
-    return counts.join(market, ["trait", "value"]).select(
-        "filter_id",
-        "trait",
-        "value",
-        F.log(SMOOTHING / (customers + SMOOTHING)).alias("baseline"),
-        F.log1p(F.col("count") / (F.col("share") * SMOOTHING)).alias("weight"),
+    The traits are small integers, which bounds the maps.
+    """
+    counts = (
+        companies.withColumn("filter_id", F.explode("listed_in"))
+        .select("filter_id", "is_customer", F.posexplode(F.array(*TRAITS)).alias("trait", "value"))
+        .groupBy("filter_id", "trait", "value")
+        .agg(F.count("*").alias("listed"), F.count_if("is_customer").alias("won"))
     )
+    whole_list = Window.partitionBy("filter_id")
+    win_rate = F.sum("won").over(whole_list) / F.sum("listed").over(whole_list)
+    lift = (F.try_divide("won", win_rate) + SMOOTHING) / (F.col("listed") + SMOOTHING)
+
+    def gathered(trait: str, item: Column) -> Column:
+        return F.collect_list(F.when(F.col("trait") == TRAITS.index(trait), item))
+
+    entry = F.struct("value", "weight")
+    maps = [F.map_from_entries(gathered(t, entry)).alias(f"{t}_weights") for t in TRAITS]
+    won_in = gathered("division", F.when(F.col("won") > 0, F.col("value"))).alias("division")
+    lists = counts.withColumn("weight", F.log(lift)).groupBy("filter_id").agg(won_in, *maps)
+    return lists.withColumn("division", F.explode("division"))

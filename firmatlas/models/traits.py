@@ -1,7 +1,7 @@
 """Coarse facts about a company for models to learn from, one row per company.
 
-Numbers are cut into bands. Many companies then have the same traits, and a model can learn from
-one weighted row for all of them.
+Amounts are cut into bands. Many companies then have the same traits, and a model can learn from
+one weighted row for all of them. Codes become integers, which Spark aggregates without sorting.
 """
 
 from datetime import date
@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from firmatlas.functions.codes import division
 from firmatlas.functions.contacts import shows_email, shows_phone
 from firmatlas.functions.parsing import parse_amount, parse_date
-from firmatlas.functions.text import Text, empty_to_null
-from firmatlas.sources.schemas import STATED_SIZES
+from firmatlas.functions.text import Text, index_in
+from firmatlas.sources.schemas import STATED_SIZES, STATES
 
 DAYS_PER_QUARTER = 365.25 / 4
 
 
 def band(number: Text) -> Column:
     """A number's magnitude: 0 for zero or less, and one more with every doubling."""
-    return F.when(F.isnotnull(number), F.rint(F.log2(F.greatest(number, F.lit(0)) + 1)))
+    doublings = F.rint(F.log2(F.greatest(number, F.lit(0)) + 1))
+    return F.when(F.isnotnull(number), doublings.try_cast("int"))
 
 
 def held_out() -> Column:
@@ -29,13 +30,19 @@ def held_out() -> Column:
 
 
 def company_traits(companies: DataFrame) -> DataFrame:
-    """Each company's stated ``size``, ``legal_form``, ``manager_role`` and ``capital_band``."""
-    stated_size = F.when(F.col("porte_empresa").isin(*STATED_SIZES), F.col("porte_empresa"))
-    rows = companies.withColumn("capital", parse_amount("capital_social"))
+    """Each company's ``legal_form``, ``manager_role``, ``capital_band`` and ``size``.
+
+    The size is an index into ``STATED_SIZES``, and null for a company that states none.
+    """
+    rows = companies.select(
+        "cnpj_basico",
+        index_in(STATED_SIZES, "porte_empresa").alias("size"),
+        F.col("natureza_juridica").try_cast("smallint").alias("legal_form"),
+        F.col("qualificacao_responsavel").try_cast("smallint").alias("manager_role"),
+        parse_amount("capital_social").alias("capital"),
+    )
     return rows.groupBy("cnpj_basico").agg(
-        F.min(stated_size).alias("size"),
-        F.min("natureza_juridica").alias("legal_form"),
-        F.min("qualificacao_responsavel").alias("manager_role"),
+        *(F.min(code).alias(code) for code in ("size", "legal_form", "manager_role")),
         band(F.max("capital")).alias("capital_band"),
     )
 
@@ -49,8 +56,8 @@ def establishment_traits(establishments: DataFrame, as_of: date, *others: Column
         shows_phone().alias("has_phone"),
     )
     return rows.groupBy("cnpj_basico").agg(
-        F.min(division()).alias("division"),
-        F.min(empty_to_null("uf")).alias("state"),
+        F.min(division().try_cast("int")).alias("division"),
+        F.min(index_in(STATES, "uf")).alias("state"),
         band(F.max("age_in_days") / DAYS_PER_QUARTER).alias("age_band"),
         band(F.count("*")).alias("branches_band"),
         F.bool_or("has_email").alias("has_email"),

@@ -1,6 +1,6 @@
 """What a company search or a prospect list asks for, as conditions on columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -88,21 +88,21 @@ class Filters:
     def establishment_conditions(self) -> dict[str, Column]:
         """The set filters that an establishment's own row decides, by their names."""
         return self._those_set(
-            activities=F.col("cnae_fiscal_principal").isin(codes_of(self.activities)),
-            states=F.col("uf").isin(codes_of(self.states)),
-            statuses=F.col("situacao_cadastral").isin(codes_of(self.statuses)),
-            cities=city_code().isin(codes_of(self.cities)),
-            trade_name=contains_term("nome_fantasia", self.trade_name, self.wildcards),
-            with_email=email_filled_in(),
-            with_phone=phone_filled_in(),
+            activities=lambda codes: F.col("cnae_fiscal_principal").isin(codes_of(codes)),
+            states=lambda codes: F.col("uf").isin(codes_of(codes)),
+            statuses=lambda codes: F.col("situacao_cadastral").isin(codes_of(codes)),
+            cities=lambda codes: city_code().isin(codes_of(codes)),
+            trade_name=lambda term: contains_term("nome_fantasia", term, self.wildcards),
+            with_email=lambda _: email_filled_in(),
+            with_phone=lambda _: phone_filled_in(),
         )
 
     def company_conditions(self) -> dict[str, Column]:
         """The set filters that the company's row decides, by their names."""
         return self._those_set(
-            sizes=F.col("porte_empresa").isin(codes_of(self.sizes)),
-            legal_name=contains_term("razao_social", self.legal_name, self.wildcards),
-            min_capital=parse_amount("capital_social", self.decimal_comma) >= self.min_capital,
+            sizes=lambda codes: F.col("porte_empresa").isin(codes_of(codes)),
+            legal_name=lambda term: contains_term("razao_social", term, self.wildcards),
+            min_capital=lambda least: parse_amount("capital_social", self.decimal_comma) >= least,
         )
 
     def on_establishments(self) -> Column:
@@ -113,8 +113,10 @@ class Filters:
         """Whether a company passes all the filters on its own row."""
         return reduce(and_, self.company_conditions().values(), F.lit(True))
 
-    def _those_set(self, **conditions: Column) -> dict[str, Column]:
-        return {name: condition for name, condition in conditions.items() if getattr(self, name)}
+    def _those_set(self, **builders: Callable[[Any], Column]) -> dict[str, Column]:
+        """The condition that each builder makes of the field of its name, unless that is unset."""
+        fields = vars(self)
+        return {name: build(fields[name]) for name, build in builders.items() if fields[name]}
 
 
 def codes_of(choices: Iterable[str | None]) -> list[str]:

@@ -1,20 +1,23 @@
 """Matching the registry against any number of saved forms in one pass.
 
-The forms stay a table and never become query text. Each is filed under the values of one of its
+The forms stay a table and never become query text. Each is indexed by the codes of one of its
 filters, so that an equi-join shows a row only the forms that it has a chance to match. The other
-filters are then checked as the rest of the join condition. A filter that is null is unset.
+filters are the rest of the join condition, and one that is null is unset. Codes are compared by
+their 64-bit hashes: a form can name hundreds, and numbers are far quicker to search than texts.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.functions.codes import city_code, is_active
+from firmatlas.functions.codes import city_code
 from firmatlas.functions.contacts import email_filled_in, phone_filled_in
 from firmatlas.functions.parsing import parse_amount
-from firmatlas.functions.text import empty_to_null, label_code
+from firmatlas.functions.text import Text, empty_to_null, label_code
 from firmatlas.operators.filters import ANY_CHOICE
-from firmatlas.operators.joins import with_company
-from firmatlas.sources.schemas import ESTABLISHMENT_KEY
+from firmatlas.operators.frames import with_computed
+from firmatlas.operators.joins import join_skewed, with_company
+from firmatlas.sizing import scan_position
+from firmatlas.sources.schemas import ACTIVE, ESTABLISHMENT_KEY
 
 # What matching an establishment against prospect forms reads of it.
 TESTED_COLUMNS = (
@@ -27,100 +30,99 @@ TESTED_COLUMNS = (
     "telefone_1",
 )
 
-# The filters that a search can be filed under, most selective first, and the columns they test.
-_HEADINGS = {
-    "activities": "cnae_fiscal_principal",
-    "states": "uf",
-    "statuses": "situacao_cadastral",
-}
-_ANY_ROW = "any"
+# The index key of searches that set no coded filter on establishments. Every row looks it up.
+_EVERY_ROW = 0
 
 
 def prospect_forms(saved: DataFrame) -> DataFrame:
-    """The saved prospect forms with codes for labels. Those without ``activities`` are refused."""
+    """The saved prospect forms, ready to match. Those with null ``activities`` are refused."""
     return saved.where(F.col("form") == "prospect").select(
         *_shared_fields(),
-        _codes("portes").alias("sizes"),
-        _hashes(_codes("cidades")).alias("cities"),
-        *(
-            F.coalesce(box, F.lit(False)).alias(box)
-            for box in ("apenas_ativos", "apenas_com_email", "apenas_com_telefone")
-        ),
+        _keys("size", F.transform("portes", label_code)).alias("sizes"),
+        _keys("city", F.transform("cidades", label_code)).alias("cities"),
+        F.when(F.col("apenas_ativos"), F.array(_key("status", F.lit(ACTIVE)))).alias("statuses"),
+        F.col("apenas_com_email").eqNullSafe(True).alias("needs_email"),
+        F.col("apenas_com_telefone").eqNullSafe(True).alias("needs_phone"),
     )
 
 
 def search_forms(saved: DataFrame) -> DataFrame:
-    """The saved search forms with codes for labels, and their terms in lower case."""
+    """The saved search forms, ready to match."""
 
-    def chosen(box: str) -> Column:
-        return F.when(~F.col(box).isin(*ANY_CHOICE), F.array(label_code(box)))
+    def chosen(field: str, box: str) -> Column:
+        return F.when(~F.col(box).isin(*ANY_CHOICE), F.array(_key(field, label_code(box))))
 
     return saved.where(F.col("form") == "search").select(
         *_shared_fields(),
-        chosen("porte").alias("sizes"),
-        chosen("situacao").alias("statuses"),
+        chosen("size", "porte").alias("sizes"),
+        chosen("status", "situacao").alias("statuses"),
         F.lower(empty_to_null("razao_social")).alias("legal_term"),
         F.lower(empty_to_null("nome_fantasia")).alias("trade_term"),
     )
 
 
 def prospect_matches(
-    forms: DataFrame,
-    companies: DataFrame,
-    establishments: DataFrame,
-    keys_like: DataFrame | None = None,
+    forms: DataFrame, companies: DataFrame, establishments: DataFrame
 ) -> DataFrame:
     """Every establishment, with every row of its company, with every prospect form they match.
 
     Establishments that no form wants are dropped before the shuffle, and the others are only
-    multiplied by their forms after it. If they are a stream, pass stored ones as ``keys_like``.
+    multiplied by their forms after it. They must come straight from a file scan.
     """
-    filed = forms.withColumn("activity", F.explode("activities")).drop("activities")
+    indexed = forms.withColumn("index_key", F.explode("activities")).drop("activities")
     fits_establishment = (
-        (F.col("cnae_fiscal_principal") == F.col("activity"))
-        & _admits("states", "uf")
-        & (~F.col("apenas_ativos") | is_active())
-        & (~F.col("apenas_com_email") | F.col("email_filled_in"))
-        & (~F.col("apenas_com_telefone") | F.col("phone_filled_in"))
+        (F.col("activity") == F.col("index_key"))
+        & _admits("statuses", "status")
+        & _admits("states", "state")
+        & (F.col("has_email") | ~F.col("needs_email"))
+        & (F.col("has_phone") | ~F.col("needs_phone"))
         & _admits("cities", "city")
     )
-    traits = {
-        "city": F.xxhash64(city_code()),
-        "email_filled_in": email_filled_in(),
-        "phone_filled_in": phone_filled_in(),
-    }
-    wanted = establishments.withColumns(traits).join(filed, fits_establishment, "left_semi")
-    probed = establishments if keys_like is None else keys_like
-    pairs = with_company(wanted, _with_capital(companies), keys_like=probed)
-    return pairs.join(filed, fits_establishment & _fits_company())
+    keyed = _with_keys(
+        establishments,
+        city=_key("city", city_code()),
+        has_email=email_filled_in(),
+        has_phone=phone_filled_in(),
+        scan_position=scan_position(),
+    )
+    pairs = join_skewed(
+        keyed.join(indexed, fits_establishment, "left_semi"),
+        _with_size_and_capital(companies),
+        "cnpj_basico",
+        keys_like=establishments,
+        salt_by="scan_position",
+    )
+    return pairs.join(indexed, fits_establishment & _fits_company())
+
+
+def audiences(forms: DataFrame, companies: DataFrame, establishments: DataFrame) -> DataFrame:
+    """The matches of prospect forms, for counting: each stands for ``copies`` rows of a list.
+
+    A company's repeated rows are counted before the join, instead of multiplying its branches.
+    """
+    versions = companies.groupBy("cnpj_basico", "porte_empresa", "capital_social")
+    counted = versions.agg(F.count("*").alias("copies"))
+    return prospect_matches(forms, counted, establishments)
 
 
 def search_matches(forms: DataFrame, companies: DataFrame, establishments: DataFrame) -> DataFrame:
     """Every establishment, with every row of its company, with every search form they match.
 
-    A search need not name an activity, so it is filed under the first set one of three filters,
-    or else under a heading that every row looks at.
+    A search need not name an activity, so it is indexed by the most selective filter that it sets.
     """
-
-    def entry(heading: str, value: Column) -> Column:
-        return F.struct(F.lit(heading).alias("heading"), value.alias("value"))
-
-    set_filters = [F.when(F.isnotnull(name), entry(name, F.col(name))) for name in _HEADINGS]
-    first_set = F.coalesce(*set_filters, entry(_ANY_ROW, F.array(F.lit(""))))
-    filed = forms.withColumn("heading", first_set["heading"])
-    filed = filed.withColumn("value", F.explode(first_set["value"])).drop("activities")
-
-    pairs = with_company(establishments, _with_capital(companies))
-    lookups = [entry(name, F.col(column)) for name, column in _HEADINGS.items()]
-    looking = pairs.withColumns(
-        {"legal_name": F.lower("razao_social"), "trade_name": F.lower("nome_fantasia")}
-    ).withColumn("lookup", F.explode(F.array(*lookups, entry(_ANY_ROW, F.lit("")))))
-    return looking.join(
-        filed,
-        (F.col("lookup.heading") == F.col("heading"))
-        & (F.col("lookup.value") == F.col("value"))
-        & _admits("states", "uf")
-        & _admits("statuses", "situacao_cadastral")
+    index_keys = F.coalesce("activities", "states", "statuses", F.array(F.lit(_EVERY_ROW)))
+    indexed = forms.withColumn("index_key", F.explode(index_keys)).drop("activities")
+    pairs = _with_keys(
+        with_company(establishments, _with_size_and_capital(companies)),
+        legal_name=F.lower("razao_social"),
+        trade_name=F.lower("nome_fantasia"),
+    )
+    lookups = F.array("activity", "state", "status", F.lit(_EVERY_ROW))
+    return pairs.withColumn("lookup", F.explode(lookups)).join(
+        indexed,
+        (F.col("lookup") == F.col("index_key"))
+        & _admits("statuses", "status")
+        & _admits("states", "state")
         & _fits_company()
         & (F.isnull("legal_term") | F.contains("legal_name", "legal_term"))
         & (F.isnull("trade_term") | F.contains("trade_name", "trade_term")),
@@ -133,29 +135,41 @@ def _shared_fields() -> list[Column | str]:
         "filter_id",
         "submitted_at",
         "limite",
-        _codes("cnaes").alias("activities"),
-        F.when(F.size("ufs") > 0, F.array_distinct("ufs")).alias("states"),
+        _keys("activity", F.transform("cnaes", label_code)).alias("activities"),
+        _keys("state", F.col("ufs")).alias("states"),
         F.when(least > 0, least).alias("min_capital"),
     ]
 
 
-def _codes(labels: str) -> Column:
-    return F.when(F.size(labels) > 0, F.array_distinct(F.transform(labels, label_code)))
+def _key(field: str, code: Text) -> Column:
+    return F.xxhash64(F.lit(field), code)
+
 
+def _keys(field: str, codes: Column) -> Column:
+    """The distinct keys of a form's codes, or null if it has none. A null code matches nothing."""
+    keys = F.transform(F.array_compact(codes), lambda code: _key(field, code))
+    return F.when(F.size(codes) > 0, F.array_distinct(keys))
 
-def _hashes(codes: Column) -> Column:
-    """A form can name hundreds of cities, and numbers are far quicker to search than texts."""
-    return F.transform(F.array_compact(codes), lambda code: F.xxhash64(code))
+
+def _with_keys(establishments: DataFrame, **others: Column) -> DataFrame:
+    return with_computed(
+        establishments,
+        activity=_key("activity", "cnae_fiscal_principal"),
+        state=_key("state", "uf"),
+        status=_key("status", "situacao_cadastral"),
+        **others,
+    )
 
 
-def _admits(codes: str, value: str) -> Column:
-    return F.isnull(codes) | F.array_contains(codes, F.col(value))
+def _with_size_and_capital(companies: DataFrame) -> DataFrame:
+    size, capital = _key("size", "porte_empresa"), parse_amount("capital_social")
+    return with_computed(companies, size=size, capital=capital)
 
 
-def _with_capital(companies: DataFrame) -> DataFrame:
-    return companies.withColumn("capital", parse_amount("capital_social"))
+def _admits(keys: str, key: str) -> Column:
+    return F.isnull(keys) | F.array_contains(keys, F.col(key))
 
 
 def _fits_company() -> Column:
     rich_enough = F.isnull("min_capital") | (F.col("capital") >= F.col("min_capital"))
-    return _admits("sizes", "porte_empresa") & rich_enough
+    return _admits("sizes", "size") & rich_enough

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
@@ -16,7 +16,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are computed once per row.
 
     After ``withColumns``, Spark would repeat the expression in every later filter that names the
-    column. It does not move filters below a generator, so the columns come out of one.
+    column, and for every candidate in a join condition. It moves neither below a generator, so the
+    columns come out of one.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    computed = rows.withColumn("_values", values)
+    return computed.select("*", F.inline(F.array("_values"))).drop("_values")

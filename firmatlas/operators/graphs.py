@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.operators.frames import stacked
+from firmatlas.operators.frames import union_all
 from firmatlas.operators.joins import join_skewed
 from firmatlas.operators.union_find import merge_linked
 from firmatlas.session import run_together
@@ -43,12 +43,12 @@ def connected_components(
 
     roots = links.coalesce(1).mapInArrow(merge_linked, merges[0].schema)
     for merge in reversed(merges):
-        onward = join_skewed(merge, roots.toDF("into", "root"), "into", "left")
+        onward = join_skewed(merge, roots.toDF("into", "root"), "into", "left", salt_by="node")
         roots = materialize(onward.select("node", F.coalesce("root", "into").alias("into")))
     summary = roots.groupBy("into").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return join_skewed(roots, summary, "into").select("node", "component", "size")
+    return join_skewed(roots, summary, "into", salt_by="node").select("node", "component", "size")
 
 
 def distances_from_roots(links: DataFrame) -> DataFrame:
@@ -63,14 +63,14 @@ def distances_from_roots(links: DataFrame) -> DataFrame:
     shortcuts = materialize(links.toDF("node", "below").distinct())
     most_shortcuts = shortcuts.count() * MOST_SHORTCUTS_PER_LINK
     lower_nodes = shortcuts.select(F.col("below").alias("node")).distinct()
-    from_roots = join_skewed(shortcuts, lower_nodes, "node", "left_anti").toDF("root", "node")
-    found = [materialize(from_roots.withColumn("depth", F.lit(1)))]
+    from_roots = join_skewed(shortcuts, lower_nodes, "node", "left_anti", salt_by="below")
+    found = [materialize(from_roots.toDF("root", "node").withColumn("depth", F.lit(1)))]
 
     stride = covered = 1
     while not found[-1].where(F.col("depth") == covered).isEmpty():
         if len(found) > MOST_PIECES:
-            found = [materialize(stacked(found))]
-        further = partial(_one_stride_further, stacked(found), shortcuts, stride, covered)
+            found = [materialize(union_all(found))]
+        further = partial(_one_stride_further, union_all(found), shortcuts, stride, covered)
         reached, longer = run_together(
             links.sparkSession, further, partial(_doubled, shortcuts, most_shortcuts)
         )
@@ -78,7 +78,7 @@ def distances_from_roots(links: DataFrame) -> DataFrame:
         covered += stride
         if longer is not None:
             shortcuts, stride = longer, stride * 2
-    return stacked(found)
+    return union_all(found)
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -97,8 +97,9 @@ def _lowest_neighbours(links: DataFrame, step: int) -> DataFrame:
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     moved = links
-    for end in ("a", "b"):
-        moved = join_skewed(moved, merge.toDF(end, f"new_{end}"), end, keys_like=links)
+    for end, other_end in ("ab", "ba"):
+        renamed = merge.toDF(end, f"new_{end}")
+        moved = join_skewed(moved, renamed, end, keys_like=links, salt_by=other_end)
     return _undirected(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
 
 
@@ -107,7 +108,7 @@ def _one_stride_further(
 ) -> DataFrame:
     """The pairs at the ``stride`` depths after ``covered``, given all pairs up to that depth."""
     frontier = found.where(F.col("depth") > covered - stride)
-    steps = join_skewed(shortcuts, frontier, "node")
+    steps = join_skewed(shortcuts, frontier, "node", salt_by="below")
     reached = steps.groupBy("root", F.col("below").alias("node"))
     shortest = reached.agg((F.min("depth") + stride).alias("depth"))
     return materialize(shortest.join(found, ["root", "node"], "left_anti"))
@@ -121,5 +122,5 @@ def _doubled(shortcuts: DataFrame, most: int) -> DataFrame | None:
     (ways,) = through.agg(F.sum("ways")).first()
     if (ways or 0) > most:
         return None
-    chained = join_skewed(shortcuts, shortcuts.toDF("above", "node"), "node")
+    chained = join_skewed(shortcuts, shortcuts.toDF("above", "node"), "node", salt_by="below")
     return materialize(chained.select(F.col("above").alias("node"), "below").distinct())

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one company, city or activity holds a third of the rows.
 
-Spark's adaptive skew handling only splits a join whose two sides come straight from a shuffle, and
-is off in stateful streams. Most joins here have an aggregated side, so hot keys are salted
-explicitly. Nothing forces a broadcast: Spark chooses one only for a side within its size threshold.
+Spark's adaptive skew handling only splits a join whose two sides come straight from a shuffle. Most
+joins here have an aggregated side, so hot keys are salted explicitly. Nothing forces a broadcast:
+Spark chooses one only for a side within its size threshold.
 """
 
 import math
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.session import shuffle_partitions
-from firmatlas.sizing import reads_little
+from firmatlas.sizing import fits_broadcast, planning_sample, scan_position
 
 # The sample only decides how widely a key is spread. Every row takes part in the join.
 SAMPLE_FRACTION = 0.01
@@ -20,10 +20,10 @@ SAMPLE_FRACTION = 0.01
 LEAST_SAMPLED_ROWS = 10
 # Any further key holds under 1/256 of the rows, and is left to adaptive execution.
 MOST_HOT_KEYS = 256
-# Lanes fall into partitions by chance, so each has to be much smaller than a partition.
-LANES_PER_PARTITION = 32
+# Salted keys fall into partitions by chance, so each has to be much smaller than a partition.
+SALTS_PER_PARTITION = 32
 
-_LANE = "_lane"
+_SALT = "_salt"
 
 
 def join_skewed(
@@ -32,38 +32,51 @@ def join_skewed(
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
-    spread_by: Sequence[str] = (),
+    salt_by: Column | str | None = None,
 ) -> DataFrame:
     """Join on equally named columns, where a few keys may dominate ``facts``.
 
-    Unless a side is small, the rows of each hot key are dealt into lanes, and its rows in ``other``
-    are copied to every lane. A row's lane follows from its input partition, so identical rows are
-    spread too, and a task that runs again sends every row to the same place.
+    Unless a side is small, each hot key gets salts in proportion to its share, and its rows in
+    ``other`` are copied once per salt. A row's salt follows from its input partition and
+    ``salt_by``, never from chance, so a task that runs again sends every row to the same place.
 
     Args:
         facts, other: the two sides. Filter them before the call.
         how: inner, left, left_semi or left_anti.
-        keys_like: rows to look for hot keys in, if ``facts`` is a stream or costly to compute.
-        spread_by: columns of ``facts`` that vary within a key, to split one input partition too.
+        keys_like: rows to look for hot keys in, if ``facts`` is costly to compute.
+        salt_by: a value of ``facts`` that varies within a key, to split one input partition too.
     """
     keys = [on] if isinstance(on, str) else list(on)
     probed = facts if keys_like is None else keys_like
-    lanes = None if reads_little(other) or reads_little(probed) else _lanes_per_key(probed, keys)
-    if lanes is None:
+    is_small = fits_broadcast(other) or fits_broadcast(probed)
+    salts = None if is_small else _salts_per_key(probed, keys)
+    if salts is None:
         return facts.join(other, keys, how)
-    dealt = facts.withColumn(_LANE, F.pmod(F.hash(F.spark_partition_id(), *spread_by), lanes))
-    copied = other.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
+    varying = F.hash(F.spark_partition_id(), F.lit(0) if salt_by is None else salt_by)
+    salted = facts.withColumn(_SALT, F.pmod(varying, salts))
+    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with ``wanted``, drop the rows that it has no key for, if that is cheap.
+
+    It is cheap where ``wanted`` can be broadcast. A large table is then cut down within its scan,
+    before it is aggregated or shuffled. Otherwise the rows are returned as they are.
+    """
+    if fits_broadcast(wanted) and not fits_broadcast(rows):
+        return rows.join(wanted.select(key), key, "left_semi")
+    return rows
 
 
 def with_company(
-    establishments: DataFrame,
+    scanned: DataFrame,
     companies: DataFrame,
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join establishments to facts about their company, splitting a large one by its branches."""
-    return join_skewed(establishments, companies, "cnpj_basico", how, keys_like, ["cnpj_ordem"])
+    """Join rows to facts about their company. The rows must come straight from a file scan."""
+    return join_skewed(scanned, companies, "cnpj_basico", how, keys_like, scan_position())
 
 
 def with_description(
@@ -85,7 +98,7 @@ def with_known_code(facts: DataFrame, column: str, code_list: DataFrame) -> Data
 
 def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The estimated share of the most frequent keys, by their ``xxhash64``."""
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    sample = planning_sample(rows.select(*keys), SAMPLE_FRACTION)
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     frequent = counts.where(F.col("count") >= LEAST_SAMPLED_ROWS)
     leaders = dict(frequent.orderBy(F.desc("count"), "key").take(MOST_HOT_KEYS + 1))
@@ -93,13 +106,13 @@ def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return {key: count / total for key, count in leaders.items()}
 
 
-def _lanes_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """The number of lanes for a row's key, or None if no key needs more than one."""
-    all_lanes = shuffle_partitions(rows.sparkSession) * LANES_PER_PARTITION
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The number of salts for a row's key, or None if no key needs more than one."""
+    all_salts = shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
     entries = []
     for key, share in hot_key_shares(rows, keys).items():
-        if share * all_lanes > 1:
-            entries += [F.lit(key).cast("bigint"), F.lit(math.ceil(share * all_lanes))]
+        if share * all_salts > 1:
+            entries += [F.lit(key).cast("bigint"), F.lit(math.ceil(share * all_salts))]
     if not entries:
         return None
     return F.coalesce(F.try_element_at(F.create_map(*entries), F.xxhash64(*keys)), F.lit(1))

@@ -7,20 +7,28 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators.filters import Filters
 from firmatlas.operators.joins import with_company
-from firmatlas.operators.ranking import ascending, first_rows, likely_range
-from firmatlas.sizing import reads_little
-from firmatlas.workspace import materialize
+from firmatlas.operators.ranking import ascending, first_rows, low_bound
+from firmatlas.workspace import materialize, measured
 
 COMPANY_FACTS = ("cnpj_basico", "razao_social", "capital_social", "porte_empresa")
 
+# A page is first looked for among this many times as many establishments as it has rows: more
+# where filters have yet to thin them out, and fewer where only a missing company can.
+HEADROOM = 32
+LEAST_HEADROOM = 2
+
 
 def matching_pairs(companies: DataFrame, establishments: DataFrame, filters: Filters) -> DataFrame:
     """Every establishment with every row of its company, where both pass the filters.
 
-    The load keeps repeated rows, so they multiply here. The limit is left to the caller.
+    The load keeps repeated rows, so they multiply here. The limit is left to the caller. A name
+    tends to select so few companies that the establishments need not be shuffled.
     """
+    owners = _passing_companies(companies, filters)
+    if filters.legal_name:
+        owners = measured(owners)
     passing = establishments.where(filters.on_establishments())
-    return with_company(passing, _passing_companies(companies, filters), keys_like=establishments)
+    return with_company(passing, owners, keys_like=establishments)
 
 
 def first_pairs(
@@ -32,28 +40,31 @@ def first_pairs(
 ) -> DataFrame:
     """The first ``filters.limit`` matching pairs in the order of ``columns``, with ``position``.
 
-    The first column must order rows by company, as ``company_order`` does. The lowest company ids
-    then usually fill the page, and the others need not be shuffled. Otherwise all are joined.
+    The first column must order rows by company, as ``company_order`` does. If the lowest company
+    ids fill the page, no other can enter it, and neither table is shuffled. Else all are joined.
     """
 
-    def first_among(ids: Column) -> DataFrame:
-        pairs = matching_pairs(companies.where(ids), establishments.where(ids), filters)
+    def first_of(pairs: DataFrame) -> DataFrame:
         return first_rows(pairs.select(*columns), ascending(columns), filters.limit)
 
     passing = establishments.where(filters.on_establishments())
-    lowest = likely_range(passing, company_order, filters.limit)
-    if lowest is not None:
-        page = materialize(first_among(lowest))
+    headroom = HEADROOM if filters.company_conditions() else LEAST_HEADROOM
+    bound = low_bound(passing, company_order, filters.limit * headroom)
+    if bound is not None:
+        is_low = company_order <= bound
+        owners = measured(_passing_companies(companies.where(is_low), filters))
+        pairs = with_company(passing.where(is_low), owners, keys_like=establishments)
+        page = materialize(first_of(pairs))
         # A null sorts behind the rows of all other ids as well, so it cannot close the page.
-        if page.dropna(subset=columns[0]).count() == filters.limit:
+        if not page.where(F.col("position") == filters.limit).dropna(subset=columns[0]).isEmpty():
             return page
-    return first_among(F.lit(True))
+    return first_of(matching_pairs(companies, establishments, filters))
 
 
 def matching_establishments(
     companies: DataFrame, establishments: DataFrame, filters: Filters
 ) -> DataFrame:
-    """The establishments that pass the filters, each row once.
+    """The establishments that pass the filters, each row once, as a file scan.
 
     Companies are only read if a filter asks about them; then any one of their rows may pass.
     """
@@ -63,13 +74,8 @@ def matching_establishments(
     if not filters.company_conditions():
         return passing
     fitting = _passing_companies(companies, filters).select("cnpj_basico").distinct()
-    return with_company(passing, fitting, "left_semi", keys_like=establishments)
+    return materialize(with_company(passing, fitting, "left_semi", keys_like=establishments))
 
 
 def _passing_companies(companies: DataFrame, filters: Filters) -> DataFrame:
-    """Spark cannot foresee how few companies a name selects, so those are written out first.
-
-    If that table is within the broadcast threshold, the establishments are never shuffled.
-    """
-    passing = companies.where(filters.on_companies()).select(*COMPANY_FACTS)
-    return materialize(passing) if filters.legal_name and not reads_little(passing) else passing
+    return companies.where(filters.on_companies()).select(*COMPANY_FACTS)

@@ -24,12 +24,14 @@ def aggregate_with_median(
     are certain to enclose the median. A second pass moves everything outside them onto them, which
     leaves the median where it is, so only the few distinct values in between have to be sorted.
     """
-    rows = rows.withColumn("_group", F.struct(*groups))
     margin = 2 / SKETCH_ACCURACY
     bounds = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
-    summary = materialize(rows.groupBy("_group").agg(bounds.alias("_bounds"), *others))
+    # As one struct, groups with a null in their name are equal in a join.
+    name = F.struct(*groups).alias("_group")
+    summary = materialize(rows.groupBy(*groups).agg(name, bounds.alias("_bounds"), *others))
 
-    bounded = join_skewed(rows, summary.select("_group", "_bounds"), "_group", spread_by=[value])
+    enclosures = summary.select("_group", "_bounds")
+    bounded = join_skewed(rows.select(name, value), enclosures, "_group", salt_by=value)
     clamped = F.greatest(F.col("_bounds")[0], F.least(F.col("_bounds")[1], value))
     counts = bounded.groupBy("_group", clamped.alias("_value")).agg(F.count(value).alias("_rows"))
 
@@ -42,7 +44,7 @@ def aggregate_with_median(
     lower = F.min(F.when(F.col("_up_to") * 2 >= F.col("_all"), F.col("_value")))
     upper = F.min(F.when(F.col("_up_to") * 2 > F.col("_all"), F.col("_value")))
     medians = ranks.groupBy("_group").agg(((lower + upper) / 2).alias("median"))
-    return summary.join(medians, "_group").select("_group.*", "*").drop("_group", "_bounds")
+    return summary.join(medians, "_group").drop("_group", "_bounds")
 
 
 def draw_share(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.session import shuffle_partitions
-from firmatlas.sizing import reads_little
-
-# How many lanes hand their best rows to one lane of the next stage.
-FAN_IN = 64
-# A likely range holds about this many times the wanted rows, and at most one part in LEAST_PARTS.
-HEADROOM = 32
+from firmatlas.sizing import fits_broadcast, planning_sample, task_count
+
+# One task merges the best rows of all others only if they cannot add up to more than this.
+MOST_MERGED_ROWS = 5_000_000
+# How many shards of a group hand their best rows to one shard of the next stage.
+FAN_IN = 16
+# A low bound rests on this many sampled keys, and leaves out all but one in LEAST_PARTS rows.
+SAMPLED_KEYS = 64
 LEAST_PARTS = 4
 
 # Up to this many rows per group, Spark cuts a ranking in every task before the shuffle.
@@ -37,22 +39,22 @@ def numbered(rows: DataFrame, order: Sequence[Column], per: Sequence[str] = ())
 
 def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``position``. Each task passes on only its own best."""
+    if limit * task_count(rows) > MOST_MERGED_ROWS:
+        return top_in_stages(rows, [], order, F.lit(limit))
     return numbered(rows.orderBy(*order).limit(limit), order)
 
 
-def likely_range(rows: DataFrame, key: Column, wanted: int) -> Column | None:
-    """A condition ``key < value`` that many more than the ``wanted`` first rows should meet.
+def low_bound(rows: DataFrame, key: Column, wanted: int) -> str | None:
+    """The value that ``key`` has about ``wanted`` rows into its ascending order.
 
     It comes from a sample and tells where to look first; the caller has to look further if too
     little lies there. None if the rows are too few for two looks to pay.
     """
-    if reads_little(rows) or wanted < 1:
-        return None
-    sample = rows.select(key.alias("key")).sample(1 / wanted, seed=0)
-    marks = [row.key for row in sample.orderBy("key").take(HEADROOM * LEAST_PARTS)]
-    if len(marks) < HEADROOM * LEAST_PARTS or marks[0] == marks[HEADROOM]:
+    if fits_broadcast(rows) or wanted < 1:
         return None
-    return key < marks[HEADROOM]
+    sample = planning_sample(rows.select(key.alias("key")), SAMPLED_KEYS / wanted)
+    lowest = sample.orderBy("key").take(SAMPLED_KEYS * LEAST_PARTS)
+    return lowest[SAMPLED_KEYS].key if len(lowest) == SAMPLED_KEYS * LEAST_PARTS else None
 
 
 def top_per_group(
@@ -61,27 +63,27 @@ def top_per_group(
     """The first ``limit`` rows of each group with their ``position``.
 
     For short rankings every task passes on only its own best rows of each group. Long ones would
-    still add up in the group's last task, so they are played as a tournament.
+    still add up in the group's last task, so they are merged in stages.
     """
     if limit > int(rows.sparkSession.conf.get(_EARLY_CUT_SETTING)):
-        return tournament(rows, groups, order, F.lit(limit))
+        return top_in_stages(rows, groups, order, F.lit(limit))
     return numbered(rows, order, groups).where(F.col("position") <= limit)
 
 
-def tournament(
+def top_in_stages(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: Column
 ) -> DataFrame:
     """The first ``limit`` rows of each group with their ``position``; each group has its own limit.
 
-    A group starts out in as many lanes as there are shuffle partitions. Every lane keeps its best
-    rows and lanes are merged until one is left, so after the first stage no task sees more than
+    A group starts out in as many shards as there are shuffle partitions. Every shard keeps its best
+    rows and shards are merged until one is left, so after the first stage no task sees more than
     ``FAN_IN`` times the limit of one group.
     """
     qualifies = F.col("position") <= limit
-    lanes = 1 if reads_little(rows) else shuffle_partitions(rows.sparkSession)
-    rows = rows.withColumn("_lane", F.spark_partition_id())
-    while lanes > 1:
-        rows = rows.withColumn("_lane", F.col("_lane") % lanes)
-        rows = numbered(rows, order, [*groups, "_lane"]).where(qualifies).drop("position")
-        lanes = math.ceil(lanes / FAN_IN)
-    return numbered(rows.drop("_lane"), order, groups).where(qualifies)
+    shards = 1 if fits_broadcast(rows) else shuffle_partitions(rows.sparkSession)
+    rows = rows.withColumn("_shard", F.spark_partition_id())
+    while shards > 1:
+        rows = rows.withColumn("_shard", F.col("_shard") % shards)
+        rows = numbered(rows, order, [*groups, "_shard"]).where(qualifies).drop("position")
+        shards = math.ceil(shards / FAN_IN)
+    return numbered(rows.drop("_shard"), order, groups).where(qualifies)

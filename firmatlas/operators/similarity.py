@@ -2,9 +2,9 @@
 
 Take one piece more out of a text than the edits allowed: some piece is left untouched, and turns up
 in the other text at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So the
-texts of a large group are filed in drawers by their pieces, and only meet where a piece agrees. A
+texts of a large group are put in buckets by their pieces, and only meet where a piece agrees. A
 piece that many share, such as the ending "comércio ltda", says little. There the same argument is
-applied to the rest of those texts, until every drawer is small. No candidate is ever dropped.
+applied to the rest of those texts, until every bucket is small. No candidate is ever dropped.
 """
 
 from functools import partial
@@ -12,93 +12,118 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.operators.frames import stacked
-from firmatlas.operators.joins import join_skewed
+from firmatlas.operators.frames import union_all
+from firmatlas.operators.joins import join_skewed, narrowed_to
 from firmatlas.workspace import materialize
 
-# Comparing a text with about this many others costs as much as filing it once more.
-DRAWER_SIZE = 512
-# A drawer of that size is recognised from so many sampled texts. A misjudgement only costs time.
-SIGHTINGS = 32
+# Checking a signature against about this many others costs as much as splitting once more.
+BUCKET_SIZE = 512
+# A bucket of that size is recognised from so many sampled texts. A misjudgement only costs time.
+SAMPLED_PER_BUCKET = 32
 
 
-def near_texts(texts: DataFrame, most_edits: int, drawer_size: int = DRAWER_SIZE) -> DataFrame:
+def near_texts(texts: DataFrame, most_edits: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Every two different texts of a group within that Levenshtein distance, each pair once.
 
     ``texts`` has the distinct pairs of ``group`` and ``text``. The result has group, text_a, text_b
-    and distance.
+    and distance. Buckets hold only ids and signatures; the few pairs that these leave possible are
+    then given their texts and measured.
     """
-    fraction = min(SIGHTINGS / drawer_size, 1.0)
-    divided = partial(_divided, most_edits=most_edits)
+    known = materialize(_with_signatures(texts).withColumn("id", F.monotonically_increasing_id()))
+    bucketed = _in_small_buckets(known, most_edits, bucket_size)
+    candidates = materialize(_candidates(bucketed, most_edits))
 
-    def crowded_among(sample: DataFrame) -> DataFrame:
-        counts = sample.where(_width(F.length("rest"), most_edits) > 0).groupBy("drawer").count()
-        return materialize(counts.where(F.col("count") > drawer_size * fraction).select("drawer"))
+    def texts_of(side: str) -> DataFrame:
+        names = [f"{column}_{side}" for column in ("id", "group", "text")]
+        return narrowed_to(known.select("id", "group", "text").toDF(*names), candidates, names[0])
 
-    marked = materialize(texts.select("group", "text", _bigram_bits("text").alias("bits")))
-    filed = marked.select("*", F.xxhash64("group").alias("drawer"), F.col("text").alias("rest"))
-    crowded = crowded_among(filed.sample(fraction, seed=0))
-    roomy = []
-    while not crowded.isEmpty():
-        roomy.append(join_skewed(filed, crowded, "drawer", "left_anti", spread_by=["text"]))
-        left = materialize(join_skewed(filed, crowded, "drawer", "left_semi", spread_by=["text"]))
-        filed, crowded = divided(left), crowded_among(divided(left.sample(fraction, seed=0)))
-    return _compared(stacked([*roomy, filed]), most_edits).distinct()
+    pairs = candidates.join(texts_of("a"), "id_a").join(texts_of("b"), "id_b")
+    distance = F.levenshtein("text_a", "text_b", most_edits)
+    return pairs.where((F.col("group_a") == F.col("group_b")) & (distance > 0)).select(
+        F.col("group_a").alias("group"),
+        F.least("text_a", "text_b").alias("text_a"),
+        F.greatest("text_a", "text_b").alias("text_b"),
+        distance.alias("distance"),
+    )
 
 
-def _width(length: Column, most_edits: int) -> Column:
-    """How wide the pieces of a text can be. Few widths are used, so near lengths mostly agree."""
-    leeway = sum(range(most_edits))
-    widest = F.greatest(F.floor((length - leeway) / (most_edits + 1)).cast("int"), F.lit(0))
-    return F.when(widest > 4, widest - widest % 2).otherwise(widest)
+def _with_signatures(texts: DataFrame) -> DataFrame:
+    """Set one of 64 bits for every two adjacent characters. An edit changes at most four bits.
+
+    In UTF-32 every character has four bytes, so a slice is found without walking the text.
+    """
+    zero, one = (F.lit(number).cast("bigint") for number in (0, 1))
+
+    def with_bigram(bits: Column, start: Column) -> Column:
+        bit = F.call_function("shiftleft", one, F.hash(F.substring("utf32", start, 8)))
+        return bits.bitwiseOR(bit)
+
+    starts = F.sequence(F.lit(1), F.length("utf32") + 1, F.lit(4))
+    encoded = texts.withColumn("utf32", F.encode("text", "UTF-32"))
+    return encoded.select("group", "text", F.aggregate(starts, zero, with_bigram).alias("bits"))
+
+
+def _in_small_buckets(texts: DataFrame, most_edits: int, bucket_size: int) -> DataFrame:
+    """Each text in one or more buckets, such that any two near texts of a group share one."""
+    fraction = min(SAMPLED_PER_BUCKET / bucket_size, 1.0)
+    split = partial(_split, most_edits=most_edits)
 
+    def oversized_in(sample: DataFrame) -> DataFrame:
+        counts = sample.where(_width(F.length("rest"), most_edits) > 0).groupBy("bucket").count()
+        return materialize(counts.where(F.col("count") > bucket_size * fraction).select("bucket"))
 
-def _divided(texts: DataFrame, most_edits: int) -> DataFrame:
-    """File each text in a narrower drawer for every piece that is taken out of its ``rest``.
+    whole_group = F.xxhash64("group").alias("bucket")
+    rows = texts.select("id", "bits", whole_group, F.col("text").alias("rest"))
+    oversized = oversized_in(rows.sample(fraction, seed=0))
+    settled = []
+    while not oversized.isEmpty():
+        settled.append(join_skewed(rows, oversized, "bucket", "left_anti", salt_by="id"))
+        left = materialize(join_skewed(rows, oversized, "bucket", "left_semi", salt_by="id"))
+        rows, oversized = split(left), oversized_in(split(left.sample(fraction, seed=0)))
+    return union_all([*settled, rows])
+
+
+def _split(texts: DataFrame, most_edits: int) -> DataFrame:
+    """Put each text in a narrower bucket for every piece that is taken out of its ``rest``.
 
     Two texts meet with the width that suits the longer one. Some untouched piece has no more edits
     before it than pieces before it, and likewise after it. So the last piece is taken from the end,
     and the nth of the others at n + 1 neighbouring places, which two texts can pair in any way.
     """
-    lengths = (F.length("rest") + longer_by for longer_by in range(most_edits + 1))
-    widths = F.array_distinct(F.array(*(_width(length, most_edits) for length in lengths)))
-    width, start = F.col("width"), F.col("start")
+    length, width, start = F.col("length"), F.col("width"), F.col("start")
+    widths = F.array(*(_width(length + more, most_edits) for more in range(most_edits + 1)))
     places = [
         (piece, width * piece + sum(range(piece)) + shift)
         for piece in range(most_edits)
         for shift in range(piece + 1)
     ]
-    places.append((most_edits, F.greatest(F.length("rest") - width, F.lit(0))))
+    places.append((most_edits, F.greatest(length - width, F.lit(0))))
     cuts = (F.struct(F.lit(piece).alias("piece"), at.alias("start")) for piece, at in places)
-    each_cut = texts.withColumn("width", F.explode(widths)).select("*", F.inline(F.array(*cuts)))
-    return each_cut.select(
-        "group",
-        "text",
-        "bits",
-        F.xxhash64("drawer", "piece", F.substring("rest", start + 1, width)).alias("drawer"),
-        F.overlay("rest", F.lit(""), start + 1, width).alias("rest"),
+    return (
+        texts.withColumn("length", F.length("rest"))
+        .withColumn("width", F.explode(F.array_distinct(widths)))
+        .select("*", F.inline(F.array(*cuts)))
+        .select(
+            "id",
+            "bits",
+            F.xxhash64("bucket", "piece", F.substring("rest", start + 1, width)).alias("bucket"),
+            F.overlay("rest", F.lit(""), start + 1, width).alias("rest"),
+        )
     )
 
 
-def _bigram_bits(text: str) -> Column:
-    """One of 64 bits for every two adjacent characters. An edit changes at most four of them."""
-
-    def with_bigram(bits: Column, start: Column) -> Column:
-        bit = F.call_function("shiftleft", one, F.hash(F.substring(text, start, 2)))
-        return bits.bitwiseOR(bit)
-
-    zero, one = (F.lit(number).cast("bigint") for number in (0, 1))
-    return F.aggregate(F.sequence(F.lit(1), F.length(text) + 1), zero, with_bigram)
+def _width(length: Column, most_edits: int) -> Column:
+    """How wide the pieces of a text can be. Few widths are used, so near lengths mostly agree."""
+    leeway = sum(range(most_edits))
+    widest = F.greatest(F.floor((length - leeway) / (most_edits + 1)).cast("int"), F.lit(0))
+    return F.when(widest > 4, widest - widest % 2).otherwise(widest)
 
 
-def _compared(filed: DataFrame, most_edits: int) -> DataFrame:
-    """The near pairs within each drawer. Their bits rule out most others before any is measured."""
-    entries = filed.select("drawer", "group", "text", "bits")
-    one, other = (entries.toDF("drawer", "group", f"text_{s}", f"bits_{s}") for s in "ab")
+def _candidates(bucketed: DataFrame, most_edits: int) -> DataFrame:
+    """The distinct pairs of ids that share a bucket and whose signatures allow them to be near."""
+    # Partitioned before the sides get their names, the entries are shuffled once for both.
+    entries = bucketed.select("bucket", "id", "bits").repartition("bucket")
+    one, other = (entries.toDF("bucket", f"id_{side}", f"bits_{side}") for side in "ab")
     may_be_near = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= 4 * most_edits
-    distance = F.levenshtein("text_a", "text_b", most_edits)
-    return (
-        one.join(other, ["drawer", "group"])
-        .where(may_be_near & (F.col("text_a") < F.col("text_b")) & (distance > 0))
-        .select("group", "text_a", "text_b", distance.alias("distance"))
-    )
+    pairs = one.join(other, "bucket").where((F.col("id_a") < F.col("id_b")) & may_be_near)
+    return pairs.select("id_a", "id_b").distinct()

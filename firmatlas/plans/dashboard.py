@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.codes import is_active, stated_city
 from firmatlas.functions.parsing import parse_date
 from firmatlas.functions.text import Text, empty_to_null
-from firmatlas.operators.frames import stacked
+from firmatlas.operators.frames import union_all
 from firmatlas.operators.joins import with_description
 from firmatlas.operators.ranking import first_rows, numbered
 from firmatlas.sources.registry import Registry
@@ -47,7 +47,7 @@ def dashboard_refresh(
     other_totals = registry.companies.agg(
         F.count("*").alias("empresas"), F.lit(0).alias("estabelecimentos"), F.lit(0).alias("ativos")
     ).unpivot([], None, "label", "total")
-    rows = stacked(
+    rows = union_all(
         [
             panels.select("panel", F.inline(figures.otherwise(F.array(own_figure)))),
             other_totals.withColumn("panel", F.lit("totals")),
@@ -67,7 +67,7 @@ def registry_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count("*").alias("total_estabelecimentos"),
         F.count_if(is_active()).alias("estabelecimentos_ativos"),
     )
-    both = stacked([companies, establishments])
+    both = union_all([companies, establishments])
     return both.coalesce(1).agg(*(F.max(name).alias(name) for name in both.columns))
 
 

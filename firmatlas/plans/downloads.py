@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.urls import resolve_url
-from firmatlas.sizing import spread
+from firmatlas.sizing import on_all_cores
 from firmatlas.sources.archives import archive_directories, named_as_archive, read_landed
 from firmatlas.sources.exports import write_table
 from firmatlas.sources.listings import file_links
@@ -81,7 +81,7 @@ def release_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread(Registry(spark, source_dir).table("listing_pages"), "page_id")
+    return on_all_cores(Registry(spark, source_dir).table("listing_pages"))
 
 
 def _latest_offers(pages: DataFrame) -> DataFrame:

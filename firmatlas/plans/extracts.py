@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmatlas.sizing import on_all_cores
 from firmatlas.sources.exports import read_csv_records, write_csv
 from firmatlas.sources.registry import Registry
 from firmatlas.workspace import output_folder
@@ -18,5 +19,5 @@ def csv_export(
     Padding, accents, quotes and line breaks survive. Null and empty values both become nothing.
     """
     path = f"{output_folder(spark, 'export', target_dir)}/{table}.csv"
-    write_csv(Registry(spark, source_dir).table(table), path)
+    write_csv(on_all_cores(Registry(spark, source_dir).table(table)), path)
     return read_csv_records(spark, path)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import is_head_office, stated_city
 from firmatlas.functions.text import empty_to_null, pick, strip, words
-from firmatlas.operators.frames import stacked
+from firmatlas.operators.frames import union_all
 from firmatlas.operators.graphs import connected_components
-from firmatlas.operators.joins import join_skewed
+from firmatlas.operators.joins import join_skewed, with_company
 from firmatlas.operators.similarity import near_texts
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import FOREIGN_PARTNER, PERSON_PARTNER
@@ -54,7 +54,7 @@ def similar_company_names(
     pairs = near_texts(spellings, most_edits).union(equal)
     for company, text in (("id_a", "text_a"), ("id_b", "text_b")):
         companies = bearers.toDF(company, text, "group")
-        pairs = join_skewed(companies, materialize(pairs), ["group", text], spread_by=[company])
+        pairs = join_skewed(companies, materialize(pairs), ["group", text], salt_by=company)
     return pairs.where((F.col("distance") > 0) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("cnpj_a"),
         F.greatest("id_a", "id_b").alias("cnpj_b"),
@@ -78,12 +78,12 @@ def partner_identity_resolution(
     people = registry.partners.where(
         F.col("identificador_socio").isin(PERSON_PARTNER, FOREIGN_PARTNER)
     )
-    located = join_skewed(people, _home_cities(registry.establishments), "cnpj_basico", "left")
+    located = with_company(people, _home_cities(registry.establishments), "left")
     rows = materialize(_with_person_fields(located.select(*PARTNER_ROW, "city").distinct()))
 
     is_complete = F.isnotnull("name") & F.isnotnull("number") & F.isnotnull("age")
     known = _resolve_complete(rows.where(is_complete), most_edits)
-    resolved = stacked([known, _resolve_gaps(rows.where(~is_complete), known)])
+    resolved = union_all([known, _resolve_gaps(rows.where(~is_complete), known)])
     return resolved.select(*PARTNER_ROW, F.md5("person").alias("person_id"), "evidence")
 
 
@@ -129,7 +129,7 @@ def _resolve_complete(rows: DataFrame, most_edits: int) -> DataFrame:
     components = connected_components(birthdays.union(typos))
     named = rows.withColumn("node", _identity("number", "name", "age"))
     evidence = F.when(F.isnull("component"), "complete").otherwise("complete, with variants")
-    return join_skewed(named, components, "node", "left").select(
+    return join_skewed(named, components, "node", "left", salt_by="cnpj_basico").select(
         *rows.columns, F.coalesce("component", "node").alias("person"), evidence.alias("evidence")
     )
 

@@ -7,21 +7,20 @@ that was stopped can simply be started again.
 """
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.operators.frames import stacked
+from firmatlas.operators.frames import union_all
 from firmatlas.session import run_together
-from firmatlas.sources.archives import ALL_MEMBERS, archive_records, members, read_landed
+from firmatlas.sources.archives import ALL_MEMBERS, members, read_landed, staged_blocks
 from firmatlas.sources.exports import write_table
 from firmatlas.sources.records import loaded_rows, rejected_records, table_rows
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.sources.schemas import CODE_LISTS, KINDS, MISSING_MARKERS, UNKNOWN_KIND
-from firmatlas.workspace import output_folder, scratch_folder
+from firmatlas.workspace import output_folder
 
 # The log names this many skipped files; the table ``members`` has them all.
 MOST_LOGGED_FILES = 20
@@ -43,7 +42,7 @@ def registry_ingest(
     """
     target = Registry(spark, output_folder(spark, "registry", target_dir))
     kinds = load_archives(read_landed(spark, source_dir), target, markers)
-    figures = stacked(
+    figures = union_all(
         [
             target.table("members").select("kind", F.lit(1).alias("files")),
             target.table("quarantine").select("kind", F.lit(1).alias("rejected")),
@@ -108,7 +107,7 @@ def ingest_code_lists(
     """Load the six code lists into a table each, and return their rows together."""
     target = Registry(spark, output_folder(spark, "code-lists", target_dir))
     tables = load_tables(read_landed(spark, source_dir), target, CODE_LISTS)
-    return stacked(
+    return union_all(
         table.select("folder", F.lit(kind).alias("kind"), "codigo", "descricao")
         for kind, table in zip(CODE_LISTS, tables)
     )
@@ -128,15 +127,15 @@ def load_archives(
     def write(name: str, rows: DataFrame) -> None:
         write_table(rows, f"{target.path(name)}/{partition}")
 
-    with _unpacked(landed, ALL_MEMBERS) as records:
-        found = dict(members(records).groupBy("kind").count().collect())
+    with staged_blocks(landed, ALL_MEMBERS) as blocks:
+        found = dict(members(blocks).groupBy("kind").count().collect())
         kinds = [kind for kind in KINDS if kind in found]
         run_together(
             target.spark,
-            *(lambda kind=kind: write(kind, table_rows(records, kind, markers)) for kind in kinds),
-            partial(write, "quarantine", rejected_records(records).hint("rebalance")),
-            partial(write, "members", members(records).hint("rebalance")),
-            partial(_log_skipped, members(records), found),
+            *(lambda kind=kind: write(kind, table_rows(blocks, kind, markers)) for kind in kinds),
+            partial(write, "quarantine", rejected_records(blocks)),
+            partial(write, "members", members(blocks).hint("rebalance")),
+            partial(_log_skipped, members(blocks), found),
         )
     log.info("Loaded into %s: %s", target.folder, {kind: found[kind] for kind in kinds})
     return kinds
@@ -144,10 +143,10 @@ def load_archives(
 
 def load_tables(landed: DataFrame, target: Registry, kinds: Sequence[str]) -> list[DataFrame]:
     """Write exactly the tables of these kinds, even if empty, and return them."""
-    with _unpacked(landed, kinds) as records:
+    with staged_blocks(landed, kinds) as blocks:
 
         def load(kind: str) -> DataFrame:
-            return write_table(table_rows(records, kind), target.path(kind))
+            return write_table(table_rows(blocks, kind), target.path(kind))
 
         return run_together(target.spark, *(partial(load, kind) for kind in kinds))
 
@@ -159,13 +158,6 @@ def _ingest_kind(
     return write_table(rows, table_path(output_folder(spark, kind, target_dir), kind))
 
 
-@contextmanager
-def _unpacked(landed: DataFrame, kinds: Collection[str]) -> Iterator[DataFrame]:
-    """The records, inflated once into a passing table from which each kind reads only its own."""
-    with scratch_folder(landed.sparkSession) as folder:
-        yield write_table(archive_records(landed, kinds), folder, partition_by=["kind"])
-
-
 def _log_skipped(found_members: DataFrame, found: dict[str | None, int]) -> None:
     unreadable, unknown = found.get(None, 0), found.get(UNKNOWN_KIND, 0)
     if not unreadable and not unknown:
@@ -185,6 +177,6 @@ def _stored_files(registry: Registry, kinds: Sequence[str]) -> DataFrame:
     if not kinds:
         return registry.spark.createDataFrame([], "kind string, records bigint, size_mb double")
     file = ["_metadata.file_path", "_metadata.file_size"]
-    rows = stacked(registry.table(kind).select(F.lit(kind).alias("kind"), *file) for kind in kinds)
+    rows = union_all(registry.table(kind).select(F.lit(kind).alias("kind"), *file) for kind in kinds)
     files = rows.groupBy("kind", "file_path", "file_size").agg(F.count("*").alias("records"))
     return files.select("kind", "records", (F.col("file_size") / (1 << 20)).alias("size_mb"))

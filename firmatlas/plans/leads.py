@@ -12,13 +12,14 @@ from firmatlas.functions.parsing import parse_amount, parse_date
 from firmatlas.functions.text import empty_to_null, strip
 from firmatlas.operators.filters import Filters, codes_of
 from firmatlas.operators.frames import with_computed
-from firmatlas.operators.joins import with_company, with_description
+from firmatlas.operators.joins import narrowed_to, with_company, with_description
 from firmatlas.operators.matching import matching_establishments
 from firmatlas.operators.quantiles import draw_share
 from firmatlas.operators.ranking import nulls_last, top_per_group
 from firmatlas.plans import presets
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import FULL_ID_PIECES, OPTED_IN, PERSON_PARTNER
+from firmatlas.workspace import measured
 
 
 def secondary_activity_prospects(
@@ -74,15 +75,18 @@ def prospects_with_partners(
 ) -> DataFrame:
     """Name a person to ask for at each prospect company: the partner who joined it first."""
     registry = Registry(spark, source_dir)
-    prospects = matching_establishments(registry.companies, registry.establishments, filters)
-    people = registry.partners.where(
-        (F.col("identificador_socio") == PERSON_PARTNER) & F.isnotnull("nome_socio")
-    ).withColumn("since", parse_date("data_entrada_sociedade"))
+    matches = matching_establishments(registry.companies, registry.establishments, filters)
+    prospects = measured(matches.select("cnpj_basico").distinct())
+    people = (
+        narrowed_to(registry.partners, prospects, "cnpj_basico")
+        .where((F.col("identificador_socio") == PERSON_PARTNER) & F.isnotnull("nome_socio"))
+        .withColumn("since", parse_date("data_entrada_sociedade"))
+    )
     seniority = F.struct(*nulls_last("since"), "nome_socio", *nulls_last("qualificacao_socio"))
     contacts = people.groupBy("cnpj_basico").agg(
         F.count_distinct("nome_socio").alias("people"), F.min(seniority).alias("senior")
     )
-    named = prospects.select("cnpj_basico").distinct().join(contacts, "cnpj_basico", "left")
+    named = prospects.join(contacts, "cnpj_basico", "left")
     roles = registry.table("qualificacoes")
     return (
         with_description(named, "senior.qualificacao_socio", roles, "role")
@@ -124,23 +128,16 @@ def new_openings_leads(
     """List the active establishments that opened in the last ``days`` days up to ``as_of``."""
     registry = Registry(spark, source_dir)
     active = registry.establishments.where(is_active())
-    fresh = (
+    facts = ["cnae_fiscal_principal", "uf", "correio_eletronico", "dt_inicio", "age_days"]
+    fresh = measured(
         with_computed(active, dt_inicio=parse_date("data_inicio_atividade"))
         .withColumn("age_days", F.date_diff(F.lit(as_of), "dt_inicio"))
         .where(F.col("age_days").between(0, days - 1))
+        .select(*FULL_ID_PIECES, *facts)
     )
-    names = registry.companies.groupBy("cnpj_basico").agg(
-        F.min("razao_social").alias("razao_social")
-    )
-    return with_company(fresh, names, "left", keys_like=registry.establishments).select(
-        *FULL_ID_PIECES,
-        "razao_social",
-        "cnae_fiscal_principal",
-        "uf",
-        "correio_eletronico",
-        "dt_inicio",
-        "age_days",
-    )
+    companies = narrowed_to(registry.companies, fresh, "cnpj_basico")
+    names = companies.groupBy("cnpj_basico").agg(F.min("razao_social").alias("razao_social"))
+    return with_company(fresh, names, "left").select(*FULL_ID_PIECES, "razao_social", *facts)
 
 
 def top_prospects_per_city(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:

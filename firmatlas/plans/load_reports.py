@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from firmatlas.functions.text import decode
 from firmatlas.operators.frames import with_computed
 from firmatlas.sources.archives import (
+    archive_blocks,
     archive_directories,
-    archive_records,
     named_as_archive,
     read_landed,
 )
 from firmatlas.sources.exports import write_table
-from firmatlas.sources.records import expected_fields, raw_fields, rejected_records
+from firmatlas.sources.records import all_records, expected_fields, raw_fields, rejected_records
 from firmatlas.sources.registry import table_path
 from firmatlas.sources.schemas import COLUMNS, KINDS, MISSING_MARKERS
 from firmatlas.workspace import output_folder
@@ -57,9 +57,9 @@ def ingest_quarantine(
 
     Each keeps its text as it stands in the file and its place there, so that it can be repaired.
     """
-    rejected = rejected_records(archive_records(read_landed(spark, source_dir)))
+    rejected = rejected_records(archive_blocks(read_landed(spark, source_dir), KINDS))
     path = table_path(output_folder(spark, "quarantine", target_dir), "quarantine")
-    return write_table(rejected.hint("rebalance"), path).drop("folder", "file_name")
+    return write_table(rejected, path).drop("folder", "file_name")
 
 
 def ingest_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def ingest_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
     The first three all load as null. Telling them apart shows whether the publisher left a value
     out, or whether a real value such as the name ``NA`` is being lost.
     """
-    records = archive_records(read_landed(spark, source_dir), KINDS)
+    records = all_records(archive_blocks(read_landed(spark, source_dir), KINDS))
     split = with_computed(records, fields=raw_fields())
     lacking = expected_fields() - F.array_size("fields")
     padded = F.concat("fields", F.array_repeat(F.lit(None), lacking))

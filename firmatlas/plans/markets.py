@@ -15,8 +15,7 @@ from firmatlas.operators.quantiles import aggregate_with_median
 from firmatlas.plans import presets
 from firmatlas.sources.registry import Registry
 
-# What each dimension adds to a segment's level when it is totalled over.
-LEVEL_BITS = {"uf": 4, "division": 2, "porte_empresa": 1}
+SEGMENT = ("uf", "division", "porte_empresa")
 SURVIVAL_YEARS = (1, 3, 5)
 
 
@@ -24,8 +23,8 @@ def segment_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count active establishments and companies by state, division and size, with all subtotals.
 
     ``level`` tells a subtotal from a missing value: it adds 4, 2 and 1 for those three dimensions
-    where they are totalled over. A cube with a distinct count would shuffle every company eight
-    times. Here the subtotals are formed while the join still holds a company's rows together.
+    where they are totalled over. A cube with a distinct count shuffles every company eight times.
+    Most companies lie in a single segment, though, so those enter the cube as a plain count.
     """
     registry = Registry(spark, source_dir)
     branches = (
@@ -34,21 +33,24 @@ def segment_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("branches"), F.count_if(shows_email()).alias("with_email"))
     )
     sizes = registry.companies.groupBy("cnpj_basico", "porte_empresa").count()
-    levels = F.explode(F.lit(list(range(2 ** len(LEVEL_BITS)))))
-    cells = branches.join(sizes, "cnpj_basico").withColumn("level", levels)
-    dimensions = [
-        F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name)
-        for name, bit in LEVEL_BITS.items()
-    ]
-    per_company = cells.groupBy("cnpj_basico", "level", *dimensions).agg(
-        F.sum(F.col("branches") * F.col("count")).alias("total"),
-        F.sum(F.col("with_email") * F.col("count")).alias("com_email"),
+    is_in_several = F.count("*").over(Window.partitionBy("cnpj_basico")) > 1
+    segments = (
+        branches.join(sizes, "cnpj_basico")
+        .withColumn("company_in_several", F.when(is_in_several, F.col("cnpj_basico")))
+        .groupBy(*SEGMENT, "company_in_several")
+        .agg(
+            F.sum(F.col("branches") * F.col("count")).alias("total"),
+            F.sum(F.col("with_email") * F.col("count")).alias("com_email"),
+            F.count_if(F.isnull("company_in_several")).alias("only_here"),
+        )
     )
-    return per_company.groupBy("level", *LEVEL_BITS).agg(
+    cube = segments.cube(*SEGMENT).agg(
+        F.grouping_id().cast("int").alias("level"),
         F.sum("total").alias("total"),
-        F.count("*").alias("companies"),
+        (F.sum("only_here") + F.count_distinct("company_in_several")).alias("companies"),
         F.sum("com_email").alias("com_email"),
     )
+    return cube.select("level", *SEGMENT, "total", "companies", "com_email")
 
 
 def monthly_openings_closures(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.codes import is_active, zero_pad
 from firmatlas.functions.text import empty_to_null, strip
 from firmatlas.operators.graphs import connected_components, distances_from_roots
-from firmatlas.operators.joins import join_skewed
+from firmatlas.operators.joins import with_company
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import COMPANY_PARTNER, PERSON_PARTNER
 
@@ -45,7 +45,7 @@ def partner_portfolios(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.collect_set(empty_to_null("uf")).alias("states"))
         .withColumn("states", F.sort_array("states"))
     )
-    holdings = join_skewed(seats, active_in, "cnpj_basico", "left", registry.partners).distinct()
+    holdings = with_company(seats, active_in, "left", keys_like=registry.partners).distinct()
     per_state = holdings.select("*", F.posexplode_outer("states").alias("index", "uf"))
     once_per_company = F.coalesce("index", F.lit(0)) == 0
     portfolios = per_state.groupBy(*person).agg(

@@ -10,7 +10,7 @@ from firmatlas.functions.codes import city_code, full_id, padded_company_id, pun
 from firmatlas.functions.contacts import phone, shows_email, shows_phone
 from firmatlas.functions.text import has_text
 from firmatlas.operators.filters import Filters
-from firmatlas.operators.joins import join_skewed, with_company, with_description
+from firmatlas.operators.joins import with_company, with_description
 from firmatlas.operators.matching import first_pairs, matching_pairs
 from firmatlas.operators.ranking import ascending, numbered
 from firmatlas.plans import presets
@@ -222,7 +222,7 @@ def _segments(registry: Registry, filters: Filters) -> DataFrame:
             F.count_if(shows_phone()).alias("com_telefone"),
         )
     )
-    return join_skewed(registry.companies.where(filters.on_companies()), branches, "cnpj_basico")
+    return with_company(registry.companies.where(filters.on_companies()), branches)
 
 
 def _segments_of_list(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from firmatlas.functions.codes import check_digits, full_id, stated_city
 from firmatlas.functions.parsing import parse_amount, parse_date
 from firmatlas.functions.text import fingerprint, has_text, pick
-from firmatlas.operators.frames import stacked, with_computed
+from firmatlas.operators.frames import union_all, with_computed
+from firmatlas.sizing import on_all_cores
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import COLUMNS, ESTABLISHMENT_KEY, LARGE_TABLES
 
@@ -77,7 +78,7 @@ def repeated_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         return keys.where(F.col("total") > 1).withColumn("table_name", F.lit(name))
 
-    repeats = stacked(map(repeats_in, TABLE_KEYS))
+    repeats = union_all(map(repeats_in, TABLE_KEYS))
     return repeats.select("table_name", *ESTABLISHMENT_KEY, "total", "versions")
 
 
@@ -88,7 +89,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     is read once and shuffled once, and nothing is joined.
     """
     registry = Registry(spark, source_dir)
-    entries = stacked(_link_entries(registry, table) for table in sorted({*LARGE_TABLES, *TARGETS}))
+    entries = union_all(_link_entries(registry, table) for table in sorted({*LARGE_TABLES, *TARGETS}))
     uses = [F.count_if(F.col("source") == n).alias(table) for n, table in enumerate(LARGE_TABLES)]
     values = entries.groupBy("target", "value").agg(
         *uses, F.bool_or(F.isnull("source")).alias("is_key")
@@ -129,15 +130,15 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     def cells_of(name: str) -> DataFrame:
         """In the shuffles, a column is known by its ``slot`` among the columns of all tables."""
         values = F.posexplode(F.array(*COLUMNS[name])).alias("index", "value")
-        cells = registry.table(name).select(values)
+        cells = on_all_cores(registry.table(name)).select(values)
         return cells.select((F.col("index") + tables.index(name)).alias("slot"), "value")
 
-    counts = stacked(map(cells_of, LARGE_TABLES)).groupBy("slot", "value").count()
+    counts = union_all(map(cells_of, LARGE_TABLES)).groupBy("slot", "value").count()
     # Rows of no weight keep the columns of an empty table in the report.
     every_slot = spark.range(len(columns), numPartitions=1).toDF("slot")
     present, rows = F.isnotnull("value"), F.col("count")
     commonest = F.min(F.when(present, F.struct((-rows).alias("rarity"), "value")))
-    per_slot = stacked([counts, every_slot]).groupBy("slot")
+    per_slot = union_all([counts, every_slot]).groupBy("slot")
     report = per_slot.agg(
         pick(tables, "slot").alias("table_name"),
         pick(columns, "slot").alias("column_name"),

@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import fingerprint, pick
-from firmatlas.operators.frames import stacked
+from firmatlas.operators.frames import union_all
 from firmatlas.operators.joins import join_skewed
 from firmatlas.session import run_together
+from firmatlas.sizing import fits_broadcast, on_all_cores, scan_position
 from firmatlas.sources.archives import read_landed
 from firmatlas.sources.exports import write_table
 from firmatlas.sources.records import loaded_rows
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.sources.schemas import COLUMNS, ESTABLISHMENT_KEY, text_schema
-from firmatlas.workspace import materialize, output_folder, qualified
+from firmatlas.workspace import materialize, measured, output_folder, qualified
 
 KIND = "estabelecimentos"
 STORED = "stored"
@@ -36,7 +37,7 @@ def release_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         columns = text_schema(*ESTABLISHMENT_KEY, "change", "changed_columns")
         return spark.createDataFrame([], columns)
     key = list(ESTABLISHMENT_KEY)
-    rows = stacked(
+    rows = union_all(
         release.withColumns({"in_new": F.lit(age == 0), "in_old": F.lit(age == 1)})
         for age, release in enumerate(releases)
     ).dropna(subset=key)
@@ -50,14 +51,15 @@ def release_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         *key, F.when(F.col("in_new"), "added").otherwise("removed").alias("change")
     )
 
-    suspects = join_skewed(rows, unequal.where(in_both).select(*key), key, "left_semi")
+    kept_keys = unequal.where(in_both).select(*key)
+    suspects = join_skewed(rows, kept_keys, key, "left_semi", salt_by=scan_position())
     cells = suspects.select("*", F.posexplode(F.array(*COMPARED_COLUMNS)).alias("index", "value"))
     one_sided = cells.groupBy(*key, "index", "value").agg(*sides).where(~in_both)
     changed = one_sided.groupBy(*key).agg(
         F.lit("changed").alias("change"),
         _column_names(F.collect_set("index")).alias("changed_columns"),
     )
-    return stacked([came_or_went, changed])
+    return union_all([came_or_went, changed])
 
 
 def release_upsert(
@@ -85,7 +87,7 @@ def status_history(
     another. A release that leaves the establishment out ends nothing.
     """
     stored = Registry(spark, source_dir).establishments
-    rows = stacked([stored, loaded_rows(read_landed(spark, source_dir), KIND)])
+    rows = union_all([stored, loaded_rows(read_landed(spark, source_dir), KIND)])
     status = "situacao_cadastral"
     sightings = (
         rows.dropna(subset=[*ESTABLISHMENT_KEY, status])
@@ -106,14 +108,25 @@ def status_history(
 
 
 def apply_releases(stored: DataFrame, releases: DataFrame) -> DataFrame:
-    """Each key's rows from the greatest ``folder`` that has it, or else its stored rows."""
-    # As one struct, keys with a null piece are equal in a join.
-    key = F.struct(*ESTABLISHMENT_KEY)
-    stored, releases = stored.withColumn("key", key), releases.withColumn("key", key)
-    newest = releases.groupBy("key").agg(F.max("folder").alias("source"))
-    kept = join_skewed(stored, newest, "key", "left_anti").withColumn("source", F.lit(STORED))
-    current = join_skewed(releases, newest, "key").where(F.col("folder") == F.col("source"))
-    return stacked([kept, current]).select(*COLUMNS[KIND], "source")
+    """Each key's rows from the greatest ``folder`` that has it, or else its stored rows.
+
+    Both must come straight from a file scan. The stored rows are only shuffled if the releases have
+    too many keys to broadcast.
+    """
+    # Spelt out like this, keys with a null piece are equal in a join.
+    pieces = {f"{name}_text": F.coalesce(name, F.lit("")) for name in ESTABLISHMENT_KEY}
+    pieces |= {f"{name}_is_null": F.isnull(name) for name in ESTABLISHMENT_KEY}
+    key, stored, releases = list(pieces), stored.withColumns(pieces), releases.withColumns(pieces)
+
+    newest = measured(releases.groupBy(key).agg(F.max("folder").alias("source")))
+    if fits_broadcast(newest):
+        kept = on_all_cores(stored).join(newest, key, "left_anti")
+    else:
+        kept = join_skewed(stored, newest, key, "left_anti", salt_by=scan_position())
+    dated = join_skewed(releases, newest, key, salt_by=scan_position())
+    current = dated.where(F.col("folder") == F.col("source"))
+    merged = union_all([kept.withColumn("source", F.lit(STORED)), current])
+    return merged.select(*COLUMNS[KIND], "source")
 
 
 def newest_releases(landed: DataFrame, count: int) -> list[DataFrame]:

@@ -11,13 +11,15 @@ from firmatlas.functions.contacts import shows_email, shows_phone
 from firmatlas.operators.baskets import co_occurrences
 from firmatlas.operators.forms import (
     TESTED_COLUMNS,
+    audiences,
     prospect_forms,
     prospect_matches,
     search_forms,
     search_matches,
 )
 from firmatlas.operators.joins import hot_key_shares
-from firmatlas.operators.ranking import ascending, likely_range, tournament
+from firmatlas.operators.matching import HEADROOM
+from firmatlas.operators.ranking import ascending, low_bound, top_in_stages
 from firmatlas.session import run_together
 from firmatlas.sources.exports import write_csv, write_csv_per_group
 from firmatlas.sources.registry import Registry
@@ -156,21 +158,6 @@ def exclusive_list_assignment(spark: SparkSession, source_dir: str) -> DataFrame
     return companies.select("cnpj_basico", "winner.filter_id", "wanted_by", "winner.establishments")
 
 
-def audiences(
-    forms: DataFrame,
-    companies: DataFrame,
-    establishments: DataFrame,
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
-    """The matches of prospect forms, for counting: each stands for ``copies`` rows of a list.
-
-    A company's repeated rows are counted before the join, instead of multiplying its branches.
-    """
-    versions = companies.groupBy("cnpj_basico", "porte_empresa", "capital_social")
-    counted = versions.agg(F.count("*").alias("copies"))
-    return prospect_matches(forms, counted, establishments, keys_like)
-
-
 def _first_matches(
     registry: Registry,
     forms: DataFrame,
@@ -188,15 +175,16 @@ def _first_matches(
         return matches.select("filter_id", "limite", *shown)
 
     def first_of(matches: DataFrame) -> DataFrame:
-        return materialize(tournament(matches, ["filter_id"], ascending(shown), F.col("limite")))
+        return materialize(top_in_stages(matches, ["filter_id"], ascending(shown), F.col("limite")))
 
     (longest,) = forms.agg(F.max("limite")).first()
-    lowest = likely_range(registry.establishments, F.col("cnpj_basico"), longest or 0)
-    first = first_of(matches_among(F.lit(True) if lowest is None else lowest, forms))
-    if lowest is not None:
+    company = F.col("cnpj_basico")
+    bound = low_bound(registry.establishments, company, (longest or 0) * HEADROOM)
+    first = first_of(matches_among(F.lit(True) if bound is None else company < bound, forms))
+    if bound is not None:
         filled = first.where(F.col("position") == F.col("limite"))
         wanting = materialize(forms.join(filled, "filter_id", "left_anti"))
-        first = first_of(first.drop("position").union(matches_among(~lowest, wanting)))
+        first = first_of(first.drop("position").union(matches_among(company >= bound, wanting)))
     return first.select("filter_id", "position", *shown)
 
 

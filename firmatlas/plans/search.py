@@ -11,6 +11,7 @@ from firmatlas.operators.filters import Filters
 from firmatlas.operators.frames import with_computed
 from firmatlas.operators.matching import first_pairs, matching_pairs
 from firmatlas.plans import presets
+from firmatlas.sizing import on_all_cores
 from firmatlas.sources.exports import export_table, write_table
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.workspace import output_folder
@@ -88,7 +89,8 @@ def fuzzy_name_search(
         words("razao_social", shortest=max(len(word) - most_edits, 1)),
         lambda found: F.struct(F.levenshtein(found, wanted).alias("distance"), found.alias("word")),
     )
-    scored = with_computed(Registry(spark, source_dir).companies, best=F.array_min(candidates))
+    names = Registry(spark, source_dir).companies.select("cnpj_basico", "razao_social")
+    scored = with_computed(on_all_cores(names), best=F.array_min(candidates))
     return scored.where(F.col("best.distance") <= most_edits).select(
         "cnpj_basico", "razao_social", "best.word", "best.distance"
     )

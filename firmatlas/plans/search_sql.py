@@ -6,15 +6,15 @@ _SHOWN = """razao_social, nome_fantasia, situacao_cadastral, data_inicio_ativida
     cnae_fiscal_principal, uf, municipio, bairro, logradouro, numero, cep, ddd_1, telefone_1,
     correio_eletronico, capital_social, porte_empresa"""
 
+UNFILTERED_SEARCH = f"SELECT cnpj_basico, {_SHOWN} FROM {PAIRS}"
+
 COMPANY_SEARCH = f"""
-SELECT cnpj_basico, {_SHOWN} FROM {PAIRS}
+{UNFILTERED_SEARCH}
 WHERE contains(lower(razao_social), 'comércio') AND uf IN ('SP', 'RJ', 'MG', 'PR', 'RS')
     AND situacao_cadastral = '02' AND {CAPITAL} >= 5000
 """
 
-SEARCH_BY_PATTERN = f"""
-SELECT cnpj_basico, {_SHOWN} FROM {PAIRS} WHERE lower(razao_social) LIKE '%d''% ltd_%'
-"""
+SEARCH_BY_PATTERN = f"{UNFILTERED_SEARCH} WHERE lower(razao_social) LIKE '%d''% ltd_%'"
 
 SEARCH_CAPPED = f"""
 SELECT (row_number() OVER (ORDER BY cnpj_basico, cnpj_ordem, cnpj_dv, {_SHOWN}))::INT AS position,

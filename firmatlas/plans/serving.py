@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.functions.codes import city_code, full_id, is_active, punctuated_id
+from firmatlas.functions.codes import activity_order, city_code, full_id, is_active, punctuated_id
 from firmatlas.functions.contacts import phone
 from firmatlas.functions.parsing import parse_amount, parse_date
 from firmatlas.functions.text import decode, empty_to_null
@@ -31,8 +31,8 @@ def curated_establishments(
     """Write one row per establishment with dates, amounts, names and its company's facts resolved.
 
     Of a company's repeated rows, the one with the most capital is used. Each file is sorted by
-    state and activity, so filters on those skip most of its pages. Folders per state would cost
-    another shuffle, and could not tell an empty state from a null one.
+    activity, which every list filters on, so most of its pages are skipped. Folders per state would
+    cost another shuffle, and could not tell an empty state from a null one.
     """
     registry = Registry(spark, source_dir)
     capital = parse_amount("capital_social").alias("capital")
@@ -57,7 +57,7 @@ def curated_establishments(
         "municipio_nome",
     )
     path = table_path(output_folder(spark, "curated", target_dir), "curated_establishments")
-    return write_table(curated.sortWithinPartitions("uf", "cnae_fiscal_principal"), path)
+    return write_table(curated.sortWithinPartitions(activity_order()), path)
 
 
 def company_profile(spark: SparkSession, source_dir: str) -> DataFrame:

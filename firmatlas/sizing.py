@@ -1,28 +1,66 @@
-"""Decisions that depend on how large the files behind a DataFrame are. None of them runs a job."""
+"""Decisions that depend on how large the files behind a DataFrame are. None changes a result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from firmatlas.session import shuffle_partitions
+
+# About what one task scans.
+TASK_BYTES = 128 << 20
 # Above this much input per core, a scan has enough row groups to keep every core busy.
 AMPLE_BYTES_PER_CORE = 1 << 30
+# No sample is thinner than this, even where the size of its table is unknown.
+LEAST_FRACTION = 1e-6
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of all the tables that the rows are read from. An unknown size counts as huge."""
+    """The size of all the tables that the rows are read from. An unknown size counts as huge.
+
+    These are the figures that ``explain("cost")`` prints, for which PySpark has no accessor.
+    """
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
 
 
-def reads_little(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the files behind the rows fit within ``spark.sql.autoBroadcastJoinThreshold``."""
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Deal a modest table out to all cores before costly work on each row.
+def task_count(rows: DataFrame) -> int:
+    """Roughly the most tasks that the rows can come from, be it by a scan or by a shuffle."""
+    return max(input_bytes(rows) // TASK_BYTES, shuffle_partitions(rows.sparkSession))
+
+
+def planning_sample(rows: DataFrame, fraction: float) -> DataFrame:
+    """A repeatable sample to choose a plan by. Results never come from it.
+
+    Of a large table it takes less than ``fraction``, so that it stays the size of one task's input.
+    """
+    affordable = max(TASK_BYTES / max(input_bytes(rows), TASK_BYTES), LEAST_FRACTION)
+    return rows.sample(min(fraction, affordable), seed=0)
+
+
+def scan_position() -> Column:
+    """A number that differs from row to row, to spread even identical rows over a shuffle.
+
+    Use it only on rows that come straight from files. A task that runs again reads those in the
+    same order, whereas after a shuffle it would send them elsewhere, and rows would be lost.
+    """
+    return F.monotonically_increasing_id()
+
+
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Repartition a table before costly work on each row, if its scan would leave most cores idle.
 
-    Spark cannot split a row group, and a table of files or pages often has only one. A large table
-    is returned as it is, so what this shuffles is bounded by the size of the cluster.
+    Spark cannot split a row group, and a modest table often has only one. A large table is
+    returned as it is, so what this shuffles is bounded by the size of the cluster.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_ample = input_bytes(rows) > cores * AMPLE_BYTES_PER_CORE
-    return rows if is_ample else rows.repartition(unique_key)
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(scanned) > cores * AMPLE_BYTES_PER_CORE:
+        return scanned
+    if not fits_broadcast(scanned):
+        busy_tasks = scanned.select(F.spark_partition_id()).distinct().count()
+        if busy_tasks * 2 >= cores:
+            return scanned
+    return scanned.repartition(cores, scan_position())

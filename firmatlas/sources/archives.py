@@ -1,4 +1,4 @@
-"""Landed files, the members of their archives, and the members' records.
+"""Landed files, the members of their archives, and the members' text in blocks.
 
 Archives differ in size by orders of magnitude, and a member can only be inflated from start to end.
 So the task that holds an archive does nothing else: it cuts the text into blocks of whole records,
@@ -6,20 +6,24 @@ and the blocks are spread before they are parsed. An archive that holds a third
 parsed and written by all executors.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmatlas.sizing import spread
+from firmatlas.sizing import on_all_cores
 from firmatlas.sources import unzip
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import KINDS, UNKNOWN_KIND
+from firmatlas.workspace import scratch_folder
 
 # Larger files are streamed from storage by the task, instead of travelling inside a row.
 LARGEST_INLINE_FILE = 64 << 20
+# Small row groups let many tasks share the staged blocks of one archive.
+STAGED_ROW_GROUP_BYTES = 4 << 20
 
 ALL_MEMBERS = (*KINDS, UNKNOWN_KIND)
 ORIGIN = ("file_id", "folder", "file_name", "member", "kind")
@@ -60,35 +64,49 @@ def named_as_archive() -> Column:
 def archive_directories(landed: DataFrame) -> DataFrame:
     """Each landed file with its size and its ``entries``, which are null unless it is loadable."""
     schema = from_arrow_schema(unzip.DIRECTORY_SCHEMA)
-    return _dealt_to_tasks(landed).mapInArrow(unzip.list_members, schema)
+    return _as_task_input(landed).mapInArrow(unzip.list_members, schema)
 
 
-def archive_records(
-    landed: DataFrame, kinds: Collection[str] = ALL_MEMBERS, block_bytes: int = unzip.BLOCK_BYTES
+def archive_blocks(
+    landed: DataFrame, kinds: Collection[str], block_bytes: int = unzip.BLOCK_BYTES
 ) -> DataFrame:
-    """The text of every ``record`` in the members of these kinds, with its origin and number.
+    """The members of these kinds in blocks of whole records, shuffled evenly over the tasks.
 
-    Whatever has no records leaves one row with ``record_no`` 0 and a null record: an empty member,
-    an unknown member, and an unreadable archive, whose member and kind are null too.
+    Each row has its origin, its ``member_no`` and ``block_no``, and the bytes as ``block``. Every
+    member has a block 0, which is null if its kind is unknown. An unreadable archive leaves one
+    such row too, without a member and a kind.
     """
-    cut = partial(unzip.cut_into_blocks, kinds=frozenset(kinds), block_bytes=block_bytes)
-    archives = _dealt_to_tasks(landed.where(named_as_archive()))
-    blocks = archives.mapInArrow(cut, from_arrow_schema(unzip.BLOCK_SCHEMA))
-    records = blocks.hint("rebalance", "file_id", "member", "records_before").select(
-        *ORIGIN, "records_before", F.posexplode_outer("records").alias("index", "record")
-    )
-    number = F.coalesce(F.col("records_before") + F.col("index") + 1, F.lit(0))
-    return records.select(*ORIGIN, number.alias("record_no"), "record")
+    blocks = _inflated(landed, kinds, block_bytes)
+    return blocks.hint("rebalance", "file_id", "member_no", "block_no")
+
 
+@contextmanager
+def staged_blocks(landed: DataFrame, kinds: Collection[str]) -> Iterator[DataFrame]:
+    """The rows of ``archive_blocks`` for several readers, as a table that is removed afterwards.
+
+    The archives are inflated once, nothing is shuffled, and a filter on ``kind`` prunes the rest.
+    """
+    blocks = _inflated(landed, kinds, unzip.BLOCK_BYTES)
+    with scratch_folder(landed.sparkSession) as folder:
+        writer = blocks.write.option("parquet.block.size", STAGED_ROW_GROUP_BYTES)
+        writer.parquet(folder, partitionBy="kind")
+        yield landed.sparkSession.read.schema(blocks.schema).parquet(folder)
 
-def members(records: DataFrame) -> DataFrame:
+
+def members(blocks: DataFrame) -> DataFrame:
     """One row per member, and one with a null member and kind per unreadable archive."""
-    return records.where(F.col("record_no") <= 1).select(*ORIGIN)
+    return blocks.where(F.col("block_no") == 0).select(*ORIGIN)
+
+
+def _inflated(landed: DataFrame, kinds: Collection[str], block_bytes: int) -> DataFrame:
+    cut = partial(unzip.cut_into_blocks, kinds=frozenset(kinds), block_bytes=block_bytes)
+    archives = _as_task_input(landed.where(named_as_archive()))
+    return archives.mapInArrow(cut, from_arrow_schema(unzip.BLOCK_SCHEMA))
 
 
-def _dealt_to_tasks(landed: DataFrame) -> DataFrame:
+def _as_task_input(landed: DataFrame) -> DataFrame:
     """Loose files already come packed into tasks by their size; the rows of a table may not."""
     files = landed.drop("landed_at")
     if "location" in files.columns:
         return files
-    return spread(files, "file_id").withColumn("packed_bytes", F.length("content").cast("bigint"))
+    return on_all_cores(files).withColumn("packed_bytes", F.length("content").cast("bigint"))

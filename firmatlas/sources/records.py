@@ -1,18 +1,18 @@
-"""From the text of CSV records to the rows of a table.
+"""From blocks of Latin-1 CSV to records, and from records to the rows of a table.
 
 A record with too few fields is padded with nulls. One with too many is rejected, since there is no
 telling which of its values have shifted. Nothing is trimmed and nothing is deduplicated.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import decode
-from firmatlas.sources.archives import ORIGIN, archive_records
+from firmatlas.sources.archives import ORIGIN, archive_blocks
 from firmatlas.sources.schemas import COLUMNS, MISSING_MARKERS
-from firmatlas.sources.unzip import FIELD
+from firmatlas.sources.unzip import FIELD, RECORD
 
 # ';' separates, a doubled quote is one quote, and a backslash is an ordinary character.
 RECORD_FORMAT = {
@@ -27,26 +27,43 @@ RECORD_FORMAT = {
 
 def loaded_rows(landed: DataFrame, kind: str) -> DataFrame:
     """The rows of one kind in the landed archives. Members of other kinds are not parsed."""
-    return table_rows(archive_records(landed, [kind]), kind)
+    return table_rows(archive_blocks(landed, [kind]), kind)
 
 
 def table_rows(
-    records: DataFrame, kind: str, markers: Collection[str] = MISSING_MARKERS
+    blocks: DataFrame, kind: str, markers: Collection[str] = MISSING_MARKERS
 ) -> DataFrame:
     """The accepted records of one kind, as their ``folder`` and the columns of their table."""
     columns = COLUMNS[kind]
-    accepted = records.where((F.col("kind") == kind) & ~_too_wide(F.lit(len(columns))))
+    records = all_records(blocks.where(F.col("kind") == kind))
+    accepted = records.where(~_too_wide(F.lit(len(columns))))
     fields = F.from_csv("record", ", ".join(f"{name} string" for name in columns), RECORD_FORMAT)
-    missing = [F.lit(marker) for marker in markers]
-    values = [F.when(~F.col(name).isin(missing), F.col(name)).alias(name) for name in columns]
     # Behind a generator, a later filter is not rewritten into a second parse of the record.
-    return accepted.select("folder", F.inline(F.array(fields))).select("folder", *values)
+    return _without_markers(accepted.select("folder", F.inline(F.array(fields))), columns, markers)
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The records with too many fields, with their origin, their field count and their text."""
-    wide = records.where(_too_wide(expected_fields()))
-    return wide.select(*ORIGIN, "record_no", F.size(raw_fields()).alias("fields"), "record")
+def all_records(blocks: DataFrame) -> DataFrame:
+    """The text of every ``record`` with its origin."""
+    return blocks.select(*ORIGIN, F.explode(_records_of_block()).alias("record"))
+
+
+def rejected_records(blocks: DataFrame) -> DataFrame:
+    """The records with too many fields: their origin, number in the member, field count and text.
+
+    A block does not know how many records precede it. So a null is put after its last one, whose
+    index is the block's length, and those lengths are summed up alongside the rejected records.
+    """
+    closed = F.array_append(_records_of_block(), F.lit(None).cast("string"))
+    records = blocks.select("*", F.posexplode(closed).alias("index", "record"))
+    is_length = F.isnull("record")
+    in_member = Window.partitionBy("file_id", "member_no").orderBy("block_no", "index")
+    earlier = F.sum(F.when(is_length, F.col("index")).otherwise(0)).over(in_member)
+    return (
+        records.where(is_length | _too_wide(expected_fields()))
+        .withColumn("record_no", earlier + F.col("index") + 1)
+        .where(~is_length)
+        .select(*ORIGIN, "record_no", F.size(raw_fields()).alias("fields"), "record")
+    )
 
 
 def expected_fields() -> Column:
@@ -59,6 +76,22 @@ def raw_fields() -> Column:
     return F.regexp_extract_all(F.concat(F.lit(";"), "record"), F.lit(f";({FIELD})"), 1)
 
 
+def _records_of_block() -> Column:
+    """A block's records as text, without their line ends. Empty lines are not records."""
+    text = F.decode("block", "ISO-8859-1")
+    return F.regexp_extract_all(text, F.lit(rf"(?!\r?\n|\z){RECORD}"), 0)
+
+
+def _without_markers(
+    rows: DataFrame, columns: Sequence[str], markers: Collection[str]
+) -> DataFrame:
+    """Turn missing values into nulls. One statement is built far sooner than 30 expressions."""
+    missing = {f"marker_{number}": marker for number, marker in enumerate(["", *markers])}
+    listed = ", ".join(f":{parameter}" for parameter in missing)
+    values = ", ".join(f"IF({name} IN ({listed}), NULL, {name}) AS {name}" for name in columns)
+    return rows.sparkSession.sql(f"SELECT folder, {values} FROM {{rows}}", missing, rows=rows)
+
+
 def _too_wide(width: Column) -> Column:
     """Whether a record has more than ``width`` fields. Most records have too few ';' for that."""
     up_to_last_field = F.call_function("substring_index", F.col("record"), F.lit(";"), width)

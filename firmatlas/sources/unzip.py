@@ -1,7 +1,7 @@
-"""The one step of the load that needs Python: inflating ZIP members into blocks of records.
+"""The one step of the load that needs Python: inflating ZIP members into blocks of bytes.
 
-These functions run inside tasks, on Arrow batches of landed files. They hold one block at a time,
-however large a member is. Splitting records into fields is left to Spark.
+These functions run inside tasks, on Arrow batches of landed files. They hold a few blocks at a
+time, however large a member is. Decoding the blocks and splitting them is left to Spark.
 """
 
 import io
@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
+from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -24,8 +25,10 @@ from firmatlas.sources.schemas import KIND_BY_NAME_PIECE, UNKNOWN_KIND
 # Tasks receive this module's code with their function, so executors need not install it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 1 << 20
-ROWS_PER_BATCH = 4096
+BLOCK_BYTES = 64 << 10
+BLOCKS_PER_BATCH = 128
+# The end of a block's last record is first looked for within this many bytes.
+TAIL_BYTES = 1 << 10
 
 MEMBER = pa.struct([("member", pa.string()), ("kind", pa.string()), ("unpacked_bytes", pa.int64())])
 DIRECTORY_SCHEMA = pa.schema(
@@ -44,15 +47,19 @@ BLOCK_SCHEMA = pa.schema(
         ("file_name", pa.string()),
         ("member", pa.string()),
         ("kind", pa.string()),
-        ("records_before", pa.int64()),
-        ("records", pa.list_(pa.string())),
+        ("member_no", pa.int32()),
+        ("block_no", pa.int64()),
+        ("block", pa.binary()),
     ]
 )
 
-# A quote opens a field only as its first character, and a line feed ends the record only outside
+# A quote opens a field only as its first character, and LF or CRLF ends the record only outside
 # of one. The first group of the record is a shortcut over the usual, plainly quoted fields.
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^;\n]*+'
-_RECORD = re.compile(rf'((?:"[^"]*+";)*+{FIELD}(?:;{FIELD})*+)(?:\n|\Z)')
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^;\r\n]*+(?:\r(?!\n)[^;\r\n]*+)*+'
+RECORD = rf'(?:"[^"]*";)*+{FIELD}(?:;{FIELD})*+'
+_ENDED_RECORDS = re.compile(rf"(?:{RECORD}\r?\n)++".encode())
+# Such a quote closes a field or is part of an unquoted one. Either way, what follows is unquoted.
+_LAST_QUOTE_OF_FIELD = re.compile(rb'[^";\n]"(?=[;\r\n])')
 
 # What zipfile raises for a damaged, encrypted or unsupported archive.
 _ARCHIVE_FAULTS = (
@@ -84,37 +91,36 @@ def list_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def cut_into_blocks(
     batches: Iterable[pa.RecordBatch], kinds: Collection[str], block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The records of the members of these kinds, one block per row.
-
-    Every such member has exactly one block with no records before it. Unknown members have only
-    that one, without records, and an unreadable archive has one row without a member.
-    """
-    rows, size = [], 0
-    for batch in batches:
-        for file, content in _files(batch):
-            for block in _archive_blocks(file, content, kinds, block_bytes):
-                rows.append({**file, **block})
-                size += sum(map(len, block.get("records", ())))
-                if size >= block_bytes or len(rows) >= ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
-                    rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
-
-
-def split_records(stream: BinaryIO, block_bytes: int) -> Iterator[list[str]]:
-    """The records of a Latin-1 CSV stream in blocks, without line ends and empty lines."""
-    unfinished = ""
-    while chunk := stream.read(max(block_bytes, len(unfinished))):
-        text = unfinished + chunk.decode("latin-1")
-        lines = _RECORD.findall(text)
-        # The last match is always empty. One that ran into the end of the text may go on.
-        whole = sum(map(len, lines)) + len(lines) - 1 == len(text)
-        lines.pop()
-        unfinished = "" if whole else lines.pop()
-        if records := list(filter(None, (line.removesuffix("\r") for line in lines))):
-            yield records
-    if unfinished:
-        yield [unfinished]
+    """The members of these kinds, one numbered block of whole records per row."""
+    rows = (
+        file | block
+        for batch in batches
+        for file, content in _files(batch)
+        for block in _archive_blocks(file, content, kinds, block_bytes)
+    )
+    for some_rows in batched(rows, BLOCKS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some_rows, BLOCK_SCHEMA)
+
+
+def read_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
+    """All bytes of a CSV stream, in one or more blocks that each end where a record does."""
+    pending = stream.read(block_bytes)
+    while more := stream.read(block_bytes):
+        end = _end_of_last_record(pending)
+        if end:
+            yield pending[:end]
+        else:
+            # Doubling what is pending keeps the search through one huge record linear.
+            more += stream.read(len(pending))
+        pending = pending[end:] + more
+    yield pending
+
+
+def _end_of_last_record(text: bytes) -> int:
+    """Where the last line break outside quotes ends, or 0. The tail is usually enough to tell."""
+    quote = _LAST_QUOTE_OF_FIELD.search(text, max(len(text) - TAIL_BYTES, 0))
+    ended = (quote and _ENDED_RECORDS.match(text, quote.end())) or _ENDED_RECORDS.match(text)
+    return ended.end() if ended else 0
 
 
 def _archive_blocks(
@@ -122,20 +128,19 @@ def _archive_blocks(
 ) -> Iterator[dict]:
     with _sound_archive(file, content, kinds) as archive:
         if archive is None:
-            yield {"records_before": 0}
+            yield {"block_no": 0}
             return
-        for entry in _members(archive):
-            origin = {"member": entry.filename, "kind": kind_of(entry.filename)}
-            if origin["kind"] not in kinds:
+        for member_no, entry in enumerate(_members(archive)):
+            kind = kind_of(entry.filename)
+            origin = {"member": entry.filename, "kind": kind, "member_no": member_no}
+            if kind not in kinds:
+                continue
+            if kind == UNKNOWN_KIND:
+                yield origin | {"block_no": 0}
                 continue
-            seen = 0
-            if origin["kind"] != UNKNOWN_KIND:
-                with archive.open(entry) as stream:
-                    for records in split_records(stream, block_bytes):
-                        yield {**origin, "records_before": seen, "records": records}
-                        seen += len(records)
-            if seen == 0:
-                yield {**origin, "records_before": 0}
+            with archive.open(entry) as stream:
+                for block_no, block in enumerate(read_blocks(stream, block_bytes)):
+                    yield origin | {"block_no": block_no, "block": block}
 
 
 def _files(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.Scalar]]:

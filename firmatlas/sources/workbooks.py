@@ -10,7 +10,7 @@ import sys
 import zipfile
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, islice
+from itertools import batched, chain, islice
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -56,7 +56,9 @@ _FIXED_PARTS = {
 _CELL_START, _CELL_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 
 # Characters that XML cannot carry are written as _x000D_, and so is the _ of a look-alike.
-_UNWRITABLE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4}_)")
+_LOOK_ALIKE = re.compile(r"_(?=x[0-9A-Fa-f]{4})")
+_UNWRITABLE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]")
+_ROWS_PER_WRITE = 1000
 
 
 def write_workbooks(
@@ -96,13 +98,22 @@ def _pack(
 
 def _write_workbook(folder: str, name: str, lines: Iterable[str]) -> int:
     written = 0
-    with new_file(folder, name) as file, zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as book:
+    with (
+        new_file(folder, name) as file,
+        zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as book,
+    ):
         for part, text in _FIXED_PARTS.items():
             book.writestr(part, text)
         with book.open("xl/worksheets/sheet1.xml", "w") as sheet:
             sheet.write(f'<worksheet xmlns="{_SHEET_XML}"><sheetData>'.encode())
-            for line in lines:
-                sheet.write(_UNWRITABLE.sub(lambda sign: f"_x{ord(sign[0]):04X}_", line).encode())
-                written += 1
+            for some_lines in batched(lines, _ROWS_PER_WRITE):
+                sheet.write(_writable("".join(some_lines)).encode())
+                written += len(some_lines)
             sheet.write(b"</sheetData></worksheet>")
     return written
+
+
+def _writable(xml: str) -> str:
+    for pattern in (_LOOK_ALIKE, _UNWRITABLE):
+        xml = pattern.sub(lambda sign: f"_x{ord(sign[0]):04X}_", xml)
+    return xml

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import descending
-from firmatlas.operators.frames import stacked
+from firmatlas.operators.frames import union_all
 from firmatlas.plans.ingest import load_archives
-from firmatlas.sizing import spread
+from firmatlas.sizing import on_all_cores
 from firmatlas.sources.exports import read_table
 from firmatlas.sources.listings import file_links
 from firmatlas.sources.records import loaded_rows
@@ -51,7 +51,7 @@ def stream_ingest(
         return rows.select("folder", kind.alias("kind"), F.lit(True).alias(figure))
 
     loaded = [counted(kind, "records") for kind in KINDS]
-    figures = stacked([counted("members", "files"), *loaded, counted("quarantine", "rejected")])
+    figures = union_all([counted("members", "files"), *loaded, counted("quarantine", "rejected")])
     counts = [F.count(figure).alias(figure) for figure in ("files", "records", "rejected")]
     return figures.where(F.col("kind").isin(*KINDS)).groupBy("folder", "kind").agg(*counts)
 
@@ -96,7 +96,7 @@ def stream_link_watch(
     table = MergedTable(table_path(target, "links"), LINK_SCHEMA, _spans, ["folder"], LINK_BUCKETS)
 
     def record(pages: DataFrame, batch_id: int) -> None:
-        sightings = spread(pages, "page_id").select(
+        sightings = on_all_cores(pages).select(
             "folder",
             F.explode(F.array_distinct(file_links())).alias("href"),
             F.col("fetched_at").alias("first_seen"),

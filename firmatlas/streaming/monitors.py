@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import empty_to_null
-from firmatlas.operators.forms import prospect_forms
+from firmatlas.operators.forms import TESTED_COLUMNS, audiences, prospect_forms
+from firmatlas.operators.joins import narrowed_to
 from firmatlas.plans import dashboard
-from firmatlas.plans.saved_forms import audiences
 from firmatlas.sources.exports import read_table, write_table
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.sources.schemas import ESTABLISHMENT_KEY
@@ -14,7 +14,8 @@ from firmatlas.streaming.runner import arriving_rows, catch_up
 from firmatlas.workspace import output_folder
 
 PANEL_SCHEMA = "panel string, label string, total bigint, ativos bigint"
-ALERT_SCHEMA = "filter_id bigint, cnpj_basico string, cnpj_ordem string"
+ALERT_SCHEMA = "filter_id bigint, cnpj_basico string, cnpj_ordem string, batch bigint"
+ALERT_KEY = ["filter_id", *ESTABLISHMENT_KEY]
 
 
 def stream_dashboard(
@@ -54,27 +55,24 @@ def stream_prospect_alerts(
 ) -> DataFrame:
     """Add a row to the table ``alerts`` when an establishment first fits a saved prospect form.
 
-    The state remembers for good in which batches a match was first and last seen, and it is new if
-    they are the same. Unlike ``dropDuplicates``, an aggregate thins out copies before the shuffle.
+    An alert is never repeated, however much later, so the table itself is the memory: each batch
+    adds a subfolder with the matches that no earlier one has. For a small batch, the companies and
+    the earlier alerts are only scanned, not shuffled.
     """
     registry = Registry(spark, source_dir)
     target = output_folder(spark, "alerts", target_dir)
     path = table_path(target, "alerts")
-    matches = audiences(
-        prospect_forms(registry.saved_forms),
-        registry.companies,
-        arriving_rows(registry, "estabelecimentos", files_per_batch),
-        keys_like=registry.establishments,
-    )
-    key = ["filter_id", *ESTABLISHMENT_KEY]
-    stamped = matches.select(*key, F.current_timestamp().alias("seen_at"))
-    seen = stamped.groupBy(*key).agg(
-        F.min("seen_at").alias("alerted_at"), F.max("seen_at").alias("last_seen_at")
-    )
-    alerts = seen.where(F.col("alerted_at") == F.col("last_seen_at")).drop("last_seen_at")
 
-    def append(new_alerts: DataFrame, batch_id: int) -> None:
-        write_table(new_alerts, f"{path}/batch={batch_id}")
+    def alert(arrived: DataFrame, batch_id: int) -> None:
+        companies = narrowed_to(registry.companies, arrived, "cnpj_basico")
+        matches = audiences(prospect_forms(registry.saved_forms), companies, arrived)
+        alerts = matches.select(ALERT_KEY).distinct()
+        if batch_id > 0:
+            sent = read_table(spark, path, ALERT_SCHEMA).where(F.col("batch") < batch_id)
+            alerts = alerts.subtract(narrowed_to(sent, arrived, "cnpj_basico").select(ALERT_KEY))
+        stamped = alerts.withColumn("alerted_at", F.current_timestamp())
+        write_table(stamped, f"{path}/batch={batch_id}")
 
-    catch_up(alerts, append, target, "alerts", large_state=True)
-    return read_table(spark, path, ALERT_SCHEMA).select(*key)
+    establishments = arriving_rows(registry, "estabelecimentos", files_per_batch)
+    catch_up(establishments.select(*TESTED_COLUMNS), alert, target, "alerts")
+    return read_table(spark, path, ALERT_SCHEMA).select(ALERT_KEY)

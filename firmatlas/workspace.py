@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from firmatlas.sizing import fits_broadcast
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -58,15 +60,27 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table, which lasts until the application ends."""
+    """Compute rows once into a scratch table, which lasts until the application ends.
+
+    It has no dictionaries. They would slow the write, and shrink a long run of copies so much that
+    the table would pass for one that can be broadcast.
+    """
     spark = rows.sparkSession
     path = _new_scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(selection: DataFrame) -> DataFrame:
+    """Rows picked from large tables, materialized so that a join can go by their real size.
+
+    Spark cannot foresee how few rows a filter leaves, and would shuffle the other side in full.
+    """
+    return selection if fits_broadcast(selection) else materialize(selection)
+
+
 def _new_scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/firmatlas-scratch-{uuid.uuid4().hex}"
 

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmatlas.operators import joins, ranking
-from firmatlas.session import temporary_settings
+from firmatlas.operators import joins, matching
 from firmatlas.sources.schemas import KINDS, table_schema
 
 TABLES = (*KINDS, "landed_files", "listing_pages", "saved_filters")
@@ -27,12 +26,27 @@ SOME_TIME = datetime(2025, 11, 1, tzinfo=UTC)
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def treated_as_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcast, salted keys, low ids first."""
     with (
         patch.object(joins, "SAMPLE_FRACTION", 1.0),
-        patch.object(ranking, "HEADROOM", 4),
+        patch.object(matching, "HEADROOM", 4),
         temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
     ):
         yield

@@ -4,6 +4,7 @@ import io
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,12 +13,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from firmatlas.plans import ingest, load_reports
-from firmatlas.session import temporary_settings
-from firmatlas.sources import archives, unzip
+from firmatlas.sources import archives, records, unzip
 from firmatlas.sources.schemas import CODE_LISTS, COLUMNS, KINDS, MISSING_MARKERS
 from firmatlas.workspace import shared_folder
 from tests import brute_force
-from tests.support import assert_same_rows, landed, stored_rows, write_registry, zipped
+from tests.support import (
+    assert_same_rows,
+    landed,
+    stored_rows,
+    temporary_settings,
+    write_registry,
+    zipped,
+)
 
 # Made up for the tests: deliberately malformed records, and broken downloads.
 AWKWARD_COMPANIES = (
@@ -191,19 +198,51 @@ def test_an_archive_with_a_damaged_member_is_left_out_as_a_whole(spark, tmp_path
 
 def test_one_large_member_is_parsed_by_many_tasks(spark, tmp_path):
     text = random_records(4000)
-    source = write_registry(tmp_path, landed_files=landed({"f/a.zip": zipped({"EMPRE": text})}))
-    records = archives.archive_records(archives.read_landed(spark, source), KINDS, block_bytes=512)
+    source = write_registry(tmp_path, landed_files=landed({"f/a.zip": zipped({"CNAE": text})}))
+    blocks = archives.archive_blocks(archives.read_landed(spark, source), KINDS, block_bytes=512)
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        rows = records.select("record_no", "record", F.spark_partition_id()).collect()
+        rows = records.all_records(blocks).select("record", F.spark_partition_id()).collect()
     expected = brute_force.records_of(text.encode("latin-1"))
-    assert sorted(row[:2] for row in rows) == [record[:2] for record in expected]
-    assert max(Counter(row[2] for row in rows).values()) < len(rows) / 4
+    assert Counter(row[0] for row in rows) == Counter(record.text for record in expected)
+    assert max(Counter(row[1] for row in rows).values()) < len(rows) / 4
+
+    rejected = records.rejected_records(blocks).select("record_no", "record")
+    assert_same_rows(rejected, [record[:2] for record in expected if len(record.fields) > 2])
+
 
+def test_a_staged_member_can_be_read_by_many_tasks(spark, tmp_path):
+    text = random.Random(4).randbytes(12 << 20).hex("\n", 40)
+    source = write_registry(tmp_path, landed_files=landed({"f/a.zip": zipped({"CNAE": text})}))
+    with archives.staged_blocks(archives.read_landed(spark, source), KINDS) as blocks:
+        sizes = dict(records.all_records(blocks).groupBy(F.spark_partition_id()).count().collect())
+    assert len(sizes) >= 3 and sum(sizes.values()) == text.count("\n") + 1
 
-@settings(max_examples=1000, database=None, deadline=None)
-@given(st.lists(st.sampled_from(['"', '"', ";", "\n", "\r\n", "é"])), st.integers(1, 9))
-def test_records_do_not_depend_on_where_blocks_end(pieces, block_bytes):
-    content = ("".join(pieces) + "z").encode("latin-1")
-    blocks = unzip.split_records(io.BytesIO(content), block_bytes)
-    found = [record for block in blocks for record in block]
+
+@settings(max_examples=2000, database=None, deadline=None)
+@given(
+    st.lists(st.sampled_from(['"', '"', ";", "\n", "\r\n", "é", 'é";']), min_size=1),
+    st.integers(1, 19),
+    st.integers(0, 19),
+)
+def test_records_do_not_depend_on_where_blocks_end(pieces, block_bytes, tail_bytes):
+    content = ("".join(pieces) * 3).encode("latin-1")
+    with patch.object(unzip, "TAIL_BYTES", tail_bytes):
+        blocks = list(unzip.read_blocks(io.BytesIO(content), block_bytes))
+    found = [record.text for block in blocks for record in brute_force.records_of(block)]
+    assert b"".join(blocks) == content
     assert found == [record.text for record in brute_force.records_of(content)]
+
+
+def test_stray_and_unclosed_quotes_end_records_as_in_any_csv_reader(spark, tmp_path):
+    chance = random.Random(5)
+    signs = ['"', '"', ";", "\n", "\r\n", "é", "\x85"]
+    texts = {f"CNAE{n}": "".join(chance.choices(signs, k=n % 25)) + "z" for n in range(2000)}
+    files = landed({"f/a.zip": zipped(texts)})
+    arrived = archives.read_landed(spark, write_registry(tmp_path, landed_files=files))
+    found = records.all_records(archives.archive_blocks(arrived, KINDS, block_bytes=4))
+    expected = [
+        (member.name, record.text)
+        for member in brute_force.all_members(files)
+        for record in brute_force.records_of(member.content)
+    ]
+    assert_same_rows(found.select("member", "record"), expected)

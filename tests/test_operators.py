@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from firmatlas.operators import quantiles, ranking
 from firmatlas.operators.baskets import co_occurrences
 from firmatlas.operators.graphs import connected_components, distances_from_roots
-from firmatlas.operators.joins import join_skewed
+from firmatlas.operators.joins import join_skewed, narrowed_to, with_company
 from firmatlas.operators.similarity import near_texts
-from firmatlas.session import temporary_settings
+from firmatlas.sizing import fits_broadcast, on_all_cores
 from firmatlas.workspace import materialize
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, temporary_settings
 
 
 def table(spark, rows, schema):
@@ -33,22 +33,45 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, as_if_large, how):
     other = table(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d")], "key bigint, name string")
-    salted = join_skewed(skewed, other, "key", how, spread_by=["id"])
+    salted = join_skewed(skewed, other, "key", how, salt_by="id")
     assert_same_rows(salted, skewed.join(other, "key", how))
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, as_if_large):
     other = spark.range(1001).groupBy(F.col("id").alias("key")).count()
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": False}):
-        joined = join_skewed(skewed, other, "key", spread_by=["id"])
+        joined = join_skewed(skewed, other, "key", salt_by="id")
         sizes = Counter(joined.select(F.spark_partition_id()).collect())
     assert max(sizes.values()) < sizes.total() / 4
 
 
-def test_a_tournament_keeps_each_groups_own_limit(spark, skewed, as_if_large, monkeypatch):
+def test_copies_of_one_row_in_one_file_are_spread_too(spark, as_if_large):
+    copies = materialize(spark.range(8000, numPartitions=1).select(F.lit("7").alias("cnpj_basico")))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        for rows in (with_company(copies, copies.distinct()), on_all_cores(copies)):
+            sizes = Counter(rows.select(F.spark_partition_id()).collect())
+            tasks = rows.rdd.getNumPartitions()
+            assert sizes.total() == 8000 and max(sizes.values()) < 1.6 * 8000 / tasks
+            assert tasks >= min(8, spark.sparkContext.defaultParallelism)
+
+
+def test_many_copies_do_not_pass_for_a_small_table(spark):
+    copies = spark.range(1_000_000, numPartitions=1).select(F.lit("one long name").alias("name"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert not fits_broadcast(materialize(copies))
+
+
+@pytest.mark.parametrize(("threshold", "kept"), [("-1", 8000), ("5k", 2), ("10m", 8000)])
+def test_only_a_large_table_is_narrowed_and_only_to_a_small_one(spark, skewed, threshold, kept):
+    wanted = table(spark, [(3,), (3,), (4,), (None,)], "id bigint")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert narrowed_to(materialize(skewed), wanted, "id").count() == kept
+
+
+def test_a_staged_ranking_keeps_each_groups_own_limit(spark, skewed, as_if_large, monkeypatch):
     monkeypatch.setattr(ranking, "FAN_IN", 2)
     rows = skewed.select((F.col("key") % 3).alias("key"), (F.col("id") % 700).alias("score"))
-    first = ranking.tournament(rows.dropna(), ["key"], [F.asc("score")], 40 - F.col("key") * 20)
+    first = ranking.top_in_stages(rows.dropna(), ["key"], [F.asc("score")], 40 - F.col("key") * 20)
     scores = defaultdict(list)
     for key, score in rows.dropna().collect():
         scores[key].append(score)
@@ -67,10 +90,16 @@ def test_a_long_ranking_is_whole(skewed):
     assert_same_rows(first, [(*row, position) for position, row in expected])
 
 
-def test_a_likely_range_is_small_and_stops_short_of_a_hot_key(skewed, as_if_large):
-    assert 50 <= skewed.where(ranking.likely_range(skewed, F.col("id"), 50)).count() <= 2000
-    assert ranking.likely_range(skewed.dropna(), F.col("key"), 50) is None
-    assert ranking.likely_range(skewed, F.col("id"), 5000) is None
+def test_first_rows_are_the_same_when_merged_in_stages(skewed, as_if_large, monkeypatch):
+    at_once = ranking.first_rows(skewed, [F.desc("id")], 1200).collect()
+    monkeypatch.setattr(ranking, "MOST_MERGED_ROWS", 0)
+    assert_same_rows(ranking.first_rows(skewed, [F.desc("id")], 1200), at_once)
+
+
+def test_a_low_bound_lies_near_the_wanted_rank(skewed, as_if_large):
+    assert 250 <= ranking.low_bound(skewed, F.col("id"), 500) <= 750
+    assert ranking.low_bound(skewed.dropna(), F.col("key"), 500) == 0
+    assert ranking.low_bound(skewed, F.col("id"), 5000) is None
 
 
 @pytest.mark.parametrize("accuracy", [10, quantiles.SKETCH_ACCURACY])
@@ -141,8 +170,8 @@ def mistyped(name: str, edits: int, chance: random.Random) -> str:
     return name
 
 
-@pytest.mark.parametrize(("most_edits", "drawer_size"), [(1, 12), (2, 24), (3, 64), (2, 512)])
-def test_near_texts_are_exactly_those_of_a_full_comparison(spark, most_edits, drawer_size):
+@pytest.mark.parametrize(("most_edits", "bucket_size"), [(1, 12), (2, 24), (3, 64), (2, 512)])
+def test_near_texts_are_exactly_those_of_a_full_comparison(spark, most_edits, bucket_size):
     chance = random.Random(most_edits)
     stems = ["".join(chance.choices("abcdeçé", k=chance.randrange(16))) for _ in range(30)]
     names = [stem + ending for stem in stems for ending in ("", " comércio ltda")]
@@ -154,6 +183,6 @@ def test_near_texts_are_exactly_those_of_a_full_comparison(spark, most_edits, dr
         if group == other_group and abs(len(a) - len(b)) <= most_edits
         if (distance := edit_distance(a, b)) <= most_edits
     ]
-    found = near_texts(table(spark, rows, "group string, text string"), most_edits, drawer_size)
+    found = near_texts(table(spark, rows, "group string, text string"), most_edits, bucket_size)
     assert len(expected) > 50
     assert_same_rows(found, expected)

@@ -15,7 +15,7 @@ from firmatlas.plans import (
     search,
     serving,
 )
-from firmatlas.session import temporary_settings
+from tests.support import temporary_settings
 
 
 @pytest.fixture
@@ -40,8 +40,8 @@ def test_code_filters_reach_the_scans_which_read_only_what_is_shown(spark, tiny_
 def test_salting_does_not_widen_the_scans(spark, tiny_dir, plan_of, as_if_large):
     rows = search.search_rows(Registry(spark, tiny_dir), Filters(states=["SP"]))
     plan = plan_of(rows.select("uf"))
-    assert "_lane" in plan and "EqualTo(uf,SP)" in plan
-    assert "ReadSchema: struct<cnpj_basico:string,cnpj_ordem:string,uf:string>" in plan
+    assert "_salt" in plan and "EqualTo(uf,SP)" in plan
+    assert "ReadSchema: struct<cnpj_basico:string,uf:string>" in plan
 
 
 def test_a_search_for_a_rare_name_shuffles_nothing(spark, small_dir, plan_of):

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 
 from firmatlas.streaming import arrivals, monitors, monitors_sql, runner
 from tests import brute_force
-from tests.support import add_part, assert_matches_sql, assert_same_rows, stored_rows, zipped
+from tests.support import (
+    SOME_TIME,
+    add_part,
+    assert_matches_sql,
+    assert_same_rows,
+    stored_rows,
+    temporary_settings,
+    zipped,
+)
 
 
 def stopping_before_the_commit(stream, handle, *arguments, **options) -> None:
@@ -99,3 +107,16 @@ def test_monitors_end_up_with_the_batch_result(spark, tiny_dir, tmp_path, job, s
     rows += rows[:200] * (times_arriving - 1)
     result = run_in_instalments(spark, job, tmp_path, "estabelecimentos", rows)
     assert_matches_sql(result, sql, tiny_dir)
+
+
+def test_an_establishment_that_comes_again_is_only_alerted_to_other_forms(spark, tmp_path):
+    form = {"form": "prospect", "submitted_at": SOME_TIME, "limite": 100}
+    forms = [form | {"filter_id": 1, "cnaes": ["2"]}, form | {"filter_id": 2, "cnaes": ["1", "2"]}]
+    add_part(tmp_path, "saved_filters", forms)
+    add_part(tmp_path, "empresas", [{"cnpj_basico": str(number)} for number in range(20_000)])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        for activity in "12":
+            without_branch_number = {"cnpj_basico": "7", "cnae_fiscal_principal": activity}
+            add_part(tmp_path, "estabelecimentos", [without_branch_number] * 2)
+            alerts = monitors.stream_prospect_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(alerts, [(2, "7", None), (1, "7", None)])
