@@ -5,7 +5,6 @@ add the no-break space and its kin. *White space* also covers tabs and line brea
 """
 
 import unicodedata
-from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -19,8 +18,6 @@ WHITE_SPACE = (
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-LABEL_SEPARATOR = " - "
-
 
 def empty_to_null(text: Text) -> Column:
     return F.nullif(text, F.lit(""))
@@ -65,53 +62,6 @@ def words(text: Text, shortest: int = 1) -> Column:
     return F.regexp_extract_all(fold(text), F.lit(f"[a-z]{{{shortest},}}"), 0)
 
 
-def label(code: Text, description: Text) -> Column:
-    """A choice as the forms show it, such as ``01 - Micro Empresa``. Null if a piece is."""
-    return F.concat(code, F.lit(LABEL_SEPARATOR), description)
-
-
-def label_code(choice: Text) -> Column:
-    """The code of a label; a bare code stays as it is."""
-    return F.substring_index(choice, LABEL_SEPARATOR, 1)
-
-
-def decode(code: Text, names: Mapping[str, object]) -> Column:
-    """Look a code up in a short fixed vocabulary. Unknown codes give null."""
-    entries = [F.lit(item) for entry in names.items() for item in entry]
-    return F.try_element_at(F.create_map(*entries), code)
-
-
-def pick(choices: Sequence[object], index: Column | str) -> Column:
-    """The entry of a short fixed list at an index counted from 0, or null if there is none."""
-    position = F.col(index) if isinstance(index, str) else index
-    return F.get(F.lit(list(choices)), position.cast("int"))
-
-
-def index_in(choices: Sequence[object], column: str) -> Column:
-    """Where a value stands in a short fixed list, counted from 0, or null. ``pick`` undoes it."""
-    return decode(column, {choice: index for index, choice in enumerate(choices)})
-
-
-def fingerprint(columns: Sequence[str]) -> list[Column]:
-    """Two 64-bit hashes that stand for a row's texts, so that wide rows can be grouped cheaply.
-
-    A hash would skip nulls, so each puts its own name in their place. No text equals both names.
-    """
-    return [
-        F.xxhash64(F.lit(name), *(F.coalesce(c, F.lit(name)) for c in columns)).alias(name)
-        for name in ("hash_1", "hash_2")
-    ]
-
-
-def descending(text: Text) -> Column:
-    """A key that sorts in the opposite order of the text, for a ``max`` over mixed directions.
-
-    It complements each hexadecimal digit of the bytes. The final G outranks all of them, which
-    puts a text after its own continuations.
-    """
-    return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
-
-
 @cache
 def _accented_letters() -> tuple[str, str]:
     """The characters whose decomposition starts with a letter a to z, and those letters."""

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import division, is_active, is_head_office
-from firmatlas.functions.text import index_in, pick, words
-from firmatlas.models.regression import fit_margins
+from firmatlas.functions.lookups import index_in, pick
+from firmatlas.functions.text import words
+from firmatlas.models.regression import with_margins
 from firmatlas.models.traits import company_traits, establishment_traits, held_out
 from firmatlas.operators.joins import join_skewed
 from firmatlas.plans import presets
@@ -38,7 +39,7 @@ def inactivity_risk_model(
     offices = registry.establishments.where(is_head_office() & F.isnotnull("situacao_cadastral"))
     labelled = establishment_traits(offices, as_of, (~F.bool_or(is_active())).alias("inactive"))
     companies = labelled.join(company_traits(registry.companies), "cnpj_basico", "left")
-    scored = _with_margins(companies, "inactive", classes=2)
+    scored = _scored(companies, "inactive", classes=2)
     risk = 1 / (1 + F.exp(F.col("margins")[0] - F.col("margins")[1]))
     return scored.select("cnpj_basico", "held_out", "inactive", risk.alias("risk"))
 
@@ -54,7 +55,7 @@ def company_size_model(
     branches = establishment_traits(registry.establishments, as_of)
     companies = company_traits(registry.companies).join(branches, "cnpj_basico", "left")
     likeliest = F.array_position("margins", F.array_max("margins")) - 1
-    return _with_margins(companies, "size", classes=len(STATED_SIZES)).select(
+    return _scored(companies, "size", classes=len(STATED_SIZES)).select(
         "cnpj_basico",
         "held_out",
         pick(STATED_SIZES, "size").alias("porte"),
@@ -84,12 +85,11 @@ def activity_from_name(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select("cnpj_basico", "held_out", "division", predicted.alias("predicted"))
 
 
-def _with_margins(companies: DataFrame, label: str, classes: int) -> DataFrame:
+def _scored(companies: DataFrame, label: str, classes: int) -> DataFrame:
     """Add ``held_out`` and the ``margins`` of the classes, learned from all other columns."""
     traits = companies.drop("cnpj_basico", label).columns
-    companies = materialize(companies.withColumn("held_out", held_out()))
-    examples = companies.where(~F.col("held_out") & F.isnotnull(label))
-    return companies.withColumn("margins", fit_margins(examples, traits, label, classes))
+    learned = F.when(~F.col("held_out"), F.col(label))
+    return with_margins(companies.withColumn("held_out", held_out()), traits, learned, classes)
 
 
 def _named_companies(registry: Registry) -> DataFrame:

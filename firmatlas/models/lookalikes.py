@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import is_active
-from firmatlas.functions.text import pick
+from firmatlas.functions.lookups import pick
 from firmatlas.models.traits import band, company_traits, establishment_traits
 from firmatlas.operators.forms import audiences, prospect_forms
 from firmatlas.operators.joins import join_skewed

@@ -9,11 +9,13 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmatlas.workspace import materialize
+
 # A trait's values share this many weights by their remainder. A prime keeps most codes apart.
 SLOTS_PER_TRAIT = 251
 REGULARISATION = 0.01
@@ -22,46 +24,62 @@ MOST_ITERATIONS = 20
 TOLERANCE = 1e-3
 
 
-def fit_margins(examples: DataFrame, traits: Sequence[str], label: str, classes: int) -> Column:
-    """Learn the ``label`` from the ``traits``, and return the expression that scores any row.
+def with_margins(rows: DataFrame, traits: Sequence[str], label: Column, classes: int) -> DataFrame:
+    """Learn the ``label`` from the rows that have one, and give all rows ``margins`` for it.
 
-    Traits are small integers or booleans, and may be null. Labels count from 0. The result is an
-    array with one margin per class; the difference of two margins is their log-odds.
+    Traits are small integers or booleans, and may be null. Labels count from 0. ``margins`` takes
+    the place of the traits, with one number per class; the difference of two is their log-odds.
     """
-    if examples.isEmpty():
-        return F.lit([0.0] * classes)
-    slots = [_nominal(_slot(trait), trait, SLOTS_PER_TRAIT) for trait in traits]
-    coded = examples.select(*slots, _nominal(F.col(label).cast("double"), "label", classes))
+    slots = {trait: _slot(trait) for trait in traits}
+    coded = materialize(rows.withColumns({"_label": label.cast("double"), **slots}))
+    examples = coded.where(F.isnotnull("_label"))
+    margins = [F.lit(0.0)] * classes
+    if not examples.isEmpty():
+        margins = _margins(_fit(examples, traits, classes), traits)
+    return coded.withColumn("margins", F.array(*margins)).drop("_label", *traits)
+
+
+def _fit(examples: DataFrame, traits: Sequence[str], classes: int) -> LogisticRegressionModel:
+    """Examples with equal traits and label count as one, with a weight."""
+    weighted = examples.groupBy(*traits, "_label").count()
+    declared = [_nominal(trait, SLOTS_PER_TRAIT) for trait in traits]
+    weighted = weighted.select(*declared, _nominal("_label", classes), "count")
     encoded = [f"{trait}_encoded" for trait in traits]
     stages = [
         OneHotEncoder(inputCols=list(traits), outputCols=encoded, dropLast=False),
         VectorAssembler(inputCols=encoded, outputCol="features"),
-        # The binomial family would predict the second class if all examples were of the first.
-        LogisticRegression(
-            family="multinomial",
-            weightCol="count",
-            regParam=REGULARISATION,
-            maxIter=MOST_ITERATIONS,
-            tol=TOLERANCE,
-        ),
     ]
-    model = Pipeline(stages=stages).fit(coded.groupBy(*traits, "label").count()).stages[-1]
+    vectors = Pipeline(stages=stages).fit(weighted).transform(weighted)
+    # The binomial family would predict the second class if all examples were of the first.
+    regression = LogisticRegression(
+        family="multinomial",
+        labelCol="_label",
+        weightCol="count",
+        regParam=REGULARISATION,
+        maxIter=MOST_ITERATIONS,
+        tol=TOLERANCE,
+    )
+    # Every iteration ships the lineage of its input, which would carry a name for each weight.
+    unnamed = vectors.select("features", "_label", "count").withMetadata("features", {})
+    return regression.fit(materialize(unnamed))
 
-    def margin(intercept: float, weights: np.ndarray) -> Column:
-        terms = (_constant(table)[_slot(trait)] for trait, table in zip(traits, weights))
-        return sum(terms, F.lit(intercept))
 
-    weights = model.coefficientMatrix.toArray().reshape(classes, len(traits), SLOTS_PER_TRAIT)
-    return F.array(*map(margin, model.interceptVector.toArray().tolist(), weights))
+def _margins(model: LogisticRegressionModel, traits: Sequence[str]) -> list[Column]:
+    slots = [F.col(trait) for trait in traits]
+    weights = model.coefficientMatrix.toArray().reshape(-1, len(traits), SLOTS_PER_TRAIT)
+    return [
+        sum((_constant(table)[slot] for table, slot in zip(tables, slots)), F.lit(intercept))
+        for intercept, tables in zip(model.interceptVector.toArray().tolist(), weights)
+    ]
 
 
 def _slot(trait: str) -> Column:
     return F.pmod(F.coalesce(F.col(trait).cast("int"), F.lit(-1)), F.lit(SLOTS_PER_TRAIT))
 
 
-def _nominal(value: Column, name: str, choices: int) -> Column:
+def _nominal(name: str, choices: int) -> Column:
     """Declaring the number of choices keeps a place for those that no example has."""
-    return value.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": choices}})
+    return F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": choices}})
 
 
 def _constant(numbers: np.ndarray) -> Column:

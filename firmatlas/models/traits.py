@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import division
 from firmatlas.functions.contacts import shows_email, shows_phone
+from firmatlas.functions.lookups import index_in
 from firmatlas.functions.parsing import parse_amount, parse_date
-from firmatlas.functions.text import Text, index_in
+from firmatlas.functions.text import Text
 from firmatlas.sources.schemas import STATED_SIZES, STATES
 
 DAYS_PER_QUARTER = 365.25 / 4

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import city_code
 from firmatlas.functions.contacts import email_filled_in, phone_filled_in
+from firmatlas.functions.lookups import LABEL_SEPARATOR
 from firmatlas.functions.parsing import parse_amount
-from firmatlas.functions.text import LABEL_SEPARATOR, contains_term
+from firmatlas.functions.text import contains_term
 from firmatlas.sources.schemas import ACTIVE
 
 # What the search form's status and size boxes say when they should not filter.

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import city_code
 from firmatlas.functions.contacts import email_filled_in, phone_filled_in
+from firmatlas.functions.lookups import label_code
 from firmatlas.functions.parsing import parse_amount
-from firmatlas.functions.text import Text, empty_to_null, label_code
+from firmatlas.functions.text import Text, empty_to_null
 from firmatlas.operators.filters import ANY_CHOICE
 from firmatlas.operators.frames import with_computed
 from firmatlas.operators.joins import join_skewed, with_company

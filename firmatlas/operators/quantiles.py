@@ -1,4 +1,4 @@
-"""Exact medians and exact shares of groups that are too large for one task."""
+"""Exact medians of groups that are too large for one task."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.operators.joins import join_skewed
-from firmatlas.operators.ranking import numbered
 from firmatlas.workspace import materialize
 
 # The sketch's rank error is at most one part in this many.
 SKETCH_ACCURACY = 10_000
-# A draw sorts only one of 2 ** DRAW_BITS equal slices of a group.
-DRAW_BITS = 12
 
 
 def aggregate_with_median(
@@ -45,30 +42,3 @@ def aggregate_with_median(
     upper = F.min(F.when(F.col("_up_to") * 2 > F.col("_all"), F.col("_value")))
     medians = ranks.groupBy("_group").agg(((lower + upper) / 2).alias("median"))
     return summary.join(medians, "_group").drop("_group", "_bounds")
-
-
-def draw_share(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
-    """Draw exactly one in ``one_in`` of each stratum's distinct rows, taking the ceiling.
-
-    Each row gets a ticket from a hash of its values, and the lowest tickets win, so the draw does
-    not depend on the order of the rows. Counts per slice of the ticket range show which slices win
-    as a whole; only the one slice in which the quota runs out is sorted. The result adds the
-    stratum's number of rows as ``candidates``.
-    """
-    ticket = F.xxhash64(F.lit(seed), *rows.columns)
-    distinct = rows.distinct().withColumn("_slice", F.shiftright(ticket, 64 - DRAW_BITS))
-    entrants = materialize(distinct)
-
-    whole = Window.partitionBy(stratum)
-    candidates = F.sum("count").over(whole)
-    quota = F.call_function("div", candidates + (one_in - 1), F.lit(one_in))
-    earlier = F.sum("count").over(whole.orderBy("_slice")) - F.col("count")
-    slices = entrants.groupBy(stratum, "_slice").count()
-    slices = slices.withColumns({"candidates": candidates, "_places": quota - earlier})
-
-    contenders = entrants.join(slices.where(F.col("_places") > 0), [stratum, "_slice"])
-    certain = contenders.where(F.col("_places") >= F.col("count"))
-    undecided = contenders.where(F.col("_places") < F.col("count"))
-    ranked = numbered(undecided, [ticket, *rows.columns], per=[stratum, "_slice"])
-    last_drawn = ranked.where(F.col("position") <= F.col("_places")).drop("position")
-    return certain.union(last_drawn).select(*rows.columns, "candidates")

@@ -26,11 +26,6 @@ def ascending(columns: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def nulls_last(*columns: str) -> list[Column]:
-    """Fields that make a struct compare by these columns with nulls last, for a ``min``."""
-    return [key for name in columns for key in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
-
-
 def numbered(rows: DataFrame, order: Sequence[Column], per: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, counted from 1. Only for rows that a limit or an aggregate has bounded."""
     window = Window.partitionBy(*per).orderBy(*order)

@@ -48,7 +48,7 @@ def near_texts(texts: DataFrame, most_edits: int, bucket_size: int = BUCKET_SIZE
 
 
 def _with_signatures(texts: DataFrame) -> DataFrame:
-    """Set one of 64 bits for every two adjacent characters. An edit changes at most four bits.
+    """Set one of 64 bits for every two adjacent characters. An edit clears at most two of them.
 
     In UTF-32 every character has four bytes, so a slice is found without walking the text.
     """
@@ -124,6 +124,8 @@ def _candidates(bucketed: DataFrame, most_edits: int) -> DataFrame:
     # Partitioned before the sides get their names, the entries are shuffled once for both.
     entries = bucketed.select("bucket", "id", "bits").repartition("bucket")
     one, other = (entries.toDF("bucket", f"id_{side}", f"bits_{side}") for side in "ab")
-    may_be_near = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= 4 * most_edits
-    pairs = one.join(other, "bucket").where((F.col("id_a") < F.col("id_b")) & may_be_near)
+    shared = F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
+    cleared = F.greatest(F.bit_count("bits_a"), F.bit_count("bits_b")) - shared
+    may_be_near = (F.col("id_a") < F.col("id_b")) & (cleared <= 2 * most_edits)
+    pairs = one.join(other, "bucket").where(may_be_near)
     return pairs.select("id_a", "id_b").distinct()

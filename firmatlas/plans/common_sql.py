@@ -1,9 +1,12 @@
 """Pieces of DuckDB SQL that the checking statements share."""
 
+from firmatlas.sources.schemas import STATES
+
 _WHITE_SPACE = r"\t\n\x0B\f\r\x{85}\p{Z}"
 
 TARGETS = "('4410105', '5710105', '4010105', '9810105', '0410105')"
 IN_CAMPAIGN = f"cnae_fiscal_principal IN {TARGETS} AND situacao_cadastral = '02'"
+IN_A_STATE = f"uf IN {STATES}"
 PAIRS = "estabelecimentos JOIN empresas USING (cnpj_basico)"
 FULL_ID = "lpad(cnpj_basico, 8, '0') || lpad(cnpj_ordem, 4, '0') || lpad(cnpj_dv, 2, '0')"
 PHONE = "ddd_1 || ' ' || telefone_1"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.codes import is_active, stated_city
 from firmatlas.functions.parsing import parse_date
 from firmatlas.functions.text import Text, empty_to_null
-from firmatlas.operators.frames import union_all
+from firmatlas.operators.frames import union_all, with_computed
 from firmatlas.operators.joins import with_description
 from firmatlas.operators.ranking import first_rows, numbered
 from firmatlas.sources.registry import Registry
@@ -36,23 +36,11 @@ def dashboard_refresh(
         "totals": F.lit("estabelecimentos"),
     }
     counts = tally(registry.establishments, values)
+    # Dates are counted as they are written, so each distinct text is parsed only once.
     year = opening_year("value", first_year).cast("string")
     value = F.when(F.col("panel") == "ano", year).otherwise(F.col("value"))
     panels = labelled(counts.withColumn("value", value), registry.activities)
-
-    own_figure = F.struct("label", "total")
-    active_figure = F.struct(F.lit("ativos").alias("label"), F.col("ativos").alias("total"))
-    figures = F.when(F.col("panel") == "totals", F.array(own_figure, active_figure))
-    # The zeros keep both labels on the dashboard when there are no establishments.
-    other_totals = registry.companies.agg(
-        F.count("*").alias("empresas"), F.lit(0).alias("estabelecimentos"), F.lit(0).alias("ativos")
-    ).unpivot([], None, "label", "total")
-    rows = union_all(
-        [
-            panels.select("panel", F.inline(figures.otherwise(F.array(own_figure)))),
-            other_totals.withColumn("panel", F.lit("totals")),
-        ]
-    )
+    rows = union_all([_with_active_total(panels), _company_total(registry.companies)])
     totals = rows.repartition("panel").groupBy("panel", "label").agg(F.sum("total").alias("total"))
     ranked = numbered(totals, _largest_first("label"), per=["panel"])
     is_shown = ~F.col("panel").isin("uf", "cnae") | (F.col("position") <= top)
@@ -92,8 +80,7 @@ def openings_by_year(
     """Count the establishments opened in each year from ``first_year`` on."""
     per_text = Registry(spark, source_dir).establishments.groupBy("data_inicio_atividade").count()
     year = opening_year("data_inicio_atividade", first_year).cast("bigint")
-    # A filter on the year would be pushed into the scan, and parse every row instead of every text.
-    per_year = per_text.select(F.explode(F.array(year)).alias("ano"), "count").dropna()
+    per_year = with_computed(per_text, ano=year).dropna()
     return per_year.groupBy("ano").agg(F.sum("count").alias("total")).coalesce(1).orderBy("ano")
 
 
@@ -142,6 +129,22 @@ def summed_counts() -> list[Column]:
     return [F.sum("total").alias("total"), F.sum("ativos").alias("ativos")]
 
 
+def _with_active_total(panels: DataFrame) -> DataFrame:
+    """Every panel's label and total. The active establishments get a row of their own in totals."""
+    own = F.struct("label", "total")
+    active = F.struct(F.lit("ativos").alias("label"), F.col("ativos").alias("total"))
+    figures = F.when(F.col("panel") == "totals", F.array(own, active)).otherwise(F.array(own))
+    return panels.select("panel", F.inline(figures))
+
+
+def _company_total(companies: DataFrame) -> DataFrame:
+    """The companies' row in totals. The zeros keep the other labels there for an empty table."""
+    totals = companies.agg(
+        F.count("*").alias("empresas"), F.lit(0).alias("estabelecimentos"), F.lit(0).alias("ativos")
+    )
+    return totals.unpivot([], None, "label", "total").withColumn("panel", F.lit("totals"))
+
+
 def _counts() -> list[Column]:
     return [F.count("*").alias("total"), F.count_if(is_active()).alias("ativos")]
 

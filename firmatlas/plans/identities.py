@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import is_head_office, stated_city
-from firmatlas.functions.text import empty_to_null, pick, strip, words
+from firmatlas.functions.lookups import pick
+from firmatlas.functions.text import empty_to_null, strip, words
 from firmatlas.operators.frames import union_all
 from firmatlas.operators.graphs import connected_components
 from firmatlas.operators.joins import join_skewed, with_company

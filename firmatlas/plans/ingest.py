@@ -177,6 +177,8 @@ def _stored_files(registry: Registry, kinds: Sequence[str]) -> DataFrame:
     if not kinds:
         return registry.spark.createDataFrame([], "kind string, records bigint, size_mb double")
     file = ["_metadata.file_path", "_metadata.file_size"]
-    rows = union_all(registry.table(kind).select(F.lit(kind).alias("kind"), *file) for kind in kinds)
+    rows = union_all(
+        registry.table(kind).select(F.lit(kind).alias("kind"), *file) for kind in kinds
+    )
     files = rows.groupBy("kind", "file_path", "file_size").agg(F.count("*").alias("records"))
     return files.select("kind", "records", (F.col("file_size") / (1 << 20)).alias("size_mb"))

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import all_activities, is_active, is_head_office, stated_city
 from firmatlas.functions.contacts import clean_phone
+from firmatlas.functions.keys import nulls_last
 from firmatlas.functions.parsing import parse_amount, parse_date
 from firmatlas.functions.text import empty_to_null, strip
 from firmatlas.operators.filters import Filters, codes_of
 from firmatlas.operators.frames import with_computed
 from firmatlas.operators.joins import narrowed_to, with_company, with_description
 from firmatlas.operators.matching import matching_establishments
-from firmatlas.operators.quantiles import draw_share
-from firmatlas.operators.ranking import nulls_last, top_per_group
+from firmatlas.operators.ranking import top_per_group
+from firmatlas.operators.sampling import draw_share
 from firmatlas.plans import presets
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import FULL_ID_PIECES, OPTED_IN, PERSON_PARTNER

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import decode
+from firmatlas.functions.lookups import decode
 from firmatlas.operators.frames import with_computed
 from firmatlas.sources.archives import (
     archive_blocks,

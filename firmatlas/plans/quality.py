@@ -1,17 +1,29 @@
 """Audits of the stored tables, to run after a load and before lists go out."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.functions.codes import check_digits, full_id, stated_city
+from firmatlas.functions.codes import check_digits, full_id, is_head_office, stated_city
+from firmatlas.functions.keys import fingerprint
+from firmatlas.functions.lookups import pick
 from firmatlas.functions.parsing import parse_amount, parse_date
-from firmatlas.functions.text import fingerprint, has_text, pick
+from firmatlas.functions.text import has_text
 from firmatlas.operators.frames import union_all, with_computed
+from firmatlas.plans import presets
 from firmatlas.sizing import on_all_cores
 from firmatlas.sources.registry import Registry
-from firmatlas.sources.schemas import COLUMNS, ESTABLISHMENT_KEY, LARGE_TABLES
+from firmatlas.sources.schemas import (
+    ABROAD,
+    COLUMNS,
+    ESTABLISHMENT_KEY,
+    LARGE_TABLES,
+    SIZE_NAMES,
+    STATES,
+    STATUS_NAMES,
+)
 
 TABLE_KEYS = {
     "empresas": ("cnpj_basico",),
@@ -89,7 +101,8 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     is read once and shuffled once, and nothing is joined.
     """
     registry = Registry(spark, source_dir)
-    entries = union_all(_link_entries(registry, table) for table in sorted({*LARGE_TABLES, *TARGETS}))
+    tables = sorted({*LARGE_TABLES, *TARGETS})
+    entries = union_all(_link_entries(registry, table) for table in tables)
     uses = [F.count_if(F.col("source") == n).alias(table) for n, table in enumerate(LARGE_TABLES)]
     values = entries.groupBy("target", "value").agg(
         *uses, F.bool_or(F.isnull("source")).alias("is_key")
@@ -119,6 +132,45 @@ def check_digit_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return wrong.groupBy("cnpj_completo", "expected_dv").agg(F.count("*").alias("total"))
 
 
+def rule_violations(
+    spark: SparkSession, source_dir: str, as_of: date = presets.SNAPSHOT_DAY
+) -> DataFrame:
+    """Count the values that cannot be right, by rule: unknown codes, dates out of order and more.
+
+    Such rows slip through filters or distort the figures over time. ``checked`` counts the rows
+    that have what a rule needs, or the companies for the rules on head offices.
+    """
+    registry = Registry(spark, source_dir)
+    dated = registry.establishments.withColumns(
+        {
+            "opening": parse_date("data_inicio_atividade"),
+            "status_day": parse_date("data_situacao_cadastral"),
+        }
+    )
+    per_company = registry.establishments.groupBy("cnpj_basico")
+    return union_all(
+        [
+            _violations(
+                registry.companies,
+                unknown_size=~F.col("porte_empresa").isin(*SIZE_NAMES),
+                negative_capital=parse_amount("capital_social") < 0,
+            ),
+            _violations(
+                dated,
+                unknown_status=~F.col("situacao_cadastral").isin(*STATUS_NAMES),
+                unknown_state=~F.col("uf").isin(*STATES, ABROAD),
+                opened_in_the_future=F.col("opening") > as_of,
+                status_before_opening=F.col("status_day") < F.col("opening"),
+            ),
+            _violations(
+                per_company.agg(F.count_if(is_head_office()).alias("head_offices")),
+                no_head_office=F.col("head_offices") == 0,
+                several_head_office_rows=F.col("head_offices") > 1,
+            ),
+        ]
+    )
+
+
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the nulls, blanks, distinct values, greatest length and commonest value of each column.
 
@@ -153,6 +205,19 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.drop("slot").fillna(0, ["total", "null_count", "blank_count", "top_count"])
 
 
+def _violations(rows: DataFrame, **is_broken: Column) -> DataFrame:
+    """Each ``rule`` with the rows that it could be ``checked`` on and its ``violations``."""
+    reports = [
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.count(rule).alias("checked"),
+            F.count_if(rule).alias("violations"),
+        )
+        for rule in is_broken
+    ]
+    return rows.withColumns(is_broken).agg(F.inline(F.array(*reports)))
+
+
 def _link_entries(registry: Registry, table: str) -> DataFrame:
     """Each ``value`` by which a table points at a ``target``, and its own keys if it is one.
 

@@ -4,9 +4,11 @@ from firmatlas.plans.common_sql import (
     CAPITAL,
     CITY,
     FULL_ID,
+    IN_A_STATE,
     OPENING,
     amount,
     count_where,
+    day,
     has_text,
 )
 from firmatlas.sources.schemas import COLUMNS, LARGE_TABLES
@@ -108,3 +110,26 @@ def _profile(table: str, column: str) -> str:
 COLUMN_PROFILE = " UNION ALL ".join(
     _profile(table, column) for table in LARGE_TABLES for column in COLUMNS[table]
 )
+
+_HEAD_OFFICES = f"""(
+    SELECT {count_where("identificador_matriz_filial = '1'")} AS head_offices
+    FROM estabelecimentos GROUP BY cnpj_basico
+)"""
+_RULES = [
+    ("unknown_size", "empresas", "porte_empresa NOT IN ('00', '01', '03', '05')"),
+    ("negative_capital", "empresas", f"{CAPITAL} < 0"),
+    ("unknown_status", "estabelecimentos", "situacao_cadastral NOT SIMILAR TO '0[12348]'"),
+    ("unknown_state", "estabelecimentos", f"NOT ({IN_A_STATE} OR uf = 'EX')"),
+    ("opened_in_the_future", "estabelecimentos", f"{OPENING} > DATE '2025-09-30'"),
+    ("status_before_opening", "estabelecimentos", f"{day('data_situacao_cadastral')} < {OPENING}"),
+    ("no_head_office", _HEAD_OFFICES, "head_offices = 0"),
+    ("several_head_office_rows", _HEAD_OFFICES, "head_offices > 1"),
+]
+
+RULE_VIOLATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{rule}' AS rule, count({is_broken}) AS checked, {count_where(is_broken)} AS violations
+    FROM {rows}
+    """
+    for rule, rows, is_broken in _RULES
+)

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import fingerprint, pick
+from firmatlas.functions.keys import fingerprint
+from firmatlas.functions.lookups import pick
 from firmatlas.operators.frames import union_all
 from firmatlas.operators.joins import join_skewed
 from firmatlas.session import run_together
@@ -41,25 +42,14 @@ def release_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         release.withColumns({"in_new": F.lit(age == 0), "in_old": F.lit(age == 1)})
         for age, release in enumerate(releases)
     ).dropna(subset=key)
-    sides = [F.bool_or(side).alias(side) for side in ("in_new", "in_old")]
-    in_both = F.col("in_new") & F.col("in_old")
 
-    versions = rows.groupBy(*key, *fingerprint(COMPARED_COLUMNS)).agg(*sides)
-    keys = versions.groupBy(*key).agg(*sides, F.bool_and(in_both).alias("is_same"))
-    unequal = materialize(keys.where(~F.col("is_same")))
-    came_or_went = unequal.where(~in_both).select(
+    unequal = materialize(_keys_with_unequal_rows(rows))
+    came_or_went = unequal.where(~_in_both()).select(
         *key, F.when(F.col("in_new"), "added").otherwise("removed").alias("change")
     )
-
-    kept_keys = unequal.where(in_both).select(*key)
-    suspects = join_skewed(rows, kept_keys, key, "left_semi", salt_by=scan_position())
-    cells = suspects.select("*", F.posexplode(F.array(*COMPARED_COLUMNS)).alias("index", "value"))
-    one_sided = cells.groupBy(*key, "index", "value").agg(*sides).where(~in_both)
-    changed = one_sided.groupBy(*key).agg(
-        F.lit("changed").alias("change"),
-        _column_names(F.collect_set("index")).alias("changed_columns"),
-    )
-    return union_all([came_or_went, changed])
+    stayed = unequal.where(_in_both()).select(*key)
+    suspects = join_skewed(rows, stayed, key, "left_semi", salt_by=scan_position())
+    return union_all([came_or_went, _changed_columns(suspects)])
 
 
 def release_upsert(
@@ -148,6 +138,26 @@ def newest_releases(landed: DataFrame, count: int) -> list[DataFrame]:
     return releases
 
 
-def _column_names(indexes: Column) -> Column:
-    names = F.transform(F.sort_array(indexes), lambda index: pick(COMPARED_COLUMNS, index))
-    return F.array_join(names, ",")
+def _keys_with_unequal_rows(rows: DataFrame) -> DataFrame:
+    """The keys with a row that only one release has, and the releases that have the key."""
+    versions = rows.groupBy(*ESTABLISHMENT_KEY, *fingerprint(COMPARED_COLUMNS)).agg(*_presence())
+    is_same = F.bool_and(_in_both()).alias("is_same")
+    return versions.groupBy(*ESTABLISHMENT_KEY).agg(*_presence(), is_same).where(~F.col("is_same"))
+
+
+def _changed_columns(rows: DataFrame) -> DataFrame:
+    """The keys with a value that only one release has, and the columns of those values."""
+    cells = rows.select("*", F.posexplode(F.array(*COMPARED_COLUMNS)).alias("index", "value"))
+    values = cells.groupBy(*ESTABLISHMENT_KEY, "index", "value").agg(*_presence())
+    indexes = F.sort_array(F.collect_set("index"))
+    names = F.array_join(F.transform(indexes, lambda index: pick(COMPARED_COLUMNS, index)), ",")
+    per_key = values.where(~_in_both()).groupBy(*ESTABLISHMENT_KEY)
+    return per_key.agg(F.lit("changed").alias("change"), names.alias("changed_columns"))
+
+
+def _presence() -> list[Column]:
+    return [F.bool_or(side).alias(side) for side in ("in_new", "in_old")]
+
+
+def _in_both() -> Column:
+    return F.col("in_new") & F.col("in_old")

@@ -6,7 +6,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import label, strip, words
+from firmatlas.functions.lookups import label
+from firmatlas.functions.text import strip, words
 from firmatlas.operators.filters import Filters
 from firmatlas.operators.frames import with_computed
 from firmatlas.operators.matching import first_pairs, matching_pairs

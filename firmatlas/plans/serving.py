@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.functions.codes import activity_order, city_code, full_id, is_active, punctuated_id
+from firmatlas.functions.codes import (
+    activity_order,
+    city_code,
+    full_id,
+    is_active,
+    punctuated_id,
+    stated_city,
+)
 from firmatlas.functions.contacts import phone
+from firmatlas.functions.lookups import decode
 from firmatlas.functions.parsing import parse_amount, parse_date
-from firmatlas.functions.text import decode, empty_to_null
+from firmatlas.functions.text import empty_to_null
 from firmatlas.operators.joins import with_company, with_description
 from firmatlas.sources.exports import write_table
 from firmatlas.sources.registry import Registry, table_path
-from firmatlas.sources.schemas import FULL_ID_PIECES, OPTED_IN, STATUS_NAMES
+from firmatlas.sources.schemas import FULL_ID_PIECES, OPTED_IN, STATES, STATUS_NAMES
 from firmatlas.workspace import output_folder
 
 
@@ -80,6 +88,26 @@ def company_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def cities_with_states(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Write the city list with the state that most of each city's establishments give.
+
+    The published list names no states. With this one in its place, ``filter_options`` narrows the
+    cities to the chosen states. ``agreement`` is the winner's share of the rows with a real state.
+    """
+    registry = Registry(spark, source_dir)
+    located = registry.establishments.where(F.col("uf").isin(*STATES))
+    votes = located.groupBy(stated_city().alias("codigo"), "uf").count()
+    states = votes.groupBy("codigo").agg(
+        F.min_by("uf", F.struct(-F.col("count"), "uf")).alias("uf"),
+        (F.max("count") / F.sum("count")).alias("agreement"),
+    )
+    cities = registry.cities.select("codigo", "descricao").join(states, "codigo", "left")
+    folder = output_folder(spark, "cities", target_dir)
+    return write_table(cities, table_path(folder, "cities_with_states"))
+
+
 def partner_counts(partners: DataFrame) -> DataFrame:
     """Each company with the number of its distinct ``partners``, by name and number."""
     partner = F.struct("nome_socio", "cnpj_cpf_socio")

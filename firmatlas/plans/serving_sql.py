@@ -4,8 +4,10 @@ from firmatlas.plans.common_sql import (
     CAPITAL,
     CITY,
     FULL_ID,
+    IN_A_STATE,
     OPENING,
     PHONE,
+    STATED_CITY,
     city_name,
     description,
     punctuated,
@@ -49,3 +51,13 @@ SELECT c.cnpj_basico, razao_social, capital, count(DISTINCT cnpj_ordem) AS estab
 FROM companies c LEFT JOIN estabelecimentos e ON e.cnpj_basico = c.cnpj_basico
 GROUP BY c.cnpj_basico, razao_social, capital
 """
+
+CITIES_WITH_STATES = f"""
+SELECT codigo, descricao, uf, agreement
+FROM municipios LEFT JOIN (
+    SELECT codigo, uf, count(*) / sum(count(*)) OVER (PARTITION BY codigo) AS agreement
+    FROM (SELECT {STATED_CITY} AS codigo, uf FROM estabelecimentos WHERE {IN_A_STATE})
+    GROUP BY codigo, uf
+    QUALIFY row_number() OVER (PARTITION BY codigo ORDER BY count(*) DESC, uf) = 1
+) USING (codigo)
+"""

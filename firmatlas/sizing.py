@@ -9,6 +9,8 @@ from firmatlas.session import shuffle_partitions
 TASK_BYTES = 128 << 20
 # Above this much input per core, a scan has enough row groups to keep every core busy.
 AMPLE_BYTES_PER_CORE = 1 << 30
+# With less input than this, a task costs more to start than it saves.
+LEAST_TASK_BYTES = 256 << 10
 # No sample is thinner than this, even where the size of its table is unknown.
 LEAST_FRACTION = 1e-6
 
@@ -56,11 +58,12 @@ def on_all_cores(scanned: DataFrame) -> DataFrame:
     Spark cannot split a row group, and a modest table often has only one. A large table is
     returned as it is, so what this shuffles is bounded by the size of the cluster.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(scanned) > cores * AMPLE_BYTES_PER_CORE:
+    size, cores = input_bytes(scanned), scanned.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // LEAST_TASK_BYTES, cores)
+    if tasks < 2 or size > cores * AMPLE_BYTES_PER_CORE:
         return scanned
     if not fits_broadcast(scanned):
-        busy_tasks = scanned.select(F.spark_partition_id()).distinct().count()
-        if busy_tasks * 2 >= cores:
+        scanning_tasks = scanned.select(F.spark_partition_id()).distinct().count()
+        if scanning_tasks * 2 >= tasks:
             return scanned
-    return scanned.repartition(cores, scan_position())
+    return scanned.repartition(tasks, scan_position())

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import decode
+from firmatlas.functions.lookups import decode
 from firmatlas.sources.archives import ORIGIN, archive_blocks
 from firmatlas.sources.schemas import COLUMNS, MISSING_MARKERS
 from firmatlas.sources.unzip import FIELD, RECORD

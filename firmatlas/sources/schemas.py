@@ -119,6 +119,7 @@ STATES = (
     "AC", "AL", "AM", "AP", "BA", "CE", "DF", "ES", "GO", "MA", "MG", "MS", "MT", "PA",
     "PB", "PE", "PI", "PR", "RJ", "RN", "RO", "RR", "RS", "SC", "SE", "SP", "TO",
 )
+ABROAD = "EX"
 
 HEAD_OFFICE = "1"
 COMPANY_PARTNER = "1"

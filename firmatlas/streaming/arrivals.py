@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import descending
+from firmatlas.functions.keys import descending
 from firmatlas.operators.frames import union_all
 from firmatlas.plans.ingest import load_archives
 from firmatlas.sizing import on_all_cores

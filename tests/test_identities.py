@@ -18,7 +18,7 @@ PEOPLE = {
     "namesake": [("6", "JOÃO DA SILVA PRADO", "***222222**", "4")],
     "same number": [("7", "MARIA LIMA COSTA", "***111111**", "4")],
     "same name and number, far older": [("8", "JOÃO DA SILVA PRADA", "***111111**", "9")],
-    "had a birthday": [("1", "ANA REIS", "***333333**", "2"), ("2", "ANA REIS", "***333333**", "3")],
+    "grew older": [("1", "ANA REIS", "***333333**", "2"), ("2", "ANA REIS", "***333333**", "3")],
     "twin": [("9", "RUI MELO", "***444444**", "6")],
     "other twin": [("9", "RUI MELO", "***555555**", "6")],
     "either twin": [("9", "RUI MELO", None, "6")],

@@ -48,11 +48,21 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, as_if_large):
 def test_copies_of_one_row_in_one_file_are_spread_too(spark, as_if_large):
     copies = materialize(spark.range(8000, numPartitions=1).select(F.lit("7").alias("cnpj_basico")))
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": False}):
-        for rows in (with_company(copies, copies.distinct()), on_all_cores(copies)):
-            sizes = Counter(rows.select(F.spark_partition_id()).collect())
-            tasks = rows.rdd.getNumPartitions()
-            assert sizes.total() == 8000 and max(sizes.values()) < 1.6 * 8000 / tasks
-            assert tasks >= min(8, spark.sparkContext.defaultParallelism)
+        joined = with_company(copies, copies.distinct())
+        sizes = Counter(joined.select(F.spark_partition_id()).collect())
+    assert sizes.total() == 8000 and max(sizes.values()) < sizes.total() / 5
+
+
+def test_a_table_is_only_repartitioned_if_few_tasks_would_scan_it(spark, as_if_large):
+    cores = spark.sparkContext.defaultParallelism
+    in_one_piece, in_pieces = (
+        materialize(spark.range(50_000 * cores, numPartitions=files).select(F.rand(0).alias("x")))
+        for files in (1, cores)
+    )
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "512k"}):
+        assert on_all_cores(in_pieces) is in_pieces
+        busy_tasks = on_all_cores(in_one_piece).select(F.spark_partition_id()).distinct()
+        assert busy_tasks.count() * 2 >= cores
 
 
 def test_many_copies_do_not_pass_for_a_small_table(spark):
