@@ -16,7 +16,7 @@ from firmatlas.functions.parsing import parse_amount
 from firmatlas.functions.text import Text, empty_to_null
 from firmatlas.operators.filters import ANY_CHOICE
 from firmatlas.operators.frames import with_computed
-from firmatlas.operators.joins import join_skewed, with_company
+from firmatlas.operators.joins import company_versions, join_skewed, with_company
 from firmatlas.sizing import scan_position
 from firmatlas.sources.schemas import ACTIVE, ESTABLISHMENT_KEY
 
@@ -97,13 +97,9 @@ def prospect_matches(
 
 
 def audiences(forms: DataFrame, companies: DataFrame, establishments: DataFrame) -> DataFrame:
-    """The matches of prospect forms, for counting: each stands for ``copies`` rows of a list.
-
-    A company's repeated rows are counted before the join, instead of multiplying its branches.
-    """
-    versions = companies.groupBy("cnpj_basico", "porte_empresa", "capital_social")
-    counted = versions.agg(F.count("*").alias("copies"))
-    return prospect_matches(forms, counted, establishments)
+    """The matches of prospect forms, for counting: each stands for ``copies`` rows of a list."""
+    versions = company_versions(companies, "porte_empresa", "capital_social")
+    return prospect_matches(forms, versions, establishments)
 
 
 def search_matches(forms: DataFrame, companies: DataFrame, establishments: DataFrame) -> DataFrame:

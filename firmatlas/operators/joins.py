@@ -79,6 +79,17 @@ def with_company(
     return join_skewed(scanned, companies, "cnpj_basico", how, keys_like, scan_position())
 
 
+def company_versions(companies: DataFrame, *facts: Column | str) -> DataFrame:
+    """Each company's ``facts``, in rows that each stand for a number of ``copies``.
+
+    Counting equal rows together takes a shuffle of its own, so a large table is spared it unless
+    some company is repeated often enough to overload a task of the join.
+    """
+    if fits_broadcast(companies) or hot_key_shares(companies, ["cnpj_basico"]):
+        return companies.groupBy("cnpj_basico", *facts).agg(F.count("*").alias("copies"))
+    return companies.select("cnpj_basico", *facts, F.lit(1).cast("bigint").alias("copies"))
+
+
 def with_description(
     facts: DataFrame, code: Column | str, code_list: DataFrame, name: str
 ) -> DataFrame:

@@ -64,8 +64,7 @@ def registry_ingest(
 
 def table_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the files, rows and size in MiB of every stored registry table that has rows."""
-    registry = Registry(spark, source_dir)
-    files = _stored_files(registry, [kind for kind in KINDS if registry.has(kind)])
+    files = _stored_files(Registry(spark, source_dir), KINDS)
     return files.groupBy("kind").agg(
         F.count("*").alias("files"),
         F.sum("records").alias("records"),
@@ -174,11 +173,6 @@ def _log_skipped(found_members: DataFrame, found: dict[str | None, int]) -> None
 
 def _stored_files(registry: Registry, kinds: Sequence[str]) -> DataFrame:
     """Rows and size of each file of these tables. No column of the files has to be read."""
-    if not kinds:
-        return registry.spark.createDataFrame([], "kind string, records bigint, size_mb double")
-    file = ["_metadata.file_path", "_metadata.file_size"]
-    rows = union_all(
-        registry.table(kind).select(F.lit(kind).alias("kind"), *file) for kind in kinds
-    )
+    rows = registry.row_origins(kinds)
     files = rows.groupBy("kind", "file_path", "file_size").agg(F.count("*").alias("records"))
     return files.select("kind", "records", (F.col("file_size") / (1 << 20)).alias("size_mb"))

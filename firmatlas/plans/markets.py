@@ -10,7 +10,7 @@ from firmatlas.functions.contacts import shows_email
 from firmatlas.functions.parsing import parse_amount, parse_date
 from firmatlas.operators.baskets import co_occurrences
 from firmatlas.operators.frames import with_computed
-from firmatlas.operators.joins import with_description, with_known_code
+from firmatlas.operators.joins import company_versions, with_description, with_known_code
 from firmatlas.operators.quantiles import aggregate_with_median
 from firmatlas.plans import presets
 from firmatlas.sources.registry import Registry
@@ -32,15 +32,15 @@ def segment_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("cnpj_basico", "uf", division().alias("division"))
         .agg(F.count("*").alias("branches"), F.count_if(shows_email()).alias("with_email"))
     )
-    sizes = registry.companies.groupBy("cnpj_basico", "porte_empresa").count()
+    sizes = company_versions(registry.companies, "porte_empresa")
     is_in_several = F.count("*").over(Window.partitionBy("cnpj_basico")) > 1
     segments = (
         branches.join(sizes, "cnpj_basico")
         .withColumn("company_in_several", F.when(is_in_several, F.col("cnpj_basico")))
         .groupBy(*SEGMENT, "company_in_several")
         .agg(
-            F.sum(F.col("branches") * F.col("count")).alias("total"),
-            F.sum(F.col("with_email") * F.col("count")).alias("com_email"),
+            F.sum(F.col("branches") * F.col("copies")).alias("total"),
+            F.sum(F.col("with_email") * F.col("copies")).alias("com_email"),
             F.count_if(F.isnull("company_in_several")).alias("only_here"),
         )
     )

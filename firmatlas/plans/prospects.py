@@ -10,7 +10,7 @@ from firmatlas.functions.codes import city_code, full_id, padded_company_id, pun
 from firmatlas.functions.contacts import phone, shows_email, shows_phone
 from firmatlas.functions.text import has_text
 from firmatlas.operators.filters import Filters
-from firmatlas.operators.joins import with_company, with_description
+from firmatlas.operators.joins import company_versions, with_company, with_description
 from firmatlas.operators.matching import first_pairs, matching_pairs
 from firmatlas.operators.ranking import ascending, numbered
 from firmatlas.plans import presets
@@ -149,8 +149,8 @@ def filter_impact(
         return [condition.eqNullSafe(True).alias(name) for name, condition in conditions.items()]
 
     branches = registry.establishments.select("*", *outcomes(on_branch))
-    companies = registry.companies.groupBy("cnpj_basico", *outcomes(on_company)).count()
-    patterns = with_company(branches, companies).groupBy(*names).agg(F.sum("count").alias("rows"))
+    companies = company_versions(registry.companies, *outcomes(on_company))
+    patterns = with_company(branches, companies).groupBy(*names).agg(F.sum("copies").alias("rows"))
     failures = sum((~F.col(name)).cast("int") for name in names)
     per_filter = patterns.unpivot(["rows", failures.alias("failures")], names, "filter", "passes")
     passes, rows = F.col("passes"), F.col("rows")

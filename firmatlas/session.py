@@ -10,7 +10,14 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Split a skewed join even where a later step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates about as many classes as Spark keeps by default. With more room, a session
+    # that serves many requests does not compile and warm up the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session brings its own jars, so compiling need not ask for each class over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python line for every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,5 +1,6 @@
 """The stored registry: a folder with one Parquet table per kind, as a file or a directory."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -19,6 +20,8 @@ CITY_COLUMN_NAMES = {
     "uf": ("uf", "sigla_uf", "estado", "sg_uf"),
 }
 
+_ORIGIN_SCHEMA = "kind string, file_path string, file_size bigint, folder string"
+
 
 class UnreadableTable(RuntimeError):
     """A table is absent, damaged or lacks columns. The jobs fail rather than report zeros."""
@@ -98,6 +101,20 @@ class Registry:
         """The city list with the padding taken off its names."""
         return self.cities.select("codigo", strip("descricao").alias("descricao"))
 
+    def row_origins(self, kinds: Sequence[str] = KINDS) -> DataFrame:
+        """For counting: every row of those of the tables that exist, with no more than its origin.
+
+        The columns are ``kind``, ``file_path``, ``file_size`` and, for tables that the load wrote,
+        the release's ``folder``. It is a single scan, however many tables there are.
+        """
+        paths = [self.path(kind) for kind in kinds if self.has(kind)]
+        if not paths:
+            return self.spark.createDataFrame([], _ORIGIN_SCHEMA)
+        rows = self.spark.read.schema("folder string").parquet(*paths, recursiveFileLookup=True)
+        kind = F.regexp_extract("_metadata.file_path", rf".*/({'|'.join(kinds)})\.parquet(/|$)", 1)
+        file = "_metadata.file_path", "_metadata.file_size"
+        return rows.select(kind.alias("kind"), *file, "folder")
+
     def verify(self, *names: str) -> None:
         """Open the named registry tables now, and raise one error that lists all faulty ones."""
         outcomes = run_together(self.spark, *(lambda n=name: self._fault(n) for name in names))

@@ -63,7 +63,13 @@ _LAST_QUOTE_OF_FIELD = re.compile(rb'[^";\n]"(?=[;\r\n])')
 
 # What zipfile raises for a damaged, encrypted or unsupported archive.
 _ARCHIVE_FAULTS = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError,
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
 )
 
 
@@ -182,6 +188,9 @@ def _sound_archive(
 
 def _verify_checksums(archive: zipfile.ZipFile) -> None:
     for entry in _members(archive):
+        # A seek to a wild offset would fail like a file system that is down.
+        if not 0 <= entry.header_offset < archive.start_dir:
+            raise zipfile.BadZipFile(f"{entry.filename} lies outside the archive")
         with archive.open(entry) as stream:
             while stream.read(BLOCK_BYTES):
                 pass

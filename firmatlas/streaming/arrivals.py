@@ -45,14 +45,15 @@ def stream_ingest(
     files = arriving_files(Registry(spark, source_dir), files_per_batch)
     catch_up(files, load, target.folder, "ingest")
 
-    def counted(table: str, figure: str) -> DataFrame:
-        rows = read_table(spark, target.path(table), "folder string, kind string")
-        kind = F.lit(table) if table in KINDS else F.col("kind")
-        return rows.select("folder", kind.alias("kind"), F.lit(True).alias(figure))
-
-    loaded = [counted(kind, "records") for kind in KINDS]
-    figures = union_all([counted("members", "files"), *loaded, counted("quarantine", "rejected")])
-    counts = [F.count(figure).alias(figure) for figure in ("files", "records", "rejected")]
+    counted = {
+        "files": read_table(spark, target.path("members"), "folder string, kind string"),
+        "records": target.row_origins(),
+        "rejected": read_table(spark, target.path("quarantine"), "folder string, kind string"),
+    }
+    figures = union_all(
+        rows.select("folder", "kind", F.lit(True).alias(figure)) for figure, rows in counted.items()
+    )
+    counts = [F.count(figure).alias(figure) for figure in counted]
     return figures.where(F.col("kind").isin(*KINDS)).groupBy("folder", "kind").agg(*counts)
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions import codes, contacts, text
+from firmatlas.functions import codes, contacts, keys, lookups, text
 from firmatlas.functions.html import anchor_targets
 from firmatlas.functions.parsing import parse_amount, parse_date
 from firmatlas.functions.urls import resolve_url
@@ -77,19 +77,25 @@ def test_words_lose_case_and_accents(spark):
 
 
 def test_a_label_code_ends_at_the_first_separator(spark):
-    check(spark, text.label_code("value"), {"01 - a - b": "01", "01": "01", "01-a": "01-a"})
+    check(spark, lookups.label_code("value"), {"01 - a - b": "01", "01": "01", "01-a": "01-a"})
+
+
+def test_a_choice_is_found_by_its_index_and_back(spark):
+    index = lookups.index_in(["01", "03"], "value")
+    check(spark, index, {"01": 0, "03": 1, "3": None, None: None})
+    check(spark, lookups.pick(["01", "03"], index), {"03": "03", "3": None, None: None})
 
 
 def test_descending_reverses_the_order_of_texts(spark):
     values = ["", " ", "0", "00", "02", "020", "1", "a", "é", "\N{SNOWMAN}"]
-    keys = applied(spark, text.descending("value"), values)
-    assert sorted(values, key=keys.get) == sorted(values, reverse=True)
+    reversing = applied(spark, keys.descending("value"), values)
+    assert sorted(values, key=reversing.get) == sorted(values, reverse=True)
 
 
 def test_fingerprints_tell_nulls_blanks_and_shifts_apart(spark):
     values = [None, "", "a", "aa", "hash_1", "hash_2"]
     pairs = spark.createDataFrame([(x, y) for x in values for y in values], "x string, y string")
-    assert pairs.select(text.fingerprint(["x", "y"])).distinct().count() == len(values) ** 2
+    assert pairs.select(keys.fingerprint(["x", "y"])).distinct().count() == len(values) ** 2
 
 
 def test_ids_are_padded_cut_and_punctuated(spark):

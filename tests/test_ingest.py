@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -196,6 +197,24 @@ def test_an_archive_with_a_damaged_member_is_left_out_as_a_whole(spark, tmp_path
     assert_same_rows(statuses, [("damaged.zip", "unreadable"), ("sound.zip", "ok")])
 
 
+@pytest.mark.parametrize("in_row", [True, False], ids=["in a row", "on storage"])
+def test_no_damaged_byte_of_an_archive_stops_the_load_or_alters_a_record(tmp_path, in_row):
+    with patch("zipfile.ZIP64_LIMIT", 1):
+        sound = zipped({"é/EMPRE": "1;first"})
+    # Made up for the test: every way to spoil one byte with one of four values.
+    spoilt = [
+        sound[:place] + bytes([value]) + sound[place + 1 :]
+        for place in range(len(sound))
+        for value in (0, 127, 255, sound[place] ^ 8)
+    ]
+    files = landed({f"f/{number}.zip": content for number, content in enumerate(spoilt)})
+    for file in [] if in_row else files:
+        (tmp_path / file["file_name"]).write_bytes(file["content"])
+        file |= {"content": None, "location": str(tmp_path / file["file_name"])}
+    batches = unzip.cut_into_blocks([pa.RecordBatch.from_pylist(files)], KINDS, 64)
+    assert {row["block"] for batch in batches for row in batch.to_pylist()} == {b"1;first", None}
+
+
 def test_one_large_member_is_parsed_by_many_tasks(spark, tmp_path):
     text = random_records(4000)
     source = write_registry(tmp_path, landed_files=landed({"f/a.zip": zipped({"CNAE": text})}))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firmatlas.operators import quantiles, ranking
 from firmatlas.operators.baskets import co_occurrences
 from firmatlas.operators.graphs import connected_components, distances_from_roots
-from firmatlas.operators.joins import join_skewed, narrowed_to, with_company
+from firmatlas.operators.joins import company_versions, join_skewed, narrowed_to, with_company
 from firmatlas.operators.similarity import near_texts
 from firmatlas.sizing import fits_broadcast, on_all_cores
 from firmatlas.workspace import materialize
@@ -53,6 +53,13 @@ def test_copies_of_one_row_in_one_file_are_spread_too(spark, as_if_large):
     assert sizes.total() == 8000 and max(sizes.values()) < sizes.total() / 5
 
 
+@pytest.mark.parametrize(("repeats", "rows_of_it"), [(2, 2), (500, 1)])
+def test_only_a_much_repeated_company_is_counted_together(spark, as_if_large, repeats, rows_of_it):
+    rows = table(spark, [("1", "a")] * repeats + [("2", None)], "cnpj_basico string, name string")
+    expected = [("1", "a", repeats // rows_of_it)] * rows_of_it + [("2", None, 1)]
+    assert_same_rows(company_versions(rows, "name"), expected)
+
+
 def test_a_table_is_only_repartitioned_if_few_tasks_would_scan_it(spark, as_if_large):
     cores = spark.sparkContext.defaultParallelism
     in_one_piece, in_pieces = (
