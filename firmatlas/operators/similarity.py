@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmatlas.functions.signatures import WORDS, may_be_within, signature
 from firmatlas.operators.frames import union_all
 from firmatlas.operators.joins import join_skewed, narrowed_to
 from firmatlas.workspace import materialize
@@ -29,7 +30,8 @@ def near_texts(texts: DataFrame, most_edits: int, bucket_size: int = BUCKET_SIZE
     and distance. Buckets hold only ids and signatures; the few pairs that these leave possible are
     then given their texts and measured.
     """
-    known = materialize(_with_signatures(texts).withColumn("id", F.monotonically_increasing_id()))
+    signed = texts.withColumn("signature", signature("text")).select("group", "text", "signature.*")
+    known = materialize(signed.withColumn("id", F.monotonically_increasing_id()))
     bucketed = _in_small_buckets(known, most_edits, bucket_size)
     candidates = materialize(_candidates(bucketed, most_edits))
 
@@ -47,22 +49,6 @@ def near_texts(texts: DataFrame, most_edits: int, bucket_size: int = BUCKET_SIZE
     )
 
 
-def _with_signatures(texts: DataFrame) -> DataFrame:
-    """Set one of 64 bits for every two adjacent characters. An edit clears at most two of them.
-
-    In UTF-32 every character has four bytes, so a slice is found without walking the text.
-    """
-    zero, one = (F.lit(number).cast("bigint") for number in (0, 1))
-
-    def with_bigram(bits: Column, start: Column) -> Column:
-        bit = F.call_function("shiftleft", one, F.hash(F.substring("utf32", start, 8)))
-        return bits.bitwiseOR(bit)
-
-    starts = F.sequence(F.lit(1), F.length("utf32") + 1, F.lit(4))
-    encoded = texts.withColumn("utf32", F.encode("text", "UTF-32"))
-    return encoded.select("group", "text", F.aggregate(starts, zero, with_bigram).alias("bits"))
-
-
 def _in_small_buckets(texts: DataFrame, most_edits: int, bucket_size: int) -> DataFrame:
     """Each text in one or more buckets, such that any two near texts of a group share one."""
     fraction = min(SAMPLED_PER_BUCKET / bucket_size, 1.0)
@@ -73,7 +59,7 @@ def _in_small_buckets(texts: DataFrame, most_edits: int, bucket_size: int) -> Da
         return materialize(counts.where(F.col("count") > bucket_size * fraction).select("bucket"))
 
     whole_group = F.xxhash64("group").alias("bucket")
-    rows = texts.select("id", "bits", whole_group, F.col("text").alias("rest"))
+    rows = texts.select("id", *WORDS, whole_group, F.col("text").alias("rest"))
     oversized = oversized_in(rows.sample(fraction, seed=0))
     settled = []
     while not oversized.isEmpty():
@@ -105,7 +91,7 @@ def _split(texts: DataFrame, most_edits: int) -> DataFrame:
         .select("*", F.inline(F.array(*cuts)))
         .select(
             "id",
-            "bits",
+            *WORDS,
             F.xxhash64("bucket", "piece", F.substring("rest", start + 1, width)).alias("bucket"),
             F.overlay("rest", F.lit(""), start + 1, width).alias("rest"),
         )
@@ -122,10 +108,11 @@ def _width(length: Column, most_edits: int) -> Column:
 def _candidates(bucketed: DataFrame, most_edits: int) -> DataFrame:
     """The distinct pairs of ids that share a bucket and whose signatures allow them to be near."""
     # Partitioned before the sides get their names, the entries are shuffled once for both.
-    entries = bucketed.select("bucket", "id", "bits").repartition("bucket")
-    one, other = (entries.toDF("bucket", f"id_{side}", f"bits_{side}") for side in "ab")
-    shared = F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
-    cleared = F.greatest(F.bit_count("bits_a"), F.bit_count("bits_b")) - shared
-    may_be_near = (F.col("id_a") < F.col("id_b")) & (cleared <= 2 * most_edits)
-    pairs = one.join(other, "bucket").where(may_be_near)
+    entries = bucketed.select("bucket", "id", *WORDS).repartition("bucket")
+    one, other = (
+        entries.withColumnsRenamed({name: name + suffix for name in ("id", *WORDS)})
+        for suffix in ("_a", "_b")
+    )
+    is_candidate = (F.col("id_a") < F.col("id_b")) & may_be_within(most_edits, "_a", "_b")
+    pairs = one.join(other, "bucket").where(is_candidate)
     return pairs.select("id_a", "id_b").distinct()

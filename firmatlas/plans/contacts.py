@@ -42,7 +42,8 @@ def contact_clusters(spark: SparkSession, source_dir: str, most_sharers: int = 1
     than to a common owner, and connects nobody.
     """
     uses = contact_uses(Registry(spark, source_dir).establishments).distinct()
-    contact = ["contact_type", "contact"]
+    # Spark sorts fastest when the first key is the one that tells rows apart.
+    contact = ["contact", "contact_type"]
     # One company more than allowed is enough to tell that a contact is too widely shared.
     first_users = top_per_group(uses, contact, [F.asc("cnpj_basico")], most_sharers + 1)
     sharers = first_users.groupBy(*contact).agg(F.collect_list("cnpj_basico").alias("companies"))

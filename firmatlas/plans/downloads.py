@@ -14,7 +14,7 @@ from firmatlas.sources.portal import WEB_SCHEMES, fetch_files, fetch_listing
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.workspace import exists, output_folder
 
-FILE_KEY = ["folder", "href"]
+FILE_KEY = ["href", "folder"]
 
 
 def link_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def _not_landed(offers: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def _addressed(offers: DataFrame, *others: str) -> DataFrame:
-    return offers.select(*FILE_KEY, resolve_url("page_url", "href").alias("url"), *others)
+    return offers.select("folder", "href", resolve_url("page_url", "href").alias("url"), *others)
 
 
 def _checked_files(landed: DataFrame) -> DataFrame:

@@ -54,12 +54,15 @@ BLOCK_SCHEMA = pa.schema(
 )
 
 # A quote opens a field only as its first character, and LF or CRLF ends the record only outside
-# of one. The first group of the record is a shortcut over the usual, plainly quoted fields.
+# of one.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^;\r\n]*+(?:\r(?!\n)[^;\r\n]*+)*+'
-RECORD = rf'(?:"[^"]*";)*+{FIELD}(?:;{FIELD})*+'
+# Such a quote closes a field or is part of an unquoted one. Either way, what follows it is outside
+# quotes, whatever came before. So a record is only read field by field from its line's last one.
+_LAST_QUOTE = r'[^";\n]"(?=[;\r\n])'
+RECORD = rf"(?:[^\n]*{_LAST_QUOTE})?+{FIELD}(?:;{FIELD})*+"
+
+_LAST_QUOTE_OF_FIELD = re.compile(_LAST_QUOTE.encode())
 _ENDED_RECORDS = re.compile(rf"(?:{RECORD}\r?\n)++".encode())
-# Such a quote closes a field or is part of an unquoted one. Either way, what follows is unquoted.
-_LAST_QUOTE_OF_FIELD = re.compile(rb'[^";\n]"(?=[;\r\n])')
 
 # What zipfile raises for a damaged, encrypted or unsupported archive.
 _ARCHIVE_FAULTS = (

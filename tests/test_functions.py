@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions import codes, contacts, keys, lookups, text
 from firmatlas.functions.html import anchor_targets
 from firmatlas.functions.parsing import parse_amount, parse_date
+from firmatlas.functions.signatures import WORDS, may_be_within, signature
 from firmatlas.functions.urls import resolve_url
 
 
@@ -98,6 +99,16 @@ def test_fingerprints_tell_nulls_blanks_and_shifts_apart(spark):
     assert pairs.select(keys.fingerprint(["x", "y"])).distinct().count() == len(values) ** 2
 
 
+def test_signatures_keep_near_texts_and_rule_out_others(spark):
+    name = "padaria são joão ltda"
+    near = [name, name[2:], f"\0{name}\N{BREAD}", name.replace("ã", "a")]
+    far = ["", "oficina são joão ltda", "padaria boa vista ltda"]
+    rows = spark.createDataFrame([(name, other) for other in near + far], "a string, b string")
+    words = [signature(side)[word].alias(word + side) for word in WORDS for side in "ab"]
+    kept = rows.select("b", *words).where(may_be_within(2, "a", "b"))
+    assert [row.b for row in kept.collect()] == near
+
+
 def test_ids_are_padded_cut_and_punctuated(spark):
     pieces = [("345", "1", "9"), ("123456789", "", "123"), ("12345678", None, "00")]
     rows = spark.createDataFrame(pieces, "cnpj_basico string, cnpj_ordem string, cnpj_dv string")
