@@ -25,13 +25,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job, master, shown, saved = (options.pop(name) for name in ("job", "master", "show", "save"))
+    settings = dict(options.pop("conf", []))
     filters = {name: options.pop(name) for name in FILTER_TYPES if name in options}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("firmatlas").setLevel(logging.INFO)
     try:
         if filters:
             options["filters"] = Filters(**filters)
-        spark = build_session(master)
+        spark = build_session(master, settings)
         if saved and exists(spark, saved):
             raise ValueError(f"--save needs a new path, and {saved} exists")
         result = JOBS[job](spark, **options)
@@ -64,6 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     command.add_argument("source_dir", help="the folder of the tables or of the downloads")
     command.add_argument("--master", default=None, help="the Spark master, such as local[*]")
+    command.add_argument(
+        "--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+    )
     command.add_argument("--show", default=20, type=int, metavar="ROWS", help="rows to print")
     command.add_argument("--save", default=None, metavar="PATH", help="write the result as Parquet")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -81,6 +85,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             command.add_argument(_flag(parameter.name), help=default, **reading)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 

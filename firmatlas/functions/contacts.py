@@ -28,7 +28,8 @@ def shows_email() -> Column:
 
 
 def shows_phone() -> Column:
-    return has_text(phone())
+    has_both = F.isnotnull("ddd_1") & F.isnotnull("telefone_1")
+    return has_both & (has_text("telefone_1") | has_text("ddd_1"))
 
 
 def clean_phone() -> Column:

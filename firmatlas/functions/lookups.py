@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import Text
+from firmatlas.functions.text import Text, as_column
 
 LABEL_SEPARATOR = " - "
 
@@ -28,8 +28,7 @@ def decode(code: Text, names: Mapping[str, object]) -> Column:
 
 def pick(choices: Sequence[object], index: Column | str) -> Column:
     """The entry of a short fixed list at an index counted from 0, or null if there is none."""
-    position = F.col(index) if isinstance(index, str) else index
-    return F.get(F.lit(list(choices)), position.cast("int"))
+    return F.get(F.lit(list(choices)), as_column(index).cast("int"))
 
 
 def index_in(choices: Sequence[object], column: str) -> Column:

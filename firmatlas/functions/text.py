@@ -19,23 +19,28 @@ WHITE_SPACE = (
 )
 
 
+def as_column(text: Text) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def empty_to_null(text: Text) -> Column:
     return F.nullif(text, F.lit(""))
 
 
 def strip(text: Text) -> Column:
     """The text without outer white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    is_tight = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(is_tight, as_column(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def has_text(text: Text) -> Column:
     """Whether the text holds more than white space. Never null."""
-    return F.coalesce(F.rlike(text, F.lit(r"\P{IsWhite_Space}")), F.lit(False))
+    return (_starts_visibly(text) | F.rlike(text, F.lit(r"\P{IsWhite_Space}"))).eqNullSafe(True)
 
 
 def has_non_space(text: Text) -> Column:
     """Whether the text holds more than space separators, so that a lone tab counts. Never null."""
-    return F.coalesce(F.rlike(text, F.lit(r"\P{Zs}")), F.lit(False))
+    return (_starts_visibly(text) | F.rlike(text, F.lit(r"\P{Zs}"))).eqNullSafe(True)
 
 
 def contains_term(text: Text, term: str, wildcards: bool = False) -> Column:
@@ -62,6 +67,11 @@ def words(text: Text, shortest: int = 1) -> Column:
     return F.regexp_extract_all(fold(text), F.lit(f"[a-z]{{{shortest},}}"), 0)
 
 
+def _starts_visibly(text: Text) -> Column:
+    """True only if the first character is visible ASCII. This settles most values cheaply."""
+    return as_column(text).between("!", "~")
+
+
 @cache
 def _accented_letters() -> tuple[str, str]:
     """The characters whose decomposition starts with a letter a to z, and those letters."""

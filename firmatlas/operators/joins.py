@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmatlas.functions.text import as_column
 from firmatlas.session import shuffle_partitions
 from firmatlas.sizing import fits_broadcast, planning_sample, scan_position
 
@@ -98,7 +99,7 @@ def with_description(
     Code lists repeat some codes; the smallest text stands for them.
     """
     texts = code_list.groupBy(F.col("codigo").alias("_code")).agg(F.min("descricao").alias(name))
-    coded = facts.withColumn("_code", F.col(code) if isinstance(code, str) else code)
+    coded = facts.withColumn("_code", as_column(code))
     return join_skewed(coded, texts, "_code", "left").drop("_code")
 
 

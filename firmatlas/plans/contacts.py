@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from firmatlas.functions import contacts
 from firmatlas.operators.frames import with_computed
 from firmatlas.operators.graphs import connected_components
+from firmatlas.operators.joins import join_skewed
 from firmatlas.operators.ranking import top_per_group
+from firmatlas.sizing import scan_position
 from firmatlas.sources.registry import Registry
+from firmatlas.workspace import measured
 
 
 def contact_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def contact_clusters(spark: SparkSession, source_dir: str, most_sharers: int = 1
     A contact that more than ``most_sharers`` companies give belongs to an outside office rather
     than to a common owner, and connects nobody.
     """
-    uses = contact_uses(Registry(spark, source_dir).establishments).distinct()
+    uses = _repeated_uses(Registry(spark, source_dir).establishments).distinct()
     # Spark sorts fastest when the first key is the one that tells rows apart.
     contact = ["contact", "contact_type"]
     # One company more than allowed is enough to tell that a contact is too widely shared.
@@ -74,3 +77,14 @@ def contact_uses(establishments: DataFrame) -> DataFrame:
     )
     uses = establishments.select("cnpj_basico", F.explode(cleaned).alias("contact_type", "contact"))
     return uses.where(F.isnotnull("contact"))
+
+
+def _repeated_uses(establishments: DataFrame) -> DataFrame:
+    """The uses of every contact that is given more than once, and perhaps a few others.
+
+    Most contacts are given once. Counting hashes drops those before any text is sorted, and a
+    collision only keeps one that could have gone.
+    """
+    uses = with_computed(contact_uses(establishments), hash=F.xxhash64("contact"))
+    repeated = measured(uses.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    return join_skewed(uses, repeated, "hash", "left_semi", salt_by=scan_position()).drop("hash")

@@ -1,5 +1,6 @@
 """Which files the portal's listing pages offer, which of them are missing, and fetching those."""
 
+import logging
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from firmatlas.workspace import exists, output_folder
 
 FILE_KEY = ["href", "folder"]
 
+log = logging.getLogger(__name__)
+
 
 def link_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the file links of every listing page in their order, each with its absolute address."""
@@ -53,7 +56,10 @@ def download_release(
     if exists(spark, source_dir):
         offers = _not_landed(offers, read_landed(spark, source_dir))
     schemes = {*WEB_SCHEMES, urlsplit(url).scheme}
-    return fetch_files(_addressed(offers), source_dir, connections, schemes)
+    outcomes = fetch_files(_addressed(offers), source_dir, connections, schemes)
+    if failed := outcomes.where(F.col("status") == "failed").count():
+        log.warning("%d files of %s could not be fetched; run the download again", failed, release)
+    return outcomes
 
 
 def refetch_plan(spark: SparkSession, source_dir: str) -> DataFrame:

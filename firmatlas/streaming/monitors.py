@@ -7,6 +7,7 @@ from firmatlas.functions.text import empty_to_null
 from firmatlas.operators.forms import TESTED_COLUMNS, audiences, prospect_forms
 from firmatlas.operators.joins import narrowed_to
 from firmatlas.plans import dashboard
+from firmatlas.session import session_with
 from firmatlas.sources.exports import read_table, write_table
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.sources.schemas import ESTABLISHMENT_KEY
@@ -17,6 +18,9 @@ PANEL_SCHEMA = "panel string, label string, total bigint, ativos bigint"
 ALERT_SCHEMA = "filter_id bigint, cnpj_basico string, cnpj_ordem string, batch bigint"
 ALERT_KEY = ["filter_id", *ESTABLISHMENT_KEY]
 
+# Every shuffle partition keeps and commits its own state store. A few hundred counts need few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def stream_dashboard(
     spark: SparkSession,
@@ -29,7 +33,7 @@ def stream_dashboard(
     The running counts are Spark's streaming state, one per code. They are described only when the
     small table ``dashboard`` is rewritten after a batch, so a renamed activity keeps its count.
     """
-    registry = Registry(spark, source_dir)
+    registry = Registry(session_with(spark, SMALL_STATE), source_dir)
     target = output_folder(spark, "live-dashboard", target_dir)
     path = table_path(target, "dashboard")
     values = {
@@ -40,7 +44,7 @@ def stream_dashboard(
     counts = dashboard.tally(arriving_rows(registry, "estabelecimentos", files_per_batch), values)
 
     def publish(all_counts: DataFrame, _batch_id: int) -> None:
-        panels = dashboard.labelled(all_counts, registry.activities).repartition(1)
+        panels = dashboard.labelled(all_counts, registry.activities)
         write_table(panels.groupBy("panel", "label").agg(*dashboard.summed_counts()), path)
 
     catch_up(counts, publish, target, "dashboard", output_mode="complete")

@@ -4,6 +4,7 @@ Intermediate results are written as Parquet rather than cached on executors. The
 loss of any executor, cut the lineage of iterative jobs, and give later joins a measured size.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ from firmatlas.sizing import fits_broadcast
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -33,7 +36,9 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
     """Where a job leaves its results: the chosen folder, or else a new one that is kept."""
     if chosen is not None:
         return str(chosen).rstrip("/")
-    return f"{shared_folder(spark)}/firmatlas-output/{job}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/firmatlas-output/{job}-{uuid.uuid4().hex}"
+    log.info("No target folder was given, so the results go to %s", folder)
+    return folder
 
 
 def exists(spark: SparkSession, path: str) -> bool:

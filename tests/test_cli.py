@@ -25,6 +25,11 @@ def test_options_are_read_as_the_types_of_their_parameters():
     assert (options.as_of, options.days) == (date(2024, 2, 29), 7)
 
 
+def test_spark_settings_can_be_given_several_times():
+    options = build_parser().parse_args("registry_totals in --conf a=1 --conf b=-Dc=2".split())
+    assert dict(options.conf) == {"a": "1", "b": "-Dc=2"}
+
+
 def test_a_search_runs_with_the_given_filters(spark, tiny_dir, tmp_path, capsys):
     places = ["--target-dir", str(tmp_path), "--save", f"{tmp_path}/saved.parquet"]
     main(["company_search", tiny_dir, *"--states SP RJ --with-email --limit 7".split(), *places])

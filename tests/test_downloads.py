@@ -82,7 +82,7 @@ def test_a_release_is_ready_once_all_offers_have_landed_soundly(spark, odd_porta
     assert_same_rows(downloads.release_readiness(spark, odd_portal), expected)
 
 
-def test_a_download_goes_on_where_it_stopped(spark, tmp_path):
+def test_a_download_goes_on_where_it_stopped(spark, tmp_path, caplog):
     portal, landing = tmp_path / "portal", tmp_path / "landing"
     portal.mkdir()
     listing = page(1, "", "a.zip late.zip ../ ../outside.zip ftp://elsewhere.example/b.zip")
@@ -97,6 +97,7 @@ def test_a_download_goes_on_where_it_stopped(spark, tmp_path):
 
     skipped = {"../outside.zip": "skipped", "ftp://elsewhere.example/b.zip": "skipped"}
     assert download() == skipped | {"a.zip": "fetched", "late.zip": "failed"}
+    assert "1 files of 2025-11 could not be fetched" in caplog.text
     (portal / "late.zip").write_bytes(zipped({"EMPRE": "2;second"}))
     assert download() == skipped | {"late.zip": "fetched"}
 

@@ -50,6 +50,8 @@ def test_white_space_is_what_unicode_calls_so(spark):
     separators = {sign for sign in signs if unicodedata.category(sign).startswith("Z")}
     assert set(text.WHITE_SPACE) == separators | set("\t\n\v\f\r\x85")
     check(spark, text.strip("value"), {f"{text.WHITE_SPACE}a\tà{text.WHITE_SPACE}": "a\tà"})
+    one_sided = {"a\xa0": "a", "\ta": "a", "a b": "a b", "~~": "~~", "": "", None: None}
+    check(spark, text.strip("value"), one_sided)
 
 
 def test_a_lone_tab_fills_a_field_but_shows_nothing(spark):

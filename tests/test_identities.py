@@ -1,9 +1,12 @@
 """Telling people apart, on rows whose true people are known. All of them are made up."""
 
-from collections import defaultdict
+import math
+import random
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 from firmatlas.plans.identities import PARTNER_ROW, partner_identity_resolution
-from tests.support import assert_same_rows, database, write_registry
+from tests.support import assert_same_rows, database, stored_rows, write_registry
 
 PEOPLE = {
     "with variants and gaps": [
@@ -55,3 +58,28 @@ def test_every_row_gets_one_person_and_nobody_two_numbers(spark, odd_dir):
         assert_same_rows([row[: len(PARTNER_ROW)] for row in rows], connection.sql(sql).fetchall())
     masked = {(r.person_id, r.cnpj_cpf_socio) for r in rows if "*" in (r.cnpj_cpf_socio or "")}
     assert len(dict(masked)) == len(masked) and all(row.person_id for row in rows)
+
+
+def pairs_within(groups: Iterable) -> int:
+    return sum(math.comb(size, 2) for size in Counter(groups).values())
+
+
+def test_people_are_found_again_after_their_rows_are_spoilt(spark, small_dir, tmp_path):
+    chance, partners, truth = random.Random(6), [], {}
+    for row in stored_rows(small_dir, "socios"):
+        if row["identificador_socio"] == "2" and all(row[field] for field in PARTNER_ROW):
+            name, place = row["nome_socio"], chance.randrange(len(row["nome_socio"]))
+            # Made up for the test: half of the rows get a typo or lose a value.
+            typo = {"nome_socio": name[:place] + "K" + name[place + 1 :]}
+            flaws = [typo, typo, *({field: None} for field in PARTNER_ROW[1:])]
+            partners.append(row | chance.choice([*flaws, *[{}] * len(flaws)]))
+            spoilt = tuple(partners[-1][field] for field in PARTNER_ROW)
+            truth[spoilt] = name.strip().upper(), row["cnpj_cpf_socio"]
+    offices = stored_rows(small_dir, "estabelecimentos")
+    source = write_registry(tmp_path, socios=partners, estabelecimentos=offices)
+
+    rows = partner_identity_resolution(spark, source).collect()
+    right = pairs_within((row.person_id, truth[row[: len(PARTNER_ROW)]]) for row in rows)
+    assert right / pairs_within(row.person_id for row in rows) >= 0.99
+    # A fifth of the rows lack the name or the number, so 0.64 of the pairs have both on both sides.
+    assert right / pairs_within(truth.values()) >= 0.6
