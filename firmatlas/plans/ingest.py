@@ -46,7 +46,7 @@ def registry_ingest(
         [
             target.table("members").select("kind", F.lit(1).alias("files")),
             target.table("quarantine").select("kind", F.lit(1).alias("rejected")),
-            _stored_files(target, kinds),
+            target.stored_files(kinds),
         ]
     )
     return (
@@ -64,7 +64,7 @@ def registry_ingest(
 
 def table_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the files, rows and size in MiB of every stored registry table that has rows."""
-    files = _stored_files(Registry(spark, source_dir), KINDS)
+    files = Registry(spark, source_dir).stored_files()
     return files.groupBy("kind").agg(
         F.count("*").alias("files"),
         F.sum("records").alias("records"),
@@ -169,10 +169,3 @@ def _log_skipped(found_members: DataFrame, found: dict[str | None, int]) -> None
         unknown,
         ", ".join(row.name for row in names.orderBy("name").take(MOST_LOGGED_FILES)),
     )
-
-
-def _stored_files(registry: Registry, kinds: Sequence[str]) -> DataFrame:
-    """Rows and size of each file of these tables. No column of the files has to be read."""
-    rows = registry.row_origins(kinds)
-    files = rows.groupBy("kind", "file_path", "file_size").agg(F.count("*").alias("records"))
-    return files.select("kind", "records", (F.col("file_size") / (1 << 20)).alias("size_mb"))

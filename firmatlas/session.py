@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -35,10 +37,12 @@ def build_session(
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session that differs from the given one in these settings, which leaves that one alone."""
     session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder also notes settings of the whole application here, which no session may set.
+        with suppress(AnalysisException):
             session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 

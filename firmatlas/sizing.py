@@ -63,7 +63,7 @@ def on_all_cores(scanned: DataFrame) -> DataFrame:
     if tasks < 2 or size > cores * AMPLE_BYTES_PER_CORE:
         return scanned
     if not fits_broadcast(scanned):
-        scanning_tasks = scanned.select(F.spark_partition_id()).distinct().count()
-        if scanning_tasks * 2 >= tasks:
+        scanning_tasks = scanned.select(F.spark_partition_id()).distinct().collect()
+        if len(scanning_tasks) * 2 >= tasks:
             return scanned
     return scanned.repartition(tasks, scan_position())

@@ -73,7 +73,9 @@ def expected_fields() -> Column:
 
 def raw_fields() -> Column:
     """A record's fields as they are written, with their quotes. A quoted ';' separates nothing."""
-    return F.regexp_extract_all(F.concat(F.lit(";"), "record"), F.lit(f";({FIELD})"), 1)
+    # The first choice is a shortcut for the usual, plainly quoted field.
+    field = F.lit(rf';("[^"]*"(?=;)|{FIELD})')
+    return F.regexp_extract_all(F.concat(F.lit(";"), "record"), field, 1)
 
 
 def _records_of_block() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.text import strip
 from firmatlas.session import run_together
-from firmatlas.sources.schemas import CODE_LISTS, COLUMNS, KINDS, table_schema
+from firmatlas.sources.schemas import CODE_LISTS, COLUMNS, KINDS, table_schema, text_schema
 from firmatlas.workspace import exists
 
 # The names under which city lists carry their code, name and state, most usual first.
@@ -20,8 +20,6 @@ CITY_COLUMN_NAMES = {
     "uf": ("uf", "sigla_uf", "estado", "sg_uf"),
 }
 
-_ORIGIN_SCHEMA = "kind string, file_path string, file_size bigint, folder string"
-
 
 class UnreadableTable(RuntimeError):
     """A table is absent, damaged or lacks columns. The jobs fail rather than report zeros."""
@@ -101,19 +99,21 @@ class Registry:
         """The city list with the padding taken off its names."""
         return self.cities.select("codigo", strip("descricao").alias("descricao"))
 
-    def row_origins(self, kinds: Sequence[str] = KINDS) -> DataFrame:
-        """For counting: every row of those of the tables that exist, with no more than its origin.
+    def stored_files(self, kinds: Sequence[str] = KINDS, per: Sequence[str] = ()) -> DataFrame:
+        """The ``kind``, ``records`` and ``size_mb`` of each file of the tables that exist.
 
-        The columns are ``kind``, ``file_path``, ``file_size`` and, for tables that the load wrote,
-        the release's ``folder``. It is a single scan, however many tables there are.
+        It is one scan, however many tables there are, and reads no column unless the counts are
+        split ``per`` some text columns.
         """
+        figures = text_schema(*per, "kind").add("records", "long").add("size_mb", "double")
         paths = [self.path(kind) for kind in kinds if self.has(kind)]
         if not paths:
-            return self.spark.createDataFrame([], _ORIGIN_SCHEMA)
-        rows = self.spark.read.schema("folder string").parquet(*paths, recursiveFileLookup=True)
-        kind = F.regexp_extract("_metadata.file_path", rf".*/({'|'.join(kinds)})\.parquet(/|$)", 1)
-        file = "_metadata.file_path", "_metadata.file_size"
-        return rows.select(kind.alias("kind"), *file, "folder")
+            return self.spark.createDataFrame([], figures)
+        rows = self.spark.read.schema(text_schema(*per)).parquet(*paths, recursiveFileLookup=True)
+        files = rows.groupBy(*per, "_metadata.file_path", "_metadata.file_size").count()
+        kind = F.regexp_extract("file_path", rf".*/({'|'.join(kinds)})\.parquet(/|$)", 1)
+        size_mb = F.col("file_size") / (1 << 20)
+        return files.select(*per, kind, "count", size_mb).toDF(*figures.names)
 
     def verify(self, *names: str) -> None:
         """Open the named registry tables now, and raise one error that lists all faulty ones."""

@@ -1,7 +1,7 @@
 """The one step of the load that needs Python: inflating ZIP members into blocks of bytes.
 
-These functions run inside tasks, on Arrow batches of landed files. They hold a few blocks at a
-time, however large a member is. Decoding the blocks and splitting them is left to Spark.
+These functions run inside tasks, on Arrow batches of landed files. Their memory is bounded, however
+large a member is. Decoding the blocks and splitting them is left to Spark.
 """
 
 import io
@@ -11,10 +11,11 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
+from functools import partial
 from itertools import batched
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,6 +30,8 @@ BLOCK_BYTES = 64 << 10
 BLOCKS_PER_BATCH = 128
 # The end of a block's last record is first looked for within this many bytes.
 TAIL_BYTES = 1 << 10
+# An archive that unpacks to more than this is not kept after its check, but inflated a second time.
+MOST_KEPT_BYTES = 32 << 20
 
 MEMBER = pa.struct([("member", pa.string()), ("kind", pa.string()), ("unpacked_bytes", pa.int64())])
 DIRECTORY_SCHEMA = pa.schema(
@@ -76,6 +79,12 @@ _ARCHIVE_FAULTS = (
 )
 
 
+class _Member(NamedTuple):
+    name: str
+    size: int
+    open: Callable[[], BinaryIO]
+
+
 def kind_of(member: str) -> str:
     """The table that an archive member belongs to, told from its base name in any case."""
     base_name = member.rpartition("/")[2].lower()
@@ -88,11 +97,8 @@ def list_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for file, content in _files(batch):
-            with _sound_archive(file, content) as archive:
-                entries = archive and [
-                    (entry.filename, kind_of(entry.filename), entry.file_size)
-                    for entry in _members(archive)
-                ]
+            with _verified_members(file, content) as members:
+                entries = members and [(m.name, kind_of(m.name), m.size) for m in members]
             rows.append({**file, "entries": entries})
         yield pa.RecordBatch.from_pylist(rows, DIRECTORY_SCHEMA)
 
@@ -135,19 +141,19 @@ def _end_of_last_record(text: bytes) -> int:
 def _archive_blocks(
     file: dict, content: pa.Scalar, kinds: Collection[str], block_bytes: int
 ) -> Iterator[dict]:
-    with _sound_archive(file, content, kinds) as archive:
-        if archive is None:
+    with _verified_members(file, content, kinds) as members:
+        if members is None:
             yield {"block_no": 0}
             return
-        for member_no, entry in enumerate(_members(archive)):
-            kind = kind_of(entry.filename)
-            origin = {"member": entry.filename, "kind": kind, "member_no": member_no}
+        for member_no, member in enumerate(members):
+            kind = kind_of(member.name)
+            origin = {"member": member.name, "kind": kind, "member_no": member_no}
             if kind not in kinds:
                 continue
             if kind == UNKNOWN_KIND:
                 yield origin | {"block_no": 0}
                 continue
-            with archive.open(entry) as stream:
+            with member.open() as stream:
                 for block_no, block in enumerate(read_blocks(stream, block_bytes)):
                     yield origin | {"block_no": block_no, "block": block}
 
@@ -156,44 +162,49 @@ def _files(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.Scalar]]:
     return zip(batch.drop_columns("content").to_pylist(), batch.column("content"))
 
 
-def _members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    return [entry for entry in archive.infolist() if not entry.is_dir()]
-
-
 @contextmanager
-def _sound_archive(
+def _verified_members(
     file: dict, content: pa.Scalar, kinds: Collection[str] | None = None
-) -> Iterator[zipfile.ZipFile | None]:
-    """The open archive, or None if it is none or is damaged.
+) -> Iterator[list[_Member] | None]:
+    """The members of a file, or None if it is no archive or is damaged.
 
-    Checksums are verified before anything is handed on, so that an archive is loaded wholly or
-    not at all. Archives without a member of the wanted kinds are not inflated.
+    All checksums are verified before anything is handed on, so that an archive is loaded wholly or
+    not at all. An archive without a member of the wanted kinds is not inflated, and seems empty.
     """
     with ExitStack() as stack:
-        archive = None
+        members = None
         if file["file_name"].endswith(".zip"):
             in_row = content.is_valid
             source = io.BytesIO(content.as_py()) if in_row else open_file(file["location"])
             stack.enter_context(source)
             try:
-                archive = stack.enter_context(zipfile.ZipFile(source))
-                if kinds is None or any(kind_of(m.filename) in kinds for m in _members(archive)):
-                    _verify_checksums(archive)
+                members = _verify(stack.enter_context(zipfile.ZipFile(source)), kinds)
             except (*_ARCHIVE_FAULTS, OSError) as fault:
                 # A failing file system is not the archive's fault: the task must run again.
                 if isinstance(fault, OSError) and not in_row:
                     raise
                 name = f"{file['folder']}/{file['file_name']}"
                 logging.getLogger(__name__).info("Unreadable archive %s: %s", name, fault)
-                archive = None
-        yield archive
-
-
-def _verify_checksums(archive: zipfile.ZipFile) -> None:
-    for entry in _members(archive):
-        # A seek to a wild offset would fail like a file system that is down.
-        if not 0 <= entry.header_offset < archive.start_dir:
-            raise zipfile.BadZipFile(f"{entry.filename} lies outside the archive")
-        with archive.open(entry) as stream:
-            while stream.read(BLOCK_BYTES):
-                pass
+        yield members
+
+
+def _verify(archive: zipfile.ZipFile, kinds: Collection[str] | None) -> list[_Member]:
+    entries = [entry for entry in archive.infolist() if not entry.is_dir()]
+    if kinds is not None and not any(kind_of(entry.filename) in kinds for entry in entries):
+        return []
+    keep = sum(entry.file_size for entry in entries) <= MOST_KEPT_BYTES
+    return [_read_through(archive, entry, keep) for entry in entries]
+
+
+def _read_through(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, keep: bool) -> _Member:
+    """Inflate a member to its end, where zipfile compares the checksum."""
+    # A seek to a wild offset would fail like a file system that is down.
+    if not 0 <= entry.header_offset < archive.start_dir:
+        raise zipfile.BadZipFile(f"{entry.filename} lies outside the archive")
+    kept = io.BytesIO()
+    with archive.open(entry) as stream:
+        while chunk := stream.read(BLOCK_BYTES):
+            if keep:
+                kept.write(chunk)
+    reopen = partial(io.BytesIO, kept.getvalue()) if keep else partial(archive.open, entry)
+    return _Member(entry.filename, entry.file_size, reopen)

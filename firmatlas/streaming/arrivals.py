@@ -45,16 +45,19 @@ def stream_ingest(
     files = arriving_files(Registry(spark, source_dir), files_per_batch)
     catch_up(files, load, target.folder, "ingest")
 
-    counted = {
-        "files": read_table(spark, target.path("members"), "folder string, kind string"),
-        "records": target.row_origins(),
-        "rejected": read_table(spark, target.path("quarantine"), "folder string, kind string"),
-    }
+    def one_per_row(table: str, figure: str) -> DataFrame:
+        rows = read_table(spark, target.path(table), "folder string, kind string")
+        return rows.select("folder", "kind", F.lit(1).alias(figure))
+
     figures = union_all(
-        rows.select("folder", "kind", F.lit(True).alias(figure)) for figure, rows in counted.items()
+        [
+            one_per_row("members", "files").where(F.col("kind").isin(*KINDS)),
+            target.stored_files(per=["folder"]),
+            one_per_row("quarantine", "rejected"),
+        ]
     )
-    counts = [F.count(figure).alias(figure) for figure in counted]
-    return figures.where(F.col("kind").isin(*KINDS)).groupBy("folder", "kind").agg(*counts)
+    sums = [F.sum(figure).alias(figure) for figure in ("files", "records", "rejected")]
+    return figures.groupBy("folder", "kind").agg(*sums).fillna(0)
 
 
 def stream_latest_status(

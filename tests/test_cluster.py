@@ -40,6 +40,7 @@ def test_a_salted_shuffle_that_runs_again_sends_every_row_to_the_same_task(spark
 
 def test_a_job_with_its_own_settings_leaves_the_callers_session_alone(spark):
     partitions, zone = "spark.sql.shuffle.partitions", "spark.sql.session.timeZone"
+    assert SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate() is spark
     with temporary_settings(spark, {zone: "America/Manaus"}):
         own = session_with(spark, {partitions: "3"})
     assert (own.conf.get(partitions), own.conf.get(zone)) == ("3", "America/Manaus")

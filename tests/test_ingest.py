@@ -178,6 +178,7 @@ def test_a_second_load_replaces_the_first_and_leaves_nothing_behind(
 @pytest.mark.parametrize("largest_inline", [0, archives.LARGEST_INLINE_FILE])
 def test_loose_files_load_like_a_table_of_them(spark, tmp_path, monkeypatch, largest_inline):
     monkeypatch.setattr(archives, "LARGEST_INLINE_FILE", largest_inline)
+    monkeypatch.setattr(unzip, "MOST_KEPT_BYTES", largest_inline)
     folder = tmp_path / "open data"
     for name, content in ODD_FILES.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
