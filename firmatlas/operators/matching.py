@@ -21,8 +21,9 @@ LEAST_HEADROOM = 2
 def matching_pairs(companies: DataFrame, establishments: DataFrame, filters: Filters) -> DataFrame:
     """Every establishment with every row of its company, where both pass the filters.
 
-    The load keeps repeated rows, so they multiply here. The limit is left to the caller. A name
-    tends to select so few companies that the establishments need not be shuffled.
+    The load keeps repeated rows, so they multiply here. A company's many branches are salted, and
+    its many copies are split by adaptive execution. A name tends to select so few companies that
+    nothing is shuffled. The limit is left to the caller.
     """
     owners = _passing_companies(companies, filters)
     if filters.legal_name:

@@ -15,7 +15,7 @@ from firmatlas.plans import (
     search,
     serving,
 )
-from tests.support import temporary_settings
+from tests.support import add_part, temporary_settings
 
 
 @pytest.fixture
@@ -44,6 +44,23 @@ def test_salting_does_not_widen_the_scans(spark, tiny_dir, plan_of, as_if_large)
     assert "ReadSchema: struct<cnpj_basico:string,uf:string>" in plan
 
 
+def test_spark_still_splits_the_copies_of_a_company_in_a_salted_join(
+    spark, tmp_path, plan_of, as_if_large
+):
+    for _ in range(4):
+        add_part(tmp_path, "empresas", [{"cnpj_basico": "1", "razao_social": "copied"}] * 5000)
+    add_part(tmp_path, "estabelecimentos", [{"cnpj_basico": c} for c in "1" + "2" * 100])
+    small_partitions = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with temporary_settings(spark, small_partitions):
+        rows = search.search_rows(Registry(spark, str(tmp_path)), Filters()).select("razao_social")
+        assert len(rows.collect()) == 20_000
+    assert re.search(r"SortMergeJoin\(skew=true\).*_salt", plan_of(rows))
+
+
 def test_a_search_for_a_rare_name_shuffles_nothing(spark, small_dir, plan_of):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
         plan = plan_of(search.search_by_pattern(spark, small_dir))
