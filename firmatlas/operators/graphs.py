@@ -10,45 +10,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.operators.frames import union_all
-from firmatlas.operators.joins import join_skewed
-from firmatlas.operators.union_find import merge_linked
+from firmatlas.operators.joins import join_both_skewed, join_skewed
 from firmatlas.session import run_together
-from firmatlas.workspace import materialize
+from firmatlas.workspace import Scratch, materialize
 
-# Once contraction has left no more links than this, one task merges what remains.
-LINKS_FOR_ONE_TASK = 200_000
 # Shortcuts are lengthened only while there are at most this many per original link.
 MOST_SHORTCUTS_PER_LINK = 4
 # Each step of a search adds a table; this many are read side by side before they are made one.
 MOST_PIECES = 16
 
 
-def connected_components(
-    links: DataFrame, links_for_one_task: int = LINKS_FOR_ONE_TASK
-) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node (``component``) and ``size`` of its component.
 
     ``links`` has two columns of node names. In each step every node merges into whichever of itself
-    and its neighbours has the lowest hash, which shrinks chains and stars alike by a constant
-    factor (randomised contraction; Bögeholz, Brand and Todor, 2020). The merges are then followed
-    back from the last step to the first.
+    and its neighbours ranks lowest, until no link is left. Random ranks shrink a chain by a constant
+    factor (randomised contraction; Bögeholz, Brand and Todor, 2020), and keeping them for two steps
+    collapses a star of any size. The merges are then followed back from the last step to the first.
     """
-    links = materialize(_undirected(links.toDF("a", "b")))
-    merges = []
-    for step in itertools.count():
-        merges.append(materialize(_lowest_neighbours(links, step)))
-        links = materialize(_contract(links, merges[-1]))
-        if links.count() <= links_for_one_task:
-            break
-
-    roots = links.coalesce(1).mapInArrow(merge_linked, merges[0].schema)
-    for merge in reversed(merges):
-        onward = join_skewed(merge, roots.toDF("into", "root"), "into", "left", salt_by="node")
-        roots = materialize(onward.select("node", F.coalesce("root", "into").alias("into")))
-    summary = roots.groupBy("into").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return join_skewed(roots, summary, "into", salt_by="node").select("node", "component", "size")
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.table(_undirected(links.toDF("a", "b")))
+        merges = []
+        for step in itertools.count():
+            merges.append(scratch.table(_lowest_neighbours(links, seed=step // 2)))
+            links = scratch.replace(links, _contract(links, merges[-1]))
+            if links.isEmpty():
+                break
+
+        roots = merges.pop()
+        for merge in reversed(merges):
+            onward = join_skewed(merge, roots.toDF("into", "root"), "into", "left", salt_by="node")
+            followed = onward.select("node", F.coalesce("root", "into").alias("into"))
+            roots = scratch.replace(roots, followed)
+            scratch.release(merge)
+        summary = roots.groupBy("into").agg(
+            F.min("node").alias("component"), F.count("*").alias("size")
+        )
+        labelled = join_skewed(roots, summary, "into", salt_by="node")
+        return materialize(labelled.select("node", "component", "size"))
 
 
 def distances_from_roots(links: DataFrame) -> DataFrame:
@@ -57,28 +56,35 @@ def distances_from_roots(links: DataFrame) -> DataFrame:
     ``links`` has two columns, the upper and the lower node; a root has no link leading to it.
 
     The search keeps shortcuts that span ``stride`` links, and so gains that many levels per step.
-    Joining the shortcuts with themselves doubles the stride. That join is sized up first, and left
-    out where hubs or dense cycles would make it large; the search then goes on at the same stride.
+    Joining the shortcuts with themselves doubles the stride. That join is sized up first, and given
+    up where hubs or dense cycles would make it large; the search then goes on at the same stride.
     """
-    shortcuts = materialize(links.toDF("node", "below").distinct())
-    most_shortcuts = shortcuts.count() * MOST_SHORTCUTS_PER_LINK
-    lower_nodes = shortcuts.select(F.col("below").alias("node")).distinct()
-    from_roots = join_skewed(shortcuts, lower_nodes, "node", "left_anti", salt_by="below")
-    found = [materialize(from_roots.toDF("root", "node").withColumn("depth", F.lit(1)))]
-
-    stride = covered = 1
-    while not found[-1].where(F.col("depth") == covered).isEmpty():
-        if len(found) > MOST_PIECES:
-            found = [materialize(union_all(found))]
-        further = partial(_one_stride_further, union_all(found), shortcuts, stride, covered)
-        reached, longer = run_together(
-            links.sparkSession, further, partial(_doubled, shortcuts, most_shortcuts)
-        )
-        found.append(reached)
-        covered += stride
-        if longer is not None:
-            shortcuts, stride = longer, stride * 2
-    return union_all(found)
+    spark = links.sparkSession
+    with Scratch(spark) as scratch:
+        shortcuts = scratch.table(links.toDF("node", "below").distinct())
+        most_shortcuts = shortcuts.count() * MOST_SHORTCUTS_PER_LINK
+        lower_nodes = shortcuts.select(F.col("below").alias("node")).distinct()
+        from_roots = join_skewed(shortcuts, lower_nodes, "node", "left_anti", salt_by="below")
+        found = [scratch.table(from_roots.toDF("root", "node").withColumn("depth", F.lit(1)))]
+
+        stride = covered = 1
+        doubling = True
+        while not found[-1].where(F.col("depth") == covered).isEmpty():
+            if len(found) > MOST_PIECES:
+                pieces, found = found, [scratch.table(union_all(found))]
+                scratch.release(*pieces)
+            further = _one_stride_further(union_all(found), shortcuts, stride, covered)
+            covered += stride
+            doubling = doubling and _chains_of_two(shortcuts) <= most_shortcuts
+            if doubling:
+                writes = (partial(scratch.table, rows) for rows in (further, _doubled(shortcuts)))
+                reached, longer = run_together(spark, *writes)
+                scratch.release(shortcuts)
+                shortcuts, stride = longer, stride * 2
+            else:
+                reached = scratch.table(further)
+            found.append(reached)
+        return materialize(union_all(found))
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -86,9 +92,9 @@ def _undirected(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(links: DataFrame, step: int) -> DataFrame:
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
     lower_end = F.least(ranked("a"), ranked("b")).alias("lower_end")
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
@@ -108,19 +114,21 @@ def _one_stride_further(
 ) -> DataFrame:
     """The pairs at the ``stride`` depths after ``covered``, given all pairs up to that depth."""
     frontier = found.where(F.col("depth") > covered - stride)
-    steps = join_skewed(shortcuts, frontier, "node", salt_by="below")
+    steps = join_both_skewed(shortcuts, frontier, "node", salt_by=("below", "root"))
     reached = steps.groupBy("root", F.col("below").alias("node"))
     shortest = reached.agg((F.min("depth") + stride).alias("depth"))
-    return materialize(shortest.join(found, ["root", "node"], "left_anti"))
+    return shortest.join(found, ["root", "node"], "left_anti")
 
 
-def _doubled(shortcuts: DataFrame, most: int) -> DataFrame | None:
-    """Shortcuts of twice the length, or None if finding them would take over ``most`` rows."""
+def _chains_of_two(shortcuts: DataFrame) -> float:
+    """The number of rows that joining the shortcuts with themselves would give."""
     ends = shortcuts.unpivot([], ["node", "below"], "end", "middle")
     arriving, leaving = (F.count_if(F.col("end") == end) for end in ("below", "node"))
     through = ends.groupBy("middle").agg((arriving.cast("double") * leaving).alias("ways"))
-    (ways,) = through.agg(F.sum("ways")).first()
-    if (ways or 0) > most:
-        return None
-    chained = join_skewed(shortcuts, shortcuts.toDF("above", "node"), "node", salt_by="below")
-    return materialize(chained.select(F.col("above").alias("node"), "below").distinct())
+    return through.agg(F.sum("ways")).first()[0] or 0
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    arriving = shortcuts.toDF("above", "node")
+    chained = join_both_skewed(shortcuts, arriving, "node", salt_by=("below", "above"))
+    return chained.select(F.col("above").alias("node"), "below").distinct()

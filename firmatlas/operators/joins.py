@@ -59,6 +59,26 @@ def join_skewed(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def join_both_skewed(
+    left: DataFrame, right: DataFrame, key: str, salt_by: tuple[str, str]
+) -> DataFrame:
+    """An inner join whose key may be hot on either side. ``salt_by`` names a column of each.
+
+    A key that is hot on both sides is spread over a grid of the two sides' salts.
+    """
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, key)
+    sides, salt_names = [left, right], []
+    for own, salts in enumerate([_salts_per_key(side, [key]) for side in sides]):
+        if salts is not None:
+            name = f"{_SALT}_{own}"
+            every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+            sides[own] = sides[own].withColumn(name, F.pmod(F.hash(salt_by[own]), salts))
+            sides[1 - own] = sides[1 - own].withColumn(name, every_salt)
+            salt_names.append(name)
+    return sides[0].join(sides[1], [key, *salt_names]).drop(*salt_names)
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Ahead of a join with ``wanted``, drop the rows that it has no key for, if that is cheap.
 

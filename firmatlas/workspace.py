@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +61,39 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        _remove(spark, path)
+
+
+class Scratch:
+    """The intermediate tables of one computation. Those that are left go when its block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.release(*self._paths)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once into a table, as ``materialize`` does."""
+        path = _new_scratch_path(self._spark)
+        table = _write(rows, path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``table`` returned, once their last reader has been written."""
+        for table in tables:
+            _remove(self._spark, self._paths.pop(table))
+
+    def replace(self, spent: DataFrame, rows: DataFrame) -> DataFrame:
+        """Write the next version of a table, and remove the one that it was computed from."""
+        table = self.table(rows)
+        self.release(spent)
+        return table
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,12 +102,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     It has no dictionaries. They would slow the write, and shrink a long run of copies so much that
     the table would pass for one that can be broadcast.
     """
-    spark = rows.sparkSession
-    path = _new_scratch_path(spark)
-    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _new_scratch_path(rows.sparkSession))
 
 
 def measured(selection: DataFrame) -> DataFrame:
@@ -86,6 +113,20 @@ def measured(selection: DataFrame) -> DataFrame:
     return selection if fits_broadcast(selection) else materialize(selection)
 
 
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, scratch_path: str) -> None:
+    file_system, location = _locate(spark, scratch_path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def _new_scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/firmatlas-scratch-{uuid.uuid4().hex}"
 

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions import signatures
-from firmatlas.operators import union_find
 from firmatlas.operators.joins import with_company
 from firmatlas.session import session_with
 from firmatlas.sources import portal, unzip, workbooks
@@ -20,7 +19,6 @@ def test_task_functions_load_without_this_package(tmp_path):
     functions = [
         unzip.list_members,
         unzip.cut_into_blocks,
-        union_find.merge_linked,
         signatures._signatures,
         portal._fetch_all,
         workbooks._pack,
