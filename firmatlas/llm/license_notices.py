@@ -1,9 +1,7 @@
 """The names and standard notices by which texts state common licences, by SPDX identifier."""
 
 _GNU_NOTICE = (
-    "you can redistribute it and/or modify it under the terms of the {name} as published by the Free"
-    " Software Foundation, either version {version} of the License, or (at your option) any later"
-    " version"
+    "{name} as published by the Free Software Foundation, either version {version} of the License"
 )
 # The GNU licences: abbreviation, name and versions.
 _GNU = (
