@@ -2,8 +2,8 @@
 
 ``source_dir`` holds either a landed_files table or the downloaded files themselves, one folder per
 release. All columns stay text, and each row keeps the ``folder`` of its release. A damaged archive
-or an unknown member is passed over, and the load goes on. Tables are replaced as a whole, so a load
-that was stopped can simply be started again.
+or an unknown member is logged by the task that meets it, and the load goes on. Tables are replaced
+as a whole, so a load that was stopped can simply be started again.
 """
 
 import logging
@@ -15,15 +15,21 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators.frames import union_all
 from firmatlas.session import run_together
-from firmatlas.sources.archives import ALL_MEMBERS, members, read_landed, staged_blocks
+from firmatlas.sources.archives import (
+    ALL_MEMBERS,
+    archive_blocks,
+    members,
+    read_landed,
+    staged_blocks,
+    without_damaged,
+)
 from firmatlas.sources.exports import write_table
-from firmatlas.sources.records import loaded_rows, rejected_records, table_rows
-from firmatlas.sources.registry import Registry, table_path
+from firmatlas.sources.records import rejected_records, split_blocks, staged_rows, table_rows
+from firmatlas.sources.registry import Registry, UnreadableTable, table_path
 from firmatlas.sources.schemas import CODE_LISTS, KINDS, MISSING_MARKERS, UNKNOWN_KIND
 from firmatlas.workspace import output_folder
 
-# The log names this many skipped files; the table ``members`` has them all.
-MOST_LOGGED_FILES = 20
+TABLE_REPORT_SCHEMA = "kind string, files bigint, records bigint, size_mb double, fault string"
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +43,8 @@ def registry_ingest(
     """Load every archive, and report the files, records, rejects and size of each kind.
 
     Beside the registry's tables, ``target_dir`` receives ``quarantine`` with the rejected records
-    and ``members`` with everything that was found. A kind without any member keeps the table it
-    had. Fields that equal one of ``markers`` become null.
+    and ``members`` with everything that was found, and the ``fault`` of what was skipped. A kind
+    without any member keeps the table it had. Fields that equal one of ``markers`` become null.
     """
     target = Registry(spark, output_folder(spark, "registry", target_dir))
     kinds = load_archives(read_landed(spark, source_dir), target, markers)
@@ -63,13 +69,25 @@ def registry_ingest(
 
 
 def table_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report the files, rows and size in MiB of every stored registry table that has rows."""
-    files = Registry(spark, source_dir).stored_files()
-    return files.groupBy("kind").agg(
-        F.count("*").alias("files"),
-        F.sum("records").alias("records"),
-        F.sum("size_mb").alias("size_mb"),
-    )
+    """Report the files, rows and size in MiB of every stored registry table.
+
+    A table that cannot be read has a ``fault`` in place of its rows, and does not stop the report.
+    """
+    registry = Registry(spark, source_dir)
+
+    def figures(kind: str) -> tuple | None:
+        if not registry.has(kind):
+            return None
+        sizes = [file.size for file in registry.data_files(kind)]
+        try:
+            records, fault = registry.row_count(kind), None
+        except UnreadableTable as error:
+            log.warning("%s", error)
+            records, fault = None, str(error)
+        return kind, len(sizes), records, sum(sizes) / (1 << 20), fault
+
+    tables = run_together(spark, *(partial(figures, kind) for kind in KINDS))
+    return spark.createDataFrame(list(filter(None, tables)), TABLE_REPORT_SCHEMA)
 
 
 def ingest_companies(
@@ -120,13 +138,14 @@ def load_archives(
 ) -> list[str]:
     """Write the kinds that occur, the quarantine and the list of members. Return those kinds.
 
+    Each member is inflated once and each record split once, for all of these tables together.
     With a ``partition`` such as ``batch=7``, only that subfolder of each table is replaced.
     """
 
     def write(name: str, rows: DataFrame) -> None:
         write_table(rows, f"{target.path(name)}/{partition}")
 
-    with staged_blocks(landed, ALL_MEMBERS) as blocks:
+    with without_damaged(split_blocks(archive_blocks(landed, ALL_MEMBERS))) as blocks:
         found = dict(members(blocks).groupBy("kind").count().collect())
         kinds = [kind for kind in KINDS if kind in found]
         run_together(
@@ -134,7 +153,13 @@ def load_archives(
             *(lambda kind=kind: write(kind, table_rows(blocks, kind, markers)) for kind in kinds),
             partial(write, "quarantine", rejected_records(blocks)),
             partial(write, "members", members(blocks).hint("rebalance")),
-            partial(_log_skipped, members(blocks), found),
+        )
+    if found.keys() - set(kinds):
+        log.warning(
+            "Skipped %d unreadable archives and %d unknown members; %s has each with its fault",
+            found.get(None, 0),
+            found.get(UNKNOWN_KIND, 0),
+            target.path("members"),
         )
     log.info("Loaded into %s: %s", target.folder, {kind: found[kind] for kind in kinds})
     return kinds
@@ -145,7 +170,7 @@ def load_tables(landed: DataFrame, target: Registry, kinds: Sequence[str]) -> li
     with staged_blocks(landed, kinds) as blocks:
 
         def load(kind: str) -> DataFrame:
-            return write_table(table_rows(blocks, kind), target.path(kind))
+            return write_table(table_rows(split_blocks(blocks), kind), target.path(kind))
 
         return run_together(target.spark, *(partial(load, kind) for kind in kinds))
 
@@ -153,19 +178,5 @@ def load_tables(landed: DataFrame, target: Registry, kinds: Sequence[str]) -> li
 def _ingest_kind(
     spark: SparkSession, source_dir: str, target_dir: str | None, kind: str
 ) -> DataFrame:
-    rows = loaded_rows(read_landed(spark, source_dir), kind)
-    return write_table(rows, table_path(output_folder(spark, kind, target_dir), kind))
-
-
-def _log_skipped(found_members: DataFrame, found: dict[str | None, int]) -> None:
-    unreadable, unknown = found.get(None, 0), found.get(UNKNOWN_KIND, 0)
-    if not unreadable and not unknown:
-        return
-    skipped = found_members.where(F.isnull("kind") | (F.col("kind") == UNKNOWN_KIND))
-    names = skipped.select(F.concat_ws("/", "folder", "file_name", "member").alias("name"))
-    log.warning(
-        "Skipped %d unreadable archives and %d unknown members: %s",
-        unreadable,
-        unknown,
-        ", ".join(row.name for row in names.orderBy("name").take(MOST_LOGGED_FILES)),
-    )
+    with staged_rows(read_landed(spark, source_dir), kind) as rows:
+        return write_table(rows, table_path(output_folder(spark, kind, target_dir), kind))

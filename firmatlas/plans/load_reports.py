@@ -10,12 +10,20 @@ from firmatlas.sources.archives import (
     archive_directories,
     named_as_archive,
     read_landed,
+    staged_blocks,
+    without_damaged,
 )
 from firmatlas.sources.exports import write_table
-from firmatlas.sources.records import all_records, expected_fields, raw_fields, rejected_records
+from firmatlas.sources.records import (
+    all_records,
+    expected_fields,
+    raw_fields,
+    rejected_records,
+    split_blocks,
+)
 from firmatlas.sources.registry import table_path
 from firmatlas.sources.schemas import COLUMNS, KINDS, MISSING_MARKERS
-from firmatlas.workspace import output_folder
+from firmatlas.workspace import materialize, output_folder
 
 
 def archive_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,12 +50,13 @@ def archive_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def archive_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every member of the sound archives with its size and the table that it goes to.
+    """List every member of the complete archives with its size and the table that it goes to.
 
     Members that fit no table are listed as ``desconhecido``, so that a renamed file is noticed.
+    Only the archives' directories are read; ``archive_check`` verifies the checksums.
     """
     archives = read_landed(spark, source_dir).where(named_as_archive())
-    return archive_directories(archives).select("file_id", F.inline("entries"))
+    return archive_directories(archives, verify=False).select("file_id", F.inline("entries"))
 
 
 def ingest_quarantine(
@@ -57,9 +66,10 @@ def ingest_quarantine(
 
     Each keeps its text as it stands in the file and its place there, so that it can be repaired.
     """
-    rejected = rejected_records(archive_blocks(read_landed(spark, source_dir), KINDS))
+    blocks = split_blocks(archive_blocks(read_landed(spark, source_dir), KINDS))
     path = table_path(output_folder(spark, "quarantine", target_dir), "quarantine")
-    return write_table(rejected, path).drop("folder", "file_name")
+    with without_damaged(blocks) as sound:
+        return write_table(rejected_records(sound), path).drop("folder", "file_name")
 
 
 def ingest_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +78,11 @@ def ingest_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
     The first three all load as null. Telling them apart shows whether the publisher left a value
     out, or whether a real value such as the name ``NA`` is being lost.
     """
-    records = all_records(archive_blocks(read_landed(spark, source_dir), KINDS))
+    with staged_blocks(read_landed(spark, source_dir), KINDS) as blocks:
+        return materialize(_null_causes(all_records(blocks)))
+
+
+def _null_causes(records: DataFrame) -> DataFrame:
     split = with_computed(records, fields=raw_fields())
     lacking = expected_fields() - F.array_size("fields")
     padded = F.concat("fields", F.array_repeat(F.lit(None), lacking))

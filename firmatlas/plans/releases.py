@@ -16,7 +16,7 @@ from firmatlas.session import run_together
 from firmatlas.sizing import fits_broadcast, on_all_cores, scan_position
 from firmatlas.sources.archives import read_landed
 from firmatlas.sources.exports import write_table
-from firmatlas.sources.records import loaded_rows
+from firmatlas.sources.records import loaded_rows, staged_rows
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.sources.schemas import COLUMNS, ESTABLISHMENT_KEY, text_schema
 from firmatlas.workspace import materialize, measured, output_folder, qualified
@@ -63,7 +63,7 @@ def release_upsert(
     target = output_folder(spark, "upsert", target_dir)
     if qualified(spark, source_dir) == qualified(spark, target):
         raise ValueError("target_dir must differ from source_dir, whose table is kept as it is")
-    releases = materialize(loaded_rows(read_landed(spark, source_dir), KIND))
+    releases = loaded_rows(read_landed(spark, source_dir), KIND)
     merged = apply_releases(Registry(spark, source_dir).establishments, releases)
     return write_table(merged, table_path(target, KIND))
 
@@ -77,24 +77,9 @@ def status_history(
     another. A release that leaves the establishment out ends nothing.
     """
     stored = Registry(spark, source_dir).establishments
-    rows = union_all([stored, loaded_rows(read_landed(spark, source_dir), KIND)])
-    status = "situacao_cadastral"
-    sightings = (
-        rows.dropna(subset=[*ESTABLISHMENT_KEY, status])
-        .groupBy(*ESTABLISHMENT_KEY, "folder")
-        .agg(F.min(status).alias(status))
-    )
-    # Stored rows have no folder. By now a key has at most one row per source.
-    over_time = Window.partitionBy(*ESTABLISHMENT_KEY).orderBy(F.asc_nulls_first("folder"))
-    compared = sightings.withColumn("before", F.lag(status).over(over_time))
-    periods = compared.where(~F.col(status).eqNullSafe(F.col("before"))).select(
-        *ESTABLISHMENT_KEY,
-        F.coalesce("folder", F.lit(STORED)).alias("valid_from"),
-        F.lead("folder").over(over_time).alias("valid_to"),
-        status,
-    )
-    target = output_folder(spark, "history", target_dir)
-    return write_table(periods, table_path(target, "status_history"))
+    path = table_path(output_folder(spark, "history", target_dir), "status_history")
+    with staged_rows(read_landed(spark, source_dir), KIND) as released:
+        return write_table(_status_periods(union_all([stored, released])), path)
 
 
 def apply_releases(stored: DataFrame, releases: DataFrame) -> DataFrame:
@@ -128,7 +113,7 @@ def newest_releases(landed: DataFrame, count: int) -> list[DataFrame]:
     folders = sorted((name for (name,) in names), reverse=True)
 
     def load(folder: str) -> DataFrame:
-        return materialize(loaded_rows(landed.where(F.col("folder") == folder), KIND))
+        return loaded_rows(landed.where(F.col("folder") == folder), KIND)
 
     releases = []
     while folders and (wanted := count - len(releases)):
@@ -138,6 +123,24 @@ def newest_releases(landed: DataFrame, count: int) -> list[DataFrame]:
     return releases
 
 
+def _status_periods(rows: DataFrame) -> DataFrame:
+    status = "situacao_cadastral"
+    sightings = (
+        rows.dropna(subset=[*ESTABLISHMENT_KEY, status])
+        .groupBy(*ESTABLISHMENT_KEY, "folder")
+        .agg(F.min(status).alias(status))
+    )
+    # Stored rows have no folder. By now a key has at most one row per source.
+    over_time = Window.partitionBy(*ESTABLISHMENT_KEY).orderBy(F.asc_nulls_first("folder"))
+    compared = sightings.withColumn("before", F.lag(status).over(over_time))
+    return compared.where(~F.col(status).eqNullSafe(F.col("before"))).select(
+        *ESTABLISHMENT_KEY,
+        F.coalesce("folder", F.lit(STORED)).alias("valid_from"),
+        F.lead("folder").over(over_time).alias("valid_to"),
+        status,
+    )
+
+
 def _keys_with_unequal_rows(rows: DataFrame) -> DataFrame:
     """The keys with a row that only one release has, and the releases that have the key."""
     versions = rows.groupBy(*ESTABLISHMENT_KEY, *fingerprint(COMPARED_COLUMNS)).agg(*_presence())

@@ -4,10 +4,14 @@ Archives differ in size by orders of magnitude, and a member can only be inflate
 So the task that holds an archive does nothing else: it cuts the text into blocks of whole records,
 and the blocks are spread before they are parsed. An archive that holds a third of a release is thus
 parsed and written by all executors.
+
+A checksum is only known at a member's end. So blocks are staged as they come, and those of archives
+that turn out damaged are then left out: an archive is loaded wholly or not at all.
 """
 
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +22,14 @@ from firmatlas.sizing import on_all_cores
 from firmatlas.sources import unzip
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import KINDS, UNKNOWN_KIND
-from firmatlas.workspace import scratch_folder
+from firmatlas.workspace import exists, list_files, measured, qualified, scratch_folder
 
 # Larger files are streamed from storage by the task, instead of travelling inside a row.
 LARGEST_INLINE_FILE = 64 << 20
 # Small row groups let many tasks share the staged blocks of one archive.
 STAGED_ROW_GROUP_BYTES = 4 << 20
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 ALL_MEMBERS = (*KINDS, UNKNOWN_KIND)
 ORIGIN = ("file_id", "folder", "file_name", "member", "kind")
 
@@ -34,13 +39,16 @@ def read_landed(spark: SparkSession, source_dir: str) -> DataFrame:
     registry = Registry(spark, source_dir)
     if registry.has("landed_files"):
         return registry.table("landed_files")
-    return as_landed(spark.read.load(str(source_dir), "binaryFile", recursiveFileLookup=True))
+    files = spark.read.load(str(source_dir), "binaryFile", recursiveFileLookup=True)
+    if overlooked := list(_overlooked_files(spark, source_dir)):
+        files = files.union(spark.createDataFrame(overlooked, BINARY_FILE_SCHEMA))
+    return as_landed(files)
 
 
 def as_landed(files: DataFrame) -> DataFrame:
     """Rows of Spark's binaryFile source in the shape of landed_files.
 
-    A file's release is the folder that it lies in. Spark does not list hidden and empty files.
+    A file's release is the folder that it lies in.
     """
     inline = files.where(F.col("length") <= LARGEST_INLINE_FILE)
     streamed = files.where(F.col("length") > LARGEST_INLINE_FILE).drop("content")
@@ -61,10 +69,13 @@ def named_as_archive() -> Column:
     return F.col("file_name").endswith(".zip")
 
 
-def archive_directories(landed: DataFrame) -> DataFrame:
-    """Each landed file with its size and its ``entries``, which are null unless it is loadable."""
+def archive_directories(landed: DataFrame, verify: bool = True) -> DataFrame:
+    """Each landed file with its size and its ``entries``, which are null unless it is a sound ZIP.
+
+    Without ``verify`` only the directories are read, so a failing checksum goes unnoticed.
+    """
     schema = from_arrow_schema(unzip.DIRECTORY_SCHEMA)
-    return _as_task_input(landed).mapInArrow(unzip.list_members, schema)
+    return _as_task_input(landed).mapInArrow(partial(unzip.list_members, verify=verify), schema)
 
 
 def archive_blocks(
@@ -73,29 +84,52 @@ def archive_blocks(
     """The members of these kinds in blocks of whole records, shuffled evenly over the tasks.
 
     Each row has its origin, its ``member_no`` and ``block_no``, and the bytes as ``block``. Every
-    member has a block 0, which is null if its kind is unknown. An unreadable archive leaves one
-    such row too, without a member and a kind.
+    member has a block 0, which is null if its kind is unknown. A damaged archive ends in one
+    such row too, without a member and a kind. Both name their ``fault``.
     """
     blocks = _inflated(landed, kinds, block_bytes)
     return blocks.hint("rebalance", "file_id", "member_no", "block_no")
 
 
+def staged_blocks(landed: DataFrame, kinds: Collection[str]) -> AbstractContextManager[DataFrame]:
+    """The rows of ``archive_blocks`` that count, spread by a staged table instead of a shuffle."""
+    return without_damaged(_inflated(landed, kinds, unzip.BLOCK_BYTES))
+
+
 @contextmanager
-def staged_blocks(landed: DataFrame, kinds: Collection[str]) -> Iterator[DataFrame]:
-    """The rows of ``archive_blocks`` for several readers, as a table that is removed afterwards.
+def without_damaged(blocks: DataFrame) -> Iterator[DataFrame]:
+    """Stage blocks in a table that is removed afterwards, and keep only a damaged archive's fault.
 
-    The archives are inflated once, nothing is shuffled, and a filter on ``kind`` prunes the rest.
+    Any number of readers can share the table, and a filter on ``kind`` prunes the rest of it.
     """
-    blocks = _inflated(landed, kinds, unzip.BLOCK_BYTES)
-    with scratch_folder(landed.sparkSession) as folder:
-        writer = blocks.write.option("parquet.block.size", STAGED_ROW_GROUP_BYTES)
-        writer.parquet(folder, partitionBy="kind")
-        yield landed.sparkSession.read.schema(blocks.schema).parquet(folder)
+    spark = blocks.sparkSession
+    layout = {"parquet.block.size": STAGED_ROW_GROUP_BYTES, "parquet.enable.dictionary": False}
+    with scratch_folder(spark) as folder:
+        blocks.write.options(**layout).parquet(folder, partitionBy="kind")
+        staged = spark.read.schema(blocks.schema).parquet(folder)
+        # Read by their own folder, the faults are known to be few, and no block is shuffled.
+        if exists(spark, faults := f"{folder}/kind=__HIVE_DEFAULT_PARTITION__"):
+            damaged = spark.read.schema("file_id bigint").parquet(faults).toDF("damaged")
+            is_withdrawn = (F.col("file_id") == F.col("damaged")) & F.isnotnull("kind")
+            staged = staged.join(measured(damaged), is_withdrawn, "left_anti")
+        yield staged
 
 
 def members(blocks: DataFrame) -> DataFrame:
     """One row per member, and one with a null member and kind per unreadable archive."""
-    return blocks.where(F.col("block_no") == 0).select(*ORIGIN)
+    return blocks.where(F.col("block_no") == 0).select(*ORIGIN, "fault")
+
+
+def _overlooked_files(spark: SparkSession, folder: str) -> Iterator[tuple]:
+    """What Spark's scan passes over: empty files, and archives with a name that starts with _.
+
+    Names that start with a dot are drafts and checksums, and stay out.
+    """
+    root = qualified(spark, folder)
+    for path, size, modified_ms in list_files(spark, folder):
+        name = path.removeprefix(root)
+        if "/." not in name and (name.endswith(".zip") if "/_" in name else size == 0):
+            yield path, datetime.fromtimestamp(modified_ms / 1000, UTC), size, None if size else b""
 
 
 def _inflated(landed: DataFrame, kinds: Collection[str], block_bytes: int) -> DataFrame:

@@ -4,15 +4,21 @@ A record with too few fields is padded with nulls. One with too many is rejected
 telling which of its values have shifted. Nothing is trimmed and nothing is deduplicated.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.lookups import decode
-from firmatlas.sources.archives import ORIGIN, archive_blocks
+from firmatlas.functions.text import Text
+from firmatlas.sources.archives import ORIGIN, staged_blocks
 from firmatlas.sources.schemas import COLUMNS, MISSING_MARKERS
 from firmatlas.sources.unzip import FIELD, RECORD
+from firmatlas.workspace import materialize
+
+# Records are numbered within runs of this many blocks first, so no task sorts a whole member.
+BLOCKS_PER_RUN = 4096
 
 # ';' separates, a doubled quote is one quote, and a backslash is an ordinary character.
 RECORD_FORMAT = {
@@ -25,18 +31,43 @@ RECORD_FORMAT = {
 }
 
 
+@contextmanager
+def staged_rows(landed: DataFrame, kind: str) -> Iterator[DataFrame]:
+    """The rows of one kind in the landed archives, to be read once before the block ends."""
+    with staged_blocks(landed, [kind]) as blocks:
+        yield table_rows(split_blocks(blocks), kind)
+
+
 def loaded_rows(landed: DataFrame, kind: str) -> DataFrame:
-    """The rows of one kind in the landed archives. Members of other kinds are not parsed."""
-    return table_rows(archive_blocks(landed, [kind]), kind)
+    """The rows of one kind in the landed archives, as a scratch table."""
+    with staged_rows(landed, kind) as rows:
+        return materialize(rows)
 
 
-def table_rows(
-    blocks: DataFrame, kind: str, markers: Collection[str] = MISSING_MARKERS
-) -> DataFrame:
+def split_blocks(blocks: DataFrame) -> DataFrame:
+    """Replace each block by its ``records``, their number and those that are ``rejected``.
+
+    A record has its text and, only if it has enough ';' to be too wide, its number of ``fields``.
+    """
+
+    def counted(record: Column) -> Column:
+        up_to_last_field = F.call_function("substring_index", record, F.lit(";"), expected_fields())
+        is_suspect = F.octet_length(up_to_last_field) < F.octet_length(record)
+        fields = F.when(is_suspect, F.array_size(raw_fields(record)))
+        return F.struct(record.alias("record"), fields.alias("fields"))
+
+    split = blocks.withColumn("records", F.transform(_records_of_block(), counted)).drop("block")
+    numbered = F.transform("records", lambda record, index: record.withField("index", index))
+    rejected = F.filter(numbered, lambda record: record["fields"] > expected_fields())
+    return split.withColumns({"n_records": F.array_size("records"), "rejected": rejected})
+
+
+def table_rows(split: DataFrame, kind: str, markers: Collection[str] = MISSING_MARKERS) -> DataFrame:
     """The accepted records of one kind, as their ``folder`` and the columns of their table."""
     columns = COLUMNS[kind]
-    records = all_records(blocks.where(F.col("kind") == kind))
-    accepted = records.where(~_too_wide(F.lit(len(columns))))
+    # For a generator that is not outer, Spark would split each block again to see if it is empty.
+    records = split.where(F.col("kind") == kind).select("folder", F.inline_outer("records"))
+    accepted = records.where(F.isnotnull("record") & (F.zeroifnull("fields") <= len(columns)))
     fields = F.from_csv("record", ", ".join(f"{name} string" for name in columns), RECORD_FORMAT)
     # Behind a generator, a later filter is not rewritten into a second parse of the record.
     return _without_markers(accepted.select("folder", F.inline(F.array(fields))), columns, markers)
@@ -47,23 +78,17 @@ def all_records(blocks: DataFrame) -> DataFrame:
     return blocks.select(*ORIGIN, F.explode(_records_of_block()).alias("record"))
 
 
-def rejected_records(blocks: DataFrame) -> DataFrame:
+def rejected_records(split: DataFrame) -> DataFrame:
     """The records with too many fields: their origin, number in the member, field count and text.
 
-    A block does not know how many records precede it. So a null is put after its last one, whose
-    index is the block's length, and those lengths are summed up alongside the rejected records.
+    A block does not know how many records precede it. That is summed up apart from the texts, and
+    joined back by block, so even a member that is rejected as a whole stays spread over the tasks.
     """
-    closed = F.array_append(_records_of_block(), F.lit(None).cast("string"))
-    records = blocks.select("*", F.posexplode(closed).alias("index", "record"))
-    is_length = F.isnull("record")
-    in_member = Window.partitionBy("file_id", "member_no").orderBy("block_no", "index")
-    earlier = F.sum(F.when(is_length, F.col("index")).otherwise(0)).over(in_member)
-    return (
-        records.where(is_length | _too_wide(expected_fields()))
-        .withColumn("record_no", earlier + F.col("index") + 1)
-        .where(~is_length)
-        .select(*ORIGIN, "record_no", F.size(raw_fields()).alias("fields"), "record")
-    )
+    block = ["file_id", "member_no", "block_no"]
+    rejecting = split.where(F.array_size("rejected") > 0).join(_records_before(split), block)
+    records = rejecting.select(*ORIGIN, "earlier", F.inline("rejected"))
+    number = (F.col("earlier") + F.col("index") + 1).alias("record_no")
+    return records.select(*ORIGIN, number, "fields", "record")
 
 
 def expected_fields() -> Column:
@@ -71,11 +96,11 @@ def expected_fields() -> Column:
     return decode("kind", {kind: len(columns) for kind, columns in COLUMNS.items()})
 
 
-def raw_fields() -> Column:
+def raw_fields(record: Text = "record") -> Column:
     """A record's fields as they are written, with their quotes. A quoted ';' separates nothing."""
     # The first choice is a shortcut for the usual, plainly quoted field.
     field = F.lit(rf';("[^"]*"(?=;)|{FIELD})')
-    return F.regexp_extract_all(F.concat(F.lit(";"), "record"), field, 1)
+    return F.regexp_extract_all(F.concat(F.lit(";"), record), field, 1)
 
 
 def _records_of_block() -> Column:
@@ -94,8 +119,17 @@ def _without_markers(
     return rows.sparkSession.sql(f"SELECT folder, {values} FROM {{rows}}", missing, rows=rows)
 
 
-def _too_wide(width: Column) -> Column:
-    """Whether a record has more than ``width`` fields. Most records have too few ';' for that."""
-    up_to_last_field = F.call_function("substring_index", F.col("record"), F.lit(";"), width)
-    suspect = F.octet_length(up_to_last_field) < F.octet_length("record")
-    return suspect & (F.array_size(raw_fields()) > width)
+def _records_before(split: DataFrame) -> DataFrame:
+    """Each block with the number of ``earlier`` records in its member."""
+
+    def sum_before(order: str, *groups: str) -> Column:
+        so_far = Window.partitionBy("file_id", "member_no", *groups).orderBy(order)
+        return F.sum("n_records").over(so_far) - F.col("n_records")
+
+    run = ["file_id", "member_no", "run"]
+    blocks = split.withColumn("run", F.floor(F.col("block_no") / BLOCKS_PER_RUN))
+    runs = blocks.groupBy(*run).agg(F.sum("n_records").alias("n_records"))
+    runs = runs.select(*run, sum_before("run").alias("before_run"))
+    blocks = blocks.select(*run, "block_no", sum_before("block_no", "run").alias("in_run"))
+    earlier = (F.col("before_run") + F.col("in_run")).alias("earlier")
+    return blocks.join(runs, run).select("file_id", "member_no", "block_no", earlier)

@@ -1,6 +1,8 @@
 """The stored registry: a folder with one Parquet table per kind, as a file or a directory."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.text import strip
 from firmatlas.session import run_together
 from firmatlas.sources.schemas import CODE_LISTS, COLUMNS, KINDS, table_schema, text_schema
-from firmatlas.workspace import exists
+from firmatlas.workspace import StoredFile, exists, list_files, qualified
 
 # The names under which city lists carry their code, name and state, most usual first.
 CITY_COLUMN_NAMES = {
@@ -99,8 +101,18 @@ class Registry:
         """The city list with the padding taken off its names."""
         return self.cities.select("codigo", strip("descricao").alias("descricao"))
 
+    def data_files(self, name: str) -> list[StoredFile]:
+        """The files of a table, without markers and drafts. None of them is opened."""
+        root = qualified(self.spark, self.path(name))
+        files = list_files(self.spark, root)
+        return sorted(file for file in files if not re.search("/[._]", file.path[len(root) :]))
+
+    def row_count(self, name: str) -> int:
+        with self._reading(name):
+            return self.table(name).count()
+
     def stored_files(self, kinds: Sequence[str] = KINDS, per: Sequence[str] = ()) -> DataFrame:
-        """The ``kind``, ``records`` and ``size_mb`` of each file of the tables that exist.
+        """The ``kind``, ``records`` and ``size_mb`` of each file with rows in these tables.
 
         It is one scan, however many tables there are, and reads no column unless the counts are
         split ``per`` some text columns.
@@ -131,8 +143,13 @@ class Registry:
         return names
 
     def _as_stored(self, name: str) -> DataFrame:
-        try:
+        with self._reading(name):
             return self.spark.read.parquet(self.path(name))
+
+    @contextmanager
+    def _reading(self, name: str) -> Iterator[None]:
+        try:
+            yield
         except (PySparkException, Py4JJavaError) as error:
             reason = str(getattr(error, "java_exception", error)).splitlines()[0]
             raise UnreadableTable(f"Cannot read {name} at {self.path(name)}: {reason}") from error

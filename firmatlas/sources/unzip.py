@@ -1,7 +1,8 @@
 """The one step of the load that needs Python: inflating ZIP members into blocks of bytes.
 
 These functions run inside tasks, on Arrow batches of landed files. Their memory is bounded, however
-large a member is. Decoding the blocks and splitting them is left to Spark.
+large a member is, and no member is inflated twice. Decoding the blocks and splitting them is left
+to Spark.
 """
 
 import io
@@ -11,11 +12,10 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Collection, Iterable, Iterator
-from contextlib import ExitStack, contextmanager
-from functools import partial
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from itertools import batched
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -30,8 +30,8 @@ BLOCK_BYTES = 64 << 10
 BLOCKS_PER_BATCH = 128
 # The end of a block's last record is first looked for within this many bytes.
 TAIL_BYTES = 1 << 10
-# An archive that unpacks to more than this is not kept after its check, but inflated a second time.
-MOST_KEPT_BYTES = 32 << 20
+# No real record comes near this. One that does has an unclosed quote, and would swallow the rest.
+MOST_RECORD_BYTES = 4 << 20
 
 MEMBER = pa.struct([("member", pa.string()), ("kind", pa.string()), ("unpacked_bytes", pa.int64())])
 DIRECTORY_SCHEMA = pa.schema(
@@ -53,6 +53,7 @@ BLOCK_SCHEMA = pa.schema(
         ("member_no", pa.int32()),
         ("block_no", pa.int64()),
         ("block", pa.binary()),
+        ("fault", pa.string()),
     ]
 )
 
@@ -79,10 +80,8 @@ _ARCHIVE_FAULTS = (
 )
 
 
-class _Member(NamedTuple):
-    name: str
-    size: int
-    open: Callable[[], BinaryIO]
+class DamagedArchive(Exception):
+    """A file named as an archive cannot be loaded. The message says why."""
 
 
 def kind_of(member: str) -> str:
@@ -92,21 +91,24 @@ def kind_of(member: str) -> str:
     return next(matches, UNKNOWN_KIND)
 
 
-def list_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per landed file. Its entries are null unless it is a sound archive."""
+def list_members(batches: Iterable[pa.RecordBatch], verify: bool) -> Iterator[pa.RecordBatch]:
+    """One row per landed file. Its entries are null unless it is an archive with a directory.
+
+    With ``verify`` all checksums must hold as well. Without it, nothing is inflated.
+    """
     for batch in batches:
-        rows = []
-        for file, content in _files(batch):
-            with _verified_members(file, content) as members:
-                entries = members and [(m.name, kind_of(m.name), m.size) for m in members]
-            rows.append({**file, "entries": entries})
+        rows = [file | {"entries": _entries(file, data, verify)} for file, data in _files(batch)]
         yield pa.RecordBatch.from_pylist(rows, DIRECTORY_SCHEMA)
 
 
 def cut_into_blocks(
     batches: Iterable[pa.RecordBatch], kinds: Collection[str], block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The members of these kinds, one numbered block of whole records per row."""
+    """The members of these kinds, one numbered block of whole records per row.
+
+    Damage may only show after some blocks have been handed on. The archive then ends in a row with
+    its ``fault`` and no kind, by which those blocks can be withdrawn.
+    """
     rows = (
         file | block
         for batch in batches
@@ -124,6 +126,8 @@ def read_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
         end = _end_of_last_record(pending)
         if end:
             yield pending[:end]
+        elif len(pending) > MOST_RECORD_BYTES:
+            raise DamagedArchive(f"a record does not end within {MOST_RECORD_BYTES} bytes")
         else:
             # Doubling what is pending keeps the search through one huge record linear.
             more += stream.read(len(pending))
@@ -138,24 +142,42 @@ def _end_of_last_record(text: bytes) -> int:
     return ended.end() if ended else 0
 
 
+def _entries(file: dict, content: pa.Scalar, verify: bool) -> list[tuple] | None:
+    if file["file_name"].endswith(".zip"):
+        with suppress(DamagedArchive), _opened(file, content) as archive:
+            members = _members(archive)
+            if verify:
+                for member in members:
+                    _read_through(archive, member)
+            return [(m.filename, kind_of(m.filename), m.file_size) for m in members]
+    return None
+
+
 def _archive_blocks(
     file: dict, content: pa.Scalar, kinds: Collection[str], block_bytes: int
 ) -> Iterator[dict]:
-    with _verified_members(file, content, kinds) as members:
-        if members is None:
-            yield {"block_no": 0}
-            return
-        for member_no, member in enumerate(members):
-            kind = kind_of(member.name)
-            origin = {"member": member.name, "kind": kind, "member_no": member_no}
-            if kind not in kinds:
-                continue
-            if kind == UNKNOWN_KIND:
-                yield origin | {"block_no": 0}
-                continue
-            with member.open() as stream:
-                for block_no, block in enumerate(read_blocks(stream, block_bytes)):
-                    yield origin | {"block_no": block_no, "block": block}
+    """An archive without a member of the wanted kinds is not inflated; any other is, in full."""
+    name, log = f"{file['folder']}/{file['file_name']}", logging.getLogger(__name__)
+    try:
+        with _opened(file, content) as archive:
+            members = _members(archive)
+            if not any(kind_of(member.filename) in kinds for member in members):
+                return
+            for member_no, member in enumerate(members):
+                kind = kind_of(member.filename)
+                origin = {"member": member.filename, "kind": kind, "member_no": member_no}
+                if kind in kinds and kind != UNKNOWN_KIND:
+                    with archive.open(member) as stream:
+                        for block_no, block in enumerate(read_blocks(stream, block_bytes)):
+                            yield origin | {"block_no": block_no, "block": block}
+                    continue
+                _read_through(archive, member)
+                if kind in kinds:
+                    log.warning("Skipped member %s/%s: its name fits no table", name, member.filename)
+                    yield origin | {"block_no": 0, "fault": "its name fits no table"}
+    except DamagedArchive as fault:
+        log.warning("Skipped archive %s: %s", name, fault)
+        yield {"block_no": 0, "fault": str(fault)}
 
 
 def _files(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.Scalar]]:
@@ -163,48 +185,31 @@ def _files(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.Scalar]]:
 
 
 @contextmanager
-def _verified_members(
-    file: dict, content: pa.Scalar, kinds: Collection[str] | None = None
-) -> Iterator[list[_Member] | None]:
-    """The members of a file, or None if it is no archive or is damaged.
-
-    All checksums are verified before anything is handed on, so that an archive is loaded wholly or
-    not at all. An archive without a member of the wanted kinds is not inflated, and seems empty.
-    """
-    with ExitStack() as stack:
-        members = None
-        if file["file_name"].endswith(".zip"):
-            in_row = content.is_valid
-            source = io.BytesIO(content.as_py()) if in_row else open_file(file["location"])
-            stack.enter_context(source)
-            try:
-                members = _verify(stack.enter_context(zipfile.ZipFile(source)), kinds)
-            except (*_ARCHIVE_FAULTS, OSError) as fault:
-                # A failing file system is not the archive's fault: the task must run again.
-                if isinstance(fault, OSError) and not in_row:
-                    raise
-                name = f"{file['folder']}/{file['file_name']}"
-                logging.getLogger(__name__).info("Unreadable archive %s: %s", name, fault)
-        yield members
-
-
-def _verify(archive: zipfile.ZipFile, kinds: Collection[str] | None) -> list[_Member]:
-    entries = [entry for entry in archive.infolist() if not entry.is_dir()]
-    if kinds is not None and not any(kind_of(entry.filename) in kinds for entry in entries):
-        return []
-    keep = sum(entry.file_size for entry in entries) <= MOST_KEPT_BYTES
-    return [_read_through(archive, entry, keep) for entry in entries]
-
-
-def _read_through(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, keep: bool) -> _Member:
+def _opened(file: dict, content: pa.Scalar) -> Iterator[zipfile.ZipFile]:
+    """A landed file as an archive. Damage that shows while it is read raises ``DamagedArchive``."""
+    in_row = content.is_valid
+    with io.BytesIO(content.as_py()) if in_row else open_file(file["location"]) as source:
+        try:
+            with zipfile.ZipFile(source) as archive:
+                yield archive
+        except (*_ARCHIVE_FAULTS, OSError) as fault:
+            # A failing file system is not the archive's fault: the task must run again.
+            if isinstance(fault, OSError) and not in_row:
+                raise
+            raise DamagedArchive(str(fault) or type(fault).__name__) from fault
+
+
+def _members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    members = [entry for entry in archive.infolist() if not entry.is_dir()]
+    for member in members:
+        # A seek to a wild offset would fail like a file system that is down.
+        if not 0 <= member.header_offset < archive.start_dir:
+            raise DamagedArchive(f"{member.filename} lies outside the archive")
+    return members
+
+
+def _read_through(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
     """Inflate a member to its end, where zipfile compares the checksum."""
-    # A seek to a wild offset would fail like a file system that is down.
-    if not 0 <= entry.header_offset < archive.start_dir:
-        raise zipfile.BadZipFile(f"{entry.filename} lies outside the archive")
-    kept = io.BytesIO()
-    with archive.open(entry) as stream:
-        while chunk := stream.read(BLOCK_BYTES):
-            if keep:
-                kept.write(chunk)
-    reopen = partial(io.BytesIO, kept.getvalue()) if keep else partial(archive.open, entry)
-    return _Member(entry.filename, entry.file_size, reopen)
+    with archive.open(member) as stream:
+        while stream.read(BLOCK_BYTES):
+            pass

@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Self
+from typing import NamedTuple, Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 log = logging.getLogger(__name__)
 
 
+class StoredFile(NamedTuple):
+    path: str
+    size: int
+    modified_ms: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -33,11 +39,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def kept_folder(spark: SparkSession, name: str) -> str:
+    """A place for results in the shared folder, which outlasts the application."""
+    return f"{shared_folder(spark)}/firmatlas-output/{name}"
+
+
 def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
     """Where a job leaves its results: the chosen folder, or else a new one that is kept."""
     if chosen is not None:
         return str(chosen).rstrip("/")
-    folder = f"{shared_folder(spark)}/firmatlas-output/{job}-{uuid.uuid4().hex}"
+    folder = kept_folder(spark, f"{job}-{uuid.uuid4().hex}")
     log.info("No target folder was given, so the results go to %s", folder)
     return folder
 
@@ -54,6 +65,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def list_files(spark: SparkSession, path: str) -> Iterator[StoredFile]:
+    """Every file at or under a path, including the empty and hidden ones that scans pass over."""
+    file_system, location = _locate(spark, path)
+    waiting = [location] if file_system.exists(location) else []
+    while waiting:
+        for status in file_system.listStatus(waiting.pop()):
+            found = status.getPath()
+            if status.isDirectory():
+                waiting.append(found)
+            else:
+                yield StoredFile(found.toString(), status.getLen(), status.getModificationTime())
+
+
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file, whose name records that something is complete."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder that is removed when the block ends, whether or not it succeeded."""

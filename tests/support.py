@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -9,6 +10,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
+from xml.etree import ElementTree
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from firmatlas.operators import joins, matching
 from firmatlas.sources.schemas import KINDS, table_schema
+from firmatlas.workspace import shared_folder
 
 TABLES = (*KINDS, "landed_files", "listing_pages", "saved_filters")
 SOME_TIME = datetime(2025, 11, 1, tzinfo=UTC)
@@ -85,6 +88,25 @@ def csv_rows(folder: Path) -> list[dict]:
     return [row for reader in readers for row in reader]
 
 
+def sheet_rows(workbook: Path) -> list[list[str | None]]:
+    def value(cell: ElementTree.Element) -> str | None:
+        text = cell.findtext(".//{*}t")
+        return text and re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), text)
+
+    with zipfile.ZipFile(workbook) as archive:
+        parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
+    sheet = parts["xl/" + parts["xl/_rels/workbook.xml.rels"][0].get("Target")]
+    return [list(map(value, row)) for row in sheet.iterfind(".//{*}row")]
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    return set(Path(shared_folder(spark)).glob("firmatlas-scratch-*"))
+
+
+def file_times(folder: Path, pattern: str = "part-*") -> dict[Path, int]:
+    return {file: file.stat().st_mtime_ns for file in folder.rglob(pattern)}
+
+
 def zipped(members: Mapping[str, str]) -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:

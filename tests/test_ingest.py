@@ -2,6 +2,7 @@
 
 import io
 import random
+import zipfile
 from collections import Counter, defaultdict
 from pathlib import Path
 from unittest.mock import patch
@@ -166,19 +167,79 @@ def test_a_second_load_replaces_the_first_and_leaves_nothing_behind(
     assert ("NA", None) in {(row["razao_social"], row["natureza_juridica"]) for row in companies}
     assert set(Path(shared_folder(spark)).iterdir()) == before
     assert "3 unreadable archives and 1 unknown members" in caplog.text
-    assert "2025-10/a.zip/LEIAME, 2025-11/cut.zip" in caplog.text
+    assert f"{tmp_path}/members.parquet" in caplog.text
+    skipped = [row for row in stored_rows(tmp_path, "members") if row["fault"]]
+    names = {row["member"] or row["file_name"] for row in skipped}
+    assert names == {"LEIAME", "cut.zip", "page.zip", "empty.zip"}
 
     parts = list((tmp_path / "empresas.parquet").glob("part-*"))
     assert pq.read_metadata(parts[0]).row_group(0).column(0).compression == "SNAPPY"
     reported = ingest.table_report(spark, str(tmp_path)).where("kind = 'empresas'")
     size = sum(part.stat().st_size for part in parts) / 2**20
-    assert_same_rows(reported, [("empresas", len(parts), 8, size)])
+    assert_same_rows(reported, [("empresas", len(parts), 8, size, None)])
+
+
+def blocks_in_one_task(contents: dict[str, bytes]) -> list[dict]:
+    batches = [pa.RecordBatch.from_pylist(landed(contents))]
+    blocks = unzip.cut_into_blocks(batches, archives.ALL_MEMBERS, unzip.BLOCK_BYTES)
+    return [row for batch in blocks for row in batch.to_pylist()]
+
+
+def test_every_skipped_file_is_logged_with_its_reason(caplog):
+    contents = {f"f/page{number}.zip": b"<html>" for number in range(50)}
+    blocks_in_one_task(contents | {"f/a.zip": zipped({f"notes{n}": "" for n in range(50)})})
+    for number in range(50):
+        assert f"f/page{number}.zip: File is not a zip file" in caplog.text
+        assert f"f/a.zip/notes{number}: its name fits no table" in caplog.text
+
+
+def test_a_load_inflates_each_member_once_and_an_inventory_none():
+    contents = {"f/a.zip": zipped({"EMPRE": "1;x\n" * (10 << 20), "LEIAME": "x"})}
+    batches = [pa.RecordBatch.from_pylist(landed(contents))]
+    with patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=zipfile.ZipFile.open) as opened:
+        (listed,) = unzip.list_members(batches, verify=False)
+        assert len(listed["entries"][0]) == 2 and opened.call_count == 0
+        assert sum(len(row["block"] or "") for row in blocks_in_one_task(contents)) == 40 << 20
+        assert opened.call_count == 2
+
+
+def test_an_unclosed_quote_is_reported_instead_of_swallowing_its_member(spark, tmp_path):
+    # Made up for the test: a quote that never closes, after more than a block of sound records.
+    runaway = "1;sound\n" * 20_000 + '2;"open\n' + "3;swallowed\n" * 2_000_000
+    contents = {"f/runaway.zip": zipped({"EMPRE": runaway}), "f/b.zip": zipped({"EMPRE": "4;kept"})}
+    assert max(len(row["block"] or "") for row in blocks_in_one_task(contents)) < 1 << 20
+
+    source = write_registry(tmp_path, landed_files=landed(contents))
+    ingest.registry_ingest(spark, source, f"{source}/out")
+    assert [row["razao_social"] for row in stored_rows(f"{source}/out", "empresas")] == ["kept"]
+    faults = {row["file_name"]: row["fault"] for row in stored_rows(f"{source}/out", "members")}
+    assert "a record does not end" in faults["runaway.zip"] and faults["b.zip"] is None
+
+
+def test_the_table_report_lists_empty_and_damaged_tables(spark, tmp_path):
+    source = write_registry(tmp_path, cnaes=[{"codigo": "1"}] * 3)
+    # Made up for the test: a table that is not Parquet.
+    (tmp_path / "socios.parquet").write_bytes(b"not a table")
+    (tmp_path / "paises.parquet").unlink()
+    report = {row.kind: row for row in ingest.table_report(spark, source).collect()}
+    expected = dict.fromkeys(set(KINDS) - {"paises"}, 0) | {"cnaes": 3, "socios": None}
+    assert {kind: row.records for kind, row in report.items()} == expected
+    assert [kind for kind, row in report.items() if row.fault] == ["socios"]
+    assert (report["socios"].files, report["socios"].size_mb) == (1, 11 / 2**20)
+
+
+def test_empty_and_underscored_loose_files_are_seen(spark, tmp_path):
+    contents = {"ok.zip": zipped({"EMPRE": "1"}), "_x.zip": zipped({"EMPRE": "2"}), "empty.zip": b""}
+    for name, content in (contents | {"_SUCCESS": b"", ".draft-1.zip": b"half"}).items():
+        (tmp_path / name).write_bytes(content)
+    statuses = load_reports.archive_check(spark, str(tmp_path)).select("file_name", "status")
+    assert_same_rows(statuses, [("ok.zip", "ok"), ("_x.zip", "ok"), ("empty.zip", "unreadable")])
+    assert_same_rows(ingest.ingest_companies(spark, str(tmp_path)).select("cnpj_basico"), "12")
 
 
 @pytest.mark.parametrize("largest_inline", [0, archives.LARGEST_INLINE_FILE])
 def test_loose_files_load_like_a_table_of_them(spark, tmp_path, monkeypatch, largest_inline):
     monkeypatch.setattr(archives, "LARGEST_INLINE_FILE", largest_inline)
-    monkeypatch.setattr(unzip, "MOST_KEPT_BYTES", largest_inline)
     folder = tmp_path / "open data"
     for name, content in ODD_FILES.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -226,7 +287,9 @@ def test_one_large_member_is_parsed_by_many_tasks(spark, tmp_path):
     assert Counter(row[0] for row in rows) == Counter(record.text for record in expected)
     assert max(Counter(row[1] for row in rows).values()) < len(rows) / 4
 
-    rejected = records.rejected_records(blocks).select("record_no", "record")
+    with patch.object(records, "BLOCKS_PER_RUN", 7):
+        rejected = records.rejected_records(records.split_blocks(blocks))
+    rejected = rejected.select("record_no", "record")
     assert_same_rows(rejected, [record[:2] for record in expected if len(record.fields) > 2])
 
 
