@@ -9,8 +9,8 @@ from firmatlas.plans.ingest import load_archives
 from firmatlas.sizing import on_all_cores
 from firmatlas.sources.exports import read_table
 from firmatlas.sources.listings import file_links
-from firmatlas.sources.records import loaded_rows
-from firmatlas.sources.registry import Registry, table_path
+from firmatlas.sources.records import staged_rows
+from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import ESTABLISHMENT_KEY, KINDS
 from firmatlas.streaming.runner import arriving_files, arriving_rows, catch_up
 from firmatlas.streaming.upserts import MergedTable
@@ -22,9 +22,6 @@ STATUS_SCHEMA = (
 )
 LINK_SCHEMA = "folder string, href string, first_seen timestamp, last_seen timestamp, pages bigint"
 
-# Enough for nearly every monthly folder of a decade to have its links in a bucket of its own.
-LINK_BUCKETS = 1024
-
 
 def stream_ingest(
     spark: SparkSession,
@@ -65,21 +62,19 @@ def stream_latest_status(
     source_dir: str,
     target_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = 16,
 ) -> DataFrame:
     """Keep a table of each establishment's status in the newest release that has it.
 
     Releases are compared by folder, so an older one that lands late only corrects ``first_folder``.
-    With more ``buckets``, a few late files rewrite a smaller part of the table.
+    A batch writes its own keys only; ``latest_status_table`` reads the result at any time.
     """
     target = output_folder(spark, "latest-status", target_dir)
-    path = table_path(target, "latest_status")
-    table = MergedTable(path, STATUS_SCHEMA, _latest_statuses, ESTABLISHMENT_KEY, buckets)
+    table = latest_status_table(target)
 
     def apply(landed: DataFrame, batch_id: int) -> None:
-        rows = loaded_rows(landed, "estabelecimentos")
-        statuses = rows.select(*ESTABLISHMENT_KEY, "folder", "situacao_cadastral").dropna()
-        table.upsert(statuses.withColumn("first_folder", F.col("folder")), batch_id)
+        with staged_rows(landed, "estabelecimentos") as rows:
+            statuses = rows.select(*ESTABLISHMENT_KEY, "folder", "situacao_cadastral").dropna()
+            table.upsert(statuses.withColumn("first_folder", F.col("folder")), batch_id)
 
     files = arriving_files(Registry(spark, source_dir), files_per_batch)
     catch_up(files, apply, target, "latest_status")
@@ -94,10 +89,10 @@ def stream_link_watch(
 ) -> DataFrame:
     """Keep a table of when each file link was first and last seen, and on how many fetched pages.
 
-    The links of a folder are stored together, so a batch leaves the past releases untouched.
+    A batch writes its own links only; ``link_table`` reads the result at any time.
     """
     target = output_folder(spark, "link-watch", target_dir)
-    table = MergedTable(table_path(target, "links"), LINK_SCHEMA, _spans, ["folder"], LINK_BUCKETS)
+    table = link_table(target)
 
     def record(pages: DataFrame, batch_id: int) -> None:
         sightings = on_all_cores(pages).select(
@@ -114,6 +109,14 @@ def stream_link_watch(
     return table.read(spark)
 
 
+def latest_status_table(target_dir: str) -> MergedTable:
+    return MergedTable(f"{target_dir}/latest_status", STATUS_SCHEMA, _latest_statuses)
+
+
+def link_table(target_dir: str) -> MergedTable:
+    return MergedTable(f"{target_dir}/links", LINK_SCHEMA, _spans)
+
+
 def _latest_statuses(rows: DataFrame) -> DataFrame:
     """The greatest folder wins, and within it the smallest status."""
     status = "situacao_cadastral"

@@ -1,25 +1,34 @@
 """Streams over arriving establishments: the live dashboard, and alerts for saved prospect forms."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import empty_to_null
-from firmatlas.operators.forms import TESTED_COLUMNS, audiences, prospect_forms
+from firmatlas.operators.forms import TESTED_COLUMNS, prospect_forms, prospect_matches
 from firmatlas.operators.joins import narrowed_to
 from firmatlas.plans import dashboard
 from firmatlas.session import session_with
 from firmatlas.sources.exports import read_table, write_table
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.sources.schemas import ESTABLISHMENT_KEY
-from firmatlas.streaming.runner import arriving_rows, catch_up
-from firmatlas.workspace import output_folder
+from firmatlas.streaming.runner import arriving_batches, arriving_rows, catch_up
+from firmatlas.workspace import Scratch, exists, output_folder
 
 PANEL_SCHEMA = "panel string, label string, total bigint, ativos bigint"
-ALERT_SCHEMA = "filter_id bigint, cnpj_basico string, cnpj_ordem string, batch bigint"
+ALERT_SCHEMA = "filter_id bigint, cnpj_basico string, cnpj_ordem string"
 ALERT_KEY = ["filter_id", *ESTABLISHMENT_KEY]
 
 # Every shuffle partition keeps and commits its own state store. A few hundred counts need few.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# The sent alerts grow without end. This store keeps them on disk, and saves only a batch's changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def stream_dashboard(
@@ -59,24 +68,38 @@ def stream_prospect_alerts(
 ) -> DataFrame:
     """Add a row to the table ``alerts`` when an establishment first fits a saved prospect form.
 
-    An alert is never repeated, however much later, so the table itself is the memory: each batch
-    adds a subfolder with the matches that no earlier one has. For a small batch, the companies and
-    the earlier alerts are only scanned, not shuffled.
+    Two streams run in turn. The first writes the ``matches`` of each batch, against company facts
+    that are prepared once per run. The second keeps the alerts that were sent as keyed state, so
+    none is repeated, however much later, and the earlier ones are never read or shuffled again.
     """
-    registry = Registry(spark, source_dir)
     target = output_folder(spark, "alerts", target_dir)
-    path = table_path(target, "alerts")
-
-    def alert(arrived: DataFrame, batch_id: int) -> None:
-        companies = narrowed_to(registry.companies, arrived, "cnpj_basico")
-        matches = audiences(prospect_forms(registry.saved_forms), companies, arrived)
-        alerts = matches.select(ALERT_KEY).distinct()
-        if batch_id > 0:
-            sent = read_table(spark, path, ALERT_SCHEMA).where(F.col("batch") < batch_id)
-            alerts = alerts.subtract(narrowed_to(sent, arrived, "cnpj_basico").select(ALERT_KEY))
+    matches_path, path = table_path(target, "matches"), table_path(target, "alerts")
+    _match_arrivals(Registry(spark, source_dir), target, matches_path, files_per_batch)
+
+    def send(alerts: DataFrame, batch_id: int) -> None:
         stamped = alerts.withColumn("alerted_at", F.current_timestamp())
         write_table(stamped, f"{path}/batch={batch_id}")
 
-    establishments = arriving_rows(registry, "estabelecimentos", files_per_batch)
-    catch_up(establishments.select(*TESTED_COLUMNS), alert, target, "alerts")
+    if exists(spark, matches_path):
+        stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        session = session_with(spark, LARGE_STATE | stores)
+        first_matches = arriving_batches(session, matches_path, ALERT_SCHEMA).dropDuplicates()
+        catch_up(first_matches, send, target, "first_matches", output_mode="append")
     return read_table(spark, path, ALERT_SCHEMA).select(ALERT_KEY)
+
+
+def _match_arrivals(registry: Registry, target: str, path: str, files_per_batch: int | None) -> None:
+    with Scratch(registry.spark) as scratch:
+
+        @cache
+        def company_facts() -> DataFrame:
+            facts = registry.companies.select("cnpj_basico", "porte_empresa", "capital_social")
+            return scratch.table(facts.distinct())
+
+        def match(arrived: DataFrame, batch_id: int) -> None:
+            companies = narrowed_to(company_facts(), arrived, "cnpj_basico")
+            matches = prospect_matches(prospect_forms(registry.saved_forms), companies, arrived)
+            write_table(matches.select(ALERT_KEY).distinct(), f"{path}/batch={batch_id}")
+
+        establishments = arriving_rows(registry, "estabelecimentos", files_per_batch)
+        catch_up(establishments.select(*TESTED_COLUMNS), match, target, "matches")

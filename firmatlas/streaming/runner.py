@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from firmatlas.sources.archives import as_landed
+from firmatlas.sources.archives import BINARY_FILE_SCHEMA, as_landed
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import table_schema
 
@@ -25,9 +25,13 @@ def arriving_files(registry: Registry, files_per_batch: int | None) -> DataFrame
     """The downloads as a stream: the table landed_files if there is one, else the files."""
     if registry.has("landed_files"):
         return arriving_rows(registry, "landed_files", files_per_batch)
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = _reader(registry.spark, files_per_batch).option("recursiveFileLookup", True)
-    return as_landed(reader.load(str(registry.folder), "binaryFile", schema))
+    return as_landed(reader.load(str(registry.folder), "binaryFile", BINARY_FILE_SCHEMA))
+
+
+def arriving_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What an earlier stream has written to a table, one subfolder per batch, as a stream."""
+    return _reader(spark, None).schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def catch_up(

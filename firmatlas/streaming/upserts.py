@@ -1,76 +1,61 @@
-"""Merging the batches of a stream into a plain Parquet table, each exactly once."""
+"""Merging the batches of a stream into a table with one row per key, each exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from firmatlas.sources.exports import read_table, replace_partitions, write_table
-from firmatlas.workspace import exists, scratch_folder
+from firmatlas.sources.exports import write_table
+from firmatlas.workspace import leave_mark, list_files
+
+# This many runs of one level are merged into one run of the next.
+FAN_IN = 8
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table with one row per key, in hash buckets. A batch rewrites the buckets that it touches.
+    """A table kept as a few Parquet runs, which are merged when it is read.
+
+    A batch writes one new run and leaves the earlier ones alone. Runs are counted like the digits
+    of a number: every eighth batch takes in the seven runs before it, every 64th also the seven
+    larger ones, and so on. A row is thus rewritten once per level, not once per batch. The folder
+    of a run that was taken in is later written over by the run that takes its place.
 
     Attributes:
         path, schema: where the table lies, and its columns.
         merge: reduces any rows with those columns to one per key.
-        bucket_by: the part of the key that decides the bucket.
-        buckets: how many there are. It cannot change once the table has rows.
     """
 
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
-    bucket_by: Sequence[str]
-    buckets: int
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows; none before the first batch."""
-        return self._read(spark, self.path).drop(self._bucket)
+        marks = (file.path.rpartition("/")[2] for file in list_files(spark, f"{self.path}/batches"))
+        runs = self._runs(max((int(mark) for mark in marks if mark.isdigit()), default=0))
+        if not runs:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.schema).parquet(*runs)
+        return rows if len(runs) == 1 else self.merge(rows)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch in. Repeating the call after a stop at any point does no harm.
 
-        The merged buckets are staged in full beside the table before it is touched, and stay there
-        until the next batch. A repeated batch finds them, so it neither merges twice nor reads a
-        half-replaced table.
+        It changes nothing that it reads, and readers see its run only once the batch is marked.
         """
-        spark = rows.sparkSession
-        if batch_id == 0:
-            first = self._merged(rows).hint("rebalance", self._bucket)
-            write_table(first, self.path, partition_by=[self._bucket])
-            return
-        staged = f"{self._staging}/batch={batch_id}"
-        if not (exists(spark, staged) and exists(spark, f"{self._staging}/_SUCCESS")):
-            self._stage(rows, batch_id)
-        replace_partitions(self._read(spark, staged), self.path, self._bucket)
-
-    @property
-    def _bucket(self) -> str:
-        return f"bucket_of_{self.buckets}"
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}.staged"
-
-    def _merged(self, versions: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets))
-        return self.merge(versions).withColumn(self._bucket, bucket)
-
-    def _stage(self, rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        with scratch_folder(spark) as scratch:
-            changes = write_table(self._merged(rows), scratch)
-            touched = [number for (number,) in changes.select(self._bucket).distinct().collect()]
-            earlier = self._read(spark, self.path).where(F.col(self._bucket).isin(touched))
-            buckets = self._merged(earlier.unionByName(changes)).hint("rebalance", self._bucket)
-            write_table(buckets.withColumn("batch", F.lit(batch_id)), self._staging, ["batch"])
-
-    def _read(self, spark: SparkSession, path: str) -> DataFrame:
-        table = read_table(spark, path, f"{self.schema}, {self._bucket} int")
-        if table.columns[-1] != self._bucket:
-            raise ValueError(f"{path} is laid out by {table.columns[-1]}, not {self._bucket}")
-        return table
+        spark, before, after = rows.sparkSession, self._runs(batch_id), self._runs(batch_id + 1)
+        if taken_in := before - after:
+            rows = rows.unionByName(spark.read.schema(self.schema).parquet(*taken_in))
+        (run,) = after - before
+        write_table(self.merge(rows), run)
+        leave_mark(spark, f"{self.path}/batches/{batch_id + 1}")
+
+    def _runs(self, batches: int) -> set[str]:
+        """The folders that hold the table after this many batches."""
+        runs, level = set(), 0
+        while batches:
+            batches, digit = divmod(batches, FAN_IN)
+            runs |= {f"{self.path}/level-{level}-run-{number}" for number in range(digit)}
+            level += 1
+        return runs

@@ -6,17 +6,20 @@ from pathlib import Path
 from shutil import copyfile
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from firmatlas.streaming import arrivals, monitors, monitors_sql, runner
+from firmatlas.streaming import arrivals, monitors, monitors_sql, runner, upserts
 from tests import brute_force
 from tests.support import (
     SOME_TIME,
     add_part,
     assert_matches_sql,
     assert_same_rows,
+    file_times,
+    landed,
     stored_rows,
     temporary_settings,
     zipped,
@@ -78,8 +81,31 @@ def test_loose_archives_are_streamed_too(spark, tmp_path):
         (tmp_path / "in" / name).write_bytes(zipped({"ESTAB": f"1;2;;;;{status}"}))
         table = arrivals.stream_latest_status(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_same_rows(table, [("1", "2", "2025-11", "02", "2025-10")])
-    with pytest.raises(ValueError, match="laid out by bucket_of_16"):
-        arrivals.stream_latest_status(spark, f"{tmp_path}/in", f"{tmp_path}/out", buckets=4)
+
+
+def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path):
+    def land(name: str, companies: range) -> DataFrame:
+        records = "".join(f"{company};1;;;;02\n" for company in companies)
+        add_part(tmp_path, "landed_files", landed({name: zipped({"ESTAB": records})}))
+        return arrivals.stream_latest_status(spark, str(tmp_path), f"{tmp_path}/out")
+
+    land("2025-10/a.zip", range(2000))
+    earlier = file_times(tmp_path / "out")
+    assert land("2025-11/a.zip", range(1950, 2050)).count() == 2050
+    now = file_times(tmp_path / "out")
+    assert earlier.items() < now.items()
+    assert sum(pq.read_metadata(file).num_rows for file in now.keys() - earlier.keys()) == 100
+
+
+def test_runs_are_merged_level_by_level_and_no_batch_counts_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "FAN_IN", 2)
+    table = upserts.MergedTable(
+        str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n")
+    )
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 5, 6):
+        table.upsert(spark.range(batch_id + 1, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
+    assert_same_rows(table.read(spark), [(key, 7 - key) for key in range(7)])
+    assert len(list(tmp_path.glob("level-*"))) == 3
 
 
 def test_each_page_counts_once_for_its_links(spark, small_dir, tmp_path):
@@ -120,3 +146,28 @@ def test_an_establishment_that_comes_again_is_only_alerted_to_other_forms(spark,
             add_part(tmp_path, "estabelecimentos", [without_branch_number] * 2)
             alerts = monitors.stream_prospect_alerts(spark, str(tmp_path), f"{tmp_path}/out")
     assert_same_rows(alerts, [(2, "7", None), (1, "7", None)])
+
+
+def test_sent_alerts_are_state_that_survives_a_stop_and_are_not_read_again(spark, tmp_path):
+    form = {"filter_id": 1, "form": "prospect", "submitted_at": SOME_TIME, "limite": 100}
+    rows = [{"cnpj_basico": company, "cnae_fiscal_principal": "1"} for company in "78"]
+    add_part(tmp_path, "saved_filters", [form | {"cnaes": ["1"]}])
+    add_part(tmp_path, "empresas", rows)
+    add_part(tmp_path, "estabelecimentos", rows[:1])
+    monitors.stream_prospect_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+    for file in file_times(tmp_path / "out"):
+        # Made up for the test: damaged files, which would fail any batch that opened them.
+        file.write_bytes(b"not a table")
+
+    def stopping_the_second_stream(stream, handle, *arguments, **options) -> None:
+        run = stopping_before_the_commit if "filter_id" in stream.columns else runner.catch_up
+        run(stream, handle, *arguments, **options)
+
+    add_part(tmp_path, "estabelecimentos", rows)
+    with (
+        patch.object(monitors, "catch_up", stopping_the_second_stream),
+        pytest.raises(StreamingQueryException, match="stopped by the test"),
+    ):
+        monitors.stream_prospect_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+    monitors.stream_prospect_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert pq.read_table(f"{tmp_path}/out/alerts.parquet/batch=1")["cnpj_basico"].to_pylist() == ["8"]
