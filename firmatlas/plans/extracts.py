@@ -17,7 +17,8 @@ def csv_export(
     """Export a table as ``;``-separated UTF-8 files, and return each record as it was written.
 
     Padding, accents, quotes and line breaks survive. Null and empty values both become nothing.
+    There is one file for each ``spark.sql.files.maxPartitionBytes`` of the stored table.
     """
     path = f"{output_folder(spark, 'export', target_dir)}/{table}.csv"
-    write_csv(on_all_cores(Registry(spark, source_dir).table(table)), path)
+    write_csv(on_all_cores(Registry(spark, source_dir).table(table)), path, records_per_file=None)
     return read_csv_records(spark, path)

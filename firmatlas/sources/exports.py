@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.session import run_together
+from firmatlas.session import run_together, session_with
+from firmatlas.sources.csv_lines import join_into_records
 from firmatlas.sources.workbooks import write_workbooks
 from firmatlas.workspace import exists
 
@@ -24,10 +25,10 @@ CSV_FORMAT = {
     "comment": '"',
 }
 
-# Keeps each file within what a spreadsheet opens, and what one task can read back in one piece.
+# Keeps each file of a list within what a spreadsheet opens.
 RECORDS_PER_CSV_FILE = 100_000
-
-_EXPORTED_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+# With these, every file is read by a task of its own, from its first line to its last.
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +48,6 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
-    """Replace those partitions of a table that occur in the rows, and leave the others."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, compression="snappy", partitionBy=partition_by)
-
-
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table that a job keeps. It is empty as long as the job has had nothing to write."""
     if exists(spark, path):
@@ -60,9 +55,14 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files in place of any earlier one. Each file starts with a header."""
-    writer = _replacing(rows).option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)
+def write_csv(
+    rows: DataFrame, path: str, records_per_file: int | None = RECORDS_PER_CSV_FILE
+) -> None:
+    """Write a folder of CSV files in place of any earlier one. Each file starts with a header.
+
+    Without ``records_per_file``, each task writes one file, whose size follows the bytes it reads.
+    """
+    writer = _replacing(rows).option("maxRecordsPerFile", records_per_file or 0)
     writer.options(**CSV_FORMAT).csv(path, header=True, lineSep="\n")
 
 
@@ -82,12 +82,12 @@ def write_csv_per_group(rows: DataFrame, groups: DataFrame, path: str) -> None:
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every ``record`` in a folder that ``write_csv`` wrote, without the headers."""
-    files = spark.read.text(path, wholetext=True)
-    records = files.select(
-        F.posexplode(F.regexp_extract_all("value", F.lit(_EXPORTED_RECORD), 1)).alias("n", "record")
-    )
-    return records.where(F.col("n") > 0).select("record")
+    """The text of every ``record`` in a folder that ``write_csv`` wrote, without the headers.
+
+    The files are streamed line by line, so they may be of any size.
+    """
+    lines = session_with(spark, _WHOLE_FILES).read.text(path, lineSep="\n")
+    return lines.mapInArrow(join_into_records, "record string")
 
 
 def _replacing(rows: DataFrame) -> DataFrameWriter:

@@ -67,14 +67,20 @@ def write_workbooks(
     """Write a folder of workbooks in place of any earlier one, and return their names and sizes.
 
     The tasks place the workbooks beside the index that they write, so Spark clears the folder first
-    and marks it with ``_SUCCESS`` only once every workbook is whole.
+    and marks it with ``_SUCCESS`` only once every workbook is whole. Without any rows, there is
+    one workbook with the header alone.
     """
     spark = rows.sparkSession
     rendered = rows.select(F.concat(F.lit("<row>"), *map(_cell, rows.columns), F.lit("</row>")))
     titles = "".join(f"{_CELL_START}{escape(name)}{_CELL_END}" for name in rows.columns)
     pack = partial(_pack, qualified(spark, path), f"<row>{titles}</row>", rows_per_workbook)
-    rendered.mapInArrow(pack, INDEX_SCHEMA).write.json(path, mode="overwrite")
-    return spark.read.json(path, INDEX_SCHEMA, pathGlobFilter="*.json")
+
+    def written(lines: DataFrame) -> DataFrame:
+        lines.mapInArrow(pack, INDEX_SCHEMA).write.json(path, mode="overwrite")
+        return spark.read.json(path, INDEX_SCHEMA, pathGlobFilter="*.json")
+
+    index = written(rendered)
+    return written(spark.sql("SELECT ''")) if index.isEmpty() else index
 
 
 def _cell(column: str) -> Column:
@@ -108,7 +114,7 @@ def _write_workbook(folder: str, name: str, lines: Iterable[str]) -> int:
             sheet.write(f'<worksheet xmlns="{_SHEET_XML}"><sheetData>'.encode())
             for some_lines in batched(lines, _ROWS_PER_WRITE):
                 sheet.write(_writable("".join(some_lines)).encode())
-                written += len(some_lines)
+                written += sum(map(bool, some_lines))
             sheet.write(b"</sheetData></worksheet>")
     return written
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions import signatures
 from firmatlas.operators.joins import with_company
 from firmatlas.session import session_with
-from firmatlas.sources import portal, unzip, workbooks
+from firmatlas.sources import csv_lines, portal, unzip, workbooks
 from firmatlas.workspace import materialize
 from tests.support import temporary_settings
 
@@ -19,6 +19,7 @@ def test_task_functions_load_without_this_package(tmp_path):
     functions = [
         unzip.list_members,
         unzip.cut_into_blocks,
+        csv_lines.join_into_records,
         signatures._signatures,
         portal._fetch_all,
         workbooks._pack,

@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     csv_rows,
     database,
+    sheet_rows,
     stored_rows,
     treated_as_large,
     write_registry,
@@ -127,6 +128,29 @@ def test_an_empty_list_has_zeros_for_figures(spark, tiny_dir, tmp_path):
     assert exported(tmp_path / "metrics.csv") == [["0"] * 4]
 
 
+def test_a_contactable_list_is_exported_as_it_is_returned(spark, small_dir, tmp_path):
+    rows = prospects.prospect_list_contactable(spark, small_dir, target_dir=str(tmp_path))
+    assert list(csv_rows(tmp_path / "list.csv")[0]) == rows.columns
+    assert_same_rows(exported(tmp_path / "list.csv"), as_exported(rows.collect()))
+
+
+def test_the_cells_of_the_workbooks_are_the_list(spark, small_dir, tmp_path):
+    index = prospects.prospect_list_workbooks(spark, small_dir, target_dir=str(tmp_path))
+    sheets = {file.name: sheet_rows(file) for file in tmp_path.glob("list.xlsx/*.xlsx")}
+    with database(small_dir) as connection:
+        expected = connection.sql(CAMPAIGN_LIST)
+        assert all(sheet[0] == expected.columns for sheet in sheets.values())
+        assert_same_rows([row for sheet in sheets.values() for row in sheet[1:]], expected.fetchall())
+    assert_same_rows(index, [(name, len(sheet) - 1) for name, sheet in sheets.items()])
+
+
+def test_an_empty_list_is_a_workbook_with_its_header(spark, tiny_dir, tmp_path):
+    nobody = Filters(activities=["none"])
+    ((name, records),) = prospects.prospect_list_workbooks(spark, tiny_dir, nobody, tmp_path).collect()
+    assert sheet_rows(tmp_path / "list.xlsx" / name) == [list(prospects.LIST_COLUMNS)]
+    assert records == 0
+
+
 def test_the_newest_archives_give_the_list_of_their_tables(spark, small_dir, tmp_path):
     files = stored_rows(small_dir, "landed_files")
     newest = max(file["folder"] for file in files)
@@ -150,6 +174,17 @@ def test_every_accepted_form_gets_its_own_file(spark, tiny_dir, tmp_path):
         assert exported(folder) == as_exported([row[1:] for row in rows if row[0] == filter_id])
 
 
+def test_every_search_gets_its_own_file_with_a_header(spark, tiny_dir, tmp_path):
+    results = saved_forms.batch_searches(spark, tiny_dir, str(tmp_path))
+    rows = sorted(results.collect())
+    searches = [form for form in stored_rows(tiny_dir, "saved_filters") if form["form"] == "search"]
+    assert 0 < len({row.filter_id for row in rows}) < len(searches)
+    for filter_id in (form["filter_id"] for form in searches):
+        (file,) = tmp_path.glob(f"results/filter_id={filter_id}/*.csv")
+        assert file.read_text("utf-8").startswith(";".join(results.columns[1:]) + "\n")
+        assert exported(file.parent) == as_exported([row[1:] for row in rows if row[0] == filter_id])
+
+
 def test_lead_jobs_honour_filters_on_the_company(spark, tmp_path, as_if_large):
     sizes = [("1", "01"), ("1", "01"), ("1", "05"), ("2", "05")]
     source = write_registry(

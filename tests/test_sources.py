@@ -1,10 +1,7 @@
 """Stored tables, exports and the shared folder."""
 
-import re
-import zipfile
 from pathlib import Path
 from unittest.mock import Mock
-from xml.etree import ElementTree
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,8 +12,15 @@ from firmatlas.plans import dashboard, search
 from firmatlas.sources.exports import read_csv_records, write_csv
 from firmatlas.sources.registry import UnreadableTable
 from firmatlas.sources.workbooks import write_workbooks
-from firmatlas.workspace import materialize, scratch_folder, shared_folder
-from tests.support import assert_same_rows, csv_rows, write_registry
+from firmatlas.workspace import Scratch, materialize, scratch_folder, shared_folder
+from tests.support import (
+    assert_same_rows,
+    csv_rows,
+    scratch_tables,
+    sheet_rows,
+    temporary_settings,
+    write_registry,
+)
 
 # Made up for the tests: texts that file formats tend to spoil.
 TRICKY = ["007", " é ", "a;b", 'say "x"', "l\nf", "cr\r", "\\", "#", "=1+1", '\0"\0\x85', None]
@@ -28,17 +32,6 @@ def tricky_rows(spark):
     return spark.createDataFrame(rows, "`a&b` string, markup string").coalesce(1)
 
 
-def sheet_rows(workbook: Path) -> list[list[str | None]]:
-    def value(cell: ElementTree.Element) -> str | None:
-        text = cell.findtext(".//{*}t")
-        return text and re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), text)
-
-    with zipfile.ZipFile(workbook) as archive:
-        parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
-    sheet = parts["xl/" + parts["xl/_rels/workbook.xml.rels"][0].get("Target")]
-    return [list(map(value, row)) for row in sheet.iterfind(".//{*}row")]
-
-
 def test_csv_keeps_every_text_and_quotes_only_where_it_must(spark, tricky_rows, tmp_path):
     write_csv(tricky_rows, str(tmp_path))
     assert [row["a&b"] for row in csv_rows(tmp_path)] == [text or "" for text in TRICKY]
@@ -47,6 +40,17 @@ def test_csv_keeps_every_text_and_quotes_only_where_it_must(spark, tricky_rows,
     assert [record.startswith('"') for record in records] == needs_quotes
 
 
+def test_records_are_read_back_across_batches_and_would_be_splits(spark, tmp_path):
+    texts = [f"{number}" + '\n"' * (number % 5) for number in range(60)]
+    write_csv(spark.createDataFrame(texts, "string").coalesce(2), str(tmp_path), records_per_file=None)
+    tiny = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2, "spark.sql.files.maxPartitionBytes": 16}
+    with temporary_settings(spark, tiny):
+        records = read_csv_records(spark, str(tmp_path))
+    quoted = ['"' + text.replace('"', '""') + '"' if '"' in text else text for text in texts]
+    assert_same_rows(records, zip(quoted))
+    assert len(list(tmp_path.glob("part-*"))) == 2
+
+
 def test_workbooks_keep_every_text_and_are_replaced_as_a_whole(tricky_rows, tmp_path):
     write_workbooks(tricky_rows, str(tmp_path), rows_per_workbook=1)
     index = write_workbooks(tricky_rows, str(tmp_path), rows_per_workbook=4)
@@ -104,3 +108,12 @@ def test_a_scratch_folder_goes_even_if_the_work_fails(spark):
         spark.range(3).write.parquet(folder)
         raise InterruptedError
     assert not Path(folder).exists()
+
+
+def test_a_scratch_table_goes_when_it_is_replaced_or_its_block_ends(spark):
+    before = scratch_tables(spark)
+    with Scratch(spark) as scratch:
+        first = scratch.table(spark.range(3))
+        second = scratch.replace(first, first.where("id > 0"))
+        assert second.count() == 2 and len(scratch_tables(spark) - before) == 1
+    assert scratch_tables(spark) == before
