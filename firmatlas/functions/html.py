@@ -31,6 +31,13 @@ _FIRST_HREF = (
 # Splits a value into character references and the plain text between them.
 _REFERENCE_OR_TEXT = r"&#\d+;?|&#[xX]\p{XDigit}+;?|&\p{Alnum}+[;=]?|&|[^&]+"
 
+# HTML reads references to these control characters as the Windows-1252 signs with their numbers.
+_WINDOWS_SIGNS = {
+    chr(point): sign
+    for point in range(128, 160)
+    if (sign := bytes([point]).decode("cp1252", "ignore"))
+}
+
 
 def anchor_targets(html: Text) -> Column:
     """The href of every ``<a>`` element in document order, with its entities decoded.
@@ -64,4 +71,6 @@ def _decode_piece(piece: Column) -> Column:
 def _character(point: Column) -> Column:
     """The character with a code point, or the replacement character if there is none."""
     exists = point.between(1, 0x10FFFF) & ~point.between(0xD800, 0xDFFF)
-    return F.when(exists, F.printf(F.lit("%c"), point)).otherwise("\N{REPLACEMENT CHARACTER}")
+    controls, signs = "".join(_WINDOWS_SIGNS), "".join(_WINDOWS_SIGNS.values())
+    character = F.translate(F.printf(F.lit("%c"), point), controls, signs)
+    return F.when(exists, character).otherwise("\N{REPLACEMENT CHARACTER}")

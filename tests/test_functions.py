@@ -173,6 +173,7 @@ def test_only_real_anchors_count(spark):
         '<a href="a&amp;b&#46;&#x7A;&ccedil;&amp;lt;&nothing;?x&copy=1">': [
             "a&b.zç&lt;&nothing;?x&copy=1"
         ],
+        "<a href=&#150;&#x80;&#129;&#159;&#160;>": ["–€\x81Ÿ\xa0"],
         "<a href=a> <!-- never closed <a href=x>": ["a"],
         None: None,
     }
