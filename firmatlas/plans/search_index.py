@@ -3,8 +3,13 @@
 A plain search reads and joins both large tables. The index pays for that once: it has one folder
 per activity division and is sorted by activity, so a request for a few activities reads a sliver of
 it, and no request joins anything.
+
+The index is marked with the names, sizes and times of the files that it was built from. Each search
+lists those files again, and builds the index anew if they have changed.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,7 @@ from firmatlas.plans.search import RESULT_COLUMNS, RESULT_ORDER
 from firmatlas.sources.exports import write_table
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.sources.schemas import text_schema
-from firmatlas.workspace import exists, output_folder
+from firmatlas.workspace import exists, kept_folder, leave_mark, qualified
 
 INDEX_NAME = "search_index"
 INDEX_SCHEMA = text_schema(*RESULT_ORDER).add("division", "integer")
@@ -29,14 +34,16 @@ NO_DIVISION = -1
 def build_search_index(
     spark: SparkSession, source_dir: str, index_dir: str | None = None
 ) -> DataFrame:
-    """Write the search index in place of any earlier one. Run this after every load."""
+    """Write the search index in place of any earlier one, so that the next search need not."""
     registry = Registry(spark, source_dir)
+    path, mark = _index_path(registry, index_dir), _mark_of_sources(registry)
     pairs = matching_pairs(registry.companies, registry.establishments, Filters())
     rows = pairs.select(*RESULT_ORDER, _folder_of("cnae_fiscal_principal").alias("division"))
     # Unlike repartition, rebalance splits a division that is too large for one task.
     laid_out = rows.hint("rebalance", "division").sortWithinPartitions("division", activity_order())
-    path = table_path(output_folder(spark, "search-index", index_dir), INDEX_NAME)
-    return write_table(laid_out, path, partition_by=["division"])
+    index = write_table(laid_out, path, partition_by=["division"])
+    leave_mark(spark, f"{path}/{mark}")
+    return index
 
 
 def indexed_search(
@@ -45,11 +52,11 @@ def indexed_search(
     filters: Filters = presets.SMALL_IN_SOUTHEAST,
     index_dir: str | None = None,
 ) -> DataFrame:
-    """Give the rows of ``company_search`` from the index, which is built first if it is missing."""
-    folder = output_folder(spark, "search-index", index_dir)
-    path = table_path(folder, INDEX_NAME)
-    if not exists(spark, f"{path}/_SUCCESS"):
-        build_search_index(spark, source_dir, folder)
+    """Give the rows of ``company_search`` from the index, built first if it is missing or stale."""
+    registry = Registry(spark, source_dir)
+    path = _index_path(registry, index_dir)
+    if not exists(spark, f"{path}/{_mark_of_sources(registry)}"):
+        build_search_index(spark, source_dir, index_dir)
     index = spark.read.schema(INDEX_SCHEMA).parquet(path)
     rows = index.where(filters.on_establishments() & filters.on_companies())
     if filters.activities:
@@ -60,5 +67,22 @@ def indexed_search(
     return rows.select(*RESULT_COLUMNS)
 
 
+def _index_path(registry: Registry, index_dir: str | None) -> str:
+    """Unless a folder is chosen, each registry has its own lasting one in the shared folder."""
+    if index_dir is None:
+        source = qualified(registry.spark, registry.folder)
+        index_dir = kept_folder(registry.spark, f"search-index-{_digest(source)}")
+    return table_path(index_dir, INDEX_NAME)
+
+
+def _mark_of_sources(registry: Registry) -> str:
+    files = registry.data_files("empresas") + registry.data_files("estabelecimentos")
+    return f"_built_from_{_digest([tuple(file) for file in files])}"
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:32]
+
+
 def _folder_of(activity: Text) -> Column:
     return F.coalesce(division(activity).try_cast("int"), F.lit(NO_DIVISION))

@@ -26,7 +26,21 @@ def index_dir(spark, odd_dir, tmp_path_factory) -> str:
 def test_any_request_is_answered_from_the_index_alone(spark, odd_dir, index_dir, filters):
     expected = search_rows(Registry(spark, odd_dir), filters).select(*RESULT_COLUMNS).collect()
     assert expected
-    assert_same_rows(indexed_search(spark, "no-such-folder", filters, index_dir), expected)
+    found = indexed_search(spark, odd_dir, filters, index_dir)
+    assert_same_rows(found, expected)
+    assert all(index_dir in file for file in found.inputFiles())
+
+
+def test_the_index_is_built_once_and_again_when_the_tables_change(spark, tmp_path):
+    def store(company: str) -> str:
+        rows = [{"cnpj_basico": company}]
+        return write_registry(tmp_path, empresas=rows, estabelecimentos=rows)
+
+    source = store("1")
+    first, second = (indexed_search(spark, source, Filters()) for _ in range(2))
+    assert first.inputFiles() == second.inputFiles()
+    assert_same_rows(second.select("cnpj_basico"), ["1"])
+    assert_same_rows(indexed_search(spark, store("2"), Filters()).select("cnpj_basico"), ["2"])
 
 
 def test_other_divisions_are_never_opened(spark, tmp_path):
