@@ -6,6 +6,10 @@ filters are the rest of the join condition, and one that is null is unset. Codes
 their 64-bit hashes: a form can name hundreds, and numbers are far quicker to search than texts.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +17,10 @@ from firmatlas.functions.codes import city_code
 from firmatlas.functions.contacts import email_filled_in, phone_filled_in
 from firmatlas.functions.lookups import label_code
 from firmatlas.functions.parsing import parse_amount
-from firmatlas.functions.text import Text, empty_to_null
+from firmatlas.functions.text import Text, as_column, empty_to_null
 from firmatlas.operators.filters import ANY_CHOICE
 from firmatlas.operators.frames import with_computed
-from firmatlas.operators.joins import company_versions, join_skewed, with_company
+from firmatlas.operators.joins import company_versions, join_skewed
 from firmatlas.sizing import scan_position
 from firmatlas.sources.schemas import ACTIVE, ESTABLISHMENT_KEY
 
@@ -106,23 +110,43 @@ def search_matches(forms: DataFrame, companies: DataFrame, establishments: DataF
     """Every establishment, with every row of its company, with every search form they match.
 
     A search need not name an activity, so it is indexed by the most selective filter that it sets.
+    Establishments that no form wants are dropped before the shuffle. They must come straight from a
+    file scan.
     """
     index_keys = F.coalesce("activities", "states", "statuses", F.array(F.lit(_EVERY_ROW)))
     indexed = forms.withColumn("index_key", F.explode(index_keys)).drop("activities")
-    pairs = _with_keys(
-        with_company(establishments, _with_size_and_capital(companies)),
-        legal_name=F.lower("razao_social"),
+    keyed = _with_keys(
+        establishments,
+        every_row=F.lit(_EVERY_ROW).cast("bigint"),
         trade_name=F.lower("nome_fantasia"),
+        scan_position=scan_position(),
     )
-    lookups = F.array("activity", "state", "status", F.lit(_EVERY_ROW))
-    return pairs.withColumn("lookup", F.explode(lookups)).join(
+
+    def fits_establishment(lookup: str, of_row: Callable[[str], Column]) -> Column:
+        return (
+            (of_row(lookup) == F.col("index_key"))
+            & _admits("statuses", of_row("status"))
+            & _admits("states", of_row("state"))
+            & (F.isnull("trade_term") | F.contains(of_row("trade_name"), "trade_term"))
+        )
+
+    def is_wanted_by(lookup: str) -> Column:
+        return indexed.where(fits_establishment(lookup, lambda name: F.col(name).outer())).exists()
+
+    lookups = "activity", "state", "status", "every_row"
+    pairs = join_skewed(
+        keyed.where(reduce(or_, map(is_wanted_by, lookups))),
+        _with_size_and_capital(companies),
+        "cnpj_basico",
+        keys_like=establishments,
+        salt_by="scan_position",
+    )
+    pairs = with_computed(pairs, legal_name=F.lower("razao_social"))
+    return pairs.withColumn("lookup", F.explode(F.array(*lookups))).join(
         indexed,
-        (F.col("lookup") == F.col("index_key"))
-        & _admits("statuses", "status")
-        & _admits("states", "state")
+        fits_establishment("lookup", F.col)
         & _fits_company()
-        & (F.isnull("legal_term") | F.contains("legal_name", "legal_term"))
-        & (F.isnull("trade_term") | F.contains("trade_name", "trade_term")),
+        & (F.isnull("legal_term") | F.contains("legal_name", "legal_term")),
     )
 
 
@@ -163,8 +187,8 @@ def _with_size_and_capital(companies: DataFrame) -> DataFrame:
     return with_computed(companies, size=size, capital=capital)
 
 
-def _admits(keys: str, key: str) -> Column:
-    return F.isnull(keys) | F.array_contains(keys, F.col(key))
+def _admits(keys: str, key: Column | str) -> Column:
+    return F.isnull(keys) | F.array_contains(keys, as_column(key))
 
 
 def _fits_company() -> Column:

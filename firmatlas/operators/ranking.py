@@ -19,6 +19,8 @@ LEAST_PARTS = 4
 
 # Up to this many rows per group, Spark cuts a ranking in every task before the shuffle.
 _EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# In a session with this setting, it does so for rankings of any length.
+EARLY_CUTS = {_EARLY_CUT_SETTING: str(2**31 - 1)}
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
@@ -66,15 +68,22 @@ def top_per_group(
 
 
 def top_in_stages(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: Column
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    limit: Column,
+    longest: int | None = None,
 ) -> DataFrame:
     """The first ``limit`` rows of each group with their ``position``; each group has its own limit.
 
     A group starts out in as many shards as there are shuffle partitions. Every shard keeps its best
     rows and shards are merged until one is left, so after the first stage no task sees more than
-    ``FAN_IN`` times the limit of one group.
+    ``FAN_IN`` times the limit of one group. Spark can only cut before the first shuffle by a number
+    that it knows, so give the ``longest`` of the limits where they differ.
     """
     qualifies = F.col("position") <= limit
+    if longest is not None:
+        qualifies &= F.col("position") <= longest
     shards = 1 if fits_broadcast(rows) else shuffle_partitions(rows.sparkSession)
     rows = rows.withColumn("_shard", F.spark_partition_id())
     while shards > 1:

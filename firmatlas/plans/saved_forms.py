@@ -10,25 +10,20 @@ from pyspark.sql import functions as F
 from firmatlas.functions.contacts import shows_email, shows_phone
 from firmatlas.operators.baskets import co_occurrences
 from firmatlas.operators.forms import (
-    TESTED_COLUMNS,
     audiences,
     prospect_forms,
     prospect_matches,
     search_forms,
     search_matches,
 )
-from firmatlas.operators.joins import hot_key_shares
 from firmatlas.operators.matching import HEADROOM
-from firmatlas.operators.ranking import ascending, low_bound, top_in_stages
-from firmatlas.session import run_together
+from firmatlas.operators.ranking import EARLY_CUTS, ascending, low_bound, top_in_stages
+from firmatlas.session import run_together, session_with
 from firmatlas.sources.exports import write_csv, write_csv_per_group
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import FULL_ID_PIECES
 from firmatlas.workspace import materialize, output_folder
 
-# A list of 0.5% of the establishments is then estimated with a standard error under 3%.
-SAMPLED_ESTABLISHMENTS = 250_000
-
 log = logging.getLogger(__name__)
 
 
@@ -36,7 +31,7 @@ def batch_searches(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Answer every saved search up to its own row limit, and write one CSV file per form."""
-    registry = Registry(spark, source_dir)
+    registry = Registry(session_with(spark, EARLY_CUTS), source_dir)
     forms = search_forms(registry.saved_forms)
     shown = [*FULL_ID_PIECES, "razao_social", "nome_fantasia", "uf"]
     results = _first_matches(registry, forms, search_matches, shown)
@@ -53,7 +48,7 @@ def batch_prospect_lists(
     Forms without an activity get no list. They are written to ``refused.csv`` and counted in the
     log, and do not hold up the others.
     """
-    registry = Registry(spark, source_dir)
+    registry = Registry(session_with(spark, EARLY_CUTS), source_dir)
     forms = prospect_forms(registry.saved_forms)
     accepted = forms.where(F.isnotnull("activities"))
     shown = [*FULL_ID_PIECES, "razao_social", "correio_eletronico", "telefone_1"]
@@ -93,31 +88,17 @@ def batch_list_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return every_form.select("filter_id", status.alias("status"), *figures.columns[1:]).fillna(0)
 
 
-def approx_list_sizes(
-    spark: SparkSession, source_dir: str, sample_size: int = SAMPLED_ESTABLISHMENTS, seed: int = 0
-) -> DataFrame:
-    """Estimate the rows of every saved prospect list from a random sample of the establishments.
+def approx_list_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tell how many rows every saved prospect list would have, without building any of them.
 
-    The sample is drawn from the whole table and has a fixed size, so the companies stream past it
-    without a shuffle. Rows are sampled rather than companies, which keeps the error small when one
-    company has most of the branches. A company whose own row is repeated very often would make a
-    single branch count for too much, so all of its branches are taken. A table no larger than the
-    sample is counted exactly.
+    All rows count, so the ``estimate`` is exact at every size. It is quick because no name or
+    address is read, and only the codes of establishments that some form wants are shuffled.
     """
     registry = Registry(spark, source_dir)
     forms = prospect_forms(registry.saved_forms).where(F.isnotnull("activities"))
-    companies, establishments = registry.companies, registry.establishments.select(*TESTED_COLUMNS)
-    fraction = sample_size / max(establishments.count(), sample_size)
-    sample = establishments.withColumn("chance", F.lit(1.0))
-    if fraction < 1:
-        repeated = F.xxhash64("cnpj_basico").isin(*hot_key_shares(companies, ["cnpj_basico"]))
-        sample = establishments.withColumn("chance", F.when(repeated, 1.0).otherwise(fraction))
-        sample = materialize(sample.where(F.rand(seed) < F.col("chance")).hint("rebalance"))
-        companies = companies.join(sample.select("cnpj_basico").distinct(), "cnpj_basico", "semi")
-    matches = audiences(forms, companies, sample).groupBy("filter_id")
-    sizes = matches.agg(F.sum(F.col("copies") / F.col("chance")).alias("rows"))
-    estimate = F.rint(F.zeroifnull("rows")).cast("bigint")
-    return forms.join(sizes, "filter_id", "left").select("filter_id", estimate.alias("estimate"))
+    matches = audiences(forms, registry.companies, registry.establishments)
+    sizes = matches.groupBy("filter_id").agg(F.sum("copies").alias("estimate"))
+    return forms.select("filter_id").join(sizes, "filter_id", "left").fillna(0)
 
 
 def list_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,7 +156,8 @@ def _first_matches(
         return matches.select("filter_id", "limite", *shown)
 
     def first_of(matches: DataFrame) -> DataFrame:
-        return materialize(top_in_stages(matches, ["filter_id"], ascending(shown), F.col("limite")))
+        order, limit = ascending(shown), F.col("limite")
+        return materialize(top_in_stages(matches, ["filter_id"], order, limit, longest))
 
     (longest,) = forms.agg(F.max("limite")).first()
     company = F.col("cnpj_basico")

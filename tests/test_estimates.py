@@ -62,21 +62,11 @@ def list_sizes(folder: str) -> dict[int, int]:
     return dict(exactly(sql, folder))
 
 
-def test_a_table_smaller_than_the_sample_is_counted_exactly(spark, odd_dir):
-    assert dict(saved_forms.approx_list_sizes(spark, odd_dir).collect()) == list_sizes(odd_dir)
+def test_list_sizes_equal_the_rows_of_the_whole_lists(spark, source):
+    assert dict(saved_forms.approx_list_sizes(spark, source).collect()) == list_sizes(source)
 
 
-def test_sampled_list_sizes_are_within_their_sampling_error(spark, medium_dir):
-    exact = list_sizes(medium_dir)
-    ((rows,),) = exactly("SELECT count(*) FROM estabelecimentos", medium_dir)
-    estimated = dict(saved_forms.approx_list_sizes(spark, medium_dir, rows // 4).collect())
-    assert estimated.keys() == exact.keys() and estimated != exact
-    for filter_id, size in exact.items():
-        standard_error = math.sqrt(3 * size)
-        assert abs(estimated[filter_id] - size) <= 4 * standard_error
-
-
-def test_a_much_repeated_company_does_not_upset_an_estimate(spark, tmp_path):
+def test_a_much_repeated_company_does_not_upset_an_estimate(spark, tmp_path, as_if_large):
     companies = [{"cnpj_basico": str(n), "cnae_fiscal_principal": "1"} for n in range(10_000)]
     form = {"filter_id": 1, "form": "prospect", "submitted_at": SOME_TIME, "limite": 100}
     source = write_registry(
@@ -85,8 +75,7 @@ def test_a_much_repeated_company_does_not_upset_an_estimate(spark, tmp_path):
         estabelecimentos=companies,
         saved_filters=[form | {"cnaes": ["1 - Any"]}],
     )
-    (row,) = saved_forms.approx_list_sizes(spark, source, sample_size=1000).collect()
-    assert row.estimate == pytest.approx(15_000, rel=0.1)
+    assert_same_rows(saved_forms.approx_list_sizes(spark, source), [(1, 15_000)])
 
 
 def test_a_draw_takes_a_tenth_of_each_state_and_favours_nobody(spark, source):

@@ -1,6 +1,7 @@
 """The shape of the physical plans: what is read, what is pushed down and what is shuffled."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +13,7 @@ from firmatlas.plans import (
     markets,
     presets,
     prospects,
+    saved_forms,
     search,
     serving,
 )
@@ -19,9 +21,9 @@ from tests.support import add_part, temporary_settings
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(capsys):
     def plan(rows) -> str:
-        with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        with temporary_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
             rows.explain()
         return capsys.readouterr().out
 
@@ -78,6 +80,23 @@ def test_rankings_are_cut_before_their_shuffle(spark, tiny_dir, plan_of):
     assert re.search("WindowGroupLimit .* Partial", per_city)
 
 
+@pytest.mark.parametrize("job", [saved_forms.batch_searches, saved_forms.batch_prospect_lists])
+def test_forms_filter_before_the_large_join_and_cut_before_ranking(spark, small_dir, plan_of, job):
+    with (
+        temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}),
+        patch.object(saved_forms, "materialize", side_effect=InterruptedError) as stored,
+        pytest.raises(InterruptedError),
+    ):
+        job(spark, small_dir)
+    from_the_top = [
+        r"Exchange hashpartitioning\(filter_id\S* _shard[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial",
+        r"Exchange hashpartitioning\(cnpj_basico",
+        r"BroadcastHashJoin[^\n]*(LeftSemi|ExistenceJoin)",
+        r"FileScan[^\n]*cnae_fiscal_principal",
+    ]
+    assert re.search("(?s)" + ".*".join(from_the_top), plan_of(stored.call_args.args[0]))
+
+
 @pytest.mark.parametrize(
     "job",
     [
