@@ -7,13 +7,15 @@ Spark chooses one only for a side within its size threshold.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import as_column
 from firmatlas.session import shuffle_partitions
-from firmatlas.sizing import fits_broadcast, planning_sample, scan_position
+from firmatlas.sizing import fits_broadcast, input_bytes, planning_sample, scan_position
 
 # The sample only decides how widely a key is spread. Every row takes part in the join.
 SAMPLE_FRACTION = 0.01
@@ -27,6 +29,15 @@ SALTS_PER_PARTITION = 32
 _SALT = "_salt"
 
 
+@dataclass(frozen=True)
+class _KeySample:
+    """Sampled keys, which count as the same if their plan and the size of their files are."""
+
+    keys: DataFrame = field(compare=False)
+    plan_hash: int
+    size: int
+
+
 def join_skewed(
     facts: DataFrame,
     other: DataFrame,
@@ -129,9 +140,18 @@ def with_known_code(facts: DataFrame, column: str, code_list: DataFrame) -> Data
 
 
 def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The estimated share of the most frequent keys, by their ``xxhash64``."""
+    """The estimated share of the most frequent keys, by their ``xxhash64``.
+
+    A table is probed once, however many joins ask about it.
+    """
     sample = planning_sample(rows.select(*keys), SAMPLE_FRACTION)
-    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    return _shares_in(_KeySample(sample, sample.semanticHash(), input_bytes(sample)))
+
+
+@lru_cache(maxsize=64)
+def _shares_in(sample: _KeySample) -> dict[int, float]:
+    hashed = sample.keys.select(F.xxhash64(*sample.keys.columns).alias("key"))
+    counts = hashed.rollup("key").count()
     frequent = counts.where(F.col("count") >= LEAST_SAMPLED_ROWS)
     leaders = dict(frequent.orderBy(F.desc("count"), "key").take(MOST_HOT_KEYS + 1))
     total = leaders.pop(None, 0)

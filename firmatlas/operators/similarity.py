@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.signatures import WORDS, may_be_within, signature
 from firmatlas.operators.frames import union_all
 from firmatlas.operators.joins import join_skewed, narrowed_to
-from firmatlas.workspace import materialize
+from firmatlas.workspace import Scratch, materialize
 
 # Checking a signature against about this many others costs as much as splitting once more.
 BUCKET_SIZE = 512
@@ -32,8 +32,9 @@ def near_texts(texts: DataFrame, most_edits: int, bucket_size: int = BUCKET_SIZE
     """
     signed = texts.withColumn("signature", signature("text")).select("group", "text", "signature.*")
     known = materialize(signed.withColumn("id", F.monotonically_increasing_id()))
-    bucketed = _in_small_buckets(known, most_edits, bucket_size)
-    candidates = materialize(_candidates(bucketed, most_edits))
+    with Scratch(texts.sparkSession) as scratch:
+        bucketed = _in_small_buckets(known, most_edits, bucket_size, scratch)
+        candidates = materialize(_candidates(bucketed, most_edits))
 
     def texts_of(side: str) -> DataFrame:
         names = [f"{column}_{side}" for column in ("id", "group", "text")]
@@ -49,23 +50,25 @@ def near_texts(texts: DataFrame, most_edits: int, bucket_size: int = BUCKET_SIZE
     )
 
 
-def _in_small_buckets(texts: DataFrame, most_edits: int, bucket_size: int) -> DataFrame:
+def _in_small_buckets(
+    texts: DataFrame, most_edits: int, bucket_size: int, scratch: Scratch
+) -> DataFrame:
     """Each text in one or more buckets, such that any two near texts of a group share one."""
     fraction = min(SAMPLED_PER_BUCKET / bucket_size, 1.0)
     split = partial(_split, most_edits=most_edits)
 
     def oversized_in(sample: DataFrame) -> DataFrame:
         counts = sample.where(_width(F.length("rest"), most_edits) > 0).groupBy("bucket").count()
-        return materialize(counts.where(F.col("count") > bucket_size * fraction).select("bucket"))
+        return scratch.table(counts.where(F.col("count") > bucket_size * fraction).select("bucket"))
 
     whole_group = F.xxhash64("group").alias("bucket")
     rows = texts.select("id", *WORDS, whole_group, F.col("text").alias("rest"))
-    oversized = oversized_in(rows.sample(fraction, seed=0))
+    oversized = oversized_in(rows.sample(fraction=fraction, seed=0))
     settled = []
     while not oversized.isEmpty():
         settled.append(join_skewed(rows, oversized, "bucket", "left_anti", salt_by="id"))
-        left = materialize(join_skewed(rows, oversized, "bucket", "left_semi", salt_by="id"))
-        rows, oversized = split(left), oversized_in(split(left.sample(fraction, seed=0)))
+        left = scratch.table(join_skewed(rows, oversized, "bucket", "left_semi", salt_by="id"))
+        rows, oversized = split(left), oversized_in(split(left.sample(fraction=fraction, seed=0)))
     return union_all([*settled, rows])
 
 

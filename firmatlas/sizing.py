@@ -40,7 +40,8 @@ def planning_sample(rows: DataFrame, fraction: float) -> DataFrame:
     Of a large table it takes less than ``fraction``, so that it stays the size of one task's input.
     """
     affordable = max(TASK_BYTES / max(input_bytes(rows), TASK_BYTES), LEAST_FRACTION)
-    return rows.sample(min(fraction, affordable), seed=0)
+    # PySpark ignores the seed unless the fraction is given by name.
+    return rows.sample(fraction=min(fraction, affordable), seed=0)
 
 
 def scan_position() -> Column:

@@ -8,15 +8,23 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from firmatlas import Registry
 from firmatlas.operators import quantiles, ranking
 from firmatlas.operators.baskets import co_occurrences
 from firmatlas.operators.graphs import connected_components, distances_from_roots
-from firmatlas.operators.joins import company_versions, join_skewed, narrowed_to, with_company
+from firmatlas.operators.joins import (
+    company_versions,
+    hot_key_shares,
+    join_both_skewed,
+    join_skewed,
+    narrowed_to,
+    with_company,
+)
 from firmatlas.operators.similarity import near_texts
 from firmatlas.sizing import fits_broadcast, on_all_cores
 from firmatlas.workspace import materialize
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows, temporary_settings
+from tests.support import assert_same_rows, scratch_tables, temporary_settings
 
 
 def table(spark, rows, schema):
@@ -45,6 +53,22 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, as_if_large):
     assert max(sizes.values()) < sizes.total() / 4
 
 
+def test_a_key_that_is_hot_on_either_side_is_spread(spark, skewed, as_if_large):
+    right = spark.range(4000).select(F.greatest("id", F.lit(3990)) - 3989, "id").toDF("key", "other")
+    right = right.union(spark.range(1).select("id", "id"))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = join_both_skewed(skewed, right, "key", salt_by=("id", "other"))
+        rows = joined.select("*", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in rows], skewed.join(right, "key"))
+    assert max(Counter(row[3] for row in rows).values()) < len(rows) / 4
+
+
+def test_a_table_is_probed_for_hot_keys_only_once(spark, tiny_dir, as_if_large):
+    first, second = (Registry(spark, tiny_dir).establishments for _ in range(2))
+    assert hot_key_shares(first, ["uf"]) is hot_key_shares(second, ["uf"])
+    assert hot_key_shares(first, ["uf"]) != hot_key_shares(first, ["cnpj_basico"])
+
+
 def test_copies_of_one_row_in_one_file_are_spread_too(spark, as_if_large):
     copies = materialize(spark.range(8000, numPartitions=1).select(F.lit("7").alias("cnpj_basico")))
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": False}):
@@ -156,12 +180,14 @@ def steps_from(start: int, links: list[tuple[int, int]]) -> dict[int, int]:
         depths |= dict.fromkeys(frontier, depth)
 
 
-@pytest.mark.parametrize("links_for_one_task", [0, 1000])
-def test_components_match_a_search_from_every_node(spark, links_for_one_task):
+def test_components_match_a_search_from_every_node(spark):
     links = tangle()
     both_ways = links + [(b, a) for a, b in links]
     reach = {node: steps_from(node, both_ways) for node in {a for a, _ in both_ways}}
-    found = connected_components(table(spark, links, "a int, b int"), links_for_one_task)
+    stored = table(spark, links, "a int, b int")
+    before = scratch_tables(spark)
+    found = connected_components(stored)
+    assert len(scratch_tables(spark) - before) == 1
     assert_same_rows(found, [(node, min(nodes), len(nodes)) for node, nodes in reach.items()])
 
 
@@ -176,7 +202,10 @@ def test_depths_match_a_search_from_every_root(spark, has_hub):
         for node, depth in steps_from(root, links).items()
         if depth
     ]
-    assert_same_rows(distances_from_roots(table(spark, links, "a int, b int")), expected)
+    stored = table(spark, links, "a int, b int")
+    before = scratch_tables(spark)
+    assert_same_rows(distances_from_roots(stored), expected)
+    assert len(scratch_tables(spark) - before) == 1
 
 
 def mistyped(name: str, edits: int, chance: random.Random) -> str:
