@@ -4,15 +4,15 @@ Each job learns from the labelled companies that are not ``held_out``, and then
 company. The label stands beside the prediction, so the held-out rows show how good it is.
 """
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import division, is_active, is_head_office
-from firmatlas.functions.lookups import index_in, pick
+from firmatlas.functions.lookups import pick
 from firmatlas.functions.text import words
 from firmatlas.models.regression import with_margins
 from firmatlas.models.traits import company_traits, establishment_traits, held_out
@@ -20,11 +20,10 @@ from firmatlas.operators.joins import join_skewed
 from firmatlas.plans import presets
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import STATED_SIZES
-from firmatlas.workspace import materialize
+from firmatlas.workspace import Scratch, materialize
 
-# The model knows the commonest words of names, provided that several companies use them.
-VOCABULARY_SIZE = 1 << 14
-LEAST_COMPANIES_PER_WORD = 5
+# What is added to the count of every word in every division.
+WORD_SMOOTHING = 0.5
 
 
 def inactivity_risk_model(
@@ -66,23 +65,27 @@ def company_size_model(
 def activity_from_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict each company's activity division from the words of its legal and trade names.
 
-    A naive Bayes model makes companies with a missing or unknown activity code targetable.
+    A naive Bayes model makes companies with a missing or unknown activity code targetable. It knows
+    every word of every name, and stays a table that the companies' words are joined to.
     """
-    companies = materialize(_named_companies(Registry(spark, source_dir)))
+    registry = Registry(spark, source_dir)
+    companies = materialize(_labelled_companies(registry))
     examples = companies.where(~F.col("held_out") & F.isnotnull("division"))
     # Commonest first. A division has two characters, so there are few.
-    by_size = examples.groupBy("division").count().orderBy(F.desc("count"), "division")
-    divisions = [row.division for row in by_size.collect()]
-    counter = CountVectorizer(inputCol="words", outputCol="features").fit(_vocabulary(examples))
-
-    if counter.vocabulary:
-        labelled = counter.transform(examples).withColumn("label", index_in(divisions, "division"))
-        model = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(labelled)
-        scored = model.transform(counter.transform(companies))
-    else:
-        scored = companies.withColumn("prediction", F.lit(0))
-    predicted = pick(divisions, "prediction").cast("string")
-    return scored.select("cnpj_basico", "held_out", "division", predicted.alias("predicted"))
+    sizes = dict(examples.groupBy("division").count().orderBy(F.desc("count"), "division").collect())
+    if not sizes:
+        return companies.withColumn("predicted", F.lit(None).cast("string"))
+
+    with Scratch(spark) as scratch:
+        uses = scratch.table(_name_words(registry))
+        weights = _word_weights(uses, examples, list(sizes), scratch)
+        scores = (F.sum(F.col("weights")[n]) + math.log(size) for n, size in enumerate(sizes.values()))
+        scored = join_skewed(uses, weights, "word", salt_by="cnpj_basico").groupBy("cnpj_basico")
+        scored = scored.agg(F.array(*scores).alias("scores"))
+        best = (F.array_position("scores", F.array_max("scores")) - 1).alias("best")
+        guesses = materialize(scored.select("cnpj_basico", best))
+    predicted = pick(list(sizes), F.zeroifnull("best")).alias("predicted")
+    return companies.join(guesses, "cnpj_basico", "left").select(*companies.columns, predicted)
 
 
 def _scored(companies: DataFrame, label: str, classes: int) -> DataFrame:
@@ -92,27 +95,32 @@ def _scored(companies: DataFrame, label: str, classes: int) -> DataFrame:
     return with_margins(companies.withColumn("held_out", held_out()), traits, learned, classes)
 
 
-def _named_companies(registry: Registry) -> DataFrame:
-    """Each company that has a head office, with its ``division`` and the ``words`` of its names."""
+def _labelled_companies(registry: Registry) -> DataFrame:
+    """Each company that has a head office, whether it is ``held_out``, and its ``division``."""
     code = "cnae_fiscal_principal"
     known = registry.activities.select("codigo", division("codigo")).toDF(code, "division")
     offices = registry.establishments.where(is_head_office())
     offices = join_skewed(offices, known.distinct(), code, "left")
-    labelled = offices.groupBy("cnpj_basico").agg(
-        F.min("division").alias("division"), F.max(F.lower("nome_fantasia")).alias("trade_name")
-    )
-    legal_names = registry.companies.groupBy("cnpj_basico").agg(
-        F.max(F.lower("razao_social")).alias("legal_name")
-    )
-    name_words = F.array_distinct(words(F.concat_ws(" ", "legal_name", "trade_name"), shortest=3))
-    return labelled.join(legal_names, "cnpj_basico", "left").select(
-        "cnpj_basico", held_out().alias("held_out"), "division", name_words.alias("words")
+    return offices.groupBy("cnpj_basico").agg(
+        held_out().alias("held_out"), F.min("division").alias("division")
     )
 
 
-def _vocabulary(examples: DataFrame) -> DataFrame:
-    """The commonest words, each as ``words`` of its own. MLlib would count them far more slowly."""
-    uses = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-    shared = uses.where(F.col("count") >= LEAST_COMPANIES_PER_WORD)
-    commonest = shared.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    return commonest.select(F.array("word").alias("words"))
+def _name_words(registry: Registry) -> DataFrame:
+    """Each company with each distinct ``word`` of all its legal and trade names."""
+    legal_names = registry.companies.select("cnpj_basico", F.col("razao_social").alias("name"))
+    names = legal_names.union(registry.establishments.select("cnpj_basico", "nome_fantasia"))
+    return names.select("cnpj_basico", F.explode(words("name")).alias("word")).distinct()
+
+
+def _word_weights(
+    uses: DataFrame, examples: DataFrame, divisions: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """Each ``word`` of the examples with ``weights``: its log-probability in each division."""
+    labelled = join_skewed(uses, examples, "cnpj_basico", salt_by="word")
+    per_division = F.array(*(F.count_if(F.col("division") == each) for each in divisions))
+    counts = scratch.table(labelled.groupBy("word").agg(per_division.alias("counts")))
+    smoothed = [F.col("counts")[n] + WORD_SMOOTHING for n in range(len(divisions))]
+    totals = counts.agg(*map(F.sum, smoothed)).first()
+    weights = F.array(*(F.log(count / total) for count, total in zip(smoothed, totals)))
+    return counts.select("word", weights.alias("weights"))

@@ -1,8 +1,9 @@
 """Companies that a prospect list misses, though they resemble the customers it has won."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import is_active
@@ -10,7 +11,6 @@ from firmatlas.functions.lookups import pick
 from firmatlas.models.traits import band, company_traits, establishment_traits
 from firmatlas.operators.forms import audiences, prospect_forms
 from firmatlas.operators.joins import join_skewed
-from firmatlas.operators.ranking import top_per_group
 from firmatlas.plans import presets
 from firmatlas.plans.serving import partner_counts, regime_flags
 from firmatlas.sources.registry import Registry
@@ -31,54 +31,62 @@ UNKNOWN = -1
 
 # Each value of a trait starts from this many average companies, so that a few cannot mislead.
 SMOOTHING = 10
-TOP = 200
 
 
 def lookalike_prospects(
-    spark: SparkSession, source_dir: str, customers_path: str, top: int = TOP
+    spark: SparkSession, source_dir: str, customers_path: str, traits: Sequence[str] = TRAITS
 ) -> DataFrame:
-    """Rank lookalikes for every saved prospect list, given a Parquet table of customers' ids."""
-    return rank_lookalikes(Registry(spark, source_dir), spark.read.parquet(customers_path), top)
+    """Score lookalikes for every saved prospect list, given a Parquet table of customers' ids."""
+    return score_lookalikes(Registry(spark, source_dir), spark.read.parquet(customers_path), traits)
 
 
-def rank_lookalikes(
-    registry: Registry, customers: DataFrame, top: int = TOP, as_of: date = presets.SNAPSHOT_DAY
+def score_lookalikes(
+    registry: Registry,
+    customers: DataFrame,
+    traits: Sequence[str] = TRAITS,
+    as_of: date = presets.SNAPSHOT_DAY,
 ) -> DataFrame:
-    """For each saved list, rank the active companies outside it by likeness to its customers.
+    """For each saved list that has won customers, score every company outside it by likeness.
 
     ``customers`` names the companies that were won, as ``cnpj_basico``. Within a list, each value
     of a trait weighs the logarithm of its win rate over the list's, so what the list's own filters
-    fix weighs nothing. ``score`` sums a company's weights, and ``reason`` names the greatest. A
-    lookalike works in a division in which the list has won, and has a score of 0 or more.
+    fix weighs nothing. ``score`` sums a company's weights and ranks it, and ``reason`` names the
+    greatest. ``is_active`` and ``is_customer`` tell which companies are worth approaching. Leave
+    out of ``traits`` any by which the customers were defined.
     """
+    if not traits or not set(traits) <= set(TRAITS):
+        raise ValueError(f"Choose traits among {', '.join(TRAITS)}")
     companies = materialize(_describe(registry, customers, as_of))
-    models = materialize(_list_models(companies))
-    strangers = companies.where(~F.col("is_customer"))
-    candidates = join_skewed(strangers, models, "division", salt_by="cnpj_basico")
-
-    weights = [F.coalesce(F.col(f"{trait}_weights")[F.col(trait)], F.lit(0.0)) for trait in TRAITS]
-    scores = candidates.where(~F.array_contains("listed_in", F.col("filter_id"))).select(
+    # A copy of each model per division lets the companies meet them in a join that can be salted.
+    divisions = companies.agg(F.collect_set("division")).scalar()
+    models = _list_models(companies, traits).withColumn("division", divisions)
+    models = materialize(models.withColumn("division", F.explode("division")))
+    candidates = join_skewed(companies, models, "division", salt_by="cnpj_basico")
+
+    weights = [F.coalesce(F.col(f"{trait}_weights")[F.col(trait)], F.lit(0.0)) for trait in traits]
+    best_trait = F.array_position(F.array(*weights), F.array_max(F.array(*weights))) - 1
+    return candidates.where(~F.array_contains("listed_in", F.col("filter_id"))).select(
         "filter_id",
         "cnpj_basico",
         sum(weights).alias("score"),
-        (F.array_position(F.array(*weights), F.greatest(*weights)) - 1).alias("best_trait"),
+        pick(traits, best_trait).alias("reason"),
+        "is_active",
+        "is_customer",
     )
-    order = [F.desc("score"), F.asc("cnpj_basico")]
-    ranked = top_per_group(scores.where(F.col("score") >= 0), ["filter_id"], order, top)
-    reason = pick(TRAITS, "best_trait").alias("reason")
-    return ranked.select("filter_id", "position", "cnpj_basico", "score", reason)
 
 
 def _describe(registry: Registry, customers: DataFrame, as_of: date) -> DataFrame:
-    """Each active company with its traits, the lists it is on, and whether it was won."""
+    """Each company with its traits, the lists it is on, and whether it is active and was won."""
     forms = prospect_forms(registry.saved_forms)
     matches = audiences(forms, registry.companies, registry.establishments)
     listings = matches.groupBy("cnpj_basico").agg(F.collect_set("filter_id").alias("listed_in"))
     won = customers.select("cnpj_basico").distinct().withColumn("won", F.lit(True))
 
-    active = establishment_traits(registry.establishments.where(is_active()), as_of)
+    any_active = F.bool_or(is_active()).alias("any_active")
+    branches = establishment_traits(registry.establishments, as_of, any_active)
     companies = (
-        active.join(company_traits(registry.companies), "cnpj_basico")
+        company_traits(registry.companies)
+        .join(branches, "cnpj_basico", "left")
         .join(partner_counts(registry.partners), "cnpj_basico", "left")
         .join(regime_flags(registry.tax_regimes), "cnpj_basico", "left")
         .join(listings, "cnpj_basico", "left")
@@ -89,30 +97,28 @@ def _describe(registry: Registry, customers: DataFrame, as_of: date) -> DataFram
         "cnpj_basico",
         *(F.col(trait).cast("int") for trait in TRAITS),
         F.coalesce("listed_in", F.array()).alias("listed_in"),
+        F.col("any_active").eqNullSafe(True).alias("is_active"),
         F.isnotnull("won").alias("is_customer"),
     ).fillna(UNKNOWN, list(TRAITS))
 
 
-def _list_models(companies: DataFrame) -> DataFrame:
-    """One row per list and ``division`` that it has won in, with a map of weights for each trait.
+def _list_models(companies: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """One row per list that has won a customer, with a map of weights for each trait.
 
     The traits are small integers, which bounds the maps.
     """
     counts = (
         companies.withColumn("filter_id", F.explode("listed_in"))
-        .select("filter_id", "is_customer", F.posexplode(F.array(*TRAITS)).alias("trait", "value"))
+        .select("filter_id", "is_customer", F.posexplode(F.array(*traits)).alias("trait", "value"))
         .groupBy("filter_id", "trait", "value")
         .agg(F.count("*").alias("listed"), F.count_if("is_customer").alias("won"))
     )
     whole_list = Window.partitionBy("filter_id")
     win_rate = F.sum("won").over(whole_list) / F.sum("listed").over(whole_list)
     lift = (F.try_divide("won", win_rate) + SMOOTHING) / (F.col("listed") + SMOOTHING)
+    weights = counts.withColumn("weight", F.log(lift)).dropna(subset="weight")
 
-    def gathered(trait: str, item: Column) -> Column:
-        return F.collect_list(F.when(F.col("trait") == TRAITS.index(trait), item))
-
-    entry = F.struct("value", "weight")
-    maps = [F.map_from_entries(gathered(t, entry)).alias(f"{t}_weights") for t in TRAITS]
-    won_in = gathered("division", F.when(F.col("won") > 0, F.col("value"))).alias("division")
-    lists = counts.withColumn("weight", F.log(lift)).groupBy("filter_id").agg(won_in, *maps)
-    return lists.withColumn("division", F.explode("division"))
+    entries = (F.when(F.col("trait") == n, F.struct("value", "weight")) for n in range(len(traits)))
+    maps = (F.map_from_entries(F.collect_list(entry)) for entry in entries)
+    models = weights.groupBy("filter_id").agg(*maps)
+    return models.toDF("filter_id", *(f"{trait}_weights" for trait in traits))

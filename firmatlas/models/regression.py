@@ -7,7 +7,6 @@ times faster than the fitted model, which builds a vector for every row.
 import json
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 
 from firmatlas.workspace import materialize
 
-# A trait's values share this many weights by their remainder. A prime keeps most codes apart.
-SLOTS_PER_TRAIT = 251
 REGULARISATION = 0.01
 MOST_ITERATIONS = 20
 # Training stops once an iteration improves the loss by less than this share.
@@ -29,20 +26,26 @@ def with_margins(rows: DataFrame, traits: Sequence[str], label: Column, classes:
 
     Traits are small integers or booleans, and may be null. Labels count from 0. ``margins`` takes
     the place of the traits, with one number per class; the difference of two is their log-odds.
+    Every value that an example has gets weights of its own, and any other value weighs nothing.
     """
-    slots = {trait: _slot(trait) for trait in traits}
-    coded = materialize(rows.withColumns({"_label": label.cast("double"), **slots}))
-    examples = coded.where(F.isnotnull("_label"))
+    values = {trait: F.coalesce(F.col(trait).cast("smallint"), F.lit(-1)) for trait in traits}
+    coded = materialize(rows.withColumns({"_label": label.cast("double"), **values}))
+    is_example = F.isnotnull("_label")
+    seen = coded.where(is_example).agg(*map(F.collect_set, traits)).first()
     margins = [F.lit(0.0)] * classes
-    if not examples.isEmpty():
-        margins = _margins(_fit(examples, traits, classes), traits)
+    if any(seen):
+        coded = coded.withColumns({trait: _slot(trait, own) for trait, own in zip(traits, seen)})
+        model = _fit(coded.where(is_example), traits, 1 + max(map(len, seen)), classes)
+        margins = _margins(model, traits)
     return coded.withColumn("margins", F.array(*margins)).drop("_label", *traits)
 
 
-def _fit(examples: DataFrame, traits: Sequence[str], classes: int) -> LogisticRegressionModel:
+def _fit(
+    examples: DataFrame, traits: Sequence[str], slots: int, classes: int
+) -> LogisticRegressionModel:
     """Examples with equal traits and label count as one, with a weight."""
     weighted = examples.groupBy(*traits, "_label").count()
-    declared = [_nominal(trait, SLOTS_PER_TRAIT) for trait in traits]
+    declared = [_nominal(trait, slots) for trait in traits]
     weighted = weighted.select(*declared, _nominal("_label", classes), "count")
     encoded = [f"{trait}_encoded" for trait in traits]
     stages = [
@@ -66,15 +69,16 @@ def _fit(examples: DataFrame, traits: Sequence[str], classes: int) -> LogisticRe
 
 def _margins(model: LogisticRegressionModel, traits: Sequence[str]) -> list[Column]:
     slots = [F.col(trait) for trait in traits]
-    weights = model.coefficientMatrix.toArray().reshape(-1, len(traits), SLOTS_PER_TRAIT)
+    weights = model.coefficientMatrix.toArray().reshape(model.numClasses, len(traits), -1)
     return [
-        sum((_constant(table)[slot] for table, slot in zip(tables, slots)), F.lit(intercept))
-        for intercept, tables in zip(model.interceptVector.toArray().tolist(), weights)
+        sum((_constant(table, "double")[slot] for table, slot in zip(tables, slots)), F.lit(bias))
+        for bias, tables in zip(model.interceptVector.toArray().tolist(), weights.tolist())
     ]
 
 
-def _slot(trait: str) -> Column:
-    return F.pmod(F.coalesce(F.col(trait).cast("int"), F.lit(-1)), F.lit(SLOTS_PER_TRAIT))
+def _slot(trait: str, values: Sequence[int]) -> Column:
+    """A value's place among the given ones, counted from 1, or else 0."""
+    return F.array_position(_constant(sorted(values), "int"), F.col(trait)).cast("int")
 
 
 def _nominal(name: str, choices: int) -> Column:
@@ -82,6 +86,6 @@ def _nominal(name: str, choices: int) -> Column:
     return F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": choices}})
 
 
-def _constant(numbers: np.ndarray) -> Column:
+def _constant(numbers: Sequence[float], element_type: str) -> Column:
     """An array literal. As JSON it reaches the JVM in one call, instead of one per number."""
-    return F.from_json(F.lit(json.dumps(numbers.tolist())), "array<double>")
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")

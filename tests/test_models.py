@@ -1,5 +1,7 @@
 """The models are measured on companies that they did not learn from."""
 
+import itertools
+import string
 from collections import Counter
 from statistics import mean
 
@@ -80,6 +82,35 @@ def test_nothing_is_learned_from_held_out_labels(spark, tmp_path, job):
         assert predicted in usual or predicted < 0.1
 
 
+def test_every_word_of_every_name_counts_however_rare_or_short(spark, tmp_path):
+    spellings = map("".join, itertools.product(string.ascii_lowercase, repeat=3))
+    common = [(f"{n}5", "10", " ".join(itertools.islice(spellings, 5800))) for n in range(3)]
+    named = [*common, ("95", "45", "zq"), ("10", "45", "unheard"), ("20", "45", "unheard")]
+    offices = [
+        {"cnpj_basico": company, "identificador_matriz_filial": "1", "cnae_fiscal_principal": code}
+        | {"razao_social": name, "nome_fantasia": "zzzz" if code == "45" and name != "zq" else None}
+        for company, code, name in named
+    ]
+    source = write_registry(
+        tmp_path,
+        empresas=[*offices, {"cnpj_basico": "10", "razao_social": "- ZQ"}],
+        estabelecimentos=[*offices, {"cnpj_basico": "20", "nome_fantasia": "- ZQ"}],
+        cnaes=[{"codigo": "10"}, {"codigo": "45"}],
+    )
+    assert held_out_predictions(spark, classifiers.activity_from_name, source) == [("45", "45")] * 2
+
+
+def test_no_two_codes_share_their_weights(spark, tmp_path):
+    kinds = [("2204", "01"), ("4714", "05")]
+    rows = [
+        {"cnpj_basico": str(n)} | dict(zip(("natureza_juridica", "porte_empresa"), kinds[n % 2]))
+        for n in range(100)
+    ]
+    source = write_registry(tmp_path, empresas=rows)
+    pairs = held_out_predictions(spark, classifiers.company_size_model, source)
+    assert set(pairs) == {("01", "01"), ("05", "05")}
+
+
 def test_cities_lie_nearest_to_the_mean_mix_of_their_cluster(spark, small_dir):
     sql = f"""
         SELECT {STATED_CITY} AS city, left(cnae_fiscal_principal, 2) AS division
@@ -126,6 +157,7 @@ def test_lookalikes_share_the_customers_traits_and_are_outside_the_list(spark, t
     source = write_registry(tmp_path, empresas=rows, estabelecimentos=rows, saved_filters=forms)
     customers = write_registry(tmp_path / "sales", empresas=rows[:155:5])
 
-    ranked = lookalikes.lookalike_prospects(spark, source, f"{customers}/empresas.parquet", top=29)
-    expected = [(7, n, f"{150 + 5 * n}", "capital_band") for n in range(1, 30)]
-    assert_same_rows(ranked.drop("score"), expected)
+    rows = lookalikes.lookalike_prospects(spark, source, f"{customers}/empresas.parquet").collect()
+    assert_same_rows([row[:2] for row in rows], [(7, str(number)) for number in range(150, 400)])
+    alike = [(row.cnpj_basico, row.reason, row.is_customer) for row in rows if row.score > 0]
+    assert_same_rows(alike, [(str(n), "capital_band", n == 150) for n in range(150, 400, 5)])
