@@ -11,7 +11,6 @@ from firmatlas.functions.codes import is_head_office, stated_city
 from firmatlas.functions.lookups import pick
 from firmatlas.functions.text import empty_to_null, strip, words
 from firmatlas.operators.frames import union_all
-from firmatlas.operators.graphs import connected_components
 from firmatlas.operators.joins import join_skewed, with_company
 from firmatlas.operators.similarity import near_texts
 from firmatlas.sources.registry import Registry
@@ -24,6 +23,10 @@ PARTNER_ROW = ("cnpj_basico", "nome_socio", "cnpj_cpf_socio", "faixa_etaria")
 NAME_PARTICLES = ("da", "das", "de", "do", "dos", "e")
 # What the registry writes where there is no personal number.
 NO_NUMBER = "***000000**"
+# A word may be a typo if no more people than this, or than this share of them, have it in a name.
+RARE_WORD_BEARERS, RARE_WORD_SHARE = 10, 1e-4
+# It is taken for one if the other spelling is this many times better attested.
+LEAST_LEAD = 4
 
 # What a row with a gap must share with exactly one known person to be taken for them, best first.
 CLUES = {
@@ -69,11 +72,15 @@ def partner_identity_resolution(
 ) -> DataFrame:
     """Give every distinct partner row of a natural person a ``person_id``, and the ``evidence``.
 
-    Neither a name nor a masked number identifies anybody alone. Complete rows are one person if
-    their numbers are equal, their names differ by at most two typos, and their age bands are equal
-    or adjacent. A row that lacks the name, the number or the age is taken for a known person only
-    if one of ``CLUES`` fits that person and nobody else. Such rows never tie two people together,
-    and those without a telling clue stay apart as ``unmatched``.
+    Neither a name nor a masked number identifies anybody alone: hundreds of people share a mask. So
+    each person has one main spelling and age band, and a row is compared with those, never with
+    another variant. It joins them if the numbers are equal, the age bands equal or adjacent, and
+    the names equal or at most two edits apart. Different names also need a company in common, or a
+    rare word where the main spelling has a far better attested one.
+
+    A row that lacks the name, the number or the age is taken for a known person only if one of
+    ``CLUES`` fits that person and nobody else. Such rows never tie two people together, and those
+    without a telling clue stay apart as ``unmatched``.
     """
     registry = Registry(spark, source_dir)
     people = registry.partners.where(
@@ -111,30 +118,68 @@ def _identity(*fields: Column | str) -> Column:
 
 
 def _resolve_complete(rows: DataFrame, most_edits: int) -> DataFrame:
-    """Add the ``person``: what typos and birthdays connect among numbers, names and ages."""
-    by_spelling = rows.groupBy(F.col("number").alias("group"), F.col("name").alias("text"))
-    spellings = materialize(by_spelling.agg(F.collect_set("age").alias("ages")))
-    aliases = spellings.withColumn("age", F.explode("ages"))
-
-    younger = F.col("age") - 1
-    birthdays = aliases.where(F.array_contains("ages", younger)).select(
-        _identity("group", "text", younger), _identity("group", "text", "age")
+    """Add the ``person``: a row's own number, name and age, or the main ones that it varies."""
+    alias, main = ["number", "name", "age"], ["number", "main_name", "main_age"]
+    aliases = materialize(rows.groupBy(*alias).agg(F.count("*").alias("seats")))
+    spellings = materialize(_attested_spellings(aliases))
+    as_spelt = spellings.select("number", "name", "name")
+    readings = _misspellings(spellings, rows, most_edits).union(as_spelt)
+    is_likelier = (F.col("main_name") != F.col("name")) | (
+        F.array("main_seats", -F.col("main_age")) > F.array("seats", -F.col("age"))
     )
-    variants = materialize(near_texts(spellings, most_edits))
-    for text, age in (("text_a", "age_a"), ("text_b", "age_b")):
-        variants = variants.join(aliases.drop("ages").toDF("group", text, age), ["group", text])
-    typos = variants.where(F.abs(F.col("age_a") - F.col("age_b")) <= 1).select(
-        _identity("group", "text_a", "age_a"), _identity("group", "text_b", "age_b")
+    options = materialize(
+        readings.join(aliases, alias[:2])
+        .join(aliases.toDF(*main, "main_seats"), main[:2])
+        .where(is_likelier & (F.abs(F.col("age") - F.col("main_age")) <= 1))
     )
-
-    components = connected_components(birthdays.union(typos))
-    named = rows.withColumn("node", _identity("number", "name", "age"))
-    evidence = F.when(F.isnull("component"), "complete").otherwise("complete, with variants")
-    return join_skewed(named, components, "node", "left", salt_by="cnpj_basico").select(
-        *rows.columns, F.coalesce("component", "node").alias("person"), evidence.alias("evidence")
+    # What is itself a variant of something cannot be main, so no chain forms.
+    to_mains = options.join(options.select(*alias).toDF(*main), main, "left_anti")
+    differences = F.levenshtein("name", "main_name") + F.abs(F.col("age") - F.col("main_age"))
+    best = F.min_by(_identity(*main), F.struct(differences, -F.col("main_seats"), *main))
+    variants = to_mains.groupBy(*alias).agg(best.alias("main"))
+    return join_skewed(rows, variants, alias, "left", salt_by="cnpj_basico").select(
+        *rows.columns,
+        F.coalesce("main", _identity(*alias)).alias("person"),
+        F.when(F.isnull("main"), "complete").otherwise("complete, as a variant").alias("evidence"),
     )
 
 
+def _attested_spellings(aliases: DataFrame) -> DataFrame:
+    """Each number and name with its rows (``seats``), and by word the numbers that have it too."""
+    spellings = aliases.groupBy("number", "name").agg(F.sum("seats").alias("seats"))
+    uses = spellings.withColumn("word", F.explode(F.array_distinct(F.split("name", " "))))
+    counts = uses.groupBy("word").agg(F.count_distinct("number").alias("count"))
+    counted = join_skewed(uses, counts, "word", salt_by="number").groupBy("number", "name", "seats")
+    return counted.agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("bearers"))
+
+
+def _misspellings(spellings: DataFrame, rows: DataFrame, most_edits: int) -> DataFrame:
+    """Each ``number`` and ``name`` with every better attested ``main_name`` that it may stand for."""
+    near = near_texts(spellings.select("number", "name").toDF("group", "text"), most_edits)
+    near = materialize(near.drop("distance").toDF("number", "name", "main_name"))
+    mains = spellings.toDF("number", "main_name", "main_seats", "main_bearers")
+    pairs = near.union(near.select("number", "main_name", "name"))
+    pairs = pairs.join(spellings, ["number", "name"]).join(mains, ["number", "main_name"])
+
+    def rarest_own_word(own: str, other: str) -> Column:
+        differing = F.map_filter(own, lambda word, _: ~F.map_contains_key(other, word))
+        return F.coalesce(F.array_min(F.map_values(differing)), F.lit(1))
+
+    bearers = rarest_own_word("bearers", "main_bearers")
+    main_support = F.col("main_seats") * rarest_own_word("main_bearers", "bearers")
+    lead = main_support / (F.col("seats") * bearers)
+    is_rare = bearers <= max(RARE_WORD_BEARERS, RARE_WORD_SHARE * spellings.count())
+    pair = ["number", "name", "main_name"]
+    typos = pairs.where(is_rare & (lead >= LEAST_LEAD)).select(*pair)
+
+    weaker = pairs.where((lead > 1) | ((lead == 1) & (F.col("main_name") < F.col("name"))))
+    seats = rows.select("number", "name", "cnpj_basico")
+    seated = join_skewed(seats, weaker.select(*pair), ["number", "name"], salt_by="cnpj_basico")
+    main_seats = seats.withColumnRenamed("name", "main_name")
+    colleagues = seated.join(main_seats, main_seats.columns, "left_semi")
+    return typos.union(colleagues.select(*pair)).distinct()
+
+
 def _resolve_gaps(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Add the known ``person`` that a row's best telling clue points at, or else a new one."""
     clues = [_identity(F.lit(rank), *fields) for rank, fields in enumerate(CLUES.values())]

@@ -1,5 +1,6 @@
 """Telling people apart, on rows whose true people are known. All of them are made up."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -27,6 +28,15 @@ PEOPLE = {
     "either twin": [("9", "RUI MELO", None, "6")],
     "nameless": [("1", None, None, None)],
     "other nameless": [("2", None, None, None)],
+    "two spellings in one company": [
+        ("3", "LUIZ SOUZA", "***777777**", "5"),
+        ("3", "LUIS SOUSA", "***777777**", "5"),
+    ],
+    # Each of these is two edits and one age band from the next, under one masked number.
+    **{
+        name: [(f"1{age}", f"{name} SILVA", "***666666**", str(age))]
+        for age, name in enumerate(["MARIA", "MARIO", "MARCOS", "CARLOS", "CARLA"], start=2)
+    },
 }
 
 
@@ -83,3 +93,26 @@ def test_people_are_found_again_after_their_rows_are_spoilt(spark, small_dir, tm
     assert right / pairs_within(row.person_id for row in rows) >= 0.99
     # A fifth of the rows lack the name or the number, so 0.64 of the pairs have both on both sides.
     assert right / pairs_within(truth.values()) >= 0.6
+
+
+def test_hundreds_of_people_under_one_mask_stay_apart(spark, tmp_path):
+    first = "MARIA MARIO MARCOS CARLOS CARLA PAULO PAULA JULIO JULIA BRUNO BRUNA LUCAS LUCIA ANA ANDRE"
+    last = "SILVA SILVEIRA SOUZA COSTA LIMA LINS MELO MELLO REIS RIOS ROCHA ROSA DIAS PIRES PERES"
+    names = list(map(" ".join, itertools.product(first.split(), last.split())))
+    chance, partners, truth = random.Random(8), [], {}
+    for mask in range(16):
+        for name in chance.sample(names, 200):
+            age = str(chance.randint(2, 8))
+            for seat in range(chance.randint(1, 3)):
+                place = chance.randrange(len(name))
+                typo = name[:place] + chance.choice("KWXYQ") + name[place + 1 :]
+                row = str(len(truth)), typo if seat == 2 else name, f"***{mask + 1:06}**", age
+                partners.append(dict(zip(PARTNER_ROW, row), identificador_socio="2"))
+                truth[row] = name, mask
+    rows = partner_identity_resolution(spark, write_registry(tmp_path, socios=partners)).collect()
+
+    right = pairs_within((row.person_id, truth[row[: len(PARTNER_ROW)]]) for row in rows)
+    assert right / pairs_within(row.person_id for row in rows) >= 0.9
+    assert right / pairs_within(truth.values()) >= 0.85
+    spelt_right = {(row.person_id, row.nome_socio) for row in rows if row.nome_socio in names}
+    assert len(dict(spelt_right)) == len(spelt_right)
