@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from firmatlas.models import city_markets, classifiers, lookalikes
 from firmatlas.plans import (
+    cleansing,
+    consolidation,
     contacts,
     dashboard,
     downloads,
@@ -20,6 +22,7 @@ from firmatlas.plans import (
     ownership,
     prospects,
     quality,
+    refresh,
     releases,
     saved_forms,
     search,
@@ -35,6 +38,7 @@ MODULES = (
     load_reports,
     releases,
     quality,
+    consolidation,
     serving,
     extracts,
     dashboard,
@@ -42,8 +46,10 @@ MODULES = (
     search_index,
     prospects,
     saved_forms,
+    refresh,
     leads,
     contacts,
+    cleansing,
     ownership,
     identities,
     markets,

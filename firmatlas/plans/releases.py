@@ -3,6 +3,7 @@
 Releases are ordered by their folder's name, never by when their files happened to land.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from firmatlas.sources.exports import write_table
 from firmatlas.sources.records import loaded_rows, staged_rows
 from firmatlas.sources.registry import Registry, table_path
 from firmatlas.sources.schemas import COLUMNS, ESTABLISHMENT_KEY, text_schema
-from firmatlas.workspace import materialize, measured, output_folder, qualified
+from firmatlas.workspace import materialize, measured, output_folder, separate_output_folder
 
 KIND = "estabelecimentos"
 STORED = "stored"
@@ -60,9 +61,7 @@ def release_upsert(
     ``source`` is ``stored`` or a release's folder. The stored table is only read, so the job can be
     repeated, and ``target_dir`` has to be another folder.
     """
-    target = output_folder(spark, "upsert", target_dir)
-    if qualified(spark, source_dir) == qualified(spark, target):
-        raise ValueError("target_dir must differ from source_dir, whose table is kept as it is")
+    target = separate_output_folder(spark, "upsert", target_dir, source_dir)
     releases = loaded_rows(read_landed(spark, source_dir), KIND)
     merged = apply_releases(Registry(spark, source_dir).establishments, releases)
     return write_table(merged, table_path(target, KIND))
@@ -82,15 +81,18 @@ def status_history(
         return write_table(_status_periods(union_all([stored, released])), path)
 
 
-def apply_releases(stored: DataFrame, releases: DataFrame) -> DataFrame:
+def apply_releases(
+    stored: DataFrame, releases: DataFrame, key_columns: Sequence[str] = ESTABLISHMENT_KEY
+) -> DataFrame:
     """Each key's rows from the greatest ``folder`` that has it, or else its stored rows.
 
     Both must come straight from a file scan. The stored rows are only shuffled if the releases have
     too many keys to broadcast.
     """
+    columns = stored.columns
     # Spelt out like this, keys with a null piece are equal in a join.
-    pieces = {f"{name}_text": F.coalesce(name, F.lit("")) for name in ESTABLISHMENT_KEY}
-    pieces |= {f"{name}_is_null": F.isnull(name) for name in ESTABLISHMENT_KEY}
+    pieces = {f"{name}_text": F.coalesce(name, F.lit("")) for name in key_columns}
+    pieces |= {f"{name}_is_null": F.isnull(name) for name in key_columns}
     key, stored, releases = list(pieces), stored.withColumns(pieces), releases.withColumns(pieces)
 
     newest = measured(releases.groupBy(key).agg(F.max("folder").alias("source")))
@@ -101,7 +103,7 @@ def apply_releases(stored: DataFrame, releases: DataFrame) -> DataFrame:
     dated = join_skewed(releases, newest, key, salt_by=scan_position())
     current = dated.where(F.col("folder") == F.col("source"))
     merged = union_all([kept.withColumn("source", F.lit(STORED)), current])
-    return merged.select(*COLUMNS[KIND], "source")
+    return merged.select(*columns, "source")
 
 
 def newest_releases(landed: DataFrame, count: int) -> list[DataFrame]:

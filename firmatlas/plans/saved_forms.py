@@ -57,7 +57,7 @@ def batch_prospect_lists(
     run_together(
         spark,
         partial(write_csv_per_group, lists, accepted.select("filter_id"), f"{folder}/lists"),
-        partial(_report_refused, forms, f"{folder}/refused.csv"),
+        partial(report_refused, forms, f"{folder}/refused.csv"),
     )
     return lists
 
@@ -170,7 +170,8 @@ def _first_matches(
     return first.select("filter_id", "position", *shown)
 
 
-def _report_refused(forms: DataFrame, path: str) -> None:
+def report_refused(forms: DataFrame, path: str) -> None:
+    """Write the prospect forms that name no activity as CSV, and count them in the log."""
     refused = forms.where(F.isnull("activities")).select(
         "filter_id", F.lit("names no activity").alias("reason")
     )

@@ -81,6 +81,19 @@ def write_csv_per_group(rows: DataFrame, groups: DataFrame, path: str) -> None:
     writer.options(**CSV_FORMAT).csv(path, lineSep="\n")
 
 
+def write_csv_folder_per_group(rows: DataFrame, groups: DataFrame, path: str) -> None:
+    """Like ``write_csv_per_group``, for stored rows without an order, in groups of any size.
+
+    Nothing is shuffled, so a group may have several files. Each of them starts with a header.
+    """
+    (group,) = groups.columns
+    idle = groups.join(rows.select(group).distinct(), group, "left_anti")
+    headers = idle.select(group, *(F.lit(c).alias(c) for c in rows.columns if c != group))
+    _replacing(headers).partitionBy(group).options(**CSV_FORMAT).csv(path, lineSep="\n")
+    writer = rows.write.mode("append").partitionBy(group).options(**CSV_FORMAT)
+    writer.csv(path, header=True, lineSep="\n")
+
+
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of every ``record`` in a folder that ``write_csv`` wrote, without the headers.
 
