@@ -72,14 +72,16 @@ def activity_from_name(spark: SparkSession, source_dir: str) -> DataFrame:
     companies = materialize(_labelled_companies(registry))
     examples = companies.where(~F.col("held_out") & F.isnotnull("division"))
     # Commonest first. A division has two characters, so there are few.
-    sizes = dict(examples.groupBy("division").count().orderBy(F.desc("count"), "division").collect())
+    by_size = examples.groupBy("division").count().orderBy(F.desc("count"), "division")
+    sizes = dict(by_size.collect())
     if not sizes:
         return companies.withColumn("predicted", F.lit(None).cast("string"))
 
     with Scratch(spark) as scratch:
         uses = scratch.table(_name_words(registry))
         weights = _word_weights(uses, examples, list(sizes), scratch)
-        scores = (F.sum(F.col("weights")[n]) + math.log(size) for n, size in enumerate(sizes.values()))
+        priors = map(math.log, sizes.values())
+        scores = (F.sum(F.col("weights")[n]) + prior for n, prior in enumerate(priors))
         scored = join_skewed(uses, weights, "word", salt_by="cnpj_basico").groupBy("cnpj_basico")
         scored = scored.agg(F.array(*scores).alias("scores"))
         best = (F.array_position("scores", F.array_max("scores")) - 1).alias("best")

@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node (``component``) and ``size`` of its component.
 
     ``links`` has two columns of node names. In each step every node merges into whichever of itself
-    and its neighbours ranks lowest, until no link is left. Random ranks shrink a chain by a constant
+    and its neighbours ranks lowest, until no link is left. Random ranks shrink chains by a constant
     factor (randomised contraction; Bögeholz, Brand and Todor, 2020), and keeping them for two steps
     collapses a star of any size. The merges are then followed back from the last step to the first.
     """

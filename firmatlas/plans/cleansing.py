@@ -29,9 +29,10 @@ def contact_cleansing(
     """
     folder = output_folder(spark, "contacts", target_dir)
     active = Registry(spark, source_dir).establishments.where(is_active())
-    pieces = F.regexp_extract_all(F.coalesce("correio_eletronico", F.lit("")), F.lit(_EMAIL_PIECE), 0)
+    field = F.coalesce("correio_eletronico", F.lit(""))
+    emails = F.transform(F.regexp_extract_all(field, F.lit(_EMAIL_PIECE), 0), _email)
     phones = F.array_compact(F.array(*(_phone(f"ddd_{n}", f"telefone_{n}") for n in "12")))
-    found = active.select(*ESTABLISHMENT_KEY, F.inline(F.concat(F.transform(pieces, _email), phones)))
+    found = active.select(*ESTABLISHMENT_KEY, F.inline(F.concat(emails, phones)))
 
     is_valid = F.isnull("reason")
     with Scratch(spark) as scratch:

@@ -55,7 +55,7 @@ def registry_consolidation(
 
 
 def _padded(source: Registry, name: str) -> DataFrame:
-    """A table with its ids padded, each row's ``origin`` in the files, and whether it ``has_key``."""
+    """A table with padded ids, each row's ``origin`` in the files and whether it ``has_key``."""
     rows = source.table(name)
     origin = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
     has_key = F.isnotnull("cnpj_ordem") if "cnpj_ordem" in rows.columns else F.lit(True)
@@ -75,7 +75,7 @@ def _winners(source: Registry, name: str) -> DataFrame:
 
 
 def _not_kept(source: Registry, name: str, winners: DataFrame) -> DataFrame:
-    """Only the few keys with several rows are joined back, so the table is seldom shuffled again."""
+    """Only the few keys with several rows are joined back, which seldom needs another shuffle."""
     key, row = F.struct(*KEYS[name]).alias("key"), F.struct(*COLUMNS[name])
     contested = winners.where("source_rows > 1").select(key, row, "origin")
     contested = measured(contested.toDF("key", "winner", "winners_origin"))

@@ -15,10 +15,14 @@ def _best(table: str, key: str, **widths: int) -> str:
     )"""
 
 
+_ESTABLISHMENTS = _best(
+    "estabelecimentos", "cnpj_basico, cnpj_ordem", cnpj_basico=8, cnpj_ordem=4, cnpj_dv=2
+)
+
 REGISTRY_CONSOLIDATION = f"""
 SELECT e.* EXCLUDE (source_rows), c.* EXCLUDE (cnpj_basico, source_rows),
     s.* EXCLUDE (cnpj_basico, source_rows), e.source_rows, coalesce(partners, 0) AS partner_rows
-FROM {_best("estabelecimentos", "cnpj_basico, cnpj_ordem", cnpj_basico=8, cnpj_ordem=4, cnpj_dv=2)} e
+FROM {_ESTABLISHMENTS} e
 LEFT JOIN {_best("empresas", "cnpj_basico", cnpj_basico=8)} c USING (cnpj_basico)
 LEFT JOIN {_best("simples", "cnpj_basico", cnpj_basico=8)} s USING (cnpj_basico)
 LEFT JOIN (

@@ -150,11 +150,12 @@ def _attested_spellings(aliases: DataFrame) -> DataFrame:
     uses = spellings.withColumn("word", F.explode(F.array_distinct(F.split("name", " "))))
     counts = uses.groupBy("word").agg(F.count_distinct("number").alias("count"))
     counted = join_skewed(uses, counts, "word", salt_by="number").groupBy("number", "name", "seats")
-    return counted.agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("bearers"))
+    bearers = F.map_from_entries(F.collect_list(F.struct("word", "count")))
+    return counted.agg(bearers.alias("bearers"))
 
 
 def _misspellings(spellings: DataFrame, rows: DataFrame, most_edits: int) -> DataFrame:
-    """Each ``number`` and ``name`` with every better attested ``main_name`` that it may stand for."""
+    """Each ``number`` and ``name`` with every better attested ``main_name`` it may stand for."""
     near = near_texts(spellings.select("number", "name").toDF("group", "text"), most_edits)
     near = materialize(near.drop("distance").toDF("number", "name", "main_name"))
     mains = spellings.toDF("number", "main_name", "main_seats", "main_bearers")

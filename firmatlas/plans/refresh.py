@@ -48,7 +48,8 @@ def prospect_list_refresh(
 
 def _write_updated_tables(source: Registry, target: Registry) -> None:
     spark = source.spark
-    with staged_blocks(read_landed(spark, source.folder), KEYS) as blocks, Scratch(spark) as scratch:
+    landed = read_landed(spark, source.folder)
+    with staged_blocks(landed, KEYS) as blocks, Scratch(spark) as scratch:
 
         def update(kind: str) -> None:
             released = scratch.table(table_rows(split_blocks(blocks), kind))
@@ -70,14 +71,15 @@ def _leads(forms: DataFrame, registry: Registry, is_after: bool) -> DataFrame:
 
 
 def _changes(leads: DataFrame) -> DataFrame:
-    """Both sides of a lead meet in one aggregate. Its contacts on a side are null if it is absent."""
+    """Both sides of a lead meet in one aggregate. Where it is absent, its contacts are null."""
 
     def contacts_on(side: Column) -> Column:
         smallest = (F.min(F.when(side, F.col(c))).alias(c) for c in ("email", "telefone_1"))
         return F.when(F.bool_or(side), F.struct(*smallest))
 
     compared = leads.groupBy("filter_id", *ESTABLISHMENT_KEY).agg(
-        contacts_on(~F.col("is_after")).alias("before"), contacts_on(F.col("is_after")).alias("after")
+        contacts_on(~F.col("is_after")).alias("before"),
+        contacts_on(F.col("is_after")).alias("after"),
     )
     change = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed")
     changed = compared.where(~F.col("before").eqNullSafe(F.col("after"))).withColumns(

@@ -62,7 +62,9 @@ def split_blocks(blocks: DataFrame) -> DataFrame:
     return split.withColumns({"n_records": F.array_size("records"), "rejected": rejected})
 
 
-def table_rows(split: DataFrame, kind: str, markers: Collection[str] = MISSING_MARKERS) -> DataFrame:
+def table_rows(
+    split: DataFrame, kind: str, markers: Collection[str] = MISSING_MARKERS
+) -> DataFrame:
     """The accepted records of one kind, as their ``folder`` and the columns of their table."""
     columns = COLUMNS[kind]
     # For a generator that is not outer, Spark would split each block again to see if it is empty.

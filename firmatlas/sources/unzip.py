@@ -32,6 +32,7 @@ BLOCKS_PER_BATCH = 128
 TAIL_BYTES = 1 << 10
 # No real record comes near this. One that does has an unclosed quote, and would swallow the rest.
 MOST_RECORD_BYTES = 4 << 20
+UNKNOWN_NAME = "its name fits no table"
 
 MEMBER = pa.struct([("member", pa.string()), ("kind", pa.string()), ("unpacked_bytes", pa.int64())])
 DIRECTORY_SCHEMA = pa.schema(
@@ -173,8 +174,8 @@ def _archive_blocks(
                     continue
                 _read_through(archive, member)
                 if kind in kinds:
-                    log.warning("Skipped member %s/%s: its name fits no table", name, member.filename)
-                    yield origin | {"block_no": 0, "fault": "its name fits no table"}
+                    log.warning("Skipped member %s/%s: %s", name, member.filename, UNKNOWN_NAME)
+                    yield origin | {"block_no": 0, "fault": UNKNOWN_NAME}
     except DamagedArchive as fault:
         log.warning("Skipped archive %s: %s", name, fault)
         yield {"block_no": 0, "fault": str(fault)}

@@ -88,7 +88,9 @@ def stream_prospect_alerts(
     return read_table(spark, path, ALERT_SCHEMA).select(ALERT_KEY)
 
 
-def _match_arrivals(registry: Registry, target: str, path: str, files_per_batch: int | None) -> None:
+def _match_arrivals(
+    registry: Registry, target: str, path: str, files_per_batch: int | None
+) -> None:
     with Scratch(registry.spark) as scratch:
 
         @cache

@@ -53,11 +53,13 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
     return folder
 
 
-def separate_output_folder(spark: SparkSession, job: str, chosen: str | None, source_dir: str) -> str:
+def separate_output_folder(
+    spark: SparkSession, job: str, chosen: str | None, source_dir: str
+) -> str:
     """The output folder of a job that writes tables of the same names as those it reads."""
     folder = output_folder(spark, job, chosen)
     if qualified(spark, source_dir) == qualified(spark, folder):
-        raise ValueError("target_dir must differ from source_dir, whose tables are kept as they are")
+        raise ValueError("target_dir must differ from source_dir, whose tables stay as they are")
     return folder
 
 

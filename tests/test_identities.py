@@ -96,7 +96,8 @@ def test_people_are_found_again_after_their_rows_are_spoilt(spark, small_dir, tm
 
 
 def test_hundreds_of_people_under_one_mask_stay_apart(spark, tmp_path):
-    first = "MARIA MARIO MARCOS CARLOS CARLA PAULO PAULA JULIO JULIA BRUNO BRUNA LUCAS LUCIA ANA ANDRE"
+    first = "MARIA MARIO MARCOS CARLOS CARLA PAULO PAULA JULIO JULIA BRUNO BRUNA LUCAS LUCIA"
+    first += " ANA ANDRE"
     last = "SILVA SILVEIRA SOUZA COSTA LIMA LINS MELO MELLO REIS RIOS ROCHA ROSA DIAS PIRES PERES"
     names = list(map(" ".join, itertools.product(first.split(), last.split())))
     chance, partners, truth = random.Random(8), [], {}

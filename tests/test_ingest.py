@@ -196,7 +196,8 @@ def test_every_skipped_file_is_logged_with_its_reason(caplog):
 def test_a_load_inflates_each_member_once_and_an_inventory_none():
     contents = {"f/a.zip": zipped({"EMPRE": "1;x\n" * (10 << 20), "LEIAME": "x"})}
     batches = [pa.RecordBatch.from_pylist(landed(contents))]
-    with patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=zipfile.ZipFile.open) as opened:
+    archive = zipfile.ZipFile
+    with patch.object(archive, "open", autospec=True, side_effect=archive.open) as opened:
         (listed,) = unzip.list_members(batches, verify=False)
         assert len(listed["entries"][0]) == 2 and opened.call_count == 0
         assert sum(len(row["block"] or "") for row in blocks_in_one_task(contents)) == 40 << 20
@@ -229,7 +230,8 @@ def test_the_table_report_lists_empty_and_damaged_tables(spark, tmp_path):
 
 
 def test_empty_and_underscored_loose_files_are_seen(spark, tmp_path):
-    contents = {"ok.zip": zipped({"EMPRE": "1"}), "_x.zip": zipped({"EMPRE": "2"}), "empty.zip": b""}
+    contents = {"ok.zip": zipped({"EMPRE": "1"}), "_x.zip": zipped({"EMPRE": "2"})}
+    contents["empty.zip"] = b""
     for name, content in (contents | {"_SUCCESS": b"", ".draft-1.zip": b"half"}).items():
         (tmp_path / name).write_bytes(content)
     statuses = load_reports.archive_check(spark, str(tmp_path)).select("file_name", "status")

@@ -28,7 +28,8 @@ def test_unusable_contacts_are_set_aside_with_their_reason(spark, tmp_path):
     ]
     active = {"cnpj_basico": "7", "situacao_cadastral": "02"}
     rows = [active | dict(zip(fields, row)) for row in shown]
-    source = write_registry(tmp_path, estabelecimentos=[*rows, rows[3] | {"situacao_cadastral": "2"}])
+    inactive = rows[3] | {"situacao_cadastral": "2"}
+    source = write_registry(tmp_path, estabelecimentos=[*rows, inactive])
     cleansing.contact_cleansing(spark, source, source)
 
     contacts = [("7", "a@b.example", "email", "2"), ("7", "+551155500100", "phone", "2")]
@@ -54,8 +55,10 @@ def test_every_row_is_kept_or_accounted_for_and_a_second_run_changes_nothing(spa
     consolidation.registry_consolidation(spark, f"{source}/once", f"{source}/twice")
 
     report = [("empresas", "1", "2"), ("estabelecimentos", "3", "1"), ("socios", "0", "0")]
-    assert_same_rows(values(csv_rows(tmp_path / "once/report.csv")), [*report, ("simples", "0", "0")])
-    not_kept = {r["reason"]: json.loads(r["row"]) for r in stored_rows(tmp_path / "once", "not_kept")}
+    report.append(("simples", "0", "0"))
+    assert_same_rows(values(csv_rows(tmp_path / "once/report.csv")), report)
+    set_aside = stored_rows(tmp_path / "once", "not_kept")
+    not_kept = {row["reason"]: json.loads(row["row"]) for row in set_aside}
     assert not_kept == {
         "no cnpj_ordem": {"cnpj_basico": "00000007"},
         "repeats the kept row": fullest | {"cnpj_basico": "00000007"},

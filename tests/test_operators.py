@@ -54,7 +54,8 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, as_if_large):
 
 
 def test_a_key_that_is_hot_on_either_side_is_spread(spark, skewed, as_if_large):
-    right = spark.range(4000).select(F.greatest("id", F.lit(3990)) - 3989, "id").toDF("key", "other")
+    mostly_one = F.greatest("id", F.lit(3990)) - 3989
+    right = spark.range(4000).select(mostly_one, "id").toDF("key", "other")
     right = right.union(spark.range(1).select("id", "id"))
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": False}):
         joined = join_both_skewed(skewed, right, "key", salt_by=("id", "other"))

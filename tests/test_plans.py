@@ -89,7 +89,7 @@ def test_forms_filter_before_the_large_join_and_cut_before_ranking(spark, small_
     ):
         job(spark, small_dir)
     from_the_top = [
-        r"Exchange hashpartitioning\(filter_id\S* _shard[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial",
+        r"hashpartitioning\(filter_id\S* _shard[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial",
         r"Exchange hashpartitioning\(cnpj_basico",
         r"BroadcastHashJoin[^\n]*(LeftSemi|ExistenceJoin)",
         r"FileScan[^\n]*cnae_fiscal_principal",

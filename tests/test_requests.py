@@ -140,13 +140,15 @@ def test_the_cells_of_the_workbooks_are_the_list(spark, small_dir, tmp_path):
     with database(small_dir) as connection:
         expected = connection.sql(CAMPAIGN_LIST)
         assert all(sheet[0] == expected.columns for sheet in sheets.values())
-        assert_same_rows([row for sheet in sheets.values() for row in sheet[1:]], expected.fetchall())
+        cells = [row for sheet in sheets.values() for row in sheet[1:]]
+        assert_same_rows(cells, expected.fetchall())
     assert_same_rows(index, [(name, len(sheet) - 1) for name, sheet in sheets.items()])
 
 
 def test_an_empty_list_is_a_workbook_with_its_header(spark, tiny_dir, tmp_path):
     nobody = Filters(activities=["none"])
-    ((name, records),) = prospects.prospect_list_workbooks(spark, tiny_dir, nobody, tmp_path).collect()
+    index = prospects.prospect_list_workbooks(spark, tiny_dir, nobody, str(tmp_path))
+    ((name, records),) = index.collect()
     assert sheet_rows(tmp_path / "list.xlsx" / name) == [list(prospects.LIST_COLUMNS)]
     assert records == 0
 
@@ -182,7 +184,8 @@ def test_every_search_gets_its_own_file_with_a_header(spark, tiny_dir, tmp_path)
     for filter_id in (form["filter_id"] for form in searches):
         (file,) = tmp_path.glob(f"results/filter_id={filter_id}/*.csv")
         assert file.read_text("utf-8").startswith(";".join(results.columns[1:]) + "\n")
-        assert exported(file.parent) == as_exported([row[1:] for row in rows if row[0] == filter_id])
+        own_rows = [row[1:] for row in rows if row[0] == filter_id]
+        assert exported(file.parent) == as_exported(own_rows)
 
 
 def test_lead_jobs_honour_filters_on_the_company(spark, tmp_path, as_if_large):

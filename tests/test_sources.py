@@ -42,8 +42,12 @@ def test_csv_keeps_every_text_and_quotes_only_where_it_must(spark, tricky_rows,
 
 def test_records_are_read_back_across_batches_and_would_be_splits(spark, tmp_path):
     texts = [f"{number}" + '\n"' * (number % 5) for number in range(60)]
-    write_csv(spark.createDataFrame(texts, "string").coalesce(2), str(tmp_path), records_per_file=None)
-    tiny = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2, "spark.sql.files.maxPartitionBytes": 16}
+    rows = spark.createDataFrame(texts, "string").coalesce(2)
+    write_csv(rows, str(tmp_path), records_per_file=None)
+    tiny = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 2,
+        "spark.sql.files.maxPartitionBytes": 16,
+    }
     with temporary_settings(spark, tiny):
         records = read_csv_records(spark, str(tmp_path))
     quoted = ['"' + text.replace('"', '""') + '"' if '"' in text else text for text in texts]

@@ -100,10 +100,13 @@ def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path):
 def test_runs_are_merged_level_by_level_and_no_batch_counts_twice(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "FAN_IN", 2)
     table = upserts.MergedTable(
-        str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n")
+        str(tmp_path),
+        "id bigint, n bigint",
+        lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"),
     )
     for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 5, 6):
-        table.upsert(spark.range(batch_id + 1, numPartitions=1).selectExpr("id", "1L AS n"), batch_id)
+        keys = spark.range(batch_id + 1, numPartitions=1)
+        table.upsert(keys.selectExpr("id", "1L AS n"), batch_id)
     assert_same_rows(table.read(spark), [(key, 7 - key) for key in range(7)])
     assert len(list(tmp_path.glob("level-*"))) == 3
 
@@ -170,4 +173,5 @@ def test_sent_alerts_are_state_that_survives_a_stop_and_are_not_read_again(spark
     ):
         monitors.stream_prospect_alerts(spark, str(tmp_path), f"{tmp_path}/out")
     monitors.stream_prospect_alerts(spark, str(tmp_path), f"{tmp_path}/out")
-    assert pq.read_table(f"{tmp_path}/out/alerts.parquet/batch=1")["cnpj_basico"].to_pylist() == ["8"]
+    added = pq.read_table(f"{tmp_path}/out/alerts.parquet/batch=1")
+    assert added["cnpj_basico"].to_pylist() == ["8"]
