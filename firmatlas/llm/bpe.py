@@ -90,7 +90,8 @@ class Vocabulary:
         is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
         tokens = self.tokens.take(pc.if_else(is_known, ids, None))
         data, bounds = flat_bytes(tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode()))
-        return as_binaries(data, bounds[bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())])
+        counts = id_lists.value_lengths().fill_null(0).to_numpy()
+        return as_binaries(data, bounds[bounds_of(counts)])
 
     def ranks_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """The tokens that these pairs of tokens make, or ``NONE``."""

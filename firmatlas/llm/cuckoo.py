@@ -68,5 +68,5 @@ class CuckooFilter:
         return (keys >> 32) % 0xFFFF + 1, keys & (len(self._buckets) - 1)
 
     def _other(self, bucket: np.ndarray | int, mark: np.ndarray | int) -> np.ndarray | int:
-        """A mark's second bucket follows from its first and back, so it can move without its key."""
+        """Each of a mark's buckets follows from the other, so it can move without its key."""
         return (bucket ^ (mark * 0x5BD1E995 >> 8)) & (len(self._buckets) - 1)

@@ -158,7 +158,8 @@ def _fit_centres(sample: np.ndarray, size: int, settings: GraphSettings) -> np.n
 def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     last = -min(count, len(centres))
     blocks = np.array_split(vectors, 1 + len(vectors) * len(centres) // COSINES_AT_ONCE)
-    return np.vstack([np.argpartition(block @ centres.T, last)[:, last:].copy() for block in blocks])
+    orders = (np.argpartition(block @ centres.T, last) for block in blocks)
+    return np.vstack([order[:, last:].copy() for order in orders])
 
 
 def _nearest_clusters(centres: np.ndarray, count: int) -> Column:

@@ -123,7 +123,8 @@ def token_digests(spark: SparkSession, source_dir: str, ranks_file: str | None =
 def line_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents have, and give the SHA-256 of what stays."""
     cleaned = drop_repeated_lines(read_documents(spark, source_dir))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def _in_fold(fold: int, of: int) -> Column:

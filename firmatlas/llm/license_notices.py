@@ -10,7 +10,12 @@ _GNU = (
     ("AGPL", "GNU Affero General Public License", ("3",)),
 )
 # The Creative Commons licences: the words for their conditions, and the combinations in use.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+}
 _COMBINATIONS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
 
 NOTICES: dict[str, tuple[str, ...]] = {

@@ -44,7 +44,7 @@ class _WindowSize(NamedTuple):
 
 
 class _Match(NamedTuple):
-    """A template's shingles from ``first`` to ``last`` in a text. The better match is the greater."""
+    """A template's shingles from ``first`` to ``last`` in a text. The better match is greater."""
 
     containment: float
     size: int

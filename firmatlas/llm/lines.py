@@ -1,6 +1,6 @@
 """Removing the lines that many documents share, with an index that documents can enter and leave.
 
-A line's key is the line without ASCII white space at its ends and with A to Z lower-cased, hashed to
+A line's key is the line without outer ASCII white space and with A to Z lower-cased, hashed to
 128 bits. Blank lines have no key and always stay. A ``LineIndex`` counts exactly how many documents
 hold each key, and keeps the keys of repeated lines in sharded cuckoo filters as well. Deleting
 documents takes their counts back and removes keys from the filters, so a line returns as soon as it
@@ -117,7 +117,8 @@ class LineIndex:
         totals = facts.groupBy(*KEY).agg(
             F.sum("n_docs").alias("n_docs"), (F.count("was_in") > 0).alias("was_in")
         )
-        totals = totals.withColumn("is_in", F.coalesce(F.col("n_docs") >= self.least_docs, "was_in"))
+        is_in = F.coalesce(F.col("n_docs") >= self.least_docs, "was_in")
+        totals = totals.withColumn("is_in", is_in)
         moves = materialize(totals.where("was_in OR is_in OR n_docs < 0"))
         size, overdrawn = moves.agg(F.count_if("is_in"), F.count_if(F.col("n_docs") < 0)).first()
         if overdrawn:
@@ -153,7 +154,7 @@ class _Screen:
         return reported
 
     def doubts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The keys of each row that might be repeated, and whether a filter has ``reported`` them."""
+        """Each row's keys that might be repeated, and whether a filter has ``reported`` them."""
         for lines in _keys_by_row(batches):
             keys = np.column_stack([lines[half] for half in KEY])
             reported = self.reports(keys)

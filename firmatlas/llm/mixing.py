@@ -77,7 +77,8 @@ def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     for name, factors in calibrate(docs, mixture).items():
         pooled = F.lit(factors.pop(None, 0.0))
         own = F.create_map(*(F.lit(item) for entry in factors.items() for item in entry))
-        exponent += F.coalesce(F.try_element_at(own, _category(name)), pooled) if factors else pooled
+        named = F.try_element_at(own.cast("map<string,double>"), _category(name))
+        exponent += F.coalesce(named, pooled)
     luck = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id"), 11) / float(1 << 53)
     calibrated = docs.withColumn("probability", F.exp(F.least(exponent, F.lit(0.0))))
     return calibrated.withColumn("sampled", luck < F.col("probability"))
@@ -129,8 +130,8 @@ def _wanted_tokens(
             affordable = available[name][weights > 0] / shares[name][weights > 0]
             budget = min(budget, min(affordable, default=0))
     return {
-        name: budget * shares[name] if name in shares else _flattened(available[name], target, budget)
-        for name, target in mixture.targets.items()
+        name: budget * shares[name] if name in shares else _flattened(available[name], goal, budget)
+        for name, goal in mixture.targets.items()
     }
 
 
@@ -170,7 +171,7 @@ def _tokens_and_topic(texts: pa.Array, topics: int) -> pa.StructArray:
     words = spaced_words(texts)
     is_long = words.ends - words.starts >= LEAST_TOPIC_WORD_BYTES
     groups = (words.hashes[is_long] % np.uint64(topics)).astype(np.int64)
-    uses = np.bincount(owners(words.bounds)[is_long] * topics + groups, minlength=len(texts) * topics)
-    uses = uses.reshape(len(texts), topics)
+    cells = owners(words.bounds)[is_long] * topics + groups
+    uses = np.bincount(cells, minlength=len(texts) * topics).reshape(len(texts), topics)
     topic = pa.array(uses.argmax(axis=1), mask=~uses.any(axis=1))
     return as_structs(n_tokens=np.diff(words.bounds), topic=topic)

@@ -170,7 +170,8 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings())
         candidates, level = level, {}
         for (context, count), start, end in zip(candidates.items(), bounds, bounds[1:]):
             following, times = pairs[start:end] & 0xFFFFFFFF, pair_counts[start:end]
-            nodes[context] = _estimated(nodes[context[1:]], count, following, times, total, settings)
+            parent = nodes[context[1:]]
+            nodes[context] = _estimated(parent, count, following, times, total, settings)
             is_context = (times >= least_context) & (tokens[following] != END)
             longer = zip(following[is_context].tolist(), times[is_context])
             level |= {(*context, token): occurrences for token, occurrences in longer}

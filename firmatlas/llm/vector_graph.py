@@ -86,7 +86,7 @@ def search(
 
 
 def build(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> Graph:
-    """Refine a random graph twice: each node searches for itself, and prunes what it has visited."""
+    """Refine a random graph twice: each node searches for itself, and prunes what it visits."""
     size, start = len(vectors), medoid(vectors)
     jumps = np.append(np.random.default_rng(0).integers(size, size=degree // 2), 1)
     tails = np.repeat(np.arange(size), len(jumps))
