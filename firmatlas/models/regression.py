@@ -13,7 +13,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.workspace import materialize
+from firmatlas.workspace import Scratch, materialize
 
 REGULARISATION = 0.01
 MOST_ITERATIONS = 20
@@ -64,7 +64,8 @@ def _fit(
     )
     # Every iteration ships the lineage of its input, which would carry a name for each weight.
     unnamed = vectors.select("features", "_label", "count").withMetadata("features", {})
-    return regression.fit(materialize(unnamed))
+    with Scratch(examples.sparkSession) as scratch:
+        return regression.fit(scratch.table(unnamed))
 
 
 def _margins(model: LogisticRegressionModel, traits: Sequence[str]) -> list[Column]:

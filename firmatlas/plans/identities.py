@@ -15,7 +15,7 @@ from firmatlas.operators.joins import join_skewed, with_company
 from firmatlas.operators.similarity import near_texts
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import FOREIGN_PARTNER, PERSON_PARTNER
-from firmatlas.workspace import materialize
+from firmatlas.workspace import Scratch, materialize
 
 PARTNER_ROW = ("cnpj_basico", "nome_socio", "cnpj_cpf_socio", "faixa_etaria")
 
@@ -37,6 +37,9 @@ CLUES = {
     "number, age and city": ("number", "age", "city"),
 }
 
+_ALIAS = ["number", "name", "age"]
+_MAIN_ALIAS = ["number", "main_name", "main_age"]
+
 
 def similar_company_names(
     spark: SparkSession, source_dir: str, most_edits: int = 2, shortest_name: int = 12
@@ -119,31 +122,38 @@ def _identity(*fields: Column | str) -> Column:
 
 def _resolve_complete(rows: DataFrame, most_edits: int) -> DataFrame:
     """Add the ``person``: a row's own number, name and age, or the main ones that it varies."""
-    alias, main = ["number", "name", "age"], ["number", "main_name", "main_age"]
-    aliases = materialize(rows.groupBy(*alias).agg(F.count("*").alias("seats")))
-    spellings = materialize(_attested_spellings(aliases))
-    as_spelt = spellings.select("number", "name", "name")
-    readings = _misspellings(spellings, rows, most_edits).union(as_spelt)
-    is_likelier = (F.col("main_name") != F.col("name")) | (
-        F.array("main_seats", -F.col("main_age")) > F.array("seats", -F.col("age"))
-    )
-    options = materialize(
-        readings.join(aliases, alias[:2])
-        .join(aliases.toDF(*main, "main_seats"), main[:2])
-        .where(is_likelier & (F.abs(F.col("age") - F.col("main_age")) <= 1))
-    )
-    # What is itself a variant of something cannot be main, so no chain forms.
-    to_mains = options.join(options.select(*alias).toDF(*main), main, "left_anti")
-    differences = F.levenshtein("name", "main_name") + F.abs(F.col("age") - F.col("main_age"))
-    best = F.min_by(_identity(*main), F.struct(differences, -F.col("main_seats"), *main))
-    variants = to_mains.groupBy(*alias).agg(best.alias("main"))
-    return join_skewed(rows, variants, alias, "left", salt_by="cnpj_basico").select(
+    with Scratch(rows.sparkSession) as scratch:
+        variants = materialize(_variants(rows, most_edits, scratch))
+    return join_skewed(rows, variants, _ALIAS, "left", salt_by="cnpj_basico").select(
         *rows.columns,
-        F.coalesce("main", _identity(*alias)).alias("person"),
+        F.coalesce("main", _identity(*_ALIAS)).alias("person"),
         F.when(F.isnull("main"), "complete").otherwise("complete, as a variant").alias("evidence"),
     )
 
 
+def _variants(rows: DataFrame, most_edits: int, scratch: Scratch) -> DataFrame:
+    """Each number, name and age that varies another, with the closest such ``main`` one."""
+    aliases = scratch.table(rows.groupBy(*_ALIAS).agg(F.count("*").alias("seats")))
+    spellings = scratch.table(_attested_spellings(aliases))
+    near = near_texts(spellings.select("number", "name").toDF("group", "text"), most_edits)
+    near = scratch.table(near.drop("distance").toDF("number", "name", "main_name"))
+    as_spelt = spellings.select("number", "name", "name")
+    readings = _misspellings(near, spellings, rows).union(as_spelt)
+
+    bands_apart = F.abs(F.col("age") - F.col("main_age"))
+    is_commoner_age = F.array("main_seats", -F.col("main_age")) > F.array("seats", -F.col("age"))
+    options = scratch.table(
+        readings.join(aliases, _ALIAS[:2])
+        .join(aliases.toDF(*_MAIN_ALIAS, "main_seats"), _MAIN_ALIAS[:2])
+        .where((bands_apart <= 1) & ((F.col("main_name") != F.col("name")) | is_commoner_age))
+    )
+    # What is itself a variant of something cannot be main, so no chain forms.
+    to_mains = options.join(options.select(*_ALIAS).toDF(*_MAIN_ALIAS), _MAIN_ALIAS, "left_anti")
+    differences = F.levenshtein("name", "main_name") + bands_apart
+    preference = F.struct(differences, -F.col("main_seats"), *_MAIN_ALIAS)
+    return to_mains.groupBy(_ALIAS).agg(F.min_by(_identity(*_MAIN_ALIAS), preference).alias("main"))
+
+
 def _attested_spellings(aliases: DataFrame) -> DataFrame:
     """Each number and name with its rows (``seats``), and by word the numbers that have it too."""
     spellings = aliases.groupBy("number", "name").agg(F.sum("seats").alias("seats"))
@@ -154,10 +164,8 @@ def _attested_spellings(aliases: DataFrame) -> DataFrame:
     return counted.agg(bearers.alias("bearers"))
 
 
-def _misspellings(spellings: DataFrame, rows: DataFrame, most_edits: int) -> DataFrame:
+def _misspellings(near: DataFrame, spellings: DataFrame, rows: DataFrame) -> DataFrame:
     """Each ``number`` and ``name`` with every better attested ``main_name`` it may stand for."""
-    near = near_texts(spellings.select("number", "name").toDF("group", "text"), most_edits)
-    near = materialize(near.drop("distance").toDF("number", "name", "main_name"))
     mains = spellings.toDF("number", "main_name", "main_seats", "main_bearers")
     pairs = near.union(near.select("number", "main_name", "name"))
     pairs = pairs.join(spellings, ["number", "name"]).join(mains, ["number", "main_name"])
