@@ -11,7 +11,7 @@ from types import UnionType
 
 from pyspark.sql import DataFrame
 
-from firmatlas.jobs import JOBS
+from firmatlas.jobs import JOBS, Jobs
 from firmatlas.operators.filters import Filters
 from firmatlas.session import build_session
 from firmatlas.sources.registry import UnreadableTable
@@ -20,9 +20,9 @@ from firmatlas.workspace import exists
 FILTER_TYPES = {field.name: field.type for field in dataclasses.fields(Filters)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job and print the first rows of its result. A refused request exits with 1."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
     job, master, shown, saved = (options.pop(name) for name in ("job", "master", "show", "save"))
     settings = dict(options.pop("conf", []))
@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark = build_session(master, settings)
         if saved and exists(spark, saved):
             raise ValueError(f"--save needs a new path, and {saved} exists")
-        result = JOBS[job](spark, **options)
+        result = jobs[job](spark, **options)
     except (ValueError, UnreadableTable) as refusal:
         parser.exit(1, f"firmatlas {job}: {refusal}\n")
     if saved:
@@ -44,13 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(shown, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one command for each job."""
-    parser = argparse.ArgumentParser(
-        prog="firmatlas", description="Load, search and analyse an open company registry."
-    )
+    parser = argparse.ArgumentParser(prog="firmatlas", description="Run one job on a folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -61,12 +62,19 @@ MODULES = (
     monitors,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+    }
+
+
+JOBS = jobs_in(*MODULES)
