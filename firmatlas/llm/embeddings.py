@@ -1,6 +1,6 @@
 """Near-duplicate vectors by range search in a sharded proximity graph (as in DiskANN).
 
-1. Equal vectors are collapsed. Each of the others joins the shards of its nearest cluster centres.
+1. Equal vectors are collapsed. Each of the others joins the shards of its nearest clusters.
 2. Every shard builds a robust-pruned graph, and each vector's adjacency lists are united.
 3. Every vector searches its shards from their medoids, along the united lists, and widens the
    search to all that lies in range. Finds are verified in double precision.
@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import as_lists, as_matrix, bounds_of, flat_values, matrix_rows, owners
+from firmatlas.llm.clusters import Clusters
+from firmatlas.llm.frames import hashed_sample
 from firmatlas.llm.vector_graph import (
     Graph,
     build,
@@ -38,12 +40,10 @@ from firmatlas.operators.graphs import connected_components
 from firmatlas.operators.joins import join_skewed
 from firmatlas.workspace import Scratch, materialize
 
-KMEANS_STEPS = 8
-LEAST_SAMPLED_PER_CLUSTER = 8
 # The search runs in single precision, so it reaches this much further than the threshold.
 ROUNDING_MARGIN = 1e-4
 MOST_ATTEMPTS = 3
-# The size of a block of cosines, where vectors are compared with centres or with audited ones.
+# The size of a block of cosines, where all vectors are compared with the audited ones.
 COSINES_AT_ONCE = 1 << 21
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ class GraphSettings:
 
     least_cosine: float = 0.95
     shard_size: int = 1024
-    overlap: int = 3
+    overlap: int = 4
     degree: int = 16
     alpha: float = 1.2
     beam: int = 12
@@ -125,15 +125,13 @@ def _audited_finds(
     widths = nodes.groupBy(F.size("embedding").alias("width")).count()
     width, size = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
     usual = nodes.where(F.size("embedding") == width)
-    drawn = usual.orderBy(F.xxhash64("node"), "node").limit(1 + settings.sampled_values // width)
-    sample = drawn.toArrow()
+    sample = hashed_sample(usual, "node", 1 + settings.sampled_values // width).toArrow()
     for attempt in range(1, MOST_ATTEMPTS + 1):
         # Vectors of an unusual length form one cluster per length.
         clustered = nodes.where(F.size("embedding") != width)
         clustered = clustered.withColumn("clusters", F.array(-F.size("embedding").cast("bigint")))
         if size:
-            centres = _fit_centres(_unit(sample["embedding"], np.float32), size, settings)
-            nearest = _nearest_clusters(centres, settings.overlap)
+            nearest = _nearest_clusters(_unit(sample["embedding"], np.float32), size, settings)
             clustered = clustered.unionByName(usual.withColumn("clusters", nearest))
         finds = _search_shards(clustered, settings, scratch)
         recall = _recall(usual, finds, sample[: settings.audited], settings.least_cosine)
@@ -144,27 +142,12 @@ def _audited_finds(
     return finds, recall
 
 
-def _fit_centres(sample: np.ndarray, size: int, settings: GraphSettings) -> np.ndarray:
-    """Spherical k-means, with enough clusters for shards of the wanted size."""
-    wanted = math.ceil(size * settings.overlap / settings.shard_size)
-    centres = sample[: min(wanted, 1 + len(sample) // LEAST_SAMPLED_PER_CLUSTER)]
-    for _ in range(KMEANS_STEPS):
-        totals = centres.copy()
-        np.add.at(totals, _nearest(sample, centres, 1)[:, 0], sample)
-        centres = totals / np.maximum(np.linalg.norm(totals, axis=1, keepdims=True), 1e-9)
-    return centres
+def _nearest_clusters(sample: np.ndarray, size: int, settings: GraphSettings) -> Column:
+    """Each vector's clusters, out of as many as give shards of the wanted size."""
+    clusters = Clusters.fit(sample, math.ceil(size * settings.overlap / settings.shard_size))
 
-
-def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    last = -min(count, len(centres))
-    blocks = np.array_split(vectors, 1 + len(vectors) * len(centres) // COSINES_AT_ONCE)
-    orders = (np.argpartition(block @ centres.T, last) for block in blocks)
-    return np.vstack([order[:, last:].copy() for order in orders])
-
-
-def _nearest_clusters(centres: np.ndarray, count: int) -> Column:
     def nearest(vectors: pa.Array) -> pa.Array:
-        return matrix_rows(_nearest(_unit(vectors, np.float32), centres, count))
+        return matrix_rows(clusters.nearest(_unit(vectors, np.float32), settings.overlap))
 
     return F.arrow_udf(nearest, "array<bigint>")("embedding")
 

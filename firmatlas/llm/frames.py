@@ -27,6 +27,16 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
 
 
+def hashed_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """The ``most`` rows whose unique key has the lowest hash, in that order.
+
+    Nearly all others are dropped where they lie, so the task that merges the rest sees few.
+    """
+    luck = F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
+    likely = rows.where(luck * rows.count() < 2 * most + 100)
+    return likely.orderBy(luck, key).limit(most)
+
+
 def one_label_each(labels: DataFrame) -> DataFrame:
     """``doc_id`` and a 0 or 1 ``label``. Nulls are left out, and 1 wins where labels disagree."""
     known = labels.select("doc_id", (F.col("label").cast("int") > 0).cast("int").alias("label"))

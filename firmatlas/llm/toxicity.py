@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import distinct, pieces, sums, text_function, whole_text
-from firmatlas.llm.frames import one_label_each
+from firmatlas.llm.frames import hashed_sample, one_label_each
 from firmatlas.llm.words import chained, plain_words, scrambled, words_left
 from firmatlas.workspace import Scratch
 
@@ -84,10 +84,8 @@ def fit_toxicity(
     Null ids and labels are left out, and a null text is empty. Equal texts are one example, which
     is toxic if any of their labels says so. Without examples, every text scores 0.5.
     """
-    chosen = one_label_each(labels).orderBy(F.xxhash64("doc_id"), "doc_id")
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(
-        F.broadcast(chosen.limit(settings.most_examples)), "doc_id"
-    )
+    chosen = hashed_sample(one_label_each(labels), "doc_id", settings.most_examples)
+    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     model = ToxicityModel(settings, np.zeros(0, np.int64), np.zeros(0))
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.table(labelled.groupBy("text").agg(F.max("label").alias("label")))
