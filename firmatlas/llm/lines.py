@@ -181,7 +181,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> Data
     corrected = docs.join(by_row, row_hash() == F.col(row), "left")
     result = "text string, n_lines bigint, n_dropped bigint"
     rewritten = text_function(partial(_rewrite, screen), result)("text", mistakes)
-    return with_fields(corrected, rewritten).drop(row, mistakes)
+    # Behind a generator, a later filter on the result does not rewrite the texts a second time.
+    return with_fields(corrected, F.explode(F.array(rewritten))).drop(row, mistakes)
 
 
 def _added_up(counts: Iterable[DataFrame]) -> DataFrame:
