@@ -1,8 +1,14 @@
 """Preparing text for language-model training: filtering, deduplication, mixing and tokenizing.
 
-Operators take DataFrames with the columns ``doc_id`` and ``text``. Those that score or rewrite
-documents return every input row with all its columns, and replace a column whose name they need.
-``firmatlas.llm.jobs`` applies each of them to the tables of a folder.
+Operators take DataFrames with the columns ``doc_id`` and ``text``, and share these rules:
+
+- Texts are read whole, however long. A null text is empty, and broken UTF-8 is replaced.
+- Unless it is there to drop rows, an operator answers every input row, also if rows or ids are
+  repeated or null. An empty table gives an empty result.
+- Further columns never disturb. They are passed on or left out, as each operator says, and one
+  that has the name of a result column is replaced.
+
+``firmatlas.llm.jobs`` applies each operator to the tables of a folder.
 """
 
 import sys

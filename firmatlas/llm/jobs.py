@@ -1,9 +1,8 @@
 """Each operator applied to the whole tables of a folder, with the settings used in production.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) for some of them, and ``embeddings`` (vec_id, embedding). Jobs that learn hold out one fold
-of the documents, by the CRC-32 of their ids, so that their result shows how well they do on new
-texts. A row without an id is in no fold: nothing is learnt from it, and ``held_out`` is null.
+Jobs that learn hold out one fold of the documents, by the CRC-32 of their ids, so that their result
+shows how well they do on new texts. A row without an id is in no fold: nothing is learnt from it,
+and ``held_out`` is null. An empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,7 @@ from firmatlas.llm.minhash import find_near_duplicates
 from firmatlas.llm.mixing import mix_documents, with_tokens_and_topic
 from firmatlas.llm.quality import fit_quality, score_quality, with_statistics
 from firmatlas.llm.suffix_tree import fit_language_model, score_texts
+from firmatlas.llm.tables import read_documents, read_embeddings, read_labels
 from firmatlas.llm.toxicity import fit_toxicity, score_toxicity
 from firmatlas.workspace import materialize
 
@@ -45,16 +45,6 @@ FROM judged GROUP BY doc, doc_id
 """
 
 
-def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir}/documents.parquet")
-
-
-def read_labels(spark: SparkSession, source_dir: str, column: str) -> DataFrame:
-    """``doc_id`` and the ``label`` from one column of the labels table."""
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    return labels.select("doc_id", F.col(column).alias("label"))
-
-
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Draw half of the tokens, with flatter shares of sources, languages and topics."""
     described = with_tokens_and_topic(read_documents(spark, source_dir))
@@ -100,7 +90,7 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the embeddings that have a cosine of at least 0.95."""
-    return find_near_duplicate_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+    return find_near_duplicate_vectors(read_embeddings(spark, source_dir))
 
 
 def edited_copies(spark: SparkSession, source_dir: str) -> DataFrame:
