@@ -8,11 +8,13 @@ Rows that share an id become one where near duplicates are removed, and further
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas.functions.text import has_text
 from firmatlas.llm.bpe import Vocabulary, encode
-from firmatlas.llm.jobs import TOXIC_FROM, read_documents, read_labels
+from firmatlas.llm.jobs import TOXIC_FROM
 from firmatlas.llm.lines import drop_repeated_lines
 from firmatlas.llm.minhash import drop_near_duplicates
 from firmatlas.llm.mixing import mix_documents, with_tokens_and_topic
+from firmatlas.llm.tables import read_documents, read_labels
 from firmatlas.llm.toxicity import drop_toxic, fit_toxicity
 from firmatlas.workspace import Scratch, materialize
 
@@ -26,9 +28,9 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the lines that ten or more documents share out of every text."""
-    cleaned = drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(*DOCUMENT_COLUMNS)
+    """Take out the lines that ten or more documents share. A document left blank by that goes."""
+    cleaned = drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | has_text("text"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
