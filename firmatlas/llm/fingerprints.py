@@ -10,7 +10,6 @@ last, after one byte that gives the spacing as a power of two. Bands of samples
 texts that share one are verified by their exact edit distance (Zhang and Zhang, 2017).
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +28,6 @@ from firmatlas.llm.batches import (
     whole_text,
 )
 from firmatlas.llm.linking import group_documents
-from firmatlas.llm.parity import parity_bitmaps
 from firmatlas.llm.words import chained, permutations, random_bits, scrambled, spaced_words
 
 # One walk can take long to meet again, so the best of several counts.
@@ -55,34 +53,34 @@ class EditLikeness:
 
     factor: float = 0.2
 
+    def most_edits(self, lengths: np.ndarray) -> np.ndarray:
+        return np.floor(self.factor * np.sqrt(lengths)).astype(np.int64)
+
     def sketches(self, texts: pa.Array) -> pa.StructArray:
         lengths = pc.utf8_length(texts).to_numpy()
-        edits = np.floor(self.factor * np.sqrt(lengths))
-        prints, words = fingerprint_bytes(texts), spaced_words(texts)
+        edits, prints = self.most_edits(lengths), fingerprint_bytes(texts)
         # A text just short of the next spacing has to meet the slightly longer ones there.
         levels = np.stack([_levels(lengths), _levels(lengths + edits)], axis=1)
         is_needed = np.diff(levels, prepend=-1) > 0
         keys = np.stack([_band_keys(prints, level) for level in levels.T], axis=1)
         digests = [xxhash.xxh3_128_digest(text) if text else None for text in texts.to_pylist()]
         return as_structs(
-            size=np.diff(words.bounds),
-            # An edit changes three words at most: it splits one into two, or joins two into one.
-            slack=1.5 * edits,
-            parity=parity_bitmaps(words.hashes, words.bounds),
+            size=lengths.astype(np.int64),
             digest=pa.array(digests, pa.binary()),
             keys=as_lists(keys[is_needed].ravel(), bounds_of(is_needed.sum(1) * keys.shape[2])),
         )
 
+    def items(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words, edits = spaced_words(texts), self.most_edits(pc.utf8_length(texts).to_numpy())
+        # An edit changes three words at most: it splits one into two, or joins two into one.
+        return words.hashes, words.bounds, 3 * edits / 2
+
     def bucket_keys(self, shared_keys: Column) -> None:
         return None
 
     def are_linked(self, first: pa.Array, second: pa.Array) -> np.ndarray:
-        return np.array(
-            [
-                within_edits(a, b, math.floor(self.factor * math.sqrt(min(len(a), len(b)))))
-                for a, b in zip(first.to_pylist(), second.to_pylist())
-            ]
-        )
+        edits = self.most_edits(np.minimum(pc.utf8_length(first), pc.utf8_length(second))).tolist()
+        return np.array(list(map(within_edits, first.to_pylist(), second.to_pylist(), edits)))
 
 
 def with_fingerprint(docs: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def with_fingerprint(docs: DataFrame) -> DataFrame:
 
 
 def compared(text: Column | str, *others: Column | str) -> Column:
-    """A struct with the ``fingerprints`` of all these texts, and the ``likeness`` of each to the first.
+    """A struct with the ``fingerprints`` of these texts, and each one's ``likeness`` to the first.
 
     Likeness is the share of equal samples in the walk that agrees best, from 0 to 1. A null text is
     empty. Two empty texts have a likeness of 1, and an empty one has 0 to any other.
@@ -155,7 +153,8 @@ def within_edits(a: str, b: str, most: int) -> bool:
         if reach.get(goal) == len(a):
             break
         earlier, reach, spare = reach, {}, most - edits
-        for shift in range(max(-edits, goal - spare, -len(a)), min(edits, goal + spare, len(b)) + 1):
+        lowest, highest = max(-edits, goal - spare, -len(a)), min(edits, goal + spare, len(b))
+        for shift in range(lowest, highest + 1):
             replaced, deleted = earlier.get(shift, -1) + 1, earlier.get(shift + 1, -1) + 1
             start = min(max(replaced, deleted, earlier.get(shift - 1, 0)), len(a), len(b) - shift)
             reach[shift] = _slide(a, b, start, shift)

@@ -1,45 +1,38 @@
 """From hash buckets to groups of near duplicates, without unfolding a bucket into its pairs.
 
-The groups are exactly those that verifying every pair of every bucket would give:
+No link between two documents that share a bucket is lost:
 
 1. Documents with equal digests are copies. One of them stands for all.
 2. Each bucket has a hub, and each document is verified against the hubs that it meets most often.
-   That is linear work, and joins up nearly all of a group of near copies, however large.
-3. A pair within one group can add nothing any more. The members of a bucket that lie outside its
-   largest group are therefore held against all its members, in tiles of bounded size. Parity
-   bitmaps rule out most of those pairs for certain, and the rest are verified.
+   That is linear work, and joins up most of a group of near copies, however large.
+3. A pair within one group can add nothing any more. So all buckets with the same largest group
+   become one site, whose outsiders are held against all its members, in tiles of bounded size.
+   Parity bitmaps rule out most of those pairs for certain. The rest are verified in the tile, which
+   returns only the links that join two groups.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from firmatlas.llm.batches import (
-    PIECE_BYTES,
-    bounds_of,
-    owners,
-    runs_of,
-    spans,
-    text_function,
-    whole_text,
-)
+from firmatlas.llm.batches import PIECE_BYTES, runs_of, text_function, whole_text
 from firmatlas.llm.frames import broadcast_if_few, row_hash, unused_name, with_fields
-from firmatlas.llm.parity import Bitmaps
+from firmatlas.llm.parity import ParityBitmaps
 from firmatlas.operators.graphs import connected_components
 from firmatlas.operators.joins import join_skewed
 from firmatlas.workspace import Scratch, materialize
 
-SKETCH = "size bigint, slack double, parity binary, digest binary, keys array<bigint>"
+SKETCH = "size bigint, digest binary, keys array<bigint>"
 # With a second hub, the parts of a group stay joined where single comparisons fail.
 HUBS_TRIED = 2
-# A tile holds about this many members of a bucket, and as many to hold against them.
-TILE_SIDE = 1024
+# A tile holds about this many members of a site, or this much text, and as much to hold against it.
+TILE_SIDE, TILE_SIDE_BYTES = 1024, 4 << 20
 # The bitmap words that one step of a tile's comparison reads.
 WORDS_AT_ONCE = 1 << 20
 
@@ -50,9 +43,14 @@ class Likeness(Protocol):
     def sketches(self, texts: pa.Array) -> pa.StructArray:
         """A ``SKETCH`` of each text.
 
-        ``size`` and ``parity`` describe a set of items. Linked texts differ in no more items than
-        their two ``slack``s add up to. Texts with equal ``digest``s are linked, to each other and to
-        the same others; a text without one links with nothing. Likely links share ``keys``.
+        Texts with equal ``digest``s link to each other and to the same others; a text without
+        one links with nothing. Likely links share ``keys``. The ``size`` is only reported.
+        """
+
+    def items(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of each text's items, their bounds, and each text's slack.
+
+        Linked texts differ in no more items than their two slacks add up to.
         """
 
     def bucket_keys(self, shared_keys: Column) -> Column | None:
@@ -81,9 +79,10 @@ def group_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
         tried = scratch.table(_favourite_hubs(members))
         groups = connected_components(copy_links.union(_verified(tried, texts, likeness)))
 
-        plausible = _tiles(members, groups, originals).mapInArrow(_plausible_pairs, tried.schema)
-        left = scratch.table(plausible.distinct().join(tried, ["a", "b"], "left_anti"))
-        late_links = scratch.table(_verified(left, texts, likeness))
+        tiles = _tiles(scratch.table(_residents(_with_group(members, groups), texts)))
+        late_links = scratch.table(
+            tiles.applyInArrow(lambda tile: _joining_links(tile, likeness), copy_links.schema)
+        )
         if not late_links.isEmpty():
             groups = connected_components(groups.select("node", "component").union(late_links))
 
@@ -92,10 +91,10 @@ def group_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
         return materialize(placed.select("*", kept).toDF("doc_id", "size", "component_id", "kept"))
 
 
-def one_of_each_group(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, grouped: DataFrame) -> DataFrame:
     """The rows that ``group_documents`` has kept. Of those that share an id, one stays."""
     key, row = unused_name(), unused_name()
-    by_id = verdicts.groupBy(F.col("doc_id").alias(key)).agg(
+    by_id = grouped.groupBy(F.col("doc_id").alias(key)).agg(
         F.bool_and("kept").alias("kept"), F.count("doc_id").alias("rows")
     )
     exceptions = materialize(by_id.where(~F.col("kept") | (F.col("rows") > 1)))
@@ -112,12 +111,12 @@ def one_of_each_group(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def _collapse_copies(sketches: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """One sketch for each digest, and the links from the other documents to its document."""
     linkable = sketches.dropna(subset=["doc_id", "digest"])
-    first = F.min(F.struct("doc_id", "node", "size", "slack", "parity", "keys"))
+    first = F.min(F.struct("doc_id", "node", "keys"))
     by_digest = linkable.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
     originals = scratch.table(by_digest.select("digest", "copies", "first.*"))
     copied = originals.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
     copies = join_skewed(linkable.select("digest", "doc_id"), copied, "digest", salt_by="doc_id")
-    return originals, copies.select("doc_id", "original")
+    return originals, copies.select("doc_id", "original").toDF("a_id", "b_id")
 
 
 def _bucket_members(originals: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
@@ -169,26 +168,23 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return labelled.withColumn("group", F.coalesce("group", "doc_id"))
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several groups. Of buckets with the same members, one is enough."""
-    shares = members.groupBy("bucket", "group").agg(
-        F.count("*").alias("size"), F.bit_xor("node").alias("roll")
-    )
-    buckets = shares.groupBy("bucket").agg(
-        F.max(F.struct("size", "group"))["group"].alias("largest"),
-        F.ceil(F.sum("size") / TILE_SIDE).alias("tile_rows"),
-        F.ceil((F.sum("size") - F.max("size")) / TILE_SIDE).alias("tile_columns"),
-        F.bit_xor("roll").alias("roll"),
-    )
-    alike = buckets.where("tile_columns > 0").groupBy("roll", "largest", "tile_rows", "tile_columns")
-    return alike.agg(F.min("bucket").alias("bucket")).drop("roll")
+def _residents(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The documents of each ``site``: the buckets with several groups, by their largest."""
+    shares = members.groupBy("bucket", "group").count().groupBy("bucket")
+    largest = F.max_by("group", F.struct("count", "group"))
+    mixed = shares.agg(largest.alias("site"), F.count("*").alias("groups")).where("groups > 1")
+    residents = join_skewed(members, mixed, "bucket", salt_by="node")
+    residents = residents.select("site", "node", "doc_id", "group").distinct()
+    return residents.join(texts, ["node", "doc_id"])
 
 
-def _tiles(members: DataFrame, groups: DataFrame, originals: DataFrame) -> DataFrame:
-    """Cut each mixed bucket into a grid, with all members by row and the outsiders by column."""
-    grouped = _with_group(members, groups)
-    mixed = join_skewed(grouped, _mixed_buckets(grouped), "bucket", keys_like=members)
-    sketched = mixed.join(originals, ["node", "doc_id"])
+def _tiles(residents: DataFrame) -> GroupedData:
+    """Cut each site into a grid, with all its documents by row and the outsiders by column."""
+    is_outsider = F.col("group") != F.col("site")
+    room = F.greatest(F.lit(1 / TILE_SIDE), F.octet_length("text") / TILE_SIDE_BYTES)
+    grids = residents.groupBy("site").agg(
+        F.ceil(F.sum(room)).alias("rows"), F.ceil(F.sum(F.when(is_outsider, room))).alias("columns")
+    )
 
     def tile(row: Column, column: Column) -> Column:
         return F.struct(row.alias("row"), column.alias("column"))
@@ -196,37 +192,41 @@ def _tiles(members: DataFrame, groups: DataFrame, originals: DataFrame) -> DataF
     def below(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
-    own_row, own_column = F.pmod("node", "tile_rows"), F.pmod("node", "tile_columns")
-    is_outsider = F.col("group") != F.col("largest")
-    along_row = F.transform(below("tile_columns"), lambda column: tile(own_row, column))
-    along_column = F.transform(below("tile_rows"), lambda row: tile(row, own_column))
+    own_row, own_column = F.pmod("node", "rows"), F.pmod("node", "columns")
+    along_row = F.transform(below("columns"), lambda column: tile(own_row, column))
+    along_column = F.transform(below("rows"), lambda row: tile(row, own_column))
     own_tiles = F.when(is_outsider, F.array_union(along_row, along_column)).otherwise(along_row)
-    entry = F.struct(
-        *("node", "group", "size", "slack"),
+    placed = join_skewed(residents, grids, "site", salt_by="node").select("*", F.inline(own_tiles))
+    return placed.select(
+        *("site", "row", "column", "doc_id", "group", "text"),
         (F.col("row") == own_row).alias("is_target"),
         (is_outsider & (F.col("column") == own_column)).alias("is_probe"),
-        "parity",
-    )
-    tiles = sketched.select("*", F.inline(own_tiles)).groupBy("bucket", "row", "column")
-    return tiles.agg(F.collect_list(entry).alias("entries")).select("entries")
-
-
-def _plausible_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each tile, the probes and targets of different groups that might still be linked."""
-    for batch in batches:
-        bounds = bounds_of(pc.list_value_length(batch["entries"]).to_numpy())
-        *fields, parity = batch["entries"].flatten().flatten()
-        node, group, size, slack, is_target, is_probe = (
-            field.to_numpy(zero_copy_only=False) for field in fields
-        )
-        bitmaps, probes = Bitmaps(parity), np.flatnonzero(is_probe)
-        tile = owners(bounds)[probes]
-        partners = np.diff(bounds)[tile]
-        for run in runs_of(partners * (bitmaps.widths[probes] + 4), WORDS_AT_ONCE):
-            a, b = np.repeat(probes[run], partners[run]), spans(bounds[tile[run]], partners[run])
-            allowed = slack[a] + slack[b]
-            is_open = is_target[b] & (group[a] != group[b]) & (abs(size[a] - size[b]) <= allowed)
-            a, b = a[is_open], b[is_open]
-            is_close = bitmaps.least_differences(a, b) <= allowed[is_open]
-            a, b = node[a[is_close]], node[b[is_close]]
-            yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    ).groupBy("site", "row", "column")
+
+
+def _joining_links(tile: pa.Table, likeness: Likeness) -> pa.Table:
+    """Verify a tile's plausible pairs, but none whose groups an earlier link has joined."""
+    texts, group = tile["text"].combine_chunks(), tile["group"].to_numpy().copy()
+    links = []
+    for a, b in _plausible_pairs(tile, *likeness.items(texts)):
+        if group[a] != group[b] and likeness.are_linked(texts[a : a + 1], texts[b : b + 1])[0]:
+            group[group == group[a]] = group[b]
+            links.append((a, b))
+    ends = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table([tile["doc_id"].take(end) for end in ends], ["a_id", "b_id"])
+
+
+def _plausible_pairs(
+    tile: pa.Table, hashes: np.ndarray, bounds: np.ndarray, slack: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """The probes and targets whose sizes and bitmaps allow a link, the likeliest first."""
+    bitmaps, sizes = ParityBitmaps(hashes, bounds), np.diff(bounds)
+    probes, targets = np.flatnonzero(tile["is_probe"]), np.flatnonzero(tile["is_target"])
+    for run in runs_of(len(targets) * (bitmaps.widths[probes] + 4), WORDS_AT_ONCE):
+        a, b = np.repeat(probes[run], len(targets)), np.tile(targets, len(probes[run]))
+        is_open = (a != b) & (abs(sizes[a] - sizes[b]) <= slack[a] + slack[b])
+        a, b = a[is_open], b[is_open]
+        excess = bitmaps.least_differences(a, b) - slack[a] - slack[b]
+        close = np.flatnonzero(excess <= 0)
+        close = close[np.argsort(excess[close])]
+        yield from zip(a[close].tolist(), b[close].tolist())

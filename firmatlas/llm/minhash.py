@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import as_lists, as_structs, bounds_of, distinct
 from firmatlas.llm.linking import group_documents, one_of_each_group
-from firmatlas.llm.parity import parity_bitmaps
 from firmatlas.llm.words import chained, permutations, scrambled, shingles, spaced_words
 
+ROUNDING_MARGIN = 1e-6
+
 
 @dataclass(frozen=True)
 class ShingleLikeness:
@@ -51,15 +52,17 @@ class ShingleLikeness:
             for start, end in itertools.pairwise(bounds.tolist())
         ]
         keys = self._collection_keys(hashes, bounds[:-1][sizes > 0])
-        differing_share = (100 - self.least_percent) / (100 + self.least_percent)
         return as_structs(
             size=sizes,
-            slack=sizes * differing_share * (1 + 1e-9),
-            parity=parity_bitmaps(hashes, bounds),
             digest=pa.array(digests, pa.binary()),
             keys=as_lists(keys.ravel(), bounds_of((sizes > 0) * self.collections)),
         )
 
+    def items(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, bounds = self._sets(texts)
+        differing_share = (100 - self.least_percent) / (100 + self.least_percent)
+        return hashes, bounds, np.diff(bounds) * differing_share + ROUNDING_MARGIN
+
     def bucket_keys(self, shared_keys: Column) -> Column:
         def with_earlier(key: Column, place: Column) -> Column:
             return F.transform(F.slice(shared_keys, 1, place), lambda other: key.bitwiseXOR(other))

@@ -1,32 +1,30 @@
 """Bitmaps that prove two sets to be far apart, without the sets (Sandes, Teodoro and Melo, 2020).
 
 Each item flips one bit. Items that two sets share cancel out, so their bitmaps differ in no more
-bits than the sets differ in items. A bitmap has two to four bits per item, and a wider one is
+bits than the sets differ in items. A bitmap's width follows the size of its set, and a wider one is
 folded onto a narrower one, so the bound stays useful for texts of any length.
 """
 
 import numpy as np
-import pyarrow as pa
 
-from firmatlas.llm.batches import as_binaries, bounds_of, flat_bytes, spans
+from firmatlas.llm.batches import bounds_of, spans
 
+# With this many bits, the few items in which near sets differ hardly ever hide one another.
+LEAST_BITS_PER_ITEM = 8
 
-def parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    sizes = np.diff(bounds)
-    bits = 1 << np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64)
-    bit_bounds = bounds_of(bits)
-    own_bit = hashes.view(np.int64) & np.repeat(bits - 1, sizes)
-    flips = np.bincount(np.repeat(bit_bounds[:-1], sizes) + own_bit, minlength=bit_bounds[-1])
-    return as_binaries(np.packbits(flips.astype(np.uint8) & 1), bit_bounds // 8)
 
+class ParityBitmaps:
+    """The bitmaps of sets of 64-bit hashes, to be compared by their numbers."""
 
-class Bitmaps:
-    """An array of parity bitmaps, to be compared by their numbers."""
-
-    def __init__(self, bitmaps: pa.Array):
-        data, bounds = flat_bytes(bitmaps)
-        self.words = data.copy().view(np.uint64)
-        self.starts, self.widths = bounds[:-1] // 8, np.diff(bounds) // 8
+    def __init__(self, hashes: np.ndarray, bounds: np.ndarray):
+        sizes = np.diff(bounds)
+        bits = 1 << np.ceil(np.log2(np.maximum(LEAST_BITS_PER_ITEM * sizes, 64))).astype(np.int64)
+        self.widths = bits // 64
+        self.starts = bounds_of(self.widths)[:-1]
+        self.words = np.zeros(self.widths.sum(), np.uint64)
+        own_word = hashes.view(np.int64) & np.repeat(self.widths - 1, sizes)
+        word = np.repeat(self.starts, sizes) + own_word
+        np.bitwise_xor.at(self.words, word, np.uint64(1) << (hashes >> np.uint64(58)))
 
     def least_differences(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """For each pair, a number of items in which the two sets certainly differ."""
