@@ -11,6 +11,7 @@ texts that share one are verified by their exact edit distance (Zhang and Zhang,
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from firmatlas.llm.batches import (
     as_lists,
     as_structs,
     bounds_of,
+    matrix_rows,
     spans,
     text_function,
     whole_text,
@@ -88,14 +90,18 @@ def with_fingerprint(docs: DataFrame) -> DataFrame:
     return docs.withColumn("fingerprint", compared("text")["fingerprints"][0])
 
 
-def compared(text: Column | str, *others: Column | str) -> Column:
-    """A struct with the ``fingerprints`` of these texts, and each one's ``likeness`` to the first.
+def compared(
+    text: Column | str, *others: Column | str, likeness: EditLikeness = EditLikeness()
+) -> Column:
+    """A struct with the ``fingerprints`` of all these texts, and how the others match the first.
 
-    Likeness is the share of equal samples in the walk that agrees best, from 0 to 1. A null text is
-    empty. Two empty texts have a likeness of 1, and an empty one has 0 to any other.
+    Their ``likeness`` is the share of equal samples in the walk that agrees best, from 0 to 1. One
+    ``is_copy`` if it shares a band with the first and passes the exact test. A null text is empty.
+    Two empty texts have a likeness of 1 but are no copies, and an empty one has 0 to any other.
     """
-    result = "fingerprints array<binary>, likeness array<double>"
-    return text_function(_compare, result, PIECE_BYTES)(text, *map(whole_text, others))
+    result = "fingerprints array<binary>, likeness array<double>, is_copy array<boolean>"
+    compare = text_function(partial(_compare, likeness), result, PIECE_BYTES)
+    return compare(text, *map(whole_text, others))
 
 
 def find_edited_copies(docs: DataFrame, likeness: EditLikeness = EditLikeness()) -> DataFrame:
@@ -230,14 +236,23 @@ def _band_keys(prints: np.ndarray, level: np.ndarray) -> np.ndarray:
     return scrambled(keys).view(np.int64)
 
 
-def _compare(*columns: pa.Array) -> pa.StructArray:
-    coded = pa.chunked_array(columns).dictionary_encode().combine_chunks()
-    by_row = coded.indices.to_numpy().reshape(len(columns), -1).T
+def _compare(likeness: EditLikeness, texts: pa.Array, *others: pa.Array) -> pa.StructArray:
+    coded = pa.chunked_array([texts, *others]).dictionary_encode().combine_chunks()
+    by_row = coded.indices.to_numpy().reshape(-1, len(texts)).T
     prints = np.ascontiguousarray(fingerprint_bytes(coded.dictionary)[by_row])
-    likeness = [likeness_of(prints[:, 0], prints[:, column]) for column in range(len(columns))]
+
+    shares, is_copy = (np.zeros((len(texts), len(others)), kind) for kind in (float, bool))
+    for column, other_texts in enumerate(others):
+        own, other = prints[:, 0], prints[:, column + 1]
+        shares[:, column] = likeness_of(own, other)
+        level = np.maximum(own[:, 0], other[:, 0]).astype(np.int64)
+        shares_band = (_band_keys(own, level) == _band_keys(other, level)).any(axis=1)
+        rows = np.flatnonzero(shares_band & own.any(axis=1))
+        is_copy[rows, column] = likeness.are_linked(texts.take(rows), other_texts.take(rows))
+
     binaries = as_binaries(prints.ravel(), np.arange(by_row.size + 1) * prints.shape[2])
-    bounds = np.arange(len(by_row) + 1) * len(columns)
     return as_structs(
-        fingerprints=as_lists(binaries, bounds),
-        likeness=as_lists(np.stack(likeness, axis=1).ravel(), bounds),
+        fingerprints=as_lists(binaries, np.arange(len(texts) + 1) * by_row.shape[1]),
+        likeness=matrix_rows(shares),
+        is_copy=matrix_rows(is_copy),
     )

@@ -14,6 +14,7 @@ from firmatlas.llm.fingerprints import (
     SAMPLES,
     WALKS,
     EditLikeness,
+    compared,
     find_edited_copies,
     fingerprint_bytes,
     likeness_of,
@@ -99,3 +100,12 @@ def test_every_odd_row_gets_the_fingerprint_of_its_text_alone(spark):
     rows = with_fingerprint(documents(spark, ODD_ROWS)).select("doc_id", "fingerprint")
     alone = [(n, fingerprint_bytes(pa.array([text or ""])).tobytes()) for n, text in ODD_ROWS]
     assert_same_rows(rows, alone)
+
+
+def test_texts_in_one_row_are_banded_and_verified(spark):
+    text = prose(200, 0)
+    others = [mistyped(text, 3, 0), text + "§" * 9, prose(200, 1), None, ""]
+    docs = documents(spark, enumerate([text] * 4 + [None]), other=others)
+    found = [row[1] for row in sorted(docs.select("doc_id", compared("text", "other")).collect())]
+    assert [each.is_copy for each in found] == [[True], *[[False]] * 4]
+    assert [round(each.likeness[0]) for each in found] == [1, 1, 0, 0, 1]
