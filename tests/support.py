@@ -129,9 +129,9 @@ def landed(files: Mapping[str, bytes]) -> list[dict]:
     ]
 
 
-def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
+def database(folder: str | Path, *further_tables: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in (*TABLES, *further_tables):
         if Path(folder, f"{name}.parquet").exists():
             connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection
