@@ -4,6 +4,9 @@ The distinct pre-tokens of a piece of the corpus are laid end to end as linked l
 adjacent pair that makes a token waits in a ``RankQueue``, and all pairs of the lowest rank merge at
 once. No pre-token is scanned twice, so one of a million bytes costs no more per byte than a word.
 Encoding and decoding are single passes without a shuffle.
+
+Letters and numbers are those of the Unicode version that the ``regex`` package knows. A tokenizer
+built on an older version may cut a text differently next to characters that were added since.
 """
 
 import base64
