@@ -40,7 +40,7 @@ def read_landed(spark: SparkSession, source_dir: str) -> DataFrame:
     if registry.has("landed_files"):
         return registry.table("landed_files")
     files = spark.read.load(str(source_dir), "binaryFile", recursiveFileLookup=True)
-    if overlooked := list(_overlooked_files(spark, source_dir)):
+    if overlooked := list(overlooked_files(spark, source_dir)):
         files = files.union(spark.createDataFrame(overlooked, BINARY_FILE_SCHEMA))
     return as_landed(files)
 
@@ -120,7 +120,7 @@ def members(blocks: DataFrame) -> DataFrame:
     return blocks.where(F.col("block_no") == 0).select(*ORIGIN, "fault")
 
 
-def _overlooked_files(spark: SparkSession, folder: str) -> Iterator[tuple]:
+def overlooked_files(spark: SparkSession, folder: str) -> Iterator[tuple]:
     """What Spark's scan passes over: empty files, and archives with a name that starts with _.
 
     Names that start with a dot are drafts and checksums, and stay out.

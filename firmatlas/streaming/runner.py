@@ -1,11 +1,12 @@
 """Reading a table's files as they arrive, and working through them batch by batch."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from firmatlas.sources.archives import BINARY_FILE_SCHEMA, as_landed
+from firmatlas.sources.archives import BINARY_FILE_SCHEMA, as_landed, overlooked_files
 from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import table_schema
 
@@ -13,6 +14,8 @@ BYTES_PER_BATCH = 256 << 30
 # By default Spark ignores files that are a week older than the newest. No file is too late here.
 OLDEST_FILE = "36500d"
 
+log = logging.getLogger(__name__)
+
 
 def arriving_rows(registry: Registry, name: str, files_per_batch: int | None) -> DataFrame:
     """A table as a stream, whether it is one file or a folder that files are added to."""
@@ -25,6 +28,8 @@ def arriving_files(registry: Registry, files_per_batch: int | None) -> DataFrame
     """The downloads as a stream: the table landed_files if there is one, else the files."""
     if registry.has("landed_files"):
         return arriving_rows(registry, "landed_files", files_per_batch)
+    for path, *_ in overlooked_files(registry.spark, registry.folder):
+        log.warning("Skipped %s: a stream sees no empty file, and none named with a first _", path)
     reader = _reader(registry.spark, files_per_batch).option("recursiveFileLookup", True)
     return as_landed(reader.load(str(registry.folder), "binaryFile", BINARY_FILE_SCHEMA))
 

@@ -74,13 +74,16 @@ def test_a_late_older_release_does_not_overwrite_a_status(spark, tiny_dir, tmp_p
     assert_same_rows(run_in_instalments(spark, job, tmp_path, "landed_files", files), expected)
 
 
-def test_loose_archives_are_streamed_too(spark, tmp_path):
+def test_loose_archives_are_streamed_too(spark, tmp_path, caplog):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/empty.zip").touch()
     arriving = [("2025-11/a.zip", "08"), ("2025-10/a.zip", "01"), ("2025-11/b.zip", "02")]
     for name, status in arriving:
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(zipped({"ESTAB": f"1;2;;;;{status}"}))
         table = arrivals.stream_latest_status(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_same_rows(table, [("1", "2", "2025-11", "02", "2025-10")])
+    assert "in/empty.zip: a stream sees no empty file" in caplog.text
 
 
 def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path):
