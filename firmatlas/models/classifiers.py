@@ -22,8 +22,8 @@ from firmatlas.sources.registry import Registry
 from firmatlas.sources.schemas import STATED_SIZES
 from firmatlas.workspace import Scratch, materialize
 
-# What is added to the count of every word in every division.
-WORD_SMOOTHING = 0.5
+# Every word starts from this many uses that are spread like all others, so a rare one says little.
+WORD_SMOOTHING = 20
 
 
 def inactivity_risk_model(
@@ -118,11 +118,12 @@ def _name_words(registry: Registry) -> DataFrame:
 def _word_weights(
     uses: DataFrame, examples: DataFrame, divisions: Sequence[str], scratch: Scratch
 ) -> DataFrame:
-    """Each ``word`` of the examples with ``weights``: its log-probability in each division."""
+    """Each ``word`` of the examples with ``weights``: how much it speaks for each division."""
     labelled = join_skewed(uses, examples, "cnpj_basico", salt_by="word")
     per_division = F.array(*(F.count_if(F.col("division") == each) for each in divisions))
     counts = scratch.table(labelled.groupBy("word").agg(per_division.alias("counts")))
-    smoothed = [F.col("counts")[n] + WORD_SMOOTHING for n in range(len(divisions))]
-    totals = counts.agg(*map(F.sum, smoothed)).first()
-    weights = F.array(*(F.log(count / total) for count, total in zip(smoothed, totals)))
+    columns = [F.col("counts")[n] for n in range(len(divisions))]
+    totals = [total or 1 for total in counts.agg(*map(F.sum, columns)).first()]
+    scaled = (count * (sum(totals) / total) for count, total in zip(columns, totals))
+    weights = F.array(*(F.log(count + WORD_SMOOTHING) for count in scaled))
     return counts.select("word", weights.alias("weights"))
