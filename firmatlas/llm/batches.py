@@ -10,11 +10,28 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The arrays made from this much text still fit a processor's cache.
 PIECE_BYTES = 512 << 10
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have the session hand Python less text at a time, unless it names a size of its own.
+
+    Spark's default suits short rows. With documents, every task would hold several copies of a
+    large batch outside the heap, where an executor has little room.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back. A worker outlives its task, and would keep Arrow's and NumPy's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -28,6 +45,7 @@ def text_function(
     """Turn a function of arrays into one of columns. The first holds texts, and never a null."""
 
     def apply(*arrays: pa.Array) -> pa.Array:
+        release_memory()
         cuts = pieces(arrays[0], piece_bytes)
         return pa.concat_arrays([function(*(array[cut] for array in arrays)) for cut in cuts])
 
@@ -53,6 +71,7 @@ def in_pieces(
     for batch in batches:
         for piece in pieces(batch["text"], piece_bytes):
             yield batch[piece]
+    release_memory()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -10,9 +10,12 @@ MOST_BROADCAST_IDS = 1_000_000
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add each field of a struct as a column. It replaces any column of the same name."""
+    """Add each field of a struct as a column. It replaces any column of the same name.
+
+    The struct comes out of a generator, so that a later filter does not compute it a second time.
+    """
     holder = unused_name()
-    held = rows.withColumn(holder, struct)
+    held = rows.withColumn(holder, F.explode(F.array(struct)))
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas.llm.batches import keep_batches_small
+
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
+    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, in small batches."""
+    keep_batches_small(spark)
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.batches import distinct, pieces, sums, text_function, whole_text
+from firmatlas.llm.batches import distinct, in_pieces, sums, text_function, whole_text
 from firmatlas.llm.frames import hashed_sample, one_label_each
 from firmatlas.llm.words import chained, plain_words, scrambled, words_left
 from firmatlas.workspace import Scratch
@@ -140,13 +140,13 @@ def _mix_once(examples: DataFrame, shards: int, model: ToxicityModel) -> Toxicit
 
 def _learn_shard(shard: pa.Table, model: ToxicityModel) -> pa.Table:
     """The weights after FTRL-proximal has gone over one shard. The intercept is always there."""
-    settings, shard = model.settings, shard.sort_by("order")
-    texts, feature_sets, margins = shard["text"].combine_chunks(), [], []
-    for piece in pieces(texts):
-        features, bounds = hashed_features(texts[piece], settings)
-        feature_sets += np.split(features, bounds[1:-1])
-        margins += sums(model.table[features], bounds, np.float64).tolist()
-    examples = list(zip(feature_sets, margins, shard["label"].to_pylist()))
+    settings, by_order = model.settings, {}
+    for piece in in_pieces(shard.to_batches()):
+        features, bounds = hashed_features(piece["text"], settings)
+        margins = sums(model.table[features], bounds, np.float64).tolist()
+        examples = zip(np.split(features, bounds[1:-1]), margins, piece["label"].to_pylist())
+        by_order.update(zip(piece["order"].to_pylist(), examples))
+    examples = [by_order[order] for order in sorted(by_order)]
 
     z, root_n = np.zeros((2, 1 << settings.hash_bits), np.float32)
     for features, margin, label in examples * settings.passes:

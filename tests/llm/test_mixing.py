@@ -83,3 +83,8 @@ def test_every_odd_row_gets_a_probability(spark):
 
     wordless = mix_documents(with_tokens_and_topic(docs.where("doc_id BETWEEN 1 AND 3")))
     assert_same_rows(wordless.select("probability", "sampled"), [(1.0, True)] * 3)
+
+
+def test_a_filter_does_not_make_spark_read_the_texts_twice(spark, capsys):
+    with_tokens_and_topic(documents(spark, ODD_ROWS)).where("n_tokens > 0").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firmatlas.llm.batches import pieces, tally
+from firmatlas.llm.batches import BATCH_BYTES, BATCH_SETTING, keep_batches_small, pieces, tally
 from firmatlas.llm.words import plain_words, shingles, spaced_words
 from tests.llm.corpus import words_of
 
@@ -42,3 +42,11 @@ def test_plain_words_ignore_case_and_punctuation_in_any_script():
 def test_pieces_cover_all_texts_and_end_after_a_long_one():
     texts = pa.array(["a" * 36] * 4 + ["b" * 5000, ""])
     assert list(pieces(texts, 200)) == [slice(0, 2), slice(2, 4), slice(4, 5), slice(5, 6)]
+
+
+def test_batches_are_made_small_unless_the_session_names_their_size(spark):
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(BATCH_SETTING, "1000")
+    for session, size in ((plain, BATCH_BYTES), (tuned, 1000)):
+        keep_batches_small(session)
+        assert session.conf.get(BATCH_SETTING) == str(size)
