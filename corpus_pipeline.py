@@ -5,10 +5,14 @@ documents. A null text counts as empty and is kept like one; an empty table give
 Rows that share an id become one where near duplicates are removed, and further columns are dropped.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import has_text
+from firmatlas.llm.batches import keep_batches_small
 from firmatlas.llm.bpe import Vocabulary, encode
 from firmatlas.llm.jobs import TOXIC_FROM
 from firmatlas.llm.lines import drop_repeated_lines
@@ -20,29 +24,45 @@ from firmatlas.workspace import Scratch, materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        keep_batches_small(spark)
+        return stage(spark, docs, sf_dir)
+
+    return prepared
+
 
+@_in_small_batches
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that the model rejects."""
     model = fit_toxicity(docs, read_labels(spark, sf_dir, "toxic"))
     return drop_toxic(docs, model, TOXIC_FROM).select(*DOCUMENT_COLUMNS)
 
 
+@_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that ten or more documents share. A document left blank by that goes."""
     cleaned = drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | has_text("text"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
+@_in_small_batches
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents towards the target shares of sources, languages and topics."""
     return mix_documents(with_tokens_and_topic(docs)).where("sampled").select(*DOCUMENT_COLUMNS)
 
 
+@_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, and the SHA-256 of the bytes that they decode to."""
     encoded = encode(docs, Vocabulary.load(), round_trip=True)
