@@ -88,6 +88,13 @@ def test_every_odd_row_is_encoded_and_comes_back(spark, vocabulary, yardstick):
     assert_same_rows(decode(encoded, vocabulary), [(n, (t or "").encode()) for n, t in ODD_ROWS])
 
 
+def test_broken_utf8_is_replaced_before_it_is_read(spark, vocabulary):
+    # Made up for the test: a byte that UTF-8 never has.
+    rows = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    (row,) = encode(rows, vocabulary, round_trip=True).collect()
+    assert row.decoded.decode() == "a\N{REPLACEMENT CHARACTER}b"
+
+
 def test_null_lists_and_unknown_ids_decode_to_something_defined(spark, vocabulary):
     rows = spark.sql("VALUES (1, NULL), (2, array(64, NULL, -1, 99999)) AS rows(doc_id, token_ids)")
-    assert_same_rows(decode(rows, vocabulary), [(1, b""), (2, "a���".encode())])
+    assert_same_rows(decode(rows, vocabulary), [(1, b""), (2, b"a" + "\ufffd".encode() * 3)])
