@@ -3,9 +3,11 @@
 import csv
 import io
 import re
+import threading
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -55,6 +57,40 @@ def treated_as_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Tell Spark that its one machine is gone, once in every job that reads a shuffle.
+
+    All shuffle output is then forgotten, as when executors are lost, and tasks have to run again.
+    Shuffles keep more tasks than there are cores, so that some start only after the loss.
+    """
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    is_over, struck = threading.Event(), set()
+
+    def strike() -> None:
+        while not is_over.wait(0.002):
+            for job in map(tracker.getJobInfo, set(tracker.getActiveJobsIds()) - struck):
+                if job and len(job.stageIds) > 1:
+                    struck.add(job.jobId)
+                    context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+
+    many_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 2 * spark.sparkContext.defaultParallelism + 1,
+    }
+    with temporary_settings(spark, many_tasks), ThreadPoolExecutor(max_workers=1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            is_over.set()
+        striking.result()
+    stages = (stage for job in struck for stage in tracker.getJobInfo(job).stageIds)
+    attempts = [info.currentAttemptId for info in map(tracker.getStageInfo, stages) if info]
+    assert any(attempts), "no stage had to run again"
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in the shape of a table. Columns that a row does not name are null."""
     schema = table_schema(name)

@@ -3,16 +3,18 @@
 import subprocess
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions import signatures
 from firmatlas.operators.joins import with_company
+from firmatlas.plans import ownership, serving
 from firmatlas.session import session_with
 from firmatlas.sources import csv_lines, portal, unzip, workbooks
 from firmatlas.workspace import materialize
-from tests.support import temporary_settings
+from tests.support import assert_same_rows, losing_shuffle_output, temporary_settings
 
 
 def test_task_functions_load_without_this_package(tmp_path):
@@ -37,6 +39,13 @@ def test_a_salted_shuffle_that_runs_again_sends_every_row_to_the_same_task(spark
     assert first == second and len(set(first.values())) > 1
 
 
+@pytest.mark.parametrize("job", [ownership.ownership_groups, serving.curated_establishments])
+def test_a_job_gives_the_same_rows_when_shuffle_output_is_lost(spark, tiny_dir, as_if_large, job):
+    undisturbed = job(spark, tiny_dir).collect()
+    with losing_shuffle_output(spark):
+        assert_same_rows(job(spark, tiny_dir), undisturbed)
+
+
 def test_a_job_with_its_own_settings_leaves_the_callers_session_alone(spark):
     partitions, zone = "spark.sql.shuffle.partitions", "spark.sql.session.timeZone"
     assert SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate() is spark
