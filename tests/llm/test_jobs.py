@@ -31,7 +31,7 @@ from firmatlas.llm import (
 from firmatlas.workspace import materialize
 from tests.llm.corpus import ODD_ROWS
 from tests.llm.test_lines import expected_rows as expected_lines
-from tests.support import assert_matches_sql, assert_same_rows, stored_rows
+from tests.support import assert_matches_sql, assert_same_rows, losing_shuffle_output, stored_rows
 
 TABLES = ("documents", "labels", "embeddings")
 
@@ -103,6 +103,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small_dir, tmp_path):
     assert_same_rows([(row.doc_id, row.decoded_sha256) for row in encoded], digests)
 
 
+def test_the_pipeline_gives_the_same_rows_when_shuffle_output_is_lost(spark, tiny_dir):
+    undisturbed = corpus_pipeline.run(spark, tiny_dir).collect()
+    with losing_shuffle_output(spark):
+        disturbed = corpus_pipeline.run(spark, tiny_dir).collect()
+    assert undisturbed and sorted(disturbed) == sorted(undisturbed)
+
+
 def test_empty_tables_give_empty_results(spark, tiny_dir, tmp_path):
     source = write_corpus(tmp_path, tiny_dir)
     every_job = [
