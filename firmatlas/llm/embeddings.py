@@ -1,7 +1,8 @@
 """Near-duplicate vectors by range search in a sharded proximity graph (as in DiskANN).
 
 1. Equal vectors are collapsed. Each of the others joins the shards of its nearest clusters.
-2. Every shard builds a robust-pruned graph, and each vector's adjacency lists are united.
+2. Every shard builds a robust-pruned graph, and hands each edge to all shards that hold both its
+   ends. That unites the adjacency lists, while the vectors stay where they are.
 3. Every vector searches its shards from their medoids, along the united lists, and widens the
    search to all that lies in range. Finds are verified in double precision.
 4. A sample of vectors is compared with all others. If recall is too low, the search is repeated
@@ -21,10 +22,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmatlas.llm.batches import as_lists, as_matrix, bounds_of, flat_values, matrix_rows, owners
+from firmatlas.llm.batches import as_lists, as_matrix, flat_values, matrix_rows, owners
 from firmatlas.llm.clusters import Clusters
 from firmatlas.llm.frames import hashed_sample
 from firmatlas.llm.vector_graph import (
@@ -45,6 +47,8 @@ ROUNDING_MARGIN = 1e-4
 MOST_ATTEMPTS = 3
 # The size of a block of cosines, where all vectors are compared with the audited ones.
 COSINES_AT_ONCE = 1 << 21
+# Those of a node's neighbours in one shard that lie in a cluster together with it.
+LISTS = pa.schema({"cluster": pa.int64(), "node": pa.int64(), "neighbours": pa.list_(pa.int64())})
 
 log = logging.getLogger(__name__)
 
@@ -158,42 +162,50 @@ def _search_shards(clustered: DataFrame, settings: GraphSettings, scratch: Scrat
     parts = F.ceil(F.count("*") / (2 * settings.shard_size)).alias("parts")
     cut = scratch.table(entries.groupBy("cluster").agg(parts).where("parts > 1"))
 
-    def in_shards(rows: DataFrame) -> DataFrame:
-        members = rows.withColumn("cluster", F.explode("clusters"))
-        members = join_skewed(members, cut, "cluster", "left", entries, salt_by="node")
-        return members.fillna({"parts": 1}).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-
-    shards = in_shards(clustered).groupBy("cluster", "part")
-    lists = shards.applyInArrow(
-        lambda shard: _build_shard(shard, settings), "node bigint, neighbours array<bigint>"
-    )
-    united = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
-    members = in_shards(clustered.join(lists.groupBy("node").agg(united), "node"))
-    meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tiles = meetings.withColumns(
-        {"first": F.least("part", "other"), "second": F.greatest("part", "other")}
-    )
-    finds = tiles.groupBy("cluster", "first", "second").applyInArrow(
-        lambda tile: _search_tile(tile, settings), "node bigint, links bigint, root bigint"
+    def in_tiles(rows: DataFrame) -> GroupedData:
+        """Send rows of a ``cluster`` and a ``node`` to wherever the node's part meets a part."""
+        rows = join_skewed(rows, cut, "cluster", "left", entries, salt_by="node")
+        rows = rows.fillna({"parts": 1}).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        meetings = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        tiles = meetings.withColumns(
+            {"first": F.least("part", "other"), "second": F.greatest("part", "other")}
+        )
+        return tiles.drop("parts", "other").groupBy("cluster", "first", "second")
+
+    # Building and searching group the vectors alike, so Spark shuffles them once for both.
+    tiles = in_tiles(clustered.withColumn("cluster", F.explode("clusters")))
+    lists = tiles.applyInArrow(lambda tile: _build_shard(tile, settings), from_arrow_schema(LISTS))
+    finds = tiles.cogroup(in_tiles(lists)).applyInArrow(
+        lambda tile, united: _search_tile(tile, united, settings),
+        "node bigint, links bigint, root bigint",
     )
     return scratch.replace(clustered, finds)
 
 
-def _build_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
-    shard = shard.sort_by("node")
+def _build_shard(tile: pa.Table, settings: GraphSettings) -> pa.Table:
+    """The ``LISTS`` of one part's graph. A tile between two parts builds none of its own."""
+    if tile["first"][0] != tile["second"][0]:
+        return LISTS.empty_table()
+    shard = tile.sort_by("node")
     vectors = _unit(shard["embedding"], np.float32)
     graph = build(vectors, settings.degree, settings.beam, settings.alpha)
-    neighbours = as_lists(shard["node"].to_numpy()[graph.heads], bounds_of(graph.degrees))
-    return pa.table({"node": shard["node"], "neighbours": neighbours})
+    nodes, clusters, lists = shard["node"].to_numpy(), as_matrix(shard["clusters"]), []
+    for cluster in clusters.T:
+        is_inside = (clusters[graph.heads] == cluster[graph.tails, None]).any(axis=1)
+        tails, starts = np.unique(graph.tails[is_inside], return_index=True)
+        neighbours = as_lists(nodes[graph.heads[is_inside]], np.append(starts, is_inside.sum()))
+        lists.append(pa.table([cluster[tails], nodes[tails], neighbours], schema=LISTS))
+    return pa.concat_tables(lists)
 
 
-def _search_tile(tile: pa.Table, settings: GraphSettings) -> pa.Table:
+def _search_tile(tile: pa.Table, lists: pa.Table, settings: GraphSettings) -> pa.Table:
     """The links within one part of a cluster, or between two."""
     tile = tile.sort_by("node")
+    graph = _united_graph(tile["node"].combine_chunks(), lists)
     precise, clusters = _unit(tile["embedding"], np.float64), as_matrix(tile["clusters"])
     is_earlier = clusters < tile["cluster"][0].as_py()
     is_linked = np.zeros((len(tile), len(tile)), bool)
-    for a, b in _pairs_in_range(tile, precise.astype(np.float32), settings):
+    for a, b in _pairs_in_range(tile, precise.astype(np.float32), graph, settings):
         is_shared = (clusters[a][:, :, None] == clusters[b][:, None, :]).any(axis=2)
         counts_here = ~(is_shared & is_earlier[a]).any(axis=1)
         a, b = a[counts_here], b[counts_here]
@@ -206,13 +218,18 @@ def _search_tile(tile: pa.Table, settings: GraphSettings) -> pa.Table:
     return pa.table({"node": nodes[linked], "links": links, "root": nodes[roots]})
 
 
+def _united_graph(nodes: pa.Array, lists: pa.Table) -> Graph:
+    """All edges of the ``LISTS`` that stay among these nodes."""
+    neighbours, bounds = flat_values(lists["neighbours"])
+    tails = pc.index_in(lists["node"], nodes).to_numpy().astype(np.int64)[owners(bounds)]
+    heads = pc.index_in(neighbours, nodes).fill_null(-1).to_numpy()
+    return Graph(len(nodes), tails[heads >= 0], heads[heads >= 0]).both_ways()
+
+
 def _pairs_in_range(
-    tile: pa.Table, vectors: np.ndarray, settings: GraphSettings
+    tile: pa.Table, vectors: np.ndarray, graph: Graph, settings: GraphSettings
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Let the vectors of each part search the other part, or their own if there is only one."""
-    neighbours, bounds = flat_values(tile["neighbours"])
-    heads = pc.index_in(neighbours, tile["node"].combine_chunks()).fill_null(-1).to_numpy()
-    graph = Graph(len(tile), owners(bounds)[heads >= 0], heads[heads >= 0]).both_ways()
     part, reach = tile["part"].to_numpy(), settings.least_cosine - ROUNDING_MARGIN
     first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
     for asking, asked in {(first, second), (second, first)}:

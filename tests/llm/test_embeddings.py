@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from firmatlas.llm import vector_graph
+from firmatlas.llm import embeddings, vector_graph
 from firmatlas.llm.clusters import Clusters
 from firmatlas.llm.embeddings import GraphSettings, find_near_duplicate_vectors
 from tests.llm.corpus import components
@@ -70,6 +70,26 @@ def test_pruning_drops_a_candidate_that_a_nearer_one_covers():
     assert sorted(vector_graph.robust_prune(vectors, scores, degree=3, alpha=1.2)[1]) == [1, 3]
 
 
+def test_an_edge_goes_to_every_cluster_that_holds_both_its_ends():
+    angles = np.radians([0, 120, 240])
+    shard = {
+        "node": [30, 10, 20],
+        "embedding": np.column_stack([np.cos(angles), np.sin(angles)]).tolist(),
+        "clusters": [[7, 9], [7, 8], [8, 7]],
+        "first": [0] * 3,
+    }
+    lists = embeddings._build_shard(pa.table(shard | {"second": [0] * 3}), GraphSettings())
+    within_shard = [(7, 10, [20, 30]), (7, 20, [10, 30]), (7, 30, [10, 20])]
+    handed_on = [(8, 10, [20]), (8, 20, [10])]
+    assert sorted(zip(*lists.to_pydict().values())) == within_shard + handed_on
+    assert not len(embeddings._build_shard(pa.table(shard | {"second": [1] * 3}), GraphSettings()))
+
+
+def test_a_vector_that_is_alone_in_its_shard_is_kept(spark):
+    found = find_near_duplicate_vectors(vectors_table(spark, [(1, [1, 2]), (2, [1, 2, 3])]))
+    assert_same_rows(found, [(1, 0, 1, True, 1.0), (2, 0, 2, True, 1.0)])
+
+
 def test_links_are_true_and_nearly_complete_with_a_crowd_cut_into_parts(spark):
     rows, is_linked = found_and_true_links(spark, planted(200, 300), GraphSettings(shard_size=80))
     links = np.array([row.n_links for row in rows])
