@@ -151,7 +151,8 @@ class _Screen:
         shard, reported = keys[:, 0] % self.shards, np.zeros(len(keys), bool)
         for number, cuckoo in self.filters.items():
             reported[shard == number] = cuckoo.contains(keys[shard == number, 1])
-        return reported
+        # Blank lines never reach the exact table, so a mistake about them would go uncorrected.
+        return reported & (keys != _as_keys([[_BLANK]])).any(axis=1)
 
     def doubts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each row's keys that might be repeated, and whether a filter has ``reported`` them."""

@@ -107,3 +107,15 @@ def test_shards_multiply_and_need_not_all_be_shipped(spark, early_index, monkeyp
     index = early_index.insert(documents(spark, LATE))
     assert index.shards > early_index.shards
     assert_drops_as_counted(spark, index, EARLY + LATE)
+
+
+def test_blank_lines_stay_when_a_filter_takes_them_for_a_repeated_line(spark):
+    # Found by search: this line leaves the same mark in the same shard as a blank one would.
+    footer = "footer 1186311"
+    (high, low), (blank_high, blank_low) = lines._as_keys([lines._digests(f"{footer}\n".encode())])
+    assert high % lines.FIRST_SHARDS == blank_high % lines.FIRST_SHARDS
+    assert CuckooFilter.of(np.array([low])).contains(np.array([blank_low])).all()
+
+    docs = documents(spark, [*((n, f"{n}\n\n \n{footer}") for n in range(10)), (10, None)])
+    cleaned = drop_repeated_lines(docs).select("doc_id", "text", "n_lines", "n_dropped")
+    assert_same_rows(cleaned, [*((n, f"{n}\n\n ", 4, 1) for n in range(10)), (10, "", 1, 0)])
