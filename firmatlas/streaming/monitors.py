@@ -20,8 +20,10 @@ PANEL_SCHEMA = "panel string, label string, total bigint, ativos bigint"
 ALERT_SCHEMA = "filter_id bigint, cnpj_basico string, cnpj_ordem string"
 ALERT_KEY = ["filter_id", *ESTABLISHMENT_KEY]
 
-# Every shuffle partition keeps and commits its own state store. A few hundred counts need few.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# Every shuffle partition keeps and commits its own state store.
+STORES_SETTING = "spark.sql.shuffle.partitions"
+# A few hundred counts need few.
+SMALL_STATE = {STORES_SETTING: "4"}
 # The sent alerts grow without end. This store keeps them on disk, and saves only a batch's changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -71,6 +73,8 @@ def stream_prospect_alerts(
     Two streams run in turn. The first writes the ``matches`` of each batch, against company facts
     that are prepared once per run. The second keeps the alerts that were sent as keyed state, so
     none is repeated, however much later, and the earlier ones are never read or shuffled again.
+    The first run fixes the number of state stores for good: one per shuffle partition if the
+    session names a number, and else one per core that it has at the time.
     """
     target = output_folder(spark, "alerts", target_dir)
     matches_path, path = table_path(target, "matches"), table_path(target, "alerts")
@@ -81,8 +85,8 @@ def stream_prospect_alerts(
         write_table(stamped, f"{path}/batch={batch_id}")
 
     if exists(spark, matches_path):
-        stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        session = session_with(spark, LARGE_STATE | stores)
+        stores = spark.conf.get(STORES_SETTING, None) or spark.sparkContext.defaultParallelism
+        session = session_with(spark, LARGE_STATE | {STORES_SETTING: str(stores)})
         first_matches = arriving_batches(session, matches_path, ALERT_SCHEMA).dropDuplicates()
         catch_up(first_matches, send, target, "first_matches", output_mode="append")
     return read_table(spark, path, ALERT_SCHEMA).select(ALERT_KEY)

@@ -178,3 +178,10 @@ def test_sent_alerts_are_state_that_survives_a_stop_and_are_not_read_again(spark
     monitors.stream_prospect_alerts(spark, str(tmp_path), f"{tmp_path}/out")
     added = pq.read_table(f"{tmp_path}/out/alerts.parquet/batch=1")
     assert added["cnpj_basico"].to_pylist() == ["8"]
+
+
+def test_sent_alerts_are_spread_as_widely_as_the_session_asks(spark, tiny_dir, tmp_path):
+    stores = spark.sparkContext.defaultParallelism + 1
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": stores}):
+        monitors.stream_prospect_alerts(spark, tiny_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("**/state/0/[0-9]*"))) == stores
