@@ -5,19 +5,21 @@ is their smoothed frequency over the whole vocabulary, which stays a table. Each
 context, one word longer than its parent, and is retained only if the next token is distributed
 differently after it. A token is scored by the longest suffix of its past that the tree has.
 
-Frequent contexts and tokens are bounded in number by their least share, so that part of the model
-travels to the texts. Only rare words are joined to the vocabulary, and none of those is a hot key.
+The tree is counted, tested and kept in tables, so it grows with the texts. Only its frequent part
+travels to the texts. The gains along a path of the tree add up, so the rest is a table of what each
+rare run of tokens adds to a score. It is joined, as the rare words of the vocabulary are.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import (
@@ -31,6 +33,7 @@ from firmatlas.llm.batches import (
     text_function,
     whole_text,
 )
+from firmatlas.llm.bloom import BloomFilter
 from firmatlas.llm.frames import with_fields
 from firmatlas.llm.words import spaced_words
 from firmatlas.operators.joins import join_skewed
@@ -38,10 +41,13 @@ from firmatlas.workspace import Scratch, materialize
 
 # The token that ends a text. It is also the context of the first word.
 END = 1
+# The key of the empty context.
+ROOT = 0
 # What the root adds to the count of every token, and gives to all unknown ones together.
 ROOT_SMOOTHING = 0.5
 # A task counts this many keys together before it hands the counts to Spark.
-KEYS_AT_ONCE = 4 << 20
+KEYS_AT_ONCE = 1 << 20
+COUNTS_PER_BATCH = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -50,21 +56,21 @@ class TreeSettings:
 
     Attributes:
         depth: the most words in a context.
-        least_context_share: a context is tested if it precedes this share of all tokens.
-        least_token_share: a token has its own probability after a context if the two together
-            make up this share of all tokens. The others divide the rest as they do in the parent.
-        least_count: neither counts with fewer occurrences than this.
+        least_count: a token has its own probability after a context if the two occur together this
+            often. The others divide the rest as they do in the parent. Every context with such a
+            token is tested.
         divergence: a context is retained if the likelihood ratio statistic against its parent
             exceeds this times ``ln(tokens)`` per probability that it adds, or a longer one is.
         smoothing: the parent's distribution weighs as much as this many occurrences.
+        shipped_share: runs of tokens with this share of all tokens are sent to the tasks, and the
+            others are joined. It changes no score.
     """
 
     depth: int = 3
-    least_context_share: float = 1e-4
-    least_token_share: float = 1e-6
     least_count: int = 5
     divergence: float = 1.0
     smoothing: float = 50.0
+    shipped_share: float = 1e-6
 
 
 @dataclass(frozen=True)
@@ -99,8 +105,8 @@ class SuffixTree:
             goes_on = past[positions] > depth
             positions, nodes, depth = positions[goes_on], nodes[goes_on], depth + 1
 
-    def partial_scores(self, texts: pa.Array) -> pa.StructArray:
-        """All that the tree knows about each text, and the rare words to look up for the rest."""
+    def partial_scores(self, texts: pa.Array, joined: BloomFilter, depth: int) -> pa.StructArray:
+        """All that this part knows about each text, and the rare words and runs to look up."""
         tokens, bounds = _tokens(texts)
         numbers = self.tokens.get_indexer(tokens)
         # The gains along the way down add up to that of the longest suffix over the root.
@@ -112,74 +118,69 @@ class SuffixTree:
             gains[positions] += step
         is_rare = numbers < 0
         n_rare = sums(is_rare, bounds)
-        rare, times, rare_bounds = tally(tokens[is_rare], bounds_of(n_rare))
+        lookups = [_tallied(tokens, is_rare, bounds)]
+        for _, keys, is_inside in itertools.islice(_runs(tokens, bounds), depth):
+            lookups.append(_tallied(keys, is_inside & joined.may_hold(keys), bounds))
+        by_text = np.arange(len(lookups) * len(texts)).reshape(len(lookups), -1).T.ravel()
+        rare = pa.concat_arrays(lookups).take(by_text)
         root_gains = np.append(np.log10(1 + self.counts / ROOT_SMOOTHING), 0)
         return as_structs(
             n_tokens=np.diff(bounds),
             n_known=np.diff(bounds) - n_rare,
             root_gain=sums(root_gains[numbers], bounds, np.float64),
             tree_gain=sums(gains, bounds, np.float64),
-            rare=as_lists(as_structs(key=rare, times=times.astype(np.int32)), rare_bounds),
+            rare=as_lists(rare.flatten(), rare.offsets.to_numpy()[:: len(lookups)]),
         )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree, and the ``vocabulary`` at its root: each token's hash (``key``) and ``count``."""
+    """The frequent part of a ``tree``, and the tables that hold the rest of it.
+
+    Attributes:
+        vocabulary: each token's hash (``key``) and ``count``.
+        rare_gains: what each occurrence of a rare run of tokens (``key``) adds to the score that
+            the frequent part gives (``gain``), as a context and as a prediction.
+    """
 
     tree: SuffixTree
     vocabulary: DataFrame
+    rare_gains: DataFrame
+    depth: int
     train_tokens: int
     distinct_tokens: int
 
 
-@dataclass
-class _Node:
-    """A context while the tree grows, with the tokens that have their own probability after it."""
-
-    count: int
-    tokens: np.ndarray
-    probabilities: np.ndarray
-    gains: np.ndarray
-    other_gain: float = 0.0
-    diverges: bool = False
-
-
 def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
     """Learn from the whole ``text`` of every row, in one pass for the root and one for each level.
 
     A null text is empty, and a repeated row counts each time. Without rows, all tokens are unknown.
     """
     texts = docs.select(whole_text().alias("text"))
-    vocabulary = materialize(_counted(texts, _token_keys))
+    vocabulary = materialize(_counted(texts, _token_keys, "key"))
     total, size = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    least_token = max(settings.least_count, settings.least_token_share * total)
-    least_context = max(least_token, settings.least_context_share * total)
-
-    tokens, counts = _at_least(vocabulary, least_token)
-    at_root = (counts + ROOT_SMOOTHING) / _root_mass(total, size)
-    nodes = {(): _Node(total, np.arange(len(tokens)), at_root, np.zeros(len(tokens)))}
-    level = {(int(n),): counts[n] for n in np.flatnonzero(counts >= least_context)}
-    for depth in range(1, settings.depth + 1):
-        if not level:
-            break
-        contexts = [*nodes, *level]
-        keys = partial(_next_token_keys, _tree(tokens, counts, contexts, {}), depth)
-        pairs, pair_counts = _at_least(_counted(texts, keys), least_token)
-        bounds = np.searchsorted(pairs >> 32, np.arange(len(nodes), len(contexts) + 1))
-        candidates, level = level, {}
-        for (context, count), start, end in zip(candidates.items(), bounds, bounds[1:]):
-            following, times = pairs[start:end] & 0xFFFFFFFF, pair_counts[start:end]
-            parent = nodes[context[1:]]
-            nodes[context] = _estimated(parent, count, following, times, total, settings)
-            is_context = (times >= least_context) & (tokens[following] != END)
-            longer = zip(following[is_context].tolist(), times[is_context])
-            level |= {(*context, token): occurrences for token, occurrences in longer}
-
-    divergent = [context for context, node in nodes.items() if node.diverges]
-    suffixes = {context[cut:] for context in divergent for cut in range(len(context))}
-    retained = {context: node for context, node in nodes.items() if context in suffixes}
-    return LanguageModel(_tree(tokens, counts, [(), *retained], retained), vocabulary, total, size)
+    is_repeated = F.col("count") >= settings.least_count
+    least_shipped = max(settings.least_count, math.ceil(settings.shipped_share * total))
+    is_shipped = F.col("count") >= least_shipped
+
+    at_root = (F.col("count") + ROOT_SMOOTHING) / _root_mass(total, size)
+    runs = vocabulary.where(is_repeated).withColumn("probability", at_root)
+    root, word = F.lit(ROOT).cast("bigint"), F.col("key")
+    runs = runs.withColumns({"context": root, "suffix": root, "token": word, "oldest": word})
+    with Scratch(docs.sparkSession) as scratch:
+        levels = []
+        for depth in range(1, settings.depth + 1):
+            keys = partial(_next_token_keys, BloomFilter.of(runs), depth)
+            pairs = scratch.table(_counted(texts, keys, "context", "token").where(is_repeated))
+            runs = scratch.replace(pairs, _estimated(pairs, runs, settings))
+            levels.append((scratch.table(_tested(runs, total, settings)), runs))
+        nodes, predictions = _retained(docs.sparkSession, levels, scratch)
+
+        as_context = nodes.where(~is_shipped).selectExpr("context AS key", "other_gain AS gain")
+        as_prediction = predictions.where(~is_shipped).selectExpr("key", "gain - other_gain")
+        rare_gains = as_context.union(as_prediction).groupBy("key").agg(F.sum("gain").alias("gain"))
+        tree = _tree(*(rows.where(is_shipped) for rows in (vocabulary, nodes, predictions)))
+        return LanguageModel(tree, vocabulary, materialize(rare_gains), settings.depth, total, size)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -192,15 +193,20 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens bigint, n_known bigint, root_gain double, tree_gain double,"
         " rare array<struct<key bigint, times int>>"
     )
-    scored = with_fields(
-        docs.select("doc_id", "text"), text_function(model.tree.partial_scores, result)("text")
-    )
+    joined = BloomFilter.of(model.rare_gains)
+    scores = partial(model.tree.partial_scores, joined=joined, depth=model.depth)
+    scored = with_fields(docs.select("doc_id", "text"), text_function(scores, result)("text"))
+    entries = model.vocabulary.unionByName(model.rare_gains, allowMissingColumns=True)
     unknown = math.log10(ROOT_SMOOTHING / _root_mass(model.train_tokens, model.distinct_tokens))
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.table(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
-        found = join_skewed(rows.select("row", F.inline("rare")), model.vocabulary, "key")
-        gain = F.col("times") * F.log10(1 + F.col("count") / ROOT_SMOOTHING)
-        rare = found.groupBy("row").agg(F.sum("times").alias("known"), F.sum(gain).alias("gain"))
+        found = join_skewed(rows.select("row", F.inline("rare")), entries, "key", salt_by="row")
+        times = F.col("times")
+        rare = found.groupBy("row").agg(
+            F.sum(F.when(F.isnotnull("count"), times)).alias("known"),
+            F.sum(times * F.log10(1 + F.col("count") / ROOT_SMOOTHING)).alias("gain"),
+            F.sum(times * F.col("gain")).alias("rare_gain"),
+        )
         base = F.col("n_tokens") * unknown + F.col("root_gain") + F.zeroifnull("gain")
         return materialize(
             rows.join(rare, "row", "left").select(
@@ -208,7 +214,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 "n_tokens",
                 (F.col("n_known") + F.zeroifnull("known")).alias("n_known"),
                 base.alias("base_score"),
-                (base + F.col("tree_gain")).alias("score"),
+                (base + F.col("tree_gain") + F.zeroifnull("rare_gain")).alias("score"),
             )
         )
 
@@ -217,40 +223,84 @@ def _root_mass(total: int, size: int) -> float:
     return total + ROOT_SMOOTHING * (size + 1)
 
 
-def _estimated(
-    parent: _Node,
-    count: int,
-    following: np.ndarray,
-    times: np.ndarray,
-    total: int,
-    settings: TreeSettings,
-) -> _Node:
-    """Smooth a context's counts towards its parent, and test whether the two diverge."""
-    inherited = parent.probabilities[np.searchsorted(parent.tokens, following)]
-    # The last entry stands for all other tokens.
-    inherited = np.append(inherited, max(1 - inherited.sum(), np.finfo(float).eps))
-    seen = np.append(times, count - times.sum())
-    smoothed = (seen + settings.smoothing * inherited) / (count + settings.smoothing)
-    gains = np.log10(smoothed / inherited)
-    statistic = 2 * seen @ np.log(np.maximum(seen, 1) / (count * inherited))
-    diverges = len(times) > 0 and statistic > settings.divergence * len(times) * math.log(total)
-    return _Node(count, following, smoothed[:-1], gains[:-1], gains[-1], diverges)
-
-
-def _tree(
-    tokens: np.ndarray, counts: np.ndarray, contexts: list[tuple], nodes: dict[tuple, _Node]
-) -> SuffixTree:
-    """Pack the root and the contexts after it into arrays, with the predictions of ``nodes``."""
-    number = {context: place for place, context in enumerate(contexts)}
-    edges = [_paired(number[context[1:]], context[0]) for context in contexts[1:]]
-    predictions = [_paired(number[context], node.tokens) for context, node in nodes.items()]
+def _estimated(pairs: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Smooth the counts of each ``context`` and ``token`` towards the level above.
+
+    The two make a run with a ``key``. Without its ``oldest`` word, the run is its ``suffix`` and
+    the context is its ``parent``.
+    """
+    contexts = shorter.selectExpr(
+        "key AS context", "suffix AS parent", "oldest", "count AS occurrences"
+    )
+    in_parent = shorter.selectExpr(
+        "context AS parent", "token", "key AS suffix", "probability AS inherited"
+    )
+    runs = join_skewed(pairs, contexts, "context", salt_by="token")
+    weight = F.col("count") + settings.smoothing * F.col("inherited")
+    rotated = F.shiftleft("context", 1).bitwiseOR(F.shiftrightunsigned("context", 63))
+    return runs.join(in_parent, ["parent", "token"]).select(
+        "*",
+        rotated.bitwiseXOR(F.col("token")).alias("key"),
+        (weight / (F.col("occurrences") + settings.smoothing)).alias("probability"),
+    )
+
+
+def _tested(runs: DataFrame, total: int, settings: TreeSettings) -> DataFrame:
+    """Each context with the gain of all other tokens, and whether it diverges from its parent."""
+    times, occurrences = F.col("count"), F.col("occurrences")
+    # All tokens without a probability of their own count as one.
+    others = occurrences - F.sum(times)
+    inherited = F.greatest(1 - F.sum("inherited"), F.lit(math.ulp(1)))
+    smoothed = (others + settings.smoothing * inherited) / (occurrences + settings.smoothing)
+    own = F.sum(times * F.log(times / (occurrences * F.col("inherited"))))
+    statistic = 2 * (own + others * F.log(F.greatest(others, F.lit(1)) / (occurrences * inherited)))
+    bar = settings.divergence * F.count("*") * math.log(max(total, 1))
+    tested = runs.groupBy("context", "parent", "oldest", "occurrences").agg(
+        F.log10(smoothed / inherited).alias("other_gain"), (statistic > bar).alias("diverges")
+    )
+    return tested.withColumnRenamed("occurrences", "count")
+
+
+def _retained(
+    spark: SparkSession, levels: list[tuple[DataFrame, DataFrame]], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The contexts that diverge or lead to one that does, and the predictions of those."""
+    shared = "context bigint, count bigint, other_gain double"
+    nodes = [_no_rows(spark, f"{shared}, parent bigint, oldest bigint")]
+    predictions = [_no_rows(spark, f"{shared}, key bigint, token bigint, gain double")]
+    for tested, runs in reversed(levels):
+        parents = nodes[-1].selectExpr("parent AS context", "true AS leads_on").distinct()
+        kept = tested.join(parents, "context", "left").where("diverges OR leads_on")
+        nodes.append(scratch.table(kept.select(nodes[0].columns)))
+        others = nodes[-1].select("context", "other_gain")
+        own = runs.withColumn("gain", F.log10(F.col("probability") / F.col("inherited")))
+        own = join_skewed(own, others, "context", salt_by="token")
+        predictions.append(own.select(predictions[0].columns))
+    return reduce(DataFrame.union, nodes), scratch.table(reduce(DataFrame.union, predictions))
+
+
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def _tree(vocabulary: DataFrame, nodes: DataFrame, predictions: DataFrame) -> SuffixTree:
+    """Pack the frequent rows into arrays. A level has at most 1 / ``shipped_share`` of each."""
+    words, contexts = vocabulary.toArrow().sort_by("key"), nodes.toArrow().sort_by("context")
+    own = predictions.select("context", "token", "gain").toArrow()
+    tokens = pd.Index(words["key"].to_numpy())
+    numbers = pd.Index(np.append(ROOT, contexts["context"].to_numpy()))
+
+    def paired(context: pa.ChunkedArray, token: pa.ChunkedArray) -> pd.Index:
+        node = numbers.get_indexer(context.to_numpy())
+        return pd.Index(_paired(node, tokens.get_indexer(token.to_numpy())))
+
     return SuffixTree(
-        tokens=pd.Index(tokens),
-        counts=counts,
-        edges=pd.Index(edges, np.int64),
-        predictions=pd.Index(np.concatenate([np.zeros(0, np.int64), *predictions])),
-        gains=np.concatenate([np.zeros(0), *(node.gains for node in nodes.values())]),
-        other_gains=np.array([nodes[c].other_gain if c in nodes else 0.0 for c in contexts]),
+        tokens=tokens,
+        counts=words["count"].to_numpy(),
+        edges=paired(contexts["parent"], contexts["oldest"]),
+        predictions=paired(own["context"], own["token"]),
+        gains=own["gain"].to_numpy(),
+        other_gains=np.append(0.0, contexts["other_gain"].to_numpy()),
     )
 
 
@@ -265,45 +315,54 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 
-def _token_keys(texts: pa.Array) -> np.ndarray:
-    return _tokens(texts)[0]
+def _runs(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Level by level: each token's context, the key of both, and whether its text has that past."""
+    past, keys = places(bounds) + 1, tokens
+    for depth in itertools.count(1):
+        contexts = np.roll(keys, 1)
+        keys = (contexts << 1 | (contexts < 0)) ^ tokens
+        yield contexts, keys, past >= depth
 
 
-def _next_token_keys(tree: SuffixTree, depth: int, texts: pa.Array) -> np.ndarray:
-    """Each frequent token that follows a context of this depth, paired with that context."""
+def _tallied(keys: np.ndarray, is_wanted: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    keys, times, bounds = tally(keys[is_wanted], bounds_of(sums(is_wanted, bounds)))
+    return as_lists(as_structs(key=keys, times=times.astype(np.int32)), bounds)
+
+
+def _token_keys(texts: pa.Array) -> pa.Table:
+    return pa.table({"key": _tokens(texts)[0]})
+
+
+def _next_token_keys(repeated: BloomFilter, depth: int, texts: pa.Array) -> pa.Table:
+    """Each token with its context of this depth, unless a shorter run in them is too rare."""
     tokens, bounds = _tokens(texts)
-    numbers = tree.tokens.get_indexer(tokens)
-    for level, (positions, nodes) in enumerate(tree.descend(numbers, bounds), start=1):
-        if level == depth:
-            pairs = _paired(nodes, numbers[positions])
-            return pairs[pairs >= 0]
-    return np.zeros(0, np.int64)
+    *_, (contexts, _, is_inside) = itertools.islice(_runs(tokens, bounds), depth)
+    may_repeat = repeated.may_hold(contexts)
+    is_wanted = is_inside & may_repeat & np.roll(may_repeat, -1)
+    return pa.table({"context": contexts[is_wanted], "token": tokens[is_wanted]})
 
 
-def _counted(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """Each ``key`` that the texts give, with its ``count``."""
-    partial_counts = texts.mapInArrow(partial(_count_keys, keys_of), "key bigint, count bigint")
-    return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
+def _counted(texts: DataFrame, keys_of: Callable[[pa.Array], pa.Table], *names: str) -> DataFrame:
+    """Each row of keys that the texts give, with its ``count``."""
+    schema = ", ".join(f"{name} bigint" for name in (*names, "count"))
+    partial_counts = texts.mapInArrow(partial(_count_keys, keys_of), schema)
+    return partial_counts.groupBy(*names).agg(F.sum("count").alias("count"))
 
 
 def _count_keys(
-    keys_of: Callable[[pa.Array], np.ndarray], batches: Iterable[pa.RecordBatch]
+    keys_of: Callable[[pa.Array], pa.Table], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def counts(arrays: list[np.ndarray]) -> pa.RecordBatch:
-        keys, times = np.unique(np.concatenate(arrays), return_counts=True)
-        return pa.record_batch({"key": keys, "count": times})
+    def counts(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+        names = tables[0].column_names
+        groups = pa.concat_tables(tables).group_by(names, use_threads=False)
+        counted = groups.aggregate([([], "count_all")]).select([*names, "count_all"])
+        return counted.rename_columns([*names, "count"]).to_batches(COUNTS_PER_BATCH)
 
     waiting = []
     for piece in in_pieces(batches):
         waiting.append(keys_of(piece["text"]))
         if sum(map(len, waiting)) >= KEYS_AT_ONCE:
-            yield counts(waiting)
+            yield from counts(waiting)
             waiting = []
     if waiting:
-        yield counts(waiting)
-
-
-def _at_least(counted: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys with such a count, and their counts. They are at most 1 / least share."""
-    frequent = counted.where(F.col("count") >= math.ceil(least)).toArrow().sort_by("key")
-    return frequent["key"].to_numpy(), frequent["count"].to_numpy()
+        yield from counts(waiting)

@@ -2,13 +2,13 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from firmatlas.llm import suffix_tree
+from firmatlas.llm import bloom, suffix_tree
 from firmatlas.llm.suffix_tree import TreeSettings, fit_language_model, score_texts
 from tests.llm.corpus import ODD_ROWS, documents, words_of
 
@@ -85,3 +85,54 @@ def test_a_model_of_nothing_knows_no_token(spark):
     model = fit_language_model(documents(spark, []))
     (row,) = score_texts(documents(spark, [(1, "two words")]), model).collect()
     assert tuple(row) == (1, 3, 0, 0, 0)
+
+
+def plain_scores(texts: list[str | None], settings: TreeSettings) -> list[float]:
+    """The scores under a tree of the training texts that holds each node's whole distribution."""
+
+    def steps(text):
+        tokens = [END, *words_of(text), END]
+        for n in range(1, len(tokens)):
+            depths = range(min(n, settings.depth) + 1)
+            yield [tuple(tokens[n - depth : n]) for depth in depths], tokens[n]
+
+    following = defaultdict(Counter)
+    for contexts, token in (step for _, text in TRAINING for step in steps(text)):
+        for context in contexts[1:]:
+            following[context][token] += 1
+    mass = COUNTS.total() + 0.5 * (len(COUNTS) + 1)
+    nodes, retained = {(): {t: (COUNTS[t] + 0.5) / mass for t in [*COUNTS, None]}}, {()}
+    for context in sorted(following, key=len):
+        parent, count = nodes[context[1:]], following[context].total()
+        own = {t: n for t, n in following[context].items() if n >= settings.least_count}
+        rest = (count - sum(own.values())) / sum(p for t, p in parent.items() if t not in own)
+        seen = {t: own.get(t, rest * p) for t, p in parent.items()}
+        weight = settings.smoothing
+        nodes[context] = {t: (seen[t] + weight * p) / (count + weight) for t, p in parent.items()}
+        statistic = 2 * sum(n * math.log(n / count / parent[t]) for t, n in seen.items() if n)
+        if own and statistic > settings.divergence * len(own) * math.log(COUNTS.total()):
+            retained |= {context[cut:] for cut in range(len(context))}
+
+    def score(contexts, token):
+        node = nodes[max(retained.intersection(contexts), key=len)]
+        return math.log10(node.get(token, node[None]))
+
+    return [math.fsum(score(*step) for step in steps(text)) for text in texts]
+
+
+@pytest.mark.parametrize(("shipped_share", "filter_words"), [(0.03, 1000), (1, 1)])
+def test_scores_do_not_depend_on_what_is_shipped(spark, monkeypatch, shipped_share, filter_words):
+    monkeypatch.setattr(bloom, "MOST_WORDS", filter_words)
+    settings = TreeSettings(divergence=0.1, shipped_share=shipped_share)
+    texts = [story(999), story(1), "blue big cat", "unseen big cat sun", "sun", "", None]
+    model = fit_language_model(documents(spark, TRAINING), settings)
+    rows = sorted(score_texts(documents(spark, enumerate(texts)), model).collect())
+    assert [row.score for row in rows] == pytest.approx(plain_scores(texts, settings))
+
+
+def test_a_rare_context_is_retained_however_much_other_text_there_is(spark):
+    training = [*["hong kong"] * 5, *["a " * 100_000] * 52]
+    model = fit_language_model(documents(spark, enumerate(training)))
+    docs = documents(spark, enumerate(["x hong kong x", "x kong hong x"]))
+    seen, swapped = sorted(score_texts(docs, model).collect())
+    assert seen.score > swapped.score + 4
