@@ -1,12 +1,14 @@
 """Near-duplicate vectors by range search in a sharded proximity graph (as in DiskANN).
 
-1. Equal vectors are collapsed. Each of the others joins the shards of its nearest clusters.
+1. Equal vectors are collapsed. Each of the others joins the shards of its nearest clusters, as
+   many as it takes for pairs at the threshold to meet. That number grows with the clusters.
 2. Every shard builds a robust-pruned graph, and hands each edge to all shards that hold both its
    ends. That unites the adjacency lists, while the vectors stay where they are.
 3. Every vector searches its shards from their medoids, along the united lists, and widens the
    search to all that lies in range. Finds are verified in double precision.
-4. A sample of vectors is compared with all others. If recall is too low, the search is repeated
-   with more overlap and a wider beam.
+4. Sampled vectors are compared with all others, until enough of them have links. If their mean
+   recall is too low, in small groups or in crowds, the search is repeated with more overlap and a
+   wider beam.
 
 Tasks return a count of links and one link per vector, never the pairs of a group. A pair that
 shares several clusters counts in the first. An overfull cluster is cut into parts that each have a
@@ -15,6 +17,7 @@ graph and are searched by all the others, so no task grows with a group of near
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -45,6 +48,10 @@ from firmatlas.workspace import Scratch, materialize
 # The search runs in single precision, so it reaches this much further than the threshold.
 ROUNDING_MARGIN = 1e-4
 MOST_ATTEMPTS = 3
+# So many made-up pairs at the threshold tell how often such a pair shares a cluster.
+PROBES = 4000
+# A vector with more distinct neighbours lies in a crowd, where links are easier to find.
+MOST_SMALL_GROUP_NEIGHBOURS = 8
 # The size of a block of cosines, where all vectors are compared with the audited ones.
 COSINES_AT_ONCE = 1 << 21
 # Those of a node's neighbours in one shard that lie in a cluster together with it.
@@ -60,11 +67,13 @@ class GraphSettings:
     Attributes:
         least_cosine: vectors are linked from this cosine on.
         shard_size: the vectors in a usual shard. One with over twice as many is cut into parts.
-        overlap: the shards that each vector joins.
+        overlap: the least number of shards that each vector joins.
         degree, alpha: the most neighbours that pruning keeps in a shard, and its slack.
         beam: the nearest nodes that a search expands, beyond those in range.
         sampled_values: the bound on the sample that the centres are fitted to, in components.
-        audited, least_recall: how many vectors are audited, and the share of their links to find.
+        audited, least_recall: how many vectors are audited at first, and the share of its links
+            that each is to find on average.
+        least_linked: more of the sample is audited until this many lie in small groups.
     """
 
     least_cosine: float = 0.95
@@ -76,6 +85,7 @@ class GraphSettings:
     sampled_values: int = 1 << 22
     audited: int = 1000
     least_recall: float = 0.95
+    least_linked: int = 200
 
 
 def find_near_duplicate_vectors(
@@ -88,6 +98,9 @@ def find_near_duplicate_vectors(
     component, links with nothing, and neither do vectors of different lengths. Rows that share an
     id count as one, with the greatest of their usable vectors. A row without an id links with
     nothing, has no component and is kept.
+
+    The recall is the mean over vectors in small groups or over those in crowds, whichever is lower.
+    It is null if no audited vector has a link, unless all vectors were audited.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
     with Scratch(vectors.sparkSession) as scratch:
@@ -124,12 +137,13 @@ def _is_usable(vector: Column) -> Column:
 
 def _audited_finds(
     nodes: DataFrame, settings: GraphSettings, scratch: Scratch
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     """Rows of a ``node``, a number of its ``links`` and a ``root`` that it is connected to."""
     widths = nodes.groupBy(F.size("embedding").alias("width")).count()
     width, size = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
     usual = nodes.where(F.size("embedding") == width)
     sample = hashed_sample(usual, "node", 1 + settings.sampled_values // width).toArrow()
+    due = _due_links(usual, sample, settings)
     for attempt in range(1, MOST_ATTEMPTS + 1):
         # Vectors of an unusual length form one cluster per length.
         clustered = nodes.where(F.size("embedding") != width)
@@ -138,7 +152,9 @@ def _audited_finds(
             nearest = _nearest_clusters(_unit(sample["embedding"], np.float32), size, settings)
             clustered = clustered.unionByName(usual.withColumn("clusters", nearest))
         finds = _search_shards(clustered, settings, scratch)
-        recall = _recall(usual, finds, sample[: settings.audited], settings.least_cosine)
+        if not len(due):
+            return finds, 1.0 if len(sample) == size else None
+        recall = _recall(finds, due)
         if recall >= settings.least_recall:
             break
         log.warning("Attempt %d found only %.1f%% of the audited links.", attempt, 100 * recall)
@@ -147,15 +163,46 @@ def _audited_finds(
 
 
 def _nearest_clusters(sample: np.ndarray, size: int, settings: GraphSettings) -> Column:
-    """Each vector's clusters, out of as many as give shards of the wanted size."""
-    clusters = Clusters.fit(sample, math.ceil(size * settings.overlap / settings.shard_size))
+    clusters, overlap = _fit_clusters(sample, size, settings)
 
     def nearest(vectors: pa.Array) -> pa.Array:
-        return matrix_rows(clusters.nearest(_unit(vectors, np.float32), settings.overlap))
+        return matrix_rows(clusters.nearest(_unit(vectors, np.float32), overlap))
 
     return F.arrow_udf(nearest, "array<bigint>")("embedding")
 
 
+def _fit_clusters(sample: np.ndarray, size: int, settings: GraphSettings) -> tuple[Clusters, int]:
+    """Clusters that give shards of the wanted size, and the overlap at which links meet in one.
+
+    Pairs that never meet may use up half of the allowed misses. The rest is left to the search.
+    """
+
+    def fit(vectors: np.ndarray, overlap: int) -> Clusters:
+        return Clusters.fit(vectors, math.ceil(size * overlap / settings.shard_size))
+
+    overlap, held_out = settings.overlap, min(PROBES, len(sample) // 4)
+    # A table that is audited in full needs no estimate.
+    if size <= settings.audited or not held_out or sample.shape[1] < 2:
+        return fit(sample, overlap), overlap
+    probes = sample[np.arange(PROBES) % held_out]
+    partners = _turned(probes, settings.least_cosine)
+    while True:
+        clusters = fit(sample[held_out:], overlap)
+        own, other = clusters.nearest(probes, overlap), clusters.nearest(partners, overlap)
+        meets = (own[:, :, None] == other[:, None, :]).any(axis=(1, 2))
+        if meets.mean() >= min((1 + settings.least_recall) / 2, 1):
+            return clusters, overlap
+        overlap += 1 + overlap // 8
+
+
+def _turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector, one at this cosine to it in a random direction."""
+    aside = np.random.default_rng(0).standard_normal(vectors.shape, vectors.dtype)
+    aside -= vectors * (aside * vectors).sum(axis=1, keepdims=True)
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    return cosine * vectors + math.sqrt(max(1 - cosine**2, 0)) * aside
+
+
 def _search_shards(clustered: DataFrame, settings: GraphSettings, scratch: Scratch) -> DataFrame:
     clustered = scratch.table(clustered)
     entries = clustered.select(F.explode("clusters").alias("cluster"))
@@ -243,28 +290,45 @@ def _pairs_in_range(
             yield queries[rows], found
 
 
-def _recall(nodes: DataFrame, finds: DataFrame, audited: pa.Table, least_cosine: float) -> float:
-    """The share found of the links that a comparison with all vectors gives the audited ones."""
-    if not len(audited):
-        return 1.0
-    ids, vectors = audited["node"].to_numpy(), _unit(audited["embedding"], np.float64)
-    links = F.zeroifnull(F.sum("links"))
-    compared = nodes.mapInArrow(partial(_count_links, ids, vectors, least_cosine), "links bigint")
-    (due,) = compared.agg(links).first()
-    (found,) = finds.where(f"node IN ({', '.join(map(str, ids))})").agg(links).first()
-    return found / due if due else 1.0
+def _due_links(nodes: DataFrame, sample: pa.Table, settings: GraphSettings) -> pa.Table:
+    """The audited nodes that have links: how many are ``due``, and whether each is ``in_crowd``."""
+    in_crowd = F.sum("neighbours") > MOST_SMALL_GROUP_NEIGHBOURS
+    draws, in_small_groups, start, end = [], 0, 0, max(settings.audited, 1)
+    while start < len(sample) and (not draws or in_small_groups < settings.least_linked):
+        audited = sample[start:end]
+        ids, vectors = audited["node"].to_numpy(), _unit(audited["embedding"], np.float64)
+        count = partial(_count_links, ids, vectors, settings.least_cosine)
+        compared = nodes.mapInArrow(count, "node bigint, due bigint, neighbours bigint")
+        due = compared.groupBy("node").agg(F.sum("due").alias("due"), in_crowd.alias("in_crowd"))
+        draws.append(due.toArrow())
+        in_small_groups += draws[-1]["in_crowd"].to_pylist().count(False)
+        start, end = end, 4 * end
+    return pa.concat_tables(draws) if draws else pa.table({})
+
+
+def _recall(finds: DataFrame, due: pa.Table) -> float:
+    """The mean share found of a node's links, in small groups or in crowds: the lower one."""
+    audited = finds.sparkSession.createDataFrame(due)
+    found = finds.join(F.broadcast(audited), "node").groupBy("in_crowd")
+    shares = dict(found.agg(F.sum(F.col("links") / F.col("due"))).collect())
+    sizes = Counter(due["in_crowd"].to_pylist())
+    return round(min(shares.get(kind, 0.0) / size for kind, size in sizes.items()), 9)
 
 
 def _count_links(
     ids: np.ndarray, vectors: np.ndarray, least_cosine: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     step = 1 + COSINES_AT_ONCE // len(ids)
+    due, neighbours = np.zeros((2, len(ids)), np.int64)
     for batch in batches:
         for start in range(0, len(batch), step):
             block = batch.slice(start, step)
             is_near = _unit(block["embedding"], np.float64) @ vectors.T >= least_cosine
-            is_link = is_near & (block["node"].to_numpy()[:, None] != ids)
-            yield pa.record_batch({"links": [block["copies"].to_numpy() @ is_link.sum(axis=1)]})
+            rows, audited = np.divmod(np.flatnonzero(is_near), len(ids))
+            is_link = block["node"].to_numpy()[rows] != ids[audited]
+            np.add.at(due, audited[is_link], block["copies"].to_numpy()[rows[is_link]])
+            np.add.at(neighbours, audited[is_link], 1)
+    yield pa.record_batch({"node": ids, "due": due, "neighbours": neighbours}).filter(due > 0)
 
 
 def _unit(vectors: pa.Array | pa.ChunkedArray, precision: type) -> np.ndarray:

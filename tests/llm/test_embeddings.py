@@ -117,3 +117,32 @@ def test_odd_vectors_link_with_nothing_and_every_row_is_answered(spark):
     expected = [(1, 2, 1, True)] * 2 + [(2, 2, 1, False), (3, 2, 1, False), (None, 0, None, True)]
     expected += [(5, 1, 5, True), (6, 1, 5, False), *((n, 0, n, True) for n in [4, *range(10, 22)])]
     assert_same_rows(find_near_duplicate_vectors(table).drop("audited_recall"), expected)
+
+
+def test_pairs_at_the_threshold_meet_among_the_clusters_of_a_large_table(spark):
+    chance = np.random.default_rng(2)
+    sample, vectors, aside = (unit(chance.standard_normal((n, 64))) for n in (16_000, 2000, 2000))
+    aside = unit(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
+    pairs = np.vstack([vectors, 0.95 * vectors + math.sqrt(1 - 0.95**2) * aside])
+    nearest = embeddings._nearest_clusters(sample.astype(np.float32), 3_000_000, GraphSettings())
+    table = vectors_table(spark, enumerate(pairs.tolist()))
+    clusters = [set(row[1]) for row in sorted(table.select("vec_id", nearest).collect())]
+    assert np.mean([bool(a & b) for a, b in zip(clusters, clusters[2000:])]) >= 0.96
+
+
+@pytest.mark.parametrize("audited", [1, 1000])
+def test_neither_a_crowd_nor_a_short_first_draw_hides_lost_pairs(spark, monkeypatch, audited):
+    chance = np.random.default_rng(3)
+    bases = unit(chance.standard_normal((500, 32)))
+    near = bases[[0] * 99 + [1, 2, 3]] + 0.01 * chance.standard_normal((102, 32))
+    # Made up for the test: a search that finds the whole crowd and none of the three pairs.
+    crowd = spark.range(599).where("id = 0 OR id >= 500")
+    finds = crowd.selectExpr("id AS node", "99L AS links", "0L AS root")
+    monkeypatch.setattr(embeddings, "_search_shards", lambda *_: finds)
+    rows, _ = found_and_true_links(spark, np.vstack([bases, near]), GraphSettings(audited=audited))
+    assert rows[0].audited_recall == 0
+
+
+def test_a_partial_audit_without_links_claims_no_recall(spark):
+    rows, _ = found_and_true_links(spark, np.eye(8), GraphSettings(sampled_values=16))
+    assert rows[0].audited_recall is None
