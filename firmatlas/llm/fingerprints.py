@@ -8,10 +8,15 @@ write the same (Chakraborty, Goldenberg and Koucký, 2016).
 A fingerprint holds evenly spaced samples of several such walks, from their first step to their
 last, after one byte that gives the spacing as a power of two. Bands of samples are hash keys, and
 texts that share one are verified by their exact edit distance (Zhang and Zhang, 2017).
+
+The walks spend some k * k steps apart after k edits, so their bands find only a few edits. Further
+bands therefore start afresh at anchors: the short runs of characters with the least hash in each
+third of a text. Edits elsewhere leave those alone. They find changed words and added passages, but
+often miss a copy with typos all over, in much more than one character of twenty.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,7 @@ from firmatlas.llm.batches import (
     as_structs,
     bounds_of,
     matrix_rows,
+    runs_of,
     spans,
     text_function,
     whole_text,
@@ -43,20 +49,23 @@ PIECE_BYTES = 8 << 20
 SLAB_CHARACTERS = 1 << 17
 # Together these keep the steps that one text takes within a slab below 2 ** 16.
 MOST_SLAB_ROWS, LONGEST_STAY = 4096, 15
+# A band has an anchor in each part of a text, so that a shared header or footer cannot fill it.
+ANCHORED_BANDS, ANCHORS_PER_BAND, ANCHOR_CHARACTERS = 48, 3, 12
+# The exact test looks whether it can stop after this many characters.
+COLUMNS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
 class EditLikeness:
-    """Texts are linked within ``factor * sqrt(n)`` edits, where n is the shorter one's length.
+    """Texts are linked if their edits are at most ``most_percent`` of the shorter one's length.
 
-    The walks spend some k * k steps apart after k edits, so this bound gives texts of all lengths
-    the same chance of being found. An edit inserts, deletes or replaces one code point.
+    An edit inserts, deletes or replaces one code point.
     """
 
-    factor: float = 0.2
+    most_percent: int = 20
 
     def most_edits(self, lengths: np.ndarray) -> np.ndarray:
-        return np.floor(self.factor * np.sqrt(lengths)).astype(np.int64)
+        return np.asarray(lengths, np.int64) * self.most_percent // 100
 
     def sketches(self, texts: pa.Array) -> pa.StructArray:
         lengths = pc.utf8_length(texts).to_numpy()
@@ -65,11 +74,15 @@ class EditLikeness:
         levels = np.stack([_levels(lengths), _levels(lengths + edits)], axis=1)
         is_needed = np.diff(levels, prepend=-1) > 0
         keys = np.stack([_band_keys(prints, level) for level in levels.T], axis=1)
+        anchored = _anchored_keys(texts)
+        is_needed = np.repeat(is_needed, keys.shape[2], axis=1)
+        is_needed = np.hstack([is_needed, anchored != 0])
+        keys = np.hstack([keys.reshape(len(texts), -1), anchored])
         digests = [xxhash.xxh3_128_digest(text) if text else None for text in texts.to_pylist()]
         return as_structs(
             size=lengths.astype(np.int64),
             digest=pa.array(digests, pa.binary()),
-            keys=as_lists(keys[is_needed].ravel(), bounds_of(is_needed.sum(1) * keys.shape[2])),
+            keys=as_lists(keys[is_needed], bounds_of(is_needed.sum(1))),
         )
 
     def items(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +109,7 @@ def compared(
     """A struct with the ``fingerprints`` of all these texts, and how the others match the first.
 
     Their ``likeness`` is the share of equal samples in the walk that agrees best, from 0 to 1. One
-    ``is_copy`` if it shares a band with the first and passes the exact test. A null text is empty.
+    ``is_copy`` if it passes the exact test, which a given pair needs no band for. Null is empty.
     Two empty texts have a likeness of 1 but are no copies, and an empty one has 0 to any other.
     """
     result = "fingerprints array<binary>, likeness array<double>, is_copy array<boolean>"
@@ -152,27 +165,58 @@ def likeness_of(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
-    """Whether two texts are at most this many edits apart, by furthest-reaching diagonals."""
-    goal = len(b) - len(a)
-    reach = {0: _slide(a, b, 0, 0)}
-    for edits in range(1, most + 1):
-        if reach.get(goal) == len(a):
-            break
-        earlier, reach, spare = reach, {}, most - edits
-        lowest, highest = max(-edits, goal - spare, -len(a)), min(edits, goal + spare, len(b))
-        for shift in range(lowest, highest + 1):
-            replaced, deleted = earlier.get(shift, -1) + 1, earlier.get(shift + 1, -1) + 1
-            start = min(max(replaced, deleted, earlier.get(shift - 1, 0)), len(a), len(b) - shift)
-            reach[shift] = _slide(a, b, start, shift)
-    return reach.get(goal) == len(a)
-
-
-def _slide(a: str, b: str, place: int, shift: int) -> int:
-    """The first place from this one on where ``a`` and the shifted ``b`` differ or end."""
-    end, width = min(len(a), len(b) - shift), 1
+    """Whether two texts are at most this many edits apart, by bit vectors (Myers, 1999).
+
+    A column of the table of distances is kept as its ``top`` value and the rows where it ``rises``
+    and ``falls``, for only those rows that a path of so few edits can reach.
+    """
+    a, b = (a, b) if len(a) >= len(b) else (b, a)
+    gap = len(a) - len(b)
+    if gap > most:
+        return False
+    same = _common_start(a, b)
+    a, b, spare = _code_points(a[same:]), b[same:], (most - gap) // 2
+    top = rises = falls = first = last = end = 0
+    # On the diagonal that ends in the answer, each step adds one edit or none.
+    distance = gap
+    while distance <= most < distance + len(b) - end:
+        start, end = end, min(end + COLUMNS_AT_ONCE, len(b))
+        passed, lowest = max(start - spare, 0) - first, min(end + gap + spare, len(a))
+        rises |= ((1 << lowest - last) - 1) << last - first
+        top += _climb(rises, falls, passed) + end - start
+        first, last = first + passed, lowest
+        rises, falls = _advance(rises >> passed, falls >> passed, a[first:last], b[start:end])
+        distance = top + _climb(rises, falls, end + gap - first)
+    return distance <= most
+
+
+def _advance(rises: int, falls: int, rows: np.ndarray, columns: str) -> tuple[int, int]:
+    signs, every = "".join(set(columns)), (1 << len(rows)) - 1
+    packed = np.packbits(_code_points(signs)[:, None] == rows, axis=1, bitorder="little")
+    matches = {sign: int.from_bytes(bits, "little") for sign, bits in zip(signs, packed)}
+    for sign in columns:
+        equal = matches[sign] | falls
+        level = ((equal & rises) + rises ^ rises) | equal
+        grows = (falls | every ^ (level | rises)) << 1 | 1
+        rises, falls = ((rises & level) << 1 | every ^ (level | grows)) & every, grows & level
+    return rises, falls & every
+
+
+def _climb(rises: int, falls: int, rows: int) -> int:
+    mask = (1 << rows) - 1
+    return (rises & mask).bit_count() - (falls & mask).bit_count()
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _common_start(a: str, b: str) -> int:
+    """The first place where two texts differ or end."""
+    place, end, width = 0, min(len(a), len(b)), 1
     while width and place < end:
         width = min(width, end - place)
-        if a.startswith(b[place + shift : place + shift + width], place):
+        if a.startswith(b[place : place + width], place):
             place, width = place + width, width * 2
         else:
             width //= 2
@@ -236,6 +280,27 @@ def _band_keys(prints: np.ndarray, level: np.ndarray) -> np.ndarray:
     return scrambled(keys).view(np.int64)
 
 
+def _anchored_keys(texts: pa.Array) -> np.ndarray:
+    """By text and band, the hash of its anchors. It is zero for a text too short to have them."""
+    lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+    keys = np.zeros((len(texts), ANCHORED_BANDS), np.uint64)
+    rows, padding = np.flatnonzero(lengths >= ANCHORS_PER_BAND), "\0" * ANCHOR_CHARACTERS
+    for run in runs_of(lengths[rows], SLAB_CHARACTERS):
+        own, sizes = rows[run], lengths[rows[run]]
+        symbols = _code_points(padding.join([*texts.take(own).to_pylist(), ""])).astype(np.uint64)
+        hashes = np.zeros(len(symbols) - ANCHOR_CHARACTERS, np.uint64)
+        for offset in range(ANCHOR_CHARACTERS):
+            hashes = chained(hashes, symbols[offset : offset + len(hashes)])
+        hashes = hashes[spans(bounds_of(sizes + len(padding))[:-1], sizes)]
+        hashes = scrambled(hashes).astype(np.uint32)
+        parts = sizes[:, None] * np.arange(ANCHORS_PER_BAND) // ANCHORS_PER_BAND
+        parts += bounds_of(sizes)[:-1, None]
+        for band, factor in enumerate(permutations(4, ANCHORED_BANDS)):
+            anchors = np.minimum.reduceat(hashes * factor, parts.ravel()).reshape(parts.shape)
+            keys[own, band] = reduce(chained, anchors.T, np.full(len(own), band + 1, np.uint64))
+    return scrambled(keys).view(np.int64)
+
+
 def _compare(likeness: EditLikeness, texts: pa.Array, *others: pa.Array) -> pa.StructArray:
     coded = pa.chunked_array([texts, *others]).dictionary_encode().combine_chunks()
     by_row = coded.indices.to_numpy().reshape(-1, len(texts)).T
@@ -245,9 +310,7 @@ def _compare(likeness: EditLikeness, texts: pa.Array, *others: pa.Array) -> pa.S
     for column, other_texts in enumerate(others):
         own, other = prints[:, 0], prints[:, column + 1]
         shares[:, column] = likeness_of(own, other)
-        level = np.maximum(own[:, 0], other[:, 0]).astype(np.int64)
-        shares_band = (_band_keys(own, level) == _band_keys(other, level)).any(axis=1)
-        rows = np.flatnonzero(shares_band & own.any(axis=1))
+        rows = np.flatnonzero(own.any(axis=1))
         is_copy[rows, column] = likeness.are_linked(texts.take(rows), other_texts.take(rows))
 
     binaries = as_binaries(prints.ravel(), np.arange(by_row.size + 1) * prints.shape[2])

@@ -94,7 +94,7 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def edited_copies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group the documents that are only a few typed characters apart."""
+    """Group the documents whose edits amount to at most a fifth of their characters."""
     return find_edited_copies(read_documents(spark, source_dir))
 
 

@@ -23,7 +23,7 @@ from firmatlas.llm.fingerprints import (
 )
 from firmatlas.llm.words import permutations
 from tests.brute_force import edit_distance
-from tests.llm.corpus import ODD_ROWS, components, documents, prose
+from tests.llm.corpus import ODD_ROWS, components, documents, prose, reworded
 from tests.support import assert_same_rows
 
 
@@ -82,16 +82,19 @@ def test_the_bounded_edit_distance_is_exact(one, other, most):
 
 
 def test_groups_are_those_of_all_edit_distances_and_include_odd_rows(spark):
+    shorter = [prose(200, "at the bound"), prose(200, "beyond it")]
     texts = [mistyped(prose(200, n // 4), [0, 1, 2, 30][n % 4], n) for n in range(40)]
+    texts += [text + "§" * (len(text) // 5 + n) for n, text in enumerate(shorter)] + shorter
     rows = [*enumerate(texts, start=100), *ODD_ROWS, (11, mistyped(ODD_ROWS[6][1], 5, 0))]
     linkable = [(doc_id, text) for doc_id, text in rows if doc_id is not None and text]
     links = [
         (a, b)
         for (a, one), (b, other) in itertools.combinations(linkable, 2)
-        if within_edits(one, other, int(0.2 * math.sqrt(min(len(one), len(other)))))
+        if within_edits(one, other, min(len(one), len(other)) // 5)
     ]
     group = components((doc_id for doc_id, _ in rows), links)
-    assert (group[102], group[103], group[11]) == (100, 103, 7)
+    assert (group[102], group[103], group[11]) == (100, 100, 7)
+    assert (group[142], group[143]) == (140, 143)
     expected = [(doc_id, group[doc_id], group[doc_id] == doc_id) for doc_id, _ in rows]
     assert_same_rows(find_edited_copies(documents(spark, rows)), expected)
 
@@ -102,10 +105,29 @@ def test_every_odd_row_gets_the_fingerprint_of_its_text_alone(spark):
     assert_same_rows(rows, alone)
 
 
-def test_texts_in_one_row_are_banded_and_verified(spark):
+def test_texts_in_one_row_are_verified(spark):
     text = prose(200, 0)
-    others = [mistyped(text, 3, 0), text + "§" * 9, prose(200, 1), None, ""]
+    others = [mistyped(text, 3, 0), text + "§" * (len(text) // 5 + 1), prose(200, 1), None, ""]
     docs = documents(spark, enumerate([text] * 4 + [None]), other=others)
     found = [row[1] for row in sorted(docs.select("doc_id", compared("text", "other")).collect())]
     assert [each.is_copy for each in found] == [[True], *[[False]] * 4]
     assert [round(each.likeness[0]) for each in found] == [1, 1, 0, 0, 1]
+
+
+def test_the_exact_test_holds_across_blocks_of_columns(monkeypatch):
+    monkeypatch.setattr(fingerprints, "COLUMNS_AT_ONCE", 5)
+    for seed in range(100):
+        one = prose(15, seed)
+        other = mistyped(one, 1 + seed % 20, seed)[seed % 7 :] + "ba" * (seed % 5)
+        distance = edit_distance(one, other)
+        assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+
+
+def test_copies_with_changed_words_or_an_added_passage_are_linked(spark):
+    texts = [prose(words, words) for words in range(100, 3000, 100)]
+    others = [reworded(text, range(7, text.count(" "), 40)) for text in texts]
+    others[::2] = [f"{prose(text.count(' ') // 10, 'new')} {text}" for text in others[::2]]
+    found = find_edited_copies(documents(spark, enumerate(texts + others)))
+    assert_same_rows(found, [(n, n % len(texts), n < len(texts)) for n in range(2 * len(texts))])
+    pairs = documents(spark, enumerate(texts), other=others).select(compared("text", "other"))
+    assert all(row[0].is_copy == [True] for row in pairs.collect())
