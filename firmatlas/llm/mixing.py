@@ -3,7 +3,8 @@
 Spark adds up the tokens of each combination of categories. Iterative proportional fitting (Deming
 and Stephan, 1940) then rakes that table to one marginal after the other, until all hold at once.
 That leaves a factor per category; a document's probability is the product of its factors, and at
-most 1. Drawing needs no join and no shuffle, so a source of any size is no burden.
+most 1. Every category has its own target, however small it is. A short table is raked on the driver
+and broadcast, so that drawing shuffles no text. A long one is raked in Spark and joined.
 """
 
 import logging
@@ -14,17 +15,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import as_structs, owners, text_function
-from firmatlas.llm.frames import with_fields
+from firmatlas.llm.frames import unused_name, with_fields
 from firmatlas.llm.words import spaced_words
-from firmatlas.workspace import Scratch
+from firmatlas.operators.joins import join_skewed
+from firmatlas.workspace import Scratch, materialize
 
 MOST_SWEEPS = 1000
 # Raking ends when no category is further from its target than this share of the sample.
 TOLERANCE = 1e-9
+# Both ways of raking take the same steps, so this changes no probability.
+MOST_DRIVER_CELLS = 200_000
+TINY = float(np.finfo(float).tiny)
 # Shorter words are mostly grammar, and say little about a topic.
 LEAST_TOPIC_WORD_BYTES = 6
 
@@ -39,18 +45,16 @@ class Mixture:
         targets: by column, either the weight of each category, or an exponent. Weights are scaled
             to add up to 1 over the categories that occur, and a category without one is left out.
             With an exponent, a category's weight is its tokens to that power, as far as it has
-            tokens to give: 1 keeps the shares as they are, and 0 makes them equal.
+            tokens to give: 1 keeps the shares as they are, and 0 makes them equal. Null then counts
+            as a category.
         token_share: the share of all tokens to draw. No document is drawn twice, so the sample is
             smaller where a category could not otherwise reach its weight.
-        least_share: categories with a smaller share of the tokens, and no weight of their own, are
-            raked as one, together with null. That bounds the table whatever the corpus holds.
     """
 
     targets: Mapping[str, Mapping[str, float] | float] = field(
         default_factory=lambda: {"source": 0.5, "lang": 0.7, "topic": 0.7}
     )
     token_share: float = 0.5
-    least_share: float = 0.005
     seed: int = 0
 
 
@@ -73,49 +77,52 @@ def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     no row has tokens, all are kept. Targets that contradict each other are logged, and the last
     column's is met.
     """
-    exponent = F.lit(0.0)
-    for name, factors in calibrate(docs, mixture).items():
-        pooled = F.lit(factors.pop(None, 0.0))
-        own = F.create_map(*(F.lit(item) for entry in factors.items() for item in entry))
-        named = F.try_element_at(own.cast("map<string,double>"), _category(name))
-        exponent += F.coalesce(named, pooled)
+    cell, chance = unused_name(), unused_name()
+    table = calibrate(docs, mixture).toDF(cell, chance)
+    rows = docs.withColumn(cell, _cell(mixture))
+    if table.count() <= MOST_DRIVER_CELLS:
+        rows = rows.join(F.broadcast(table), cell, "left")
+    else:
+        rows = join_skewed(rows, table, cell, "left", salt_by="doc_id")
     luck = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id"), 11) / float(1 << 53)
-    calibrated = docs.withColumn("probability", F.exp(F.least(exponent, F.lit(0.0))))
+    calibrated = rows.withColumn("probability", F.col(chance)).drop(cell, chance)
     return calibrated.withColumn("sampled", luck < F.col("probability"))
 
 
-def calibrate(docs: DataFrame, mixture: Mixture) -> dict[str, dict[str | None, float]]:
-    """By column, the logarithm of each category's factor. None stands for the pooled ones."""
-    cells = _cells(docs, mixture)
-    tokens = cells["n_tokens"].to_numpy().astype(float)
-    if not len(tokens):
-        return {}
+def calibrate(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each ``cell``, an array of one category per target, with its ``probability``."""
+    tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("tokens")
+    with Scratch(docs.sparkSession) as scratch:
+        cells = scratch.table(docs.groupBy(_cell(mixture).alias("cell")).agg(tokens))
+        size, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+        if not total or not mixture.targets:
+            return materialize(cells.select("cell", F.lit(1.0).alias("probability")))
+        if size <= MOST_DRIVER_CELLS:
+            raked, error = _rake_on_driver(cells, mixture)
+        else:
+            raked, error = _rake_in_spark(cells, total, mixture, scratch)
+        if error > TOLERANCE:
+            log.warning(
+                "Not all targets can hold at once: one is off by %.2g of the sample.", error
+            )
+        probability = F.exp(F.least("exponent", F.lit(0.0))).alias("probability")
+        return materialize(raked.select("cell", probability))
+
+
+def _rake_on_driver(cells: DataFrame, mixture: Mixture) -> tuple[DataFrame, float]:
+    """Each ``cell`` with the sum of its factors' logarithms (``exponent``), and the error left."""
+    table = cells.orderBy("cell").toArrow()
+    tokens, keys = table["tokens"].to_numpy(), table["cell"].combine_chunks()
     coded = {
-        name: cells[name].combine_chunks().dictionary_encode(null_encoding="encode")
-        for name in mixture.targets
+        name: pc.list_element(keys, place).dictionary_encode(null_encoding="encode")
+        for place, name in enumerate(mixture.targets)
     }
     categories = {name: column.dictionary.to_pylist() for name, column in coded.items()}
     codes = {name: column.indices.to_numpy() for name, column in coded.items()}
     available = {name: np.bincount(code, tokens) for name, code in codes.items()}
-    factors = _rake(tokens, codes, _wanted_tokens(categories, available, mixture))
-    return {name: dict(zip(categories[name], factors[name].tolist())) for name in factors}
-
-
-def _cells(docs: DataFrame, mixture: Mixture) -> pa.Table:
-    """The tokens of each combination of categories, with null for those that are pooled."""
-    names, tokens = list(mixture.targets), F.sum("n_tokens").alias("n_tokens")
-    with Scratch(docs.sparkSession) as scratch:
-        cells = docs.where("n_tokens > 0").groupBy(*map(_category, names)).agg(tokens)
-        cells = scratch.table(cells.toDF(*names, "n_tokens"))
-        least_tokens = mixture.least_share * (cells.agg(tokens).first()[0] or 0)
-        marginals = cells.unpivot("n_tokens", names, "name", "category").groupBy("name", "category")
-        large = marginals.agg(tokens).where(F.col("n_tokens") >= least_tokens).collect()
-        for name, target in mixture.targets.items():
-            own = [row.category for row in large if row.name == name]
-            is_apart = F.col(name).isin(list(target) if isinstance(target, Mapping) else own)
-            cells = cells.withColumn(name, F.when(is_apart, F.col(name)))
-        pooled = cells.groupBy(*names).agg(tokens).toArrow()
-    return pooled.sort_by([(name, "ascending") for name in names])
+    exponents, error = _rake(tokens, codes, _wanted_tokens(categories, available, mixture))
+    raked = pa.table({"cell": keys, "exponent": exponents})
+    return cells.sparkSession.createDataFrame(raked), error
 
 
 def _wanted_tokens(
@@ -126,6 +133,7 @@ def _wanted_tokens(
         budget = min(budget, mixture.token_share * available[name].sum())
         if isinstance(target, Mapping):
             weights = np.array([target.get(category, 0.0) for category in categories[name]])
+            weights = weights * (available[name] > 0)
             shares[name] = weights / (weights.sum() or 1)
             affordable = available[name][weights > 0] / shares[name][weights > 0]
             budget = min(budget, min(affordable, default=0))
@@ -137,34 +145,100 @@ def _wanted_tokens(
 
 def _flattened(available: np.ndarray, exponent: float, budget: float) -> np.ndarray:
     """Share out a budget by a power of what is available. What one cannot give, the others do."""
-    weights, wanted = available**exponent, np.zeros(len(available))
-    order = np.argsort(available / weights)
-    for place, category in enumerate(order):
-        due = (budget - wanted.sum()) * weights[category] / weights[order[place:]].sum()
-        wanted[category] = min(due, available[category])
-    return wanted
+    weights = np.power(available, exponent, out=np.zeros(len(available)), where=available > 0)
+    level = 0.0
+    while (has_more := available > level * weights).any():
+        raised = (budget - available[~has_more].sum()) / weights[has_more].sum()
+        if raised <= level:
+            break
+        level = raised
+    return np.minimum(available, level * weights)
 
 
 def _rake(
     tokens: np.ndarray, codes: dict[str, np.ndarray], wanted: dict[str, np.ndarray]
-) -> dict[str, np.ndarray]:
-    factors = {name: np.zeros(len(target)) for name, target in wanted.items()}
-    tiny = np.finfo(float).tiny
+) -> tuple[np.ndarray, float]:
+    exponents = np.zeros(len(tokens))
     for _ in range(MOST_SWEEPS):
         error = 0.0
         for name, target in wanted.items():
-            exponents = sum(factors[other][code] for other, code in codes.items())
             reached = np.bincount(codes[name], tokens * np.exp(np.minimum(exponents, 0)))
-            factors[name] += np.log(np.maximum(target, tiny)) - np.log(np.maximum(reached, tiny))
+            steps = np.log(np.maximum(target, TINY)) - np.log(np.maximum(reached, TINY))
+            exponents += steps[codes[name]]
             error = max(error, np.abs(reached - target).max() / max(target.sum(), 1))
         if error <= TOLERANCE:
-            return factors
-    log.warning("Not all targets can hold at once: one is off by %.2g of the sample.", error)
-    return factors
+            break
+    return exponents, error
+
+
+def _rake_in_spark(
+    cells: DataFrame, total: float, mixture: Mixture, scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """What ``_rake_on_driver`` gives, with cells, targets and factors all kept as tables."""
+    wanted = _wanted_tables(cells, total, mixture, scratch)
+    raked = scratch.table(cells.withColumn("exponent", F.lit(0.0)))
+    reached = F.sum(F.col("tokens") * F.exp(F.least("exponent", F.lit(0.0)))).alias("reached")
+    step = F.log(F.greatest("wanted", F.lit(TINY))) - F.log(F.greatest("reached", F.lit(TINY)))
+    miss = F.expr("max(abs(reached - wanted)) / greatest(sum(wanted), 1)")
+    for _ in range(MOST_SWEEPS):
+        error = 0.0
+        for place, target in enumerate(wanted):
+            rows = raked.withColumn("category", _category_at(place))
+            margins = scratch.table(rows.groupBy("category").agg(reached).join(target, "category"))
+            error = max(error, margins.agg(miss).first()[0])
+            rows = join_skewed(rows, margins, "category", salt_by="cell")
+            rows = rows.withColumn("exponent", F.col("exponent") + step)
+            raked = scratch.replace(raked, rows.select(raked.columns))
+            scratch.release(margins)
+        if error <= TOLERANCE:
+            break
+    return raked, error
+
+
+def _wanted_tables(
+    cells: DataFrame, total: float, mixture: Mixture, scratch: Scratch
+) -> list[DataFrame]:
+    """For each target, every ``category`` with its ``wanted`` tokens."""
+    available, weight = F.col("available"), F.col("weight")
+    tables, budget = [], mixture.token_share * total
+    for place, target in enumerate(mixture.targets.values()):
+        rows = cells.groupBy(_category_at(place).alias("category"))
+        rows = rows.agg(F.sum("tokens").alias("available"))
+        own = F.when(available > 0, _weight(target))
+        tables.append(scratch.table(rows.withColumn("weight", F.zeroifnull(own))))
+        if isinstance(target, Mapping):
+            affordable = F.min(F.try_divide(available, weight)) * F.sum(weight)
+            budget = min(budget, tables[-1].agg(affordable).first()[0] or 0.0)
+    return [_shared_out(table, budget) for table in tables]
+
+
+def _weight(target: Mapping[str, float] | float) -> Column:
+    if not isinstance(target, Mapping):
+        return F.pow("available", float(target))
+    names = F.array(*(F.array(F.lit(name).cast("string")) for name in target))
+    weights = F.map_from_arrays(names, F.array(*(F.lit(float(each)) for each in target.values())))
+    return F.try_element_at(weights.cast("map<array<string>,double>"), F.col("category"))
+
+
+def _shared_out(categories: DataFrame, budget: float) -> DataFrame:
+    """Share out a budget by ``weight``. What one category cannot give, the others do."""
+    available, weight, level = F.col("available"), F.col("weight"), 0.0
+    while True:
+        has_more = available > level * weight
+        left = budget - F.zeroifnull(F.sum(F.when(~has_more, available)))
+        (raised,) = categories.agg(F.try_divide(left, F.sum(F.when(has_more, weight)))).first()
+        if raised is None or raised <= level:
+            return categories.select("category", F.least(available, level * weight).alias("wanted"))
+        level = raised
+
+
+def _cell(mixture: Mixture) -> Column:
+    return F.array(*(F.col(name).cast("string") for name in mixture.targets)).cast("array<string>")
 
 
-def _category(name: str) -> Column:
-    return F.col(name).cast("string")
+def _category_at(place: int) -> Column:
+    """One category of a ``cell``. It stays in an array, where null joins like any other value."""
+    return F.slice("cell", place + 1, 1)
 
 
 def _tokens_and_topic(texts: pa.Array, topics: int) -> pa.StructArray:

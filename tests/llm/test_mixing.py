@@ -5,6 +5,7 @@ import random
 import pandas as pd
 import pytest
 
+from firmatlas.llm import mixing
 from firmatlas.llm.mixing import Mixture, mix_documents, with_tokens_and_topic
 from tests.llm.corpus import ODD_ROWS, documents, words_of
 from tests.support import assert_same_rows
@@ -88,3 +89,24 @@ def test_every_odd_row_gets_a_probability(spark):
 def test_a_filter_does_not_make_spark_read_the_texts_twice(spark, capsys):
     with_tokens_and_topic(documents(spark, ODD_ROWS)).where("n_tokens > 0").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_each_of_many_small_sources_has_its_own_target(spark):
+    sizes = {"hot": 100_000} | {f"small{n}": 100 + 200 * (n % 2) for n in range(1000)}
+    table = pd.DataFrame({"doc_id": range(1001), "source": [*sizes], "n_tokens": sizes.values()})
+    rows = mixed(spark.createDataFrame(table), Mixture({"source": 0.5}, token_share=0.25))
+    total = sum(size**0.5 for size in sizes.values())
+    expected = {source: size**0.5 / total for source, size in sizes.items()}
+    assert shares(rows, "source", "expected") == pytest.approx(expected)
+
+
+def test_raking_in_spark_gives_the_probabilities_of_the_driver(spark, monkeypatch):
+    sizes = [("web", 900), ("books", 300), (None, 10), ("blank", 0)]
+    rows = [(source, lang, size) for source, size in sizes for lang in ("en", "pt")]
+    docs = spark.createDataFrame(
+        [(n, *row) for n, row in enumerate(rows)], ["doc_id", "source", "lang", "n_tokens"]
+    )
+    mixture = Mixture({"source": 0.5, "lang": {"en": 1, "pt": 1, "absent": 3}})
+    expected = mixed(docs, mixture).probability.tolist()
+    monkeypatch.setattr(mixing, "MOST_DRIVER_CELLS", 0)
+    assert mixed(docs, mixture).probability.tolist() == pytest.approx(expected)
