@@ -15,6 +15,7 @@ third of a text. Edits elsewhere leave those alone. They find changed words and
 often miss a copy with typos all over, in much more than one character of twenty.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -35,8 +36,9 @@ from firmatlas.llm.batches import (
     text_function,
     whole_text,
 )
+from firmatlas.llm.edit_bounds import pairs_within_bounds
 from firmatlas.llm.linking import group_documents
-from firmatlas.llm.words import chained, permutations, random_bits, scrambled, spaced_words
+from firmatlas.llm.words import chained, permutations, random_bits, scrambled
 
 # One walk can take long to meet again, so the best of several counts.
 WALKS = 6
@@ -53,6 +55,8 @@ MOST_SLAB_ROWS, LONGEST_STAY = 4096, 15
 ANCHORED_BANDS, ANCHORS_PER_BAND, ANCHOR_CHARACTERS = 48, 3, 12
 # The exact test looks whether it can stop after this many characters.
 COLUMNS_AT_ONCE = 128
+# Most copies are proved to be such by their unchanged blocks of this many characters.
+BLOCK_CHARACTERS = 8
 
 
 @dataclass(frozen=True)
@@ -85,10 +89,10 @@ class EditLikeness:
             keys=as_lists(keys[is_needed], bounds_of(is_needed.sum(1))),
         )
 
-    def items(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words, edits = spaced_words(texts), self.most_edits(pc.utf8_length(texts).to_numpy())
-        # An edit changes three words at most: it splits one into two, or joins two into one.
-        return words.hashes, words.bounds, 3 * edits / 2
+    def plausible_pairs(
+        self, texts: pa.Array, probes: np.ndarray, targets: np.ndarray, group: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        return pairs_within_bounds(texts, probes, targets, group, self.most_edits)
 
     def bucket_keys(self, shared_keys: Column) -> None:
         return None
@@ -123,7 +127,7 @@ def find_edited_copies(docs: DataFrame, likeness: EditLikeness = EditLikeness())
     Every link is verified on the whole texts. A null or empty text links with nothing.
     ``group_documents`` says what becomes of null and repeated ids.
     """
-    return group_documents(docs, likeness).drop("size")
+    return group_documents(docs, likeness, PIECE_BYTES).drop("size")
 
 
 def fingerprint_bytes(texts: pa.Array) -> np.ndarray:
@@ -174,6 +178,8 @@ def within_edits(a: str, b: str, most: int) -> bool:
     gap = len(a) - len(b)
     if gap > most:
         return False
+    if _blocks_line_up(a, b, most):
+        return True
     same = _common_start(a, b)
     a, b, spare = _code_points(a[same:]), b[same:], (most - gap) // 2
     top = rises = falls = first = last = end = 0
@@ -190,6 +196,23 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return distance <= most
 
 
+def _blocks_line_up(a: str, b: str, most: int) -> bool:
+    """Whether so few edits can rewrite all but the blocks of one text that the other has in turn.
+
+    That is one way to edit, and not always the shortest, so only a yes is final.
+    """
+    edits = a_done = b_done = 0
+    for start in range(0, len(b), BLOCK_CHARACTERS):
+        block, skipped = b[start : start + BLOCK_CHARACTERS], start - b_done
+        if edits + skipped > most:
+            return False
+        place = a.find(block, a_done, a_done + 3 * skipped + len(block))
+        if place >= 0:
+            edits += max(place - a_done, skipped)
+            a_done, b_done = place + len(block), start + len(block)
+    return edits + max(len(a) - a_done, len(b) - b_done) <= most
+
+
 def _advance(rises: int, falls: int, rows: np.ndarray, columns: str) -> tuple[int, int]:
     signs, every = "".join(set(columns)), (1 << len(rows)) - 1
     packed = np.packbits(_code_points(signs)[:, None] == rows, axis=1, bitorder="little")

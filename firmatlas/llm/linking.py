@@ -7,10 +7,11 @@ No link between two documents that share a bucket is lost:
    That is linear work, and joins up most of a group of near copies, however large.
 3. A pair within one group can add nothing any more. So all buckets with the same largest group
    become one site, whose outsiders are held against all its members, in tiles of bounded size.
-   Parity bitmaps rule out most of those pairs for certain. The rest are verified in the tile, which
+   Cheap bounds rule out most of those pairs for certain. The rest are verified in the tile, which
    returns only the links that join two groups.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import Protocol
@@ -47,10 +48,12 @@ class Likeness(Protocol):
         one links with nothing. Likely links share ``keys``. The ``size`` is only reported.
         """
 
-    def items(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of each text's items, their bounds, and each text's slack.
+    def plausible_pairs(
+        self, texts: pa.Array, probes: np.ndarray, targets: np.ndarray, group: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Pairs of a probe and a target, by their numbers, among which are all that are linked.
 
-        Linked texts differ in no more items than their two slacks add up to.
+        Pairs within a ``group`` may be left out. Groups are joined in place as pairs are taken.
         """
 
     def bucket_keys(self, shared_keys: Column) -> Column | None:
@@ -60,17 +63,35 @@ class Likeness(Protocol):
         """The exact test for pairs of texts."""
 
 
-def group_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
+class SetLikeness(ABC):
+    """A likeness of sets of items, most of whose pairs parity bitmaps can rule out."""
+
+    @abstractmethod
+    def items(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of each text's items, their bounds, and each text's slack.
+
+        Linked texts differ in no more items than their two slacks add up to.
+        """
+
+    def plausible_pairs(
+        self, texts: pa.Array, probes: np.ndarray, targets: np.ndarray, group: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        return _plausible_pairs(probes, targets, *self.items(texts))
+
+
+def group_documents(
+    docs: DataFrame, likeness: Likeness, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """For each row: ``doc_id``, the ``size`` of its sketch, ``component_id`` and ``kept``.
 
     A component is named after its smallest id, and that document is kept. Rows that share an id are
     versions of one document, which has the links of them all. A row without an id links with
-    nothing, has no component and is kept.
+    nothing, has no component and is kept. About ``piece_bytes`` of text are sketched at once.
     """
     texts = docs.select("doc_id", whole_text().alias("text")).select(row_hash().alias("node"), "*")
     with Scratch(docs.sparkSession) as scratch:
-        sketched = with_fields(texts, text_function(likeness.sketches, SKETCH)("text"))
-        sketches = scratch.table(sketched.drop("text"))
+        sketch = text_function(likeness.sketches, SKETCH, piece_bytes)("text")
+        sketches = scratch.table(with_fields(texts, sketch).drop("text"))
         originals, copy_links = _collapse_copies(sketches, scratch)
         members = _bucket_members(originals, likeness, scratch)
 
@@ -207,8 +228,9 @@ def _tiles(residents: DataFrame) -> GroupedData:
 def _joining_links(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Verify a tile's plausible pairs, but none whose groups an earlier link has joined."""
     texts, group = tile["text"].combine_chunks(), tile["group"].to_numpy().copy()
+    probes, targets = np.flatnonzero(tile["is_probe"]), np.flatnonzero(tile["is_target"])
     links = []
-    for a, b in _plausible_pairs(tile, *likeness.items(texts)):
+    for a, b in likeness.plausible_pairs(texts, probes, targets, group):
         if group[a] != group[b] and likeness.are_linked(texts[a : a + 1], texts[b : b + 1])[0]:
             group[group == group[a]] = group[b]
             links.append((a, b))
@@ -217,11 +239,14 @@ def _joining_links(tile: pa.Table, likeness: Likeness) -> pa.Table:
 
 
 def _plausible_pairs(
-    tile: pa.Table, hashes: np.ndarray, bounds: np.ndarray, slack: np.ndarray
+    probes: np.ndarray,
+    targets: np.ndarray,
+    hashes: np.ndarray,
+    bounds: np.ndarray,
+    slack: np.ndarray,
 ) -> Iterator[tuple[int, int]]:
     """The probes and targets whose sizes and bitmaps allow a link, the likeliest first."""
     bitmaps, sizes = ParityBitmaps(hashes, bounds), np.diff(bounds)
-    probes, targets = np.flatnonzero(tile["is_probe"]), np.flatnonzero(tile["is_target"])
     for run in runs_of(len(targets) * (bitmaps.widths[probes] + 4), WORDS_AT_ONCE):
         a, b = np.repeat(probes[run], len(targets)), np.tile(targets, len(probes[run]))
         is_open = (a != b) & (abs(sizes[a] - sizes[b]) <= slack[a] + slack[b])

@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import as_lists, as_structs, bounds_of, distinct
-from firmatlas.llm.linking import group_documents, one_of_each_group
+from firmatlas.llm.linking import SetLikeness, group_documents, one_of_each_group
 from firmatlas.llm.words import chained, permutations, scrambled, shingles, spaced_words
 
 ROUNDING_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
-class ShingleLikeness:
+class ShingleLikeness(SetLikeness):
     """Texts are linked if their sets of word shingles overlap enough.
 
     Attributes:

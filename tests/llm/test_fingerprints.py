@@ -6,10 +6,11 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firmatlas.llm import fingerprints
+from firmatlas.llm import edit_bounds, fingerprints, linking
 from firmatlas.llm.fingerprints import (
     SAMPLES,
     WALKS,
@@ -131,3 +132,52 @@ def test_copies_with_changed_words_or_an_added_passage_are_linked(spark):
     assert_same_rows(found, [(n, n % len(texts), n < len(texts)) for n in range(2 * len(texts))])
     pairs = documents(spark, enumerate(texts), other=others).select(compared("text", "other"))
     assert all(row[0].is_copy == [True] for row in pairs.collect())
+
+
+def test_lining_up_unchanged_blocks_changes_no_answer(monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK_CHARACTERS", 3)
+    for seed in range(20):
+        one = prose(15, seed)
+        other = mistyped(one, seed, seed)
+        distance = edit_distance(one, other)
+        assert all(within_edits(one, other, most) == (distance <= most) for most in range(70))
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefg é\0🙂", "".join(map(chr, range(256, 900)))])
+def test_the_bounds_rule_out_no_pair_within_reach(monkeypatch, alphabet):
+    monkeypatch.setattr(edit_bounds, "LEAST_PAIRS_IN_STEP", 1)
+    monkeypatch.setattr(edit_bounds, "WORDS_AT_ONCE", 200)
+    chance, texts = random.Random(0), []
+    for length in (5, 60, 64, 128, 150, 700, 1100):
+        text = "".join(chance.choices(alphabet, k=length))
+        texts += [mistyped(text, length * n // 40, n) for n in range(12)]
+        texts += [text[cut:] + text[:cut] for cut in (length // 10, length // 10 + 1)]
+        texts += ["§" * (length // 5 + n) + text for n in (0, 1)]
+    every = np.arange(len(texts))
+    found = EditLikeness().plausible_pairs(pa.array(texts), every, every, every)
+    found = sorted(tuple(sorted(pair)) for pair in found)
+    linked = [
+        (a, b)
+        for (a, one), (b, other) in itertools.combinations(enumerate(texts), 2)
+        if within_edits(one, other, min(len(one), len(other)) // 5)
+    ]
+    assert set(found) >= set(linked)
+    assert found == linked or len(alphabet) >= edit_bounds.CLASSES
+
+
+@pytest.mark.parametrize("template", ["{own} {own} {own} {own}", "{stock} {own}"])
+def test_a_bucket_of_unlike_texts_is_not_verified_pair_by_pair(monkeypatch, template):
+    texts = [template.format(stock=prose(30, "stock"), own=prose(30, n)) for n in range(150)]
+    texts += [mistyped(text, len(text) // 6, n) for n, text in enumerate(texts[:5])]
+    ids, every = range(len(texts)), [True] * len(texts)
+    tile = {"doc_id": ids, "group": ids, "text": texts, "is_probe": every, "is_target": every}
+    verified = []
+
+    def counted(one: str, other: str, most: int) -> bool:
+        verified.append(most)
+        return within_edits(one, other, most)
+
+    monkeypatch.setattr(fingerprints, "within_edits", counted)
+    links = linking._joining_links(pa.table(tile), EditLikeness()).to_pylist()
+    assert sorted(sorted(link.values()) for link in links) == [[n, 150 + n] for n in range(5)]
+    assert len(verified) < len(texts)
