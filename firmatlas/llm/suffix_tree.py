@@ -8,6 +8,9 @@ differently after it. A token is scored by the longest suffix of its past that t
 The tree is counted, tested and kept in tables, so it grows with the texts. Only its frequent part
 travels to the texts. The gains along a path of the tree add up, so the rest is a table of what each
 rare run of tokens adds to a score. It is joined, as the rare words of the vocabulary are.
+
+The runs of a text take several times its own room. So they are counted and looked up in passes,
+each of which frees its disk space before the next begins, and they are shuffled in bundles.
 """
 
 import itertools
@@ -19,6 +22,7 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +32,19 @@ from firmatlas.llm.batches import (
     bounds_of,
     in_pieces,
     places,
+    release_memory,
     sums,
     tally,
     text_function,
     whole_text,
 )
 from firmatlas.llm.bloom import BloomFilter
-from firmatlas.llm.frames import with_fields
+from firmatlas.llm.bundles import bundle_schema, bundled, shard_count, unbundled
+from firmatlas.llm.frames import row_hash, with_fields
 from firmatlas.llm.words import spaced_words
 from firmatlas.operators.joins import join_skewed
-from firmatlas.workspace import Scratch, materialize
+from firmatlas.sizing import input_bytes
+from firmatlas.workspace import Scratch, materialize, short_lived_shuffles
 
 # The token that ends a text. It is also the context of the first word.
 END = 1
@@ -48,6 +55,10 @@ ROOT_SMOOTHING = 0.5
 # A task counts this many keys together before it hands the counts to Spark.
 KEYS_AT_ONCE = 1 << 20
 COUNTS_PER_BATCH = 1 << 17
+# A pass counts a share of one level's runs, or looks up those of all levels for a share of texts.
+COUNTING_PASSES, SCORING_PASSES = 2, 4
+# Small inputs take fewer passes, of about this much each.
+LEAST_PASS_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -152,12 +163,13 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
-    """Learn from the whole ``text`` of every row, in one pass for the root and one for each level.
+    """Learn from the whole ``text`` of every row, first the root and then level by level.
 
     A null text is empty, and a repeated row counts each time. Without rows, all tokens are unknown.
     """
     texts = docs.select(whole_text().alias("text"))
-    vocabulary = materialize(_counted(texts, _token_keys, "key"))
+    with short_lived_shuffles(docs.sparkSession):
+        vocabulary = materialize(_token_counts(texts))
     total, size = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     is_repeated = F.col("count") >= settings.least_count
     least_shipped = max(settings.least_count, math.ceil(settings.shipped_share * total))
@@ -167,12 +179,13 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings())
     runs = vocabulary.where(is_repeated).withColumn("probability", at_root)
     root, word = F.lit(ROOT).cast("bigint"), F.col("key")
     runs = runs.withColumns({"context": root, "suffix": root, "token": word, "oldest": word})
-    with Scratch(docs.sparkSession) as scratch:
+    with short_lived_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         levels = []
         for depth in range(1, settings.depth + 1):
             keys = partial(_next_token_keys, BloomFilter.of(runs), depth)
-            pairs = scratch.table(_counted(texts, keys, "context", "token").where(is_repeated))
-            runs = scratch.replace(pairs, _estimated(pairs, runs, settings))
+            pairs = [*map(scratch.table, _repeated_pairs(texts, keys, total, settings.least_count))]
+            runs = scratch.table(_estimated(reduce(DataFrame.union, pairs), runs, settings))
+            scratch.release(*pairs)
             levels.append((scratch.table(_tested(runs, total, settings)), runs))
         nodes, predictions = _retained(docs.sparkSession, levels, scratch)
 
@@ -195,28 +208,73 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     joined = BloomFilter.of(model.rare_gains)
     scores = partial(model.tree.partial_scores, joined=joined, depth=model.depth)
-    scored = with_fields(docs.select("doc_id", "text"), text_function(scores, result)("text"))
-    entries = model.vocabulary.unionByName(model.rare_gains, allowMissingColumns=True)
+    fields, passes = text_function(scores, result)("text"), _passes(docs, SCORING_PASSES)
+    words = model.vocabulary.selectExpr("key", "count", "0D AS gain")
+    entries = words.union(model.rare_gains.selectExpr("key", "0L", "gain"))
+    n_entries = entries.count()
     unknown = math.log10(ROOT_SMOOTHING / _root_mass(model.train_tokens, model.distinct_tokens))
-    with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.table(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
-        found = join_skewed(rows.select("row", F.inline("rare")), entries, "key", salt_by="row")
-        times = F.col("times")
-        rare = found.groupBy("row").agg(
-            F.sum(F.when(F.isnotnull("count"), times)).alias("known"),
-            F.sum(times * F.log10(1 + F.col("count") / ROOT_SMOOTHING)).alias("gain"),
-            F.sum(times * F.col("gain")).alias("rare_gain"),
-        )
-        base = F.col("n_tokens") * unknown + F.col("root_gain") + F.zeroifnull("gain")
-        return materialize(
-            rows.join(rare, "row", "left").select(
+    base = F.col("n_tokens") * unknown + F.col("root_gain") + F.zeroifnull("gain")
+    with short_lived_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+        parts = []
+        for part in range(passes):
+            own = docs.select("doc_id", "text").where(F.pmod(row_hash(), F.lit(passes)) == part)
+            added = {"row": F.monotonically_increasing_id(), "lookups": F.size("rare")}
+            rows = scratch.table(with_fields(own, fields).drop("text").withColumns(added))
+            scored = rows.join(_rare_sums(rows, entries, n_entries), "row", "left").select(
                 "doc_id",
                 "n_tokens",
                 (F.col("n_known") + F.zeroifnull("known")).alias("n_known"),
                 base.alias("base_score"),
                 (base + F.col("tree_gain") + F.zeroifnull("rare_gain")).alias("score"),
             )
-        )
+            parts.append(scratch.replace(rows, scored))
+        return materialize(reduce(DataFrame.union, parts))
+
+
+def _passes(docs: DataFrame, most: int) -> int:
+    return min(1 + input_bytes(docs) // LEAST_PASS_BYTES, most)
+
+
+def _rare_sums(rows: DataFrame, entries: DataFrame, n_entries: int) -> DataFrame:
+    """By ``row``: its ``known`` rare words, their ``gain``, and the ``rare_gain`` of its runs."""
+    (n_lookups,) = rows.agg(F.zeroifnull(F.sum("lookups"))).first()
+    shards = shard_count(rows.sparkSession, n_lookups + n_entries)
+    asked = bundle_schema(key="bigint", times="int", row="bigint")
+    held = bundle_schema(key="bigint", count="bigint", gain="double")
+    lookups = rows.select("row", "rare").mapInArrow(partial(_bundle_lookups, shards), asked)
+    entries = entries.mapInArrow(partial(_bundle_entries, shards), held)
+    by_shard = lookups.groupBy("shard").cogroup(entries.groupBy("shard"))
+    found = by_shard.applyInArrow(_look_up, "row long, known long, gain double, rare_gain double")
+    return found.groupBy("row").agg(*(F.sum(name).alias(name) for name in found.columns[1:]))
+
+
+def _bundle_lookups(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, times = batch["rare"].flatten().flatten()
+        row = np.repeat(batch["row"].to_numpy(), pc.list_value_length(batch["rare"]).to_numpy())
+        yield bundled(pa.table({"key": keys, "times": times, "row": row}), keys.to_numpy(), shards)
+    release_memory()
+
+
+def _bundle_entries(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entries in _gathered(pa.table(batch) for batch in batches):
+        yield bundled(entries, entries["key"].to_numpy(), shards)
+    release_memory()
+
+
+def _look_up(lookups: pa.Table, entries: pa.Table) -> pa.Table:
+    """What the entries of one shard add to each row that asks for some."""
+    # A rare word has two entries if it is also a context.
+    lookups, entries = unbundled(lookups), _summed(unbundled(entries), "key")
+    place = pc.index_in(lookups["key"], entries["key"])
+    lookups, entries = lookups.filter(place.is_valid()), entries.take(place.drop_null())
+    times, counts = lookups["times"].to_numpy().astype(np.int64), entries["count"].to_numpy()
+    added = {
+        "known": times * (counts > 0),
+        "gain": times * np.log10(1 + counts / ROOT_SMOOTHING),
+        "rare_gain": times * entries["gain"].to_numpy(),
+    }
+    return _summed(pa.table({"row": lookups["row"], **added}), "row")
 
 
 def _root_mass(total: int, size: int) -> float:
@@ -333,36 +391,74 @@ def _token_keys(texts: pa.Array) -> pa.Table:
     return pa.table({"key": _tokens(texts)[0]})
 
 
-def _next_token_keys(repeated: BloomFilter, depth: int, texts: pa.Array) -> pa.Table:
-    """Each token with its context of this depth, unless a shorter run in them is too rare."""
+def _next_token_keys(
+    repeated: BloomFilter, depth: int, part: int, parts: int, texts: pa.Array
+) -> pa.Table:
+    """One part of the tokens with their contexts, unless a shorter run in them is too rare."""
     tokens, bounds = _tokens(texts)
-    *_, (contexts, _, is_inside) = itertools.islice(_runs(tokens, bounds), depth)
-    may_repeat = repeated.may_hold(contexts)
-    is_wanted = is_inside & may_repeat & np.roll(may_repeat, -1)
-    return pa.table({"context": contexts[is_wanted], "token": tokens[is_wanted]})
+    *_, (contexts, keys, is_inside) = itertools.islice(_runs(tokens, bounds), depth)
+    wanted = np.flatnonzero(is_inside & (keys.astype(np.uint16) % parts == part))
+    for ahead in (0, 1):
+        wanted = wanted[repeated.may_hold(contexts.take(wanted + ahead, mode="wrap"))]
+    return pa.table({"context": contexts[wanted], "token": tokens[wanted]})
+
+
+def _token_counts(texts: DataFrame) -> DataFrame:
+    """Each token's ``key`` with its ``count``."""
+
+    def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counted in _count_keys(_token_keys, batches):
+            yield from counted.to_batches(COUNTS_PER_BATCH)
+
+    partial_counts = texts.mapInArrow(counts, "key bigint, count bigint")
+    return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
+
 
+def _repeated_pairs(
+    texts: DataFrame, keys_of: Callable[[int, int, pa.Array], pa.Table], total: int, least: int
+) -> Iterator[DataFrame]:
+    """Pass by pass, each ``context`` and ``token`` whose ``count`` over all texts is enough."""
+    passes = _passes(texts, COUNTING_PASSES)
+    shards = shard_count(texts.sparkSession, total // passes)
 
-def _counted(texts: DataFrame, keys_of: Callable[[pa.Array], pa.Table], *names: str) -> DataFrame:
-    """Each row of keys that the texts give, with its ``count``."""
-    schema = ", ".join(f"{name} bigint" for name in (*names, "count"))
-    partial_counts = texts.mapInArrow(partial(_count_keys, keys_of), schema)
-    return partial_counts.groupBy(*names).agg(F.sum("count").alias("count"))
+    def counts(part: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in _count_keys(partial(keys_of, part, passes), batches):
+            yield bundled(pairs, pairs["context"].to_numpy() + pairs["token"].to_numpy(), shards)
+
+    def repeated(shard: pa.Table) -> pa.Table:
+        pairs = _summed(unbundled(shard), "context", "token")
+        return pairs.filter(pc.greater_equal(pairs["count"], least))
+
+    schema = bundle_schema(context="bigint", token="bigint", count="bigint")
+    for part in range(passes):
+        by_shard = texts.mapInArrow(partial(counts, part), schema).groupBy("shard")
+        yield by_shard.applyInArrow(repeated, "context bigint, token bigint, count bigint")
 
 
 def _count_keys(
     keys_of: Callable[[pa.Array], pa.Table], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def counts(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        names = tables[0].column_names
-        groups = pa.concat_tables(tables).group_by(names, use_threads=False)
-        counted = groups.aggregate([([], "count_all")]).select([*names, "count_all"])
-        return counted.rename_columns([*names, "count"]).to_batches(COUNTS_PER_BATCH)
+) -> Iterator[pa.Table]:
+    """Rows of keys with their ``count`` in one stretch of the texts after the other."""
+    for keys in _gathered(keys_of(piece["text"]) for piece in in_pieces(batches)):
+        names = keys.column_names
+        counted = keys.group_by(names, use_threads=False).aggregate([([], "count_all")])
+        yield counted.select([*names, "count_all"]).rename_columns([*names, "count"])
+
 
+def _gathered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
     waiting = []
-    for piece in in_pieces(batches):
-        waiting.append(keys_of(piece["text"]))
+    for table in tables:
+        waiting.append(table)
         if sum(map(len, waiting)) >= KEYS_AT_ONCE:
-            yield from counts(waiting)
+            yield pa.concat_tables(waiting)
             waiting = []
     if waiting:
-        yield from counts(waiting)
+        yield pa.concat_tables(waiting)
+
+
+def _summed(rows: pa.Table, *keys: str) -> pa.Table:
+    """By its first columns, the ``keys``, the sums of a table's others."""
+    values = rows.column_names[len(keys) :]
+    totals = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in values])
+    totals = totals.select([*keys, *(f"{name}_sum" for name in values)])
+    return totals.rename_columns(rows.column_names)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmatlas.sizing import fits_broadcast
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +105,22 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         _remove(spark, path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In this block, Spark drops a query's shuffle files when it ends, unless the session objects.
+
+    Otherwise they pile up until the driver happens to collect its garbage.
+    """
+    is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 class Scratch:
     """The intermediate tables of one computation. Those that are left go when its block ends."""
 

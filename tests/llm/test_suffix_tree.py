@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from firmatlas.llm import bloom, suffix_tree
+from firmatlas.llm import bloom, bundles, suffix_tree
 from firmatlas.llm.suffix_tree import TreeSettings, fit_language_model, score_texts
+from firmatlas.workspace import SHUFFLE_CLEANUP_SETTING, Scratch
 from tests.llm.corpus import ODD_ROWS, documents, words_of
 
 END = b""
@@ -136,3 +137,24 @@ def test_a_rare_context_is_retained_however_much_other_text_there_is(spark):
     docs = documents(spark, enumerate(["x hong kong x", "x kong hong x"]))
     seen, swapped = sorted(score_texts(docs, model).collect())
     assert seen.score > swapped.score + 4
+
+
+def test_passes_hold_a_share_of_the_lookups_at_a_time_and_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "LEAST_PASS_BYTES", 1)
+    monkeypatch.setattr(bundles, "MOST_SHARD_ROWS", 300)
+    write, held, cleanups = Scratch.table, [], set()
+
+    def watched(scratch, rows):
+        table = write(scratch, rows)
+        held.append(sum(each.count() for each in scratch._paths if "rare" in each.columns))
+        cleanups.add(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        return table
+
+    monkeypatch.setattr(Scratch, "table", watched)
+    settings = TreeSettings(divergence=0.1, shipped_share=0.03)
+    texts = [*map(story, range(250, 350)), "unseen big cat sun", "", None]
+    model = fit_language_model(documents(spark, TRAINING), settings)
+    rows = sorted(score_texts(documents(spark, enumerate(texts)), model).collect())
+    assert [row.score for row in rows] == pytest.approx(plain_scores(texts, settings))
+    assert 0 < max(held) < len(texts) / 2
+    assert cleanups == {"true"} and spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
