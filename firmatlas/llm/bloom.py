@@ -22,7 +22,7 @@ class BloomFilter:
     def of(cls, rows: DataFrame) -> Self:
         """The filter of every ``key`` in a stored table."""
         words = np.zeros(min(1 + rows.count() // KEYS_PER_WORD, MOST_WORDS), np.int64)
-        place = F.pmod(F.shiftright("key", 18), F.lit(len(words))).alias("place")
+        place = F.shiftright(F.shiftrightunsigned("key", 32) * len(words), 32).alias("place")
         bits = F.expr(" | ".join(f"shiftleft(1L, int(key >> {n} & 63))" for n in (0, 6, 12)))
         filled = rows.groupBy(place).agg(F.bit_or(bits).alias("bits")).toArrow()
         words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
@@ -30,4 +30,5 @@ class BloomFilter:
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         bits = 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
-        return self.words[(keys >> 18) % len(self.words)] & bits == bits
+        place = (keys.view(np.uint64) >> 32).view(np.int64) * len(self.words) >> 32
+        return self.words.take(place) & bits == bits

@@ -1,19 +1,25 @@
-"""Shuffling very many narrow rows as few rows of arrays.
+"""Shuffling very many narrow rows as few rows of bytes.
 
 A row of two or three numbers costs a shuffle far more bytes and time than the numbers do. A bundle
-holds a batch's rows for one ``shard``, each column as an array, and Spark groups bundles by shard.
+holds a batch's rows for one ``shard``, and Spark groups bundles by shard. Each column is one binary
+value, which Spark copies whole, whereas it would convert an array number by number.
 """
 
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from firmatlas.llm.batches import as_lists, bounds_of
+from firmatlas.llm.batches import as_binaries, bounds_of, flat_bytes
 
 # A task holds one shard at a time. Smaller ones are made only to give all cores work.
 MOST_SHARD_ROWS, LEAST_SHARD_ROWS = 1 << 19, 1 << 15
 
+# The name and NumPy type of each column.
+Layout = Mapping[str, str]
+Columns = Sequence[np.ndarray]
+
 
 def shard_count(spark: SparkSession, rows: int) -> int:
     """How many shards to spread so many rows over."""
@@ -21,19 +27,31 @@ def shard_count(spark: SparkSession, rows: int) -> int:
     return 1 + max(rows // MOST_SHARD_ROWS, for_all_cores)
 
 
-def bundle_schema(**types: str) -> str:
-    return ", ".join(["shard bigint", *(f"{name} array<{kind}>" for name, kind in types.items())])
+def bundle_schema(layout: Layout) -> str:
+    return ", ".join(["shard bigint", *(f"{name} binary" for name in layout)])
 
 
-def bundled(rows: pa.Table, hashes: np.ndarray, shards: int) -> pa.RecordBatch:
+def bundled(layout: Layout, columns: Columns, hashes: np.ndarray, shards: int) -> pa.RecordBatch:
     """One bundle for each shard that the rows' ``hashes`` fall into. Rows keep their order."""
-    shard = ((hashes >> 32) % shards).astype(np.min_scalar_type(shards))
-    sizes, ordered = np.bincount(shard), rows.take(np.argsort(shard, kind="stable"))
+    shard = ((hashes.view(np.uint64) >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    sizes, order = np.bincount(shard), np.argsort(shard, kind="stable")
     used = np.flatnonzero(sizes)
-    lists = [as_lists(each.combine_chunks(), bounds_of(sizes[used])) for each in ordered.columns]
-    return pa.record_batch([pa.array(used), *lists], ["shard", *rows.column_names])
+    bounds = bounds_of(sizes[used])
+    values = [packed(each[order], kind, bounds) for each, kind in zip(columns, layout.values())]
+    return pa.record_batch([pa.array(used), *values], ["shard", *layout])
 
 
-def unbundled(bundles: pa.Table) -> pa.Table:
+def unbundled(layout: Layout, bundles: pa.Table) -> Columns:
     """The rows of all these bundles."""
-    return pa.table({name: pc.list_flatten(bundles[name]) for name in bundles.column_names[1:]})
+    return [unpacked(bundles[name].combine_chunks(), kind) for name, kind in layout.items()]
+
+
+def packed(numbers: np.ndarray, kind: str, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each stretch of the numbers as one binary value."""
+    numbers = np.ascontiguousarray(numbers, kind)
+    return as_binaries(numbers, bounds * numbers.itemsize)
+
+
+def unpacked(values: pa.Array, kind: str) -> np.ndarray:
+    """The numbers of all these binary values, end to end."""
+    return np.require(flat_bytes(values)[0].view(kind), requirements="A")

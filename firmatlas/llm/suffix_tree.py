@@ -17,31 +17,38 @@ import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import (
-    as_lists,
     as_structs,
     bounds_of,
     in_pieces,
     places,
     release_memory,
+    spans,
     sums,
     tally,
     text_function,
     whole_text,
 )
 from firmatlas.llm.bloom import BloomFilter
-from firmatlas.llm.bundles import bundle_schema, bundled, shard_count, unbundled
+from firmatlas.llm.bundles import (
+    Columns,
+    bundle_schema,
+    bundled,
+    packed,
+    shard_count,
+    unbundled,
+    unpacked,
+)
 from firmatlas.llm.frames import row_hash, with_fields
-from firmatlas.llm.words import spaced_words
+from firmatlas.llm.words import scrambled, spaced_words
 from firmatlas.operators.joins import join_skewed
 from firmatlas.sizing import input_bytes
 from firmatlas.workspace import Scratch, materialize, short_lived_shuffles
@@ -54,11 +61,17 @@ ROOT = 0
 ROOT_SMOOTHING = 0.5
 # A task counts this many keys together before it hands the counts to Spark.
 KEYS_AT_ONCE = 1 << 20
-COUNTS_PER_BATCH = 1 << 17
 # A pass counts a share of one level's runs, or looks up those of all levels for a share of texts.
 COUNTING_PASSES, SCORING_PASSES = 2, 4
 # Small inputs take fewer passes, of about this much each.
 LEAST_PASS_BYTES = 8 << 20
+# Until the tokens are counted, shards are sized as if each took this much text.
+BYTES_PER_TOKEN = 6
+
+_RUN_COUNTS = {"key": "<i8", "context": "<i8", "count": "<i4"}
+_LOOKUPS = {"key": "<i8", "times": "<i4", "row": "<i8"}
+_ENTRIES = {"key": "<i8", "count": "<i8", "gain": "<f8"}
+_SUMS = {"row": "<i8", "known": "<f8", "gain": "<f8", "rare_gain": "<f8"}
 
 
 @dataclass(frozen=True)
@@ -103,18 +116,28 @@ class SuffixTree:
     gains: np.ndarray
     other_gains: np.ndarray
 
+    @cached_property
+    def root_gains(self) -> np.ndarray:
+        """The log10 of how much likelier than an unknown token each frequent one is, and last 0."""
+        return np.append(np.log10(1 + self.counts / ROOT_SMOOTHING), 0)
+
+    @cached_property
+    def first_nodes(self) -> np.ndarray:
+        """The root's child for each frequent token, or 0, and last 0 for all other tokens."""
+        return np.append(self.edges.get_indexer(_paired(0, np.arange(len(self.tokens)))) + 1, 0)
+
     def descend(
         self, numbers: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Level by level, the positions whose past goes on in the tree, and the nodes reached."""
         past = places(bounds) + 1
-        positions, nodes, depth = np.arange(len(numbers)), np.zeros(len(numbers), np.int64), 1
-        while len(positions):
-            nodes = self.edges.get_indexer(_paired(nodes, numbers[positions - depth])) + 1
-            positions, nodes = positions[nodes > 0], nodes[nodes > 0]
+        positions, nodes, depth = np.arange(len(numbers)), np.roll(self.first_nodes[numbers], 1), 1
+        while len(reached := np.flatnonzero(nodes > 0)):
+            positions, nodes = positions[reached], nodes[reached]
             yield positions, nodes
-            goes_on = past[positions] > depth
-            positions, nodes, depth = positions[goes_on], nodes[goes_on], depth + 1
+            depth += 1
+            older = numbers.take(positions - depth, mode="wrap")
+            nodes = (self.edges.get_indexer(_paired(nodes, older)) + 1) * (past[positions] >= depth)
 
     def partial_scores(self, texts: pa.Array, joined: BloomFilter, depth: int) -> pa.StructArray:
         """All that this part knows about each text, and the rare words and runs to look up."""
@@ -124,23 +147,26 @@ class SuffixTree:
         gains = np.zeros(len(tokens))
         for positions, nodes in self.descend(numbers, bounds):
             found = self.predictions.get_indexer(_paired(nodes, numbers[positions]))
-            step = self.other_gains[nodes]
-            step[found >= 0] = self.gains[found[found >= 0]]
+            step, own = self.other_gains[nodes], np.flatnonzero(found >= 0)
+            step[own] = self.gains[found[own]]
             gains[positions] += step
         is_rare = numbers < 0
         n_rare = sums(is_rare, bounds)
-        lookups = [_tallied(tokens, is_rare, bounds)]
-        for _, keys, is_inside in itertools.islice(_runs(tokens, bounds), depth):
-            lookups.append(_tallied(keys, is_inside & joined.may_hold(keys), bounds))
-        by_text = np.arange(len(lookups) * len(texts)).reshape(len(lookups), -1).T.ravel()
-        rare = pa.concat_arrays(lookups).take(by_text)
-        root_gains = np.append(np.log10(1 + self.counts / ROOT_SMOOTHING), 0)
+        keys, is_wanted = [tokens], [is_rare]
+        for _, runs, is_inside in itertools.islice(_runs(tokens, bounds), depth):
+            keys.append(runs)
+            is_wanted.append(is_inside & joined.may_hold(runs))
+        wanted = np.flatnonzero(np.column_stack(is_wanted))
+        by_text = np.searchsorted(wanted, bounds * len(keys))
+        rare, times, by_text = tally(np.column_stack(keys).take(wanted), by_text)
         return as_structs(
             n_tokens=np.diff(bounds),
             n_known=np.diff(bounds) - n_rare,
-            root_gain=sums(root_gains[numbers], bounds, np.float64),
+            root_gain=sums(self.root_gains[numbers], bounds, np.float64),
             tree_gain=sums(gains, bounds, np.float64),
-            rare=as_lists(rare.flatten(), rare.offsets.to_numpy()[:: len(lookups)]),
+            lookups=np.diff(by_text),
+            rare=packed(rare, _LOOKUPS["key"], by_text),
+            times=packed(times, _LOOKUPS["times"], by_text),
         )
 
 
@@ -167,25 +193,32 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings())
 
     A null text is empty, and a repeated row counts each time. Without rows, all tokens are unknown.
     """
-    texts = docs.select(whole_text().alias("text"))
-    with short_lived_shuffles(docs.sparkSession):
-        vocabulary = materialize(_token_counts(texts))
-    total, size = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    is_repeated = F.col("count") >= settings.least_count
-    least_shipped = max(settings.least_count, math.ceil(settings.shipped_share * total))
-    is_shipped = F.col("count") >= least_shipped
-
-    at_root = (F.col("count") + ROOT_SMOOTHING) / _root_mass(total, size)
-    runs = vocabulary.where(is_repeated).withColumn("probability", at_root)
-    root, word = F.lit(ROOT).cast("bigint"), F.col("key")
-    runs = runs.withColumns({"context": root, "suffix": root, "token": word, "oldest": word})
+    texts, passes = docs.select(whole_text().alias("text")), _passes(docs, COUNTING_PASSES)
+    n_bytes, n_texts = docs.agg(F.zeroifnull(F.sum(F.octet_length("text"))), F.count("*")).first()
     with short_lived_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+        count_level = partial(_repeated_pairs, texts, settings.least_count, scratch)
+        counted = count_level(1, None, n_texts + n_bytes // BYTES_PER_TOKEN, passes)
+        root = F.lit(ROOT).cast("bigint")
+        words = reduce(DataFrame.union, counted).where(F.col("context") == root)
+        vocabulary = materialize(words.selectExpr("token AS key", "count"))
+        total, size = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        is_repeated = F.col("count") >= settings.least_count
+        least_shipped = max(settings.least_count, math.ceil(settings.shipped_share * total))
+        is_shipped = F.col("count") >= least_shipped
+
+        at_root = (F.col("count") + ROOT_SMOOTHING) / _root_mass(total, size)
+        runs = vocabulary.where(is_repeated).withColumn("probability", at_root)
+        runs = runs.withColumns({"suffix": root, "oldest": F.col("key")})
         levels = []
         for depth in range(1, settings.depth + 1):
-            keys = partial(_next_token_keys, BloomFilter.of(runs), depth)
-            pairs = [*map(scratch.table, _repeated_pairs(texts, keys, total, settings.least_count))]
-            runs = scratch.table(_estimated(reduce(DataFrame.union, pairs), runs, settings))
-            scratch.release(*pairs)
+            if depth > 1:
+                # Only repeated runs are continued, so deeper levels need fewer passes.
+                (most,) = runs.agg(F.zeroifnull(F.sum("count"))).first()
+                own_passes = max(round(passes * most / max(total, 1)), 1)
+                counted = count_level(depth, BloomFilter.of(runs), most, own_passes)
+            pairs = reduce(DataFrame.union, counted).where(F.col("context") != root)
+            runs = scratch.table(_estimated(pairs, runs, settings))
+            scratch.release(*counted)
             levels.append((scratch.table(_tested(runs, total, settings)), runs))
         nodes, predictions = _retained(docs.sparkSession, levels, scratch)
 
@@ -204,7 +237,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     result = (
         "n_tokens bigint, n_known bigint, root_gain double, tree_gain double,"
-        " rare array<struct<key bigint, times int>>"
+        " lookups bigint, rare binary, times binary"
     )
     joined = BloomFilter.of(model.rare_gains)
     scores = partial(model.tree.partial_scores, joined=joined, depth=model.depth)
@@ -215,12 +248,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unknown = math.log10(ROOT_SMOOTHING / _root_mass(model.train_tokens, model.distinct_tokens))
     base = F.col("n_tokens") * unknown + F.col("root_gain") + F.zeroifnull("gain")
     with short_lived_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
-        parts = []
+        parts, shards = [], 0
         for part in range(passes):
             own = docs.select("doc_id", "text").where(F.pmod(row_hash(), F.lit(passes)) == part)
-            added = {"row": F.monotonically_increasing_id(), "lookups": F.size("rare")}
-            rows = scratch.table(with_fields(own, fields).drop("text").withColumns(added))
-            scored = rows.join(_rare_sums(rows, entries, n_entries), "row", "left").select(
+            own = with_fields(own, fields).drop("text")
+            rows = scratch.table(own.withColumn("row", F.monotonically_increasing_id()))
+            (n_lookups,) = rows.agg(F.zeroifnull(F.sum("lookups"))).first()
+            needed = shard_count(docs.sparkSession, n_lookups + n_entries)
+            # Passes are about equally large, so the bundles made for the first usually serve all.
+            if needed > 2 * shards:
+                shards, held = needed, scratch.table(_entry_bundles(entries, needed))
+            scored = rows.join(_rare_sums(rows, held, shards), "row", "left").select(
                 "doc_id",
                 "n_tokens",
                 (F.col("n_known") + F.zeroifnull("known")).alias("n_known"),
@@ -235,46 +273,54 @@ def _passes(docs: DataFrame, most: int) -> int:
     return min(1 + input_bytes(docs) // LEAST_PASS_BYTES, most)
 
 
-def _rare_sums(rows: DataFrame, entries: DataFrame, n_entries: int) -> DataFrame:
+def _rare_sums(rows: DataFrame, entry_bundles: DataFrame, shards: int) -> DataFrame:
     """By ``row``: its ``known`` rare words, their ``gain``, and the ``rare_gain`` of its runs."""
-    (n_lookups,) = rows.agg(F.zeroifnull(F.sum("lookups"))).first()
-    shards = shard_count(rows.sparkSession, n_lookups + n_entries)
-    asked = bundle_schema(key="bigint", times="int", row="bigint")
-    held = bundle_schema(key="bigint", count="bigint", gain="double")
-    lookups = rows.select("row", "rare").mapInArrow(partial(_bundle_lookups, shards), asked)
-    entries = entries.mapInArrow(partial(_bundle_entries, shards), held)
-    by_shard = lookups.groupBy("shard").cogroup(entries.groupBy("shard"))
-    found = by_shard.applyInArrow(_look_up, "row long, known long, gain double, rare_gain double")
-    return found.groupBy("row").agg(*(F.sum(name).alias(name) for name in found.columns[1:]))
-
-
-def _bundle_lookups(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, times = batch["rare"].flatten().flatten()
-        row = np.repeat(batch["row"].to_numpy(), pc.list_value_length(batch["rare"]).to_numpy())
-        yield bundled(pa.table({"key": keys, "times": times, "row": row}), keys.to_numpy(), shards)
-    release_memory()
 
+    def look_up(lookups: pa.Table, entries: pa.Table) -> pa.Table:
+        added = _look_up(unbundled(_LOOKUPS, lookups), unbundled(_ENTRIES, entries))
+        return pa.table(bundled(_SUMS, added, scrambled(added[0].view(np.uint64)), shards))
+
+    def summed(shard: pa.Table) -> pa.Table:
+        row, known, *gains = _summed(*unbundled(_SUMS, shard))
+        return pa.table([row, known.astype(np.int64), *gains], list(_SUMS))
+
+    lookups = _lookup_bundles(rows, shards)
+    by_shard = lookups.groupBy("shard").cogroup(entry_bundles.groupBy("shard"))
+    found = by_shard.applyInArrow(look_up, bundle_schema(_SUMS)).groupBy("shard")
+    return found.applyInArrow(summed, "row long, known long, gain double, rare_gain double")
 
-def _bundle_entries(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entries in _gathered(pa.table(batch) for batch in batches):
-        yield bundled(entries, entries["key"].to_numpy(), shards)
-    release_memory()
 
+def _lookup_bundles(rows: DataFrame, shards: int) -> DataFrame:
+    def columns(batch: pa.RecordBatch) -> Columns:
+        keys = unpacked(batch["rare"], _LOOKUPS["key"])
+        times = unpacked(batch["times"], _LOOKUPS["times"])
+        return keys, times, np.repeat(batch["row"].to_numpy(), batch["lookups"].to_numpy())
 
-def _look_up(lookups: pa.Table, entries: pa.Table) -> pa.Table:
+    def bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lookups in _gathered(map(columns, batches)):
+            yield bundled(_LOOKUPS, lookups, lookups[0], shards)
+
+    asked = rows.select("row", "lookups", "rare", "times")
+    return asked.mapInArrow(bundles, bundle_schema(_LOOKUPS))
+
+
+def _entry_bundles(entries: DataFrame, shards: int) -> DataFrame:
+    def bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _gathered([each.to_numpy() for each in batch.columns] for batch in batches):
+            yield bundled(_ENTRIES, columns, columns[0], shards)
+
+    return entries.mapInArrow(bundles, bundle_schema(_ENTRIES))
+
+
+def _look_up(lookups: Columns, entries: Columns) -> Columns:
     """What the entries of one shard add to each row that asks for some."""
     # A rare word has two entries if it is also a context.
-    lookups, entries = unbundled(lookups), _summed(unbundled(entries), "key")
-    place = pc.index_in(lookups["key"], entries["key"])
-    lookups, entries = lookups.filter(place.is_valid()), entries.take(place.drop_null())
-    times, counts = lookups["times"].to_numpy().astype(np.int64), entries["count"].to_numpy()
-    added = {
-        "known": times * (counts > 0),
-        "gain": times * np.log10(1 + counts / ROOT_SMOOTHING),
-        "rare_gain": times * entries["gain"].to_numpy(),
-    }
-    return _summed(pa.table({"row": lookups["row"], **added}), "row")
+    (asked, times, rows), (keys, counts, gains) = lookups, _summed(*entries)
+    place = pd.Index(keys).get_indexer(asked)
+    found = np.flatnonzero(place >= 0)
+    place, times = place[found], times[found]
+    added = counts > 0, np.log10(1 + counts / ROOT_SMOOTHING), gains
+    return _summed(rows[found], *(times * each[place] for each in added))
 
 
 def _root_mass(total: int, size: int) -> float:
@@ -290,19 +336,23 @@ def _estimated(pairs: DataFrame, shorter: DataFrame, settings: TreeSettings) ->
     contexts = shorter.selectExpr(
         "key AS context", "suffix AS parent", "oldest", "count AS occurrences"
     )
-    in_parent = shorter.selectExpr(
-        "context AS parent", "token", "key AS suffix", "probability AS inherited"
-    )
+    in_parent = shorter.selectExpr("key AS suffix", "probability AS inherited")
     runs = join_skewed(pairs, contexts, "context", salt_by="token")
+    runs = runs.withColumn("suffix", _continued("parent"))
     weight = F.col("count") + settings.smoothing * F.col("inherited")
-    rotated = F.shiftleft("context", 1).bitwiseOR(F.shiftrightunsigned("context", 63))
-    return runs.join(in_parent, ["parent", "token"]).select(
+    return runs.join(in_parent, "suffix").select(
         "*",
-        rotated.bitwiseXOR(F.col("token")).alias("key"),
+        _continued("context").alias("key"),
         (weight / (F.col("occurrences") + settings.smoothing)).alias("probability"),
     )
 
 
+def _continued(context: str) -> Column:
+    """The key of the run that a context makes with the ``token``."""
+    rotated = F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63))
+    return rotated.bitwiseXOR(F.col("token"))
+
+
 def _tested(runs: DataFrame, total: int, settings: TreeSettings) -> DataFrame:
     """Each context with the gain of all other tokens, and whether it diverges from its parent."""
     times, occurrences = F.col("count"), F.col("occurrences")
@@ -378,87 +428,115 @@ def _runs(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray,
     past, keys = places(bounds) + 1, tokens
     for depth in itertools.count(1):
         contexts = np.roll(keys, 1)
-        keys = (contexts << 1 | (contexts < 0)) ^ tokens
+        keys = _rotated(contexts) ^ tokens
         yield contexts, keys, past >= depth
 
 
-def _tallied(keys: np.ndarray, is_wanted: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    keys, times, bounds = tally(keys[is_wanted], bounds_of(sums(is_wanted, bounds)))
-    return as_lists(as_structs(key=keys, times=times.astype(np.int32)), bounds)
-
-
-def _token_keys(texts: pa.Array) -> pa.Table:
-    return pa.table({"key": _tokens(texts)[0]})
+def _rotated(keys: np.ndarray) -> np.ndarray:
+    return keys << 1 | (keys < 0)
 
 
 def _next_token_keys(
-    repeated: BloomFilter, depth: int, part: int, parts: int, texts: pa.Array
-) -> pa.Table:
-    """One part of the tokens with their contexts, unless a shorter run in them is too rare."""
+    shorter: BloomFilter | None, depth: int, part: int, parts: int, texts: pa.Array
+) -> Columns:
+    """One part of a level's runs with their contexts, unless a shorter run in them is too rare."""
     tokens, bounds = _tokens(texts)
-    *_, (contexts, keys, is_inside) = itertools.islice(_runs(tokens, bounds), depth)
-    wanted = np.flatnonzero(is_inside & (keys.astype(np.uint16) % parts == part))
-    for ahead in (0, 1):
-        wanted = wanted[repeated.may_hold(contexts.take(wanted + ahead, mode="wrap"))]
-    return pa.table({"context": contexts[wanted], "token": tokens[wanted]})
-
-
-def _token_counts(texts: DataFrame) -> DataFrame:
-    """Each token's ``key`` with its ``count``."""
-
-    def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counted in _count_keys(_token_keys, batches):
-            yield from counted.to_batches(COUNTS_PER_BATCH)
-
-    partial_counts = texts.mapInArrow(counts, "key bigint, count bigint")
-    return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
+    *_, (contexts, keys, is_wanted) = itertools.islice(_runs(tokens, bounds), depth)
+    if parts > 1:
+        is_wanted &= (tokens & 0xFFFF) * parts >> 16 == part
+    if shorter is not None:
+        may_repeat = shorter.may_hold(contexts)
+        is_wanted &= may_repeat & np.roll(may_repeat, -1)
+    wanted = np.flatnonzero(is_wanted)
+    return keys[wanted], contexts[wanted]
 
 
 def _repeated_pairs(
-    texts: DataFrame, keys_of: Callable[[int, int, pa.Array], pa.Table], total: int, least: int
-) -> Iterator[DataFrame]:
-    """Pass by pass, each ``context`` and ``token`` whose ``count`` over all texts is enough."""
-    passes = _passes(texts, COUNTING_PASSES)
-    shards = shard_count(texts.sparkSession, total // passes)
-
-    def counts(part: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in _count_keys(partial(keys_of, part, passes), batches):
-            yield bundled(pairs, pairs["context"].to_numpy() + pairs["token"].to_numpy(), shards)
+    texts: DataFrame,
+    least: int,
+    scratch: Scratch,
+    depth: int,
+    shorter: BloomFilter | None,
+    n_runs: int,
+    passes: int,
+) -> list[DataFrame]:
+    """A table per pass of each ``context`` and ``token`` whose ``count`` over all texts is enough.
+
+    The first level also counts every token after the empty context, which saves reading the texts
+    for the vocabulary alone.
+    """
+    shards = shard_count(texts.sparkSession, n_runs // passes)
 
     def repeated(shard: pa.Table) -> pa.Table:
-        pairs = _summed(unbundled(shard), "context", "token")
-        return pairs.filter(pc.greater_equal(pairs["count"], least))
+        keys, contexts, times = _counted(*unbundled(_RUN_COUNTS, shard))
+        pairs = {"context": contexts, "token": _rotated(contexts) ^ keys, "count": times}
+        return pa.table(pairs).take(np.flatnonzero((times >= least) | (contexts == ROOT)))
+
+    def counted(part: int) -> DataFrame:
+        keys_of = partial(_next_token_keys, shorter, depth, part, passes)
+        counts = partial(_count_keys, keys_of, depth == 1, shards)
+        by_shard = texts.mapInArrow(counts, bundle_schema(_RUN_COUNTS)).groupBy("shard")
+        return by_shard.applyInArrow(repeated, "context bigint, token bigint, count bigint")
 
-    schema = bundle_schema(context="bigint", token="bigint", count="bigint")
-    for part in range(passes):
-        by_shard = texts.mapInArrow(partial(counts, part), schema).groupBy("shard")
-        yield by_shard.applyInArrow(repeated, "context bigint, token bigint, count bigint")
+    return [scratch.table(counted(part)) for part in range(passes)]
 
 
 def _count_keys(
-    keys_of: Callable[[pa.Array], pa.Table], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.Table]:
-    """Rows of keys with their ``count`` in one stretch of the texts after the other."""
-    for keys in _gathered(keys_of(piece["text"]) for piece in in_pieces(batches)):
-        names = keys.column_names
-        counted = keys.group_by(names, use_threads=False).aggregate([([], "count_all")])
-        yield counted.select([*names, "count_all"]).rename_columns([*names, "count"])
-
-
-def _gathered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
-    waiting = []
-    for table in tables:
-        waiting.append(table)
-        if sum(map(len, waiting)) >= KEYS_AT_ONCE:
-            yield pa.concat_tables(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_tables(waiting)
-
-
-def _summed(rows: pa.Table, *keys: str) -> pa.Table:
-    """By its first columns, the ``keys``, the sums of a table's others."""
-    values = rows.column_names[len(keys) :]
-    totals = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in values])
-    totals = totals.select([*keys, *(f"{name}_sum" for name in values)])
-    return totals.rename_columns(rows.column_names)
+    keys_of: Callable[[pa.Array], Columns],
+    with_words: bool,
+    shards: int,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Bundles of runs with their ``count`` in one stretch of the texts after the other."""
+    for keys, contexts in _gathered(keys_of(piece["text"]) for piece in in_pieces(batches)):
+        runs = _counted(keys, contexts)
+        yield bundled(_RUN_COUNTS, runs, runs[0], shards)
+        if with_words:
+            words, times = np.unique(_rotated(contexts) ^ keys, return_counts=True)
+            yield bundled(_RUN_COUNTS, [words, np.full_like(words, ROOT), times], words, shards)
+
+
+def _counted(keys: np.ndarray, contexts: np.ndarray, times: np.ndarray | None = None) -> Columns:
+    """The distinct pairs of a key and a context, and how often each occurs."""
+    low_bits = (1 << len(keys).bit_length()) - 1
+    # Sorting keys that carry their place in their low bits is much faster than an indirect sort.
+    marked = np.sort(keys & ~low_bits | np.arange(len(keys)))
+    order, high = marked & low_bits, marked | low_bits
+    is_first = _is_new(keys[order]) | _is_new(contexts[order])
+    # The few different pairs that share their high bits may lie mixed, and are sorted in full.
+    shared = np.unique(high[is_first & ~_is_new(high)])
+    starts, ends = (np.searchsorted(high, shared, side) for side in ("left", "right"))
+    mixed = spans(starts, ends - starts)
+    order[mixed] = order[mixed][np.lexsort((contexts[order[mixed]], keys[order[mixed]]))]
+    is_first[mixed] = _is_new(keys[order[mixed]]) | _is_new(contexts[order[mixed]])
+
+    bounds = np.flatnonzero(np.append(is_first, True))
+    totals = np.diff(bounds if times is None else bounds_of(times[order])[bounds])
+    firsts = order[bounds[:-1]]
+    return keys[firsts], contexts[firsts], totals
+
+
+def _is_new(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return is_new
+
+
+def _gathered(pieces: Iterable[Columns]) -> Iterator[Columns]:
+    waiting, size = [], 0
+    for columns in pieces:
+        waiting.append(columns)
+        size += len(columns[0])
+        if size >= KEYS_AT_ONCE:
+            together, waiting, size = [*map(np.concatenate, zip(*waiting))], [], 0
+            yield together
+    if size:
+        yield [*map(np.concatenate, zip(*waiting))]
+    release_memory()
+
+
+def _summed(keys: np.ndarray, *values: np.ndarray) -> Columns:
+    """The distinct keys, and for each the sums of the values as floats."""
+    numbers, keys = pd.factorize(keys)
+    return keys, *(np.bincount(numbers, each) for each in values)

@@ -158,3 +158,42 @@ def test_passes_hold_a_share_of_the_lookups_at_a_time_and_change_no_score(spark,
     assert [row.score for row in rows] == pytest.approx(plain_scores(texts, settings))
     assert 0 < max(held) < len(texts) / 2
     assert cleanups == {"true"} and spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_passes_repeat_neither_needless_readings_nor_the_bundling_of_the_model(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "LEAST_PASS_BYTES", 1)
+    texts = [" ".join(["red big cat", *(f"w{n}x{k}" for k in range(9))]) for n in range(40)]
+    docs = documents(spark, enumerate(texts))
+    apply, inputs = type(docs).mapInArrow, Counter()
+
+    def watched(rows, *arguments):
+        inputs.update(rows.columns)
+        return apply(rows, *arguments)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    assert score_texts(docs, fit_language_model(docs)).count() == len(texts)
+    # Two readings count the words and the first level, and one each of the two deeper levels.
+    assert (inputs["text"], inputs["rare"], inputs["gain"]) == (4, 4, 1)
+
+
+def test_a_pass_with_far_more_lookups_than_the_others_changes_no_score(spark, monkeypatch):
+    settings = TreeSettings(divergence=0.1, shipped_share=1)
+    model = fit_language_model(documents(spark, TRAINING), settings)
+    monkeypatch.setattr(suffix_tree, "LEAST_PASS_BYTES", 1)
+    monkeypatch.setattr(suffix_tree, "row_hash", lambda: "doc_id")
+    monkeypatch.setattr(bundles, "MOST_SHARD_ROWS", 300)
+    texts = [(0, story(0)), *[(2, story(2))] * 100, (3, story(3))]
+    rows = sorted(score_texts(documents(spark, texts), model).collect())
+    expected = plain_scores([text for _, text in texts], settings)
+    assert [row.score for row in rows] == pytest.approx(expected)
+
+
+def test_runs_whose_keys_are_nearly_or_quite_equal_are_counted_apart():
+    chance = np.random.default_rng(0)
+    keys = chance.choice([-(1 << 63), -4, 0, 1 << 62], 500) + chance.integers(0, 4, 500)
+    contexts, times = chance.integers(0, 3, 500), chance.integers(1, 1 << 31, 500, np.int32)
+    expected = Counter()
+    for key, context, count in zip(keys, contexts, times.tolist()):
+        expected[key, context] += count
+    found = zip(*suffix_tree._counted(keys, contexts, times))
+    assert sorted(found) == sorted((*pair, count) for pair, count in expected.items())
